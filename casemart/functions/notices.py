@@ -1,0 +1,46 @@
+"""Reading the JSON notifications that an object store sends when a file is uploaded."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# Records are typed one by one, so that a malformed one cannot hide its neighbours.
+# Name and key are variants because a string field would accept a number or an object as its text.
+PAYLOAD_SCHEMA = "struct<Records: array<variant>>"
+RECORD_SCHEMA = """struct<s3: struct<
+    bucket: struct<name: variant>,
+    object: struct<key: variant, sequencer: string>>>"""
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def payload_records(payload: Column) -> Column:
+    """The elements of a payload's `Records` array; null unless the whole payload is JSON."""
+    # `from_json` stops at the end of the first value. Reading on to a closing marker proves that
+    # the payload was neither cut off nor followed by something else.
+    envelope = F.from_json(
+        F.concat(F.lit("["), payload, F.lit(',{"Records":[]}]')),
+        f"array<{PAYLOAD_SCHEMA}>",
+        _STRICT_JSON,
+    )
+    return F.when(F.array_size(envelope) == 2, F.get(envelope, 0)["Records"])
+
+
+def read_notice(record: Column) -> Column:
+    """A record's `bucket`, still encoded `key` and `sequencer`; null without a bucket and a key."""
+    s3 = F.try_variant_get(record, "$", RECORD_SCHEMA)["s3"]
+    bucket, key = _filled_string(s3["bucket"]["name"]), _filled_string(s3["object"]["key"])
+    notice = F.struct(
+        bucket.alias("bucket"), key.alias("key"), s3["object"]["sequencer"].alias("sequencer")
+    )
+    return F.when(bucket.isNotNull() & key.isNotNull(), notice)
+
+
+def decode_key(key: Column) -> Column:
+    """Decode an object key (`+` is a space, `%XX` a UTF-8 byte); unchanged if that fails."""
+    # Spark decodes invalid UTF-8 to U+FFFD, so look for one that the key did not itself spell out.
+    probe = F.try_url_decode(F.regexp_replace(key, "(?i)%EF%BF%BD|\ufffd", "_"))
+    decodable = ~key.rlike(r"%(?!\p{XDigit}{2})") & ~probe.contains("\ufffd")
+    return F.when(decodable, F.try_url_decode(key)).otherwise(key)
+
+
+def _filled_string(value: Column) -> Column:
+    return F.when(F.schema_of_variant(value) == "STRING", F.nullif(value.cast("string"), F.lit("")))

@@ -1,0 +1,78 @@
+"""Exact dot products between sparse vectors, as a blocked matrix product.
+
+Joining the vectors on their features would emit a row for every pair of vectors and every feature
+that they share, which is quadratic in a popular feature. Here the vectors are grouped into tiles and
+the features into shards; a task multiplies two tiles over one shard, and only the sums come out.
+"""
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+TILE_VECTORS = 1024
+_FEATURES_PER_PRODUCT = 2048
+
+
+def dot_products(cells: DataFrame, vectors: int, tile_vectors: int = TILE_VECTORS) -> DataFrame:
+    """For cells (`vector`, `feature`, `weight`): the `dot` and the `shared` features of two vectors.
+
+    Vectors are numbered from 0 to `vectors` - 1 and weights are positive. There is one row for each
+    pair, `left` < `right`, that shares a feature.
+    """
+    width = max(min(vectors, tile_vectors), 1)
+    cell = F.struct((F.col("vector") % width).alias("slot"), F.col("weight").cast("double"))
+    strips = cells.groupBy("feature", F.floor(F.col("vector") / width).alias("tile")).agg(
+        F.collect_list(cell).alias("cells")
+    )
+    # A feature that only one vector of a tile has adds nothing within that tile.
+    pairs = strips.where(F.size("cells") > 1).select("feature", "tile", "cells", "tile", "cells")
+    pairs = pairs.toDF("feature", "left_tile", "left_cells", "right_tile", "right_cells")
+    if vectors > width:
+        left = strips.toDF("feature", "left_tile", "left_cells")
+        right = strips.toDF("feature", "right_tile", "right_cells")
+        pairs = pairs.unionByName(left.join(right, "feature").where("left_tile < right_tile"))
+
+    def multiply(
+        key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
+        dot, shared = np.zeros((2, width, width))
+        for batch in batches:
+            for start in range(0, len(batch), _FEATURES_PER_PRODUCT):
+                part = batch.slice(start, _FEATURES_PER_PRODUCT)
+                a, b = _dense(part["left_cells"], width), _dense(part["right_cells"], width)
+                dot += a.T @ b
+                shared += np.sign(a).T @ np.sign(b)
+        left_tile, right_tile = key[0].as_py(), key[1].as_py()
+        found = np.nonzero(np.triu(shared, 1) if left_tile == right_tile else shared)
+        yield pa.record_batch(
+            {
+                "left": found[0] + left_tile * width,
+                "right": found[1] + right_tile * width,
+                "dot": dot[found],
+                "shared": shared[found].astype(np.int64),
+            }
+        )
+
+    tiles = -(-vectors // width)
+    shards = max(cells.sparkSession.sparkContext.defaultParallelism // max(tiles, 1), 1)
+    return (
+        pairs.withColumn("shard", F.pmod(F.xxhash64("feature"), F.lit(shards)))
+        .drop("feature")
+        .groupBy("left_tile", "right_tile", "shard")
+        .applyInArrow(multiply, "left bigint, right bigint, dot double, shared bigint")
+        .groupBy("left", "right")
+        .agg(F.sum("dot").alias("dot"), F.sum("shared").alias("shared"))
+    )
+
+
+def _dense(strips: pa.ListArray, width: int) -> np.ndarray:
+    """A matrix with a row per feature and a column per vector of the tile."""
+    slots, weights = strips.flatten().flatten()
+    features = np.repeat(np.arange(len(strips)), pc.list_value_length(strips))
+    matrix = np.zeros((len(strips), width))
+    matrix[features, slots] = weights
+    return matrix

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casemart.functions.text import label_issues
-from casemart.operators.profile import sum_if
+from casemart.operators.profile import sum_if, with_weightless_row
 from casemart.operators.star import Star
 from casemart.schema import AGENCY, INSTANT, PROMPT_LABEL, RESPONSE_LABEL, SUBJECT, TYPE
 
@@ -19,7 +19,7 @@ def type_agency_safety_cube(star: Star) -> DataFrame:
     # Repeats are counted before the cube makes eight copies of each row.
     cells = star.wide(*axes).groupBy(*axes, SUBJECT).agg(F.count("*").alias("cases"))
     return (
-        _with_weightless_row(cells)
+        with_weightless_row(cells)
         .cube(*axes)
         .agg(
             F.grouping_id().cast("int").alias("rolled_up"),
@@ -42,7 +42,7 @@ def calendar_rollup(star: Star) -> DataFrame:
     }
     finest = (F.when(F.grouping(columns[-1]) == 0, name) for name, columns in levels.items())
     return (
-        _with_weightless_row(star.counts_by_key(*calendar, INSTANT, AGENCY))
+        with_weightless_row(star.counts_by_key(*calendar, INSTANT, AGENCY))
         .groupingSets([*levels.values(), []], *calendar)
         .agg(
             F.coalesce(*finest, F.lit("all")).alias("level"),
@@ -71,9 +71,3 @@ def safety_issue_counts(star: Star) -> DataFrame:
             sum_if(in_prompt & in_response).alias("both_cases"),
         )
     )
-
-
-def _with_weightless_row(counts: DataFrame) -> DataFrame:
-    """Add a row of no cases, since Spark gives no grand total for an empty input."""
-    nothing = counts.sparkSession.sql("SELECT 0L AS cases")
-    return counts.unionByName(nothing, allowMissingColumns=True)

@@ -64,32 +64,39 @@ def frequencies(rows: DataFrame, column: str) -> DataFrame:
 def text_profile(rows: DataFrame) -> DataFrame:
     """Nulls, blanks, distinct values and lengths in code points of every string column."""
     names = [name for name, kind in rows.dtypes if kind == "string"]
-    text, length, copies = F.col("text"), F.col("length"), F.col("copies")
+    text, length = F.col("text"), F.col("length")
     # A long text is shuffled as its SHA-256 digest. Short ones, kept whole, cannot look like one.
     identity = F.when(F.octet_length(text) < 64, text).otherwise(F.sha2(text, 256))
+    cells = stack({"column_name": name, "text": exact_column(name)} for name in names)
+    mean_length = F.try_divide(F.sum(length * F.col("cases")), sum_if(length.isNotNull()))
     return (
-        rows.select(stack({"column_name": name, "text": exact_column(name)} for name in names))
+        with_weightless_row(rows.withColumn("_weight", F.lit(1)), "_weight")
+        .select(cells, "_weight")
         .groupBy(
             "column_name",
             identity.alias("identity"),
             F.length(text).alias("length"),
             is_blank(text).alias("blank"),
         )
-        .agg(F.count("*").alias("copies"))
+        .agg(F.sum("_weight").alias("cases"))
         .groupBy("column_name")
         .agg(
-            sum_if(length.isNull(), copies).alias("null_rows"),
-            sum_if(F.col("blank"), copies).alias("blank_rows"),
+            sum_if(length.isNull()).alias("null_rows"),
+            sum_if(F.col("blank")).alias("blank_rows"),
             F.count("identity").alias("distinct_values"),
             F.min(length).alias("min_length"),
             F.max(length).alias("max_length"),
-            F.try_divide(F.sum(length * copies), sum_if(length.isNotNull(), copies)).alias(
-                "mean_length"
-            ),
+            mean_length.alias("mean_length"),
         )
     )
 
 
+def with_weightless_row(rows: DataFrame, weight: str = "cases") -> DataFrame:
+    """Add a row of nulls that counts for nothing, so that totals appear even for an empty input."""
+    nothing = rows.sparkSession.sql(f"SELECT 0 AS {weight}")
+    return rows.unionByName(nothing, allowMissingColumns=True)
+
+
 def sum_if(condition: Column, amount: Column | str = "cases") -> Column:
     """The sum of an amount over a group's rows that meet the condition; 0 if none does."""
     amount = F.col(amount) if isinstance(amount, str) else amount

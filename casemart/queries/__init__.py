@@ -7,20 +7,43 @@ Beside most queries lies a `.sql` file of the same name, which states the same r
 serves as its test. In those files `$name` stands for the file `name.sql` as a subquery.
 """
 
+import inspect
+import pkgutil
+import re
+from collections.abc import Callable
 from datetime import datetime
+from importlib import import_module
 from pathlib import Path
-from string import Template
+
+from pyspark.sql import DataFrame, SparkSession
 
 # Queries stamp their output with fixed instants, so that two runs give the same rows.
 INGESTED_AT = datetime.fromisoformat("2026-06-01T03:00:00.250000+00:00")
 TRANSFORMED_AT = datetime.fromisoformat("2026-06-01T03:05:00.500000+00:00")
 
+# White space, in the syntax of DuckDB's regular expressions.
+_WHITESPACE = (
+    r"[\x09-\x0D\x1C-\x20\x85\xA0\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+)
+
+
+def by_name() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """All queries: the public functions of this package's areas that return a DataFrame."""
+    areas = (import_module(area.name) for area in pkgutil.iter_modules(__path__, f"{__name__}."))
+    return {
+        name: function
+        for area in areas
+        for name, function in inspect.getmembers(area, inspect.isfunction)
+        if function.__module__ == area.__name__
+        and not name.startswith("_")
+        and inspect.signature(function).return_annotation is DataFrame
+    }
+
 
 def equivalent_sql(name: str) -> str | None:
     """The DuckDB statement that gives the named query's result, if there is one."""
     path = next(Path(__file__).parent.rglob(f"{name}.sql"), None)
     if path is None:
         return None
-    template = Template(path.read_text(encoding="utf-8"))
-    parts = {part: f"(\n{equivalent_sql(part)})" for part in template.get_identifiers()}
-    return template.safe_substitute(parts)
+    statement = path.read_text(encoding="utf-8").replace("${whitespace}", _WHITESPACE)
+    return re.sub(r"\$([a-z_]+)", lambda part: "(\n" + equivalent_sql(part[1]) + ")", statement)

@@ -1,5 +1,7 @@
 """Building the star, storing it and opening it to SQL users."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,8 +19,6 @@ from casemart.sources.dataset import published_star, raw_cases
 from casemart.sources.tables import replace_table
 from casemart.workspace import checkpointed, new_folder
 
-DATABASE = "casemart_queries"
-
 # The statement that `sql_over_star` runs, as a user of the catalog would write it.
 MONTHLY_CASES_OF_TYPE = """
 SELECT tempo.ano, tempo.mes, orgao.nome_orgao,
@@ -140,15 +140,14 @@ def wide_table_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catalog_register(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register the star's folders as tables; returns what the catalog then says of them."""
-    _register_star(spark, data_dir)
-    return catalog.describe_database(spark, DATABASE)
+    return catalog.describe_database(spark, _registered_star(spark, data_dir))
 
 
 def sql_over_star(spark: SparkSession, data_dir: str, case_type: str = WRONGDOING) -> DataFrame:
     """Run parameterized SQL on the registered star; returns the saved result."""
-    _register_star(spark, data_dir)
+    database = _registered_star(spark, data_dir)
     parameters, results = {"tipo": case_type}, new_folder(spark, "results")
-    return catalog.run_sql(spark, DATABASE, MONTHLY_CASES_OF_TYPE, parameters, results, "monthly")
+    return catalog.run_sql(spark, database, MONTHLY_CASES_OF_TYPE, parameters, results, "monthly")
 
 
 def copied_star(spark: SparkSession, data_dir: str) -> str:
@@ -158,9 +157,11 @@ def copied_star(spark: SparkSession, data_dir: str) -> str:
     return refined_dir
 
 
-def _register_star(spark: SparkSession, data_dir: str) -> None:
-    root = copied_star(spark, data_dir)
-    catalog.register_folders(spark, root, DATABASE, new_folder(spark, "database"))
+def _registered_star(spark: SparkSession, data_dir: str) -> str:
+    """A new database over a copy of the published star."""
+    root, database = copied_star(spark, data_dir), f"cases_{uuid.uuid4().hex}"
+    catalog.register_folders(spark, root, database, new_folder(spark, "database"))
+    return database
 
 
 def _cases(spark: SparkSession, data_dir: str) -> DataFrame:

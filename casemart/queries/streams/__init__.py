@@ -6,7 +6,8 @@ from casemart.operators.star import Star
 from casemart.plans.stages import RAW_TABLE, TRUSTED_TABLE
 from casemart.plans.star_store import open_star
 from casemart.queries.landing import restored_landing
-from casemart.schema import RAW_COLUMNS
+from casemart.schema import RAW_SCHEMA
+from casemart.sources import files
 from casemart.sources.dataset import published_star, table, table_stream
 from casemart.sources.merge_table import MergeTable
 from casemart.sources.tables import read_table
@@ -18,7 +19,9 @@ def ingest_on_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch a landing folder, each CSV file replacing the raw layer; returns the last snapshot."""
     raw_dir = new_folder(spark, "raw")
     ingestion.ingest_on_arrival(spark, restored_landing(spark, data_dir), raw_dir).awaitTermination()
-    return read_table(spark, raw_dir, RAW_TABLE).select(*RAW_COLUMNS)
+    if not files.exists(spark, files.child(raw_dir, RAW_TABLE)):
+        return spark.createDataFrame([], RAW_SCHEMA)
+    return read_table(spark, raw_dir, RAW_TABLE, RAW_SCHEMA)
 
 
 def stream_trusted_append(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,6 +43,7 @@ LABEL_OF = {PROMPT_ISSUES: PROMPT_LABEL, RESPONSE_ISSUES: RESPONSE_LABEL}
 LOAD = (SOURCE_FILE, STAMP)
 
 RAW_COLUMNS = ("upload_id", *SOURCE_COLUMNS, STAMP, SOURCE_FILE, PROMPT_LABEL, RESPONSE_LABEL)
+RAW_SCHEMA = "upload_id bigint, " + ", ".join(f"{name} string" for name in RAW_COLUMNS[1:])
 
 # The five official case types: report of wrongdoing, praise, complaint, request, suggestion.
 CASE_TYPES = ("Denúncia", "Elogio", "Reclamação", "Solicitação", "Sugestão")

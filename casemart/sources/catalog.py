@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casemart.operators.profile import describe_columns, union_all
+from casemart.session import concurrently
 from casemart.sources import files
 from casemart.sources.tables import replace_table
 
@@ -26,8 +27,8 @@ def register_folders(
         re.sub(r"\W", "_", folder.removesuffix(".parquet"), flags=re.ASCII).lower(): folder
         for folder in files.list_names(spark, root, folders=True)
     }
-    for table, folder in tables.items():
-        _register(spark, _identifier(database, table), files.child(root, folder))
+    paths = {name: files.qualified(spark, files.child(root, tables[name])) for name in tables}
+    concurrently(spark, lambda name: _register(spark, _identifier(database, name), paths[name]), paths)
     return list(tables)
 
 
@@ -62,21 +63,23 @@ def run_sql(
 
 
 def _register(spark: SparkSession, name: str, path: str) -> None:
-    path = files.qualified(spark, path)
-    schema = spark.read.parquet(path).schema
+    partitioned = files.has_partitions(spark, path)
     if spark.catalog.tableExists(name):
         details = {row[0]: row[1] for row in spark.sql(f"DESCRIBE EXTENDED {name}").collect()}
         if details["Type"] != "EXTERNAL":
             raise ValueError(f"{name} exists and is not an external table; it is left as it is")
-        if unquote(details["Location"]) == path and spark.table(name).schema == schema:
+        if (
+            unquote(details["Location"]) == path
+            and not (partitioned or "# Partition Information" in details)
+            and spark.table(name).schema == spark.read.parquet(path).schema
+        ):
             spark.catalog.refreshTable(name)
-        else:
-            # Dropping an external table removes its definition and none of its files.
-            spark.sql(f"DROP TABLE {name}")
-    if not spark.catalog.tableExists(name):
-        spark.catalog.createTable(name, path, "parquet", schema)
-    if files.has_partitions(spark, path):
-        spark.sql(f"REPAIR TABLE {name} ADD PARTITIONS")
+            return
+        # Dropping an external table removes its definition and none of its files.
+        spark.sql(f"DROP TABLE {name}")
+    spark.catalog.createTable(name, path, "parquet")
+    if partitioned:
+        spark.catalog.recoverPartitions(name)
 
 
 def _identifier(*parts: str) -> str:

@@ -15,7 +15,7 @@ from casemart.operators.cleaning import with_instant, with_safety_labels
 from casemart.operators.star import DIM_AGENCY, DIM_TYPE, Star
 from casemart.schema import AGENCY, INSTANT, PROMPT_LABEL, RESPONSE_LABEL, TYPE
 from casemart.sources.merge_table import MergeTable
-from casemart.streaming.runner import for_each_batch
+from casemart.streaming.runner import for_each_batch, for_each_result
 
 _SENDER = ("bucket", "sender")
 
@@ -32,7 +32,7 @@ def count_cases(star: Star, counts: MergeTable, every: str | None = None) -> Str
         by_name = named.groupBy(TYPE, AGENCY).agg(F.sum("cases").alias("cases"))
         _upsert(counts, by_name, [TYPE, AGENCY])
 
-    return for_each_batch(by_key, publish, counts.folder, "count_cases", every, "complete")
+    return for_each_result(by_key, "complete", publish, counts.folder, "count_cases", every)
 
 
 def monitor_daily_quality(
@@ -57,7 +57,7 @@ def monitor_daily_quality(
     def publish(changed: DataFrame, batch_id: int) -> None:
         _upsert(figures, changed, ["load_day"])
 
-    return for_each_batch(daily, publish, figures.folder, "daily_quality", every, "update")
+    return for_each_result(daily, "update", publish, figures.folder, "daily_quality", every)
 
 
 def detect_upload_bursts(
@@ -95,12 +95,7 @@ def _upsert(table: MergeTable, totals: DataFrame, keys: Sequence[str]) -> None:
         others = kept.join(replaced, F.struct(*keys) == F.col("replaced"), "left_anti")
         return others.unionByName(incoming)
 
-    # Reading a stateful batch twice would run the aggregation twice.
-    totals = totals.persist()
-    try:
-        table.merge(totals, keys, newest)
-    finally:
-        totals.unpersist()
+    table.merge(totals, keys, newest)
 
 
 def _join_bursts(kept: DataFrame, singles: DataFrame, gap: int) -> DataFrame:

@@ -14,7 +14,7 @@ from casemart.operators.upload_checks import notices
 from casemart.sources import files
 from casemart.sources.merge_table import MergeTable
 from casemart.sources.tables import append_once
-from casemart.streaming.runner import for_each_batch, state_on_disk, stream_writer
+from casemart.streaming.runner import for_each_batch, for_each_result, state_on_disk, stream_writer
 
 REQUEST_LOG = "request_log.parquet"
 REQUESTS_TABLE = "requests.parquet"
@@ -61,7 +61,7 @@ def request_once(events: DataFrame, output_dir: str, every: str | None = None) -
         append_once(batch.where("is_new").select(*upload, name), output_dir, REQUESTS_TABLE, batch_id)
 
     with state_on_disk(events.sparkSession):
-        return for_each_batch(seen, append, output_dir, "request_once", every, "update")
+        return for_each_result(seen, "update", append, output_dir, "request_once", every)
 
 
 def match_triggers(

@@ -8,6 +8,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from casemart.sources import files
 
+BatchHandler = Callable[[DataFrame, int], None]
+
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -24,15 +26,33 @@ def stream_writer(stream: DataFrame, output_dir: str, job: str, every: str | Non
 
 
 def for_each_batch(
-    stream: DataFrame,
-    handle: Callable[[DataFrame, int], None],
+    stream: DataFrame, handle: BatchHandler, output_dir: str, job: str, every: str | None
+) -> StreamingQuery:
+    """Start a stream whose batches go to `handle`. After a stop it sees the last one again."""
+    return stream_writer(stream, output_dir, job, every).foreachBatch(handle).start()
+
+
+def for_each_result(
+    aggregation: DataFrame,
+    mode: str,
+    handle: BatchHandler,
     output_dir: str,
     job: str,
     every: str | None,
-    mode: str = "append",
 ) -> StreamingQuery:
-    """Start a stream whose batches go to `handle`. After a stop it sees the last one again."""
-    return stream_writer(stream, output_dir, job, every).outputMode(mode).foreachBatch(handle).start()
+    """Like `for_each_batch`, for an aggregation in the output mode `update` or `complete`."""
+
+    def compute_once(batch: DataFrame, batch_id: int) -> None:
+        # Computing the batch is what advances the state. It must happen even if `handle` skips a
+        # replayed batch, and should not happen twice if `handle` reads it twice.
+        batch.persist().count()
+        try:
+            handle(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    writer = stream_writer(aggregation, output_dir, job, every)
+    return writer.outputMode(mode).foreachBatch(compute_once).start()
 
 
 @contextmanager

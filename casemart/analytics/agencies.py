@@ -7,7 +7,7 @@ from casemart.analytics.dashboard import totals_by
 from casemart.functions.folding import fold_text
 from casemart.functions.text import is_flagged
 from casemart.operators.ordering import running_totals, top_rows
-from casemart.operators.profile import sum_if
+from casemart.operators.reshape import sum_if
 from casemart.operators.star import Star
 from casemart.schema import AGENCY, CASE_TYPES, PROMPT_LABEL, RESPONSE_LABEL, SUBJECT, TYPE
 

@@ -7,7 +7,8 @@ from casemart.functions.text import safety_label, sentence_case, tidy_whitespace
 from casemart.operators.cleaning import cleaned_spellings, with_instant
 from casemart.operators.lookup import look_up, look_up_all
 from casemart.operators.ordering import running_totals
-from casemart.operators.profile import frequencies, stack, sum_if, union_all
+from casemart.operators.profile import frequencies
+from casemart.operators.reshape import stack, sum_if, union_all
 from casemart.operators.star import DIM_AGENCY, Star
 from casemart.schema import (
     AGENCY,

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from casemart.functions.text import format_thousands
 from casemart.operators.ordering import number_rows, top_rows
-from casemart.operators.profile import stack, union_all
+from casemart.operators.reshape import stack, union_all
 from casemart.operators.sizing import is_small
 from casemart.operators.star import DIM_TYPE, Star
 from casemart.schema import AGENCY, MEASURE, SUBJECT, TYPE

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from casemart.functions.instants import utc_date
 from casemart.operators.cleaning import clean
-from casemart.operators.profile import stack
+from casemart.operators.reshape import stack
 from casemart.operators.star import Star
 from casemart.schema import AGENCY, CASE_ID, FREE_TEXT_COLUMNS, INSTANT, SUBJECT, TYPE
 from casemart.workspace import checkpointed

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casemart.functions.text import label_issues
-from casemart.operators.profile import sum_if, with_weightless_row
+from casemart.operators.reshape import sum_if, with_weightless_row
 from casemart.operators.star import Star
 from casemart.schema import AGENCY, INSTANT, PROMPT_LABEL, RESPONSE_LABEL, SUBJECT, TYPE
 

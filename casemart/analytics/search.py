@@ -29,7 +29,7 @@ def sample_per_type(star: Star, size: int, seed: int) -> DataFrame:
     """
     case = (TYPE, AGENCY, SUBJECT)
     groups = star.wide(TYPE, AGENCY).groupBy(*case).agg(F.count("*").alias("copies"))
-    bits = F.xxhash64(F.lit(seed), F.to_json(F.array(*case)), "copy")
+    bits = F.xxhash64(F.lit(seed), "copy", *case, *(F.isnull(name) for name in case))
     uniform = (F.shiftrightunsigned(bits, 12) + 0.5) / 2.0**52
     wait = -F.log(uniform) / (F.col("copies") - F.col("copy") + 1)
     draws = groups.withColumn(

@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from casemart.analytics.agencies import subject_counts
 from casemart.analytics.dashboard import totals_by
-from casemart.functions.folding import fold
+from casemart.functions.folding import one_edit_keys
 from casemart.operators.cleaning import cleaned_spellings
 from casemart.operators.components import connected_components
 from casemart.operators.dot_products import dot_products
 from casemart.operators.lookup import look_up, look_up_all
 from casemart.operators.ordering import number_rows, top_rows
-from casemart.operators.profile import stack
+from casemart.operators.reshape import stack
 from casemart.operators.sizing import spread
 from casemart.operators.star import Star
 from casemart.schema import AGENCY, SUBJECT
@@ -86,7 +86,7 @@ def agency_name_groups(raw: DataFrame) -> DataFrame:
     """
     spellings = totals_by(cleaned_spellings(raw, AGENCY).where(F.col(AGENCY) != ""), AGENCY)
     names = stored(number_rows(spellings, [F.desc("cases"), AGENCY], "node"))
-    members = _with_roots(names, _links_within_one_edit(names.withColumn("text", fold(F.col(AGENCY)))))
+    members = _with_roots(names, _links_within_one_edit(names))
     groups = members.groupBy("root").agg(
         F.min_by(AGENCY, "node").alias("canonical_name"),
         F.count("*").alias("spellings"),
@@ -96,25 +96,13 @@ def agency_name_groups(raw: DataFrame) -> DataFrame:
 
 
 def _links_within_one_edit(names: DataFrame) -> DataFrame:
-    """Links that connect exactly the nodes whose `text` is at most one edit apart.
-
-    A text is cut in two at every position, with and without dropping the next character. All texts
-    that yield the same two halves are within one edit of each other, and any two that are share
-    such a cut. Each is linked to the least of them, so no pairs are ever listed.
-    """
-    text, head = F.col("text"), F.col("head")
-    halves = F.concat(F.left(text, head), F.substr(text, head + F.col("dropped") + 1))
-    cuts = (
-        spread(names.select("node", "text"))
-        .withColumn("dropped", F.explode(F.lit([0, 1])))
-        .where(F.col("dropped") <= F.length(text))
-        .withColumn("head", F.explode(F.sequence(F.lit(0), F.length(text) - F.col("dropped"))))
-        .select("node", "head", F.unhex(F.sha2(halves, 256)).alias("digest"))
-    )
-    cuts = checkpointed(cuts)
-    shared = cuts.groupBy("head", "digest").agg(F.min("node").alias("least"), F.count("*").alias("texts"))
-    shared = stored(shared.where(F.col("texts") > 1).drop("texts"))
-    linked = look_up(cuts, shared, ["head", "digest"]).where(F.col("node") != F.col("least"))
+    """Link the names that share a key to the least of them, so that no pairs are ever listed."""
+    # The outer form keeps Spark from computing all keys a second time, just to see that there are some.
+    key = F.explode_outer(one_edit_keys(F.col(AGENCY))).alias("key")
+    keys = checkpointed(spread(names).select("node", key))
+    shared = keys.groupBy("key").agg(F.min("node").alias("least"), F.count("*").alias("names"))
+    shared = stored(shared.where(F.col("names") > 1).drop("names"))
+    linked = look_up(keys, shared, ["key"]).where(F.col("node") != F.col("least"))
     return linked.select("node", "least").distinct()
 
 

@@ -74,13 +74,14 @@ def unquote(field: Column) -> Column:
 
 
 def header_names(text: Column) -> Column:
-    """The values of the first record, or null if there is none."""
+    """The unquoted fields of the first record, or null if there is none."""
     return F.transform(split_fields(first_record(text)), unquote)
 
 
-def null_if_missing(value: Column) -> Column:
-    """Null for an empty value or a missing-value token; any other value unchanged."""
-    return F.when(~value.isin(*MISSING_TOKENS), value)
+def field_values(fields: Column) -> Column:
+    """The values of a data record's fields: unquoted, and null if empty or a missing-value token."""
+    values = F.transform(fields, unquote)
+    return F.transform(values, lambda value: F.when(~value.isin(*MISSING_TOKENS), value))
 
 
 def ends_inside_quote(text: Column) -> Column:

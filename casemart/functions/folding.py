@@ -5,12 +5,13 @@ import sys
 import unicodedata
 from collections import defaultdict
 from functools import cache
-from itertools import groupby
+from hashlib import blake2b
+from itertools import accumulate, groupby
 
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, BinaryType, StringType
 
 from casemart.functions.text import WHITESPACE, tidy_whitespace
 
@@ -41,6 +42,28 @@ def mentions(text: Column, term: str) -> Column:
     return F.coalesce(found, F.lit(False))
 
 
+def one_edit_keys(text: Column) -> Column:
+    """An array of keys, one of which two texts share just if they fold to within one edit.
+
+    The folded text is cut in two at every position, with and without dropping the next character.
+    Texts that yield the same two halves differ by at most that character. Each half is given by a
+    chained 128-bit digest, so the work grows only linearly with the text.
+    """
+    return F.pandas_udf(_one_edit_keys, ArrayType(BinaryType()))(text)
+
+
+def _one_edit_keys(texts: pd.Series) -> pd.Series:
+    def extended(digest: bytes, char: str) -> bytes:
+        return blake2b(digest + char.encode(), digest_size=16).digest()
+
+    def keys(text: str) -> list[bytes]:
+        heads = list(accumulate(text, extended, initial=bytes(16)))
+        tails = list(accumulate(reversed(text), extended, initial=bytes(16)))[::-1]
+        return [head + tail for skip in (0, 1) for head, tail in zip(heads, tails[skip:])]
+
+    return _fold_texts(texts).map(keys, na_action="ignore")
+
+
 def _fold_texts(texts: pd.Series) -> pd.Series:
     return texts.map(fold_text, na_action="ignore")
 
@@ -59,11 +82,15 @@ def _ascii_spellings() -> tuple[dict[str, str], str]:
         char = chr(point)
         if point < 128 or unicodedata.decomposition(char) or unicodedata.category(char) == "Mn":
             points[fold_text(char)].append(point)
-    classes = {text: _char_class(found) for text, found in points.items() if text.isascii()}
-    # Marks start at U+0300; the lookahead spares ordinary letters the long list of ranges.
-    return classes, r"(?=[^\x00-\u02FF])" + classes.pop("")
-
-
-def _char_class(points: list[int]) -> str:
-    runs = (list(run) for _, run in groupby(enumerate(points), lambda pair: pair[1] - pair[0]))
-    return "[" + "".join(rf"\x{{{run[0][1]:X}}}-\x{{{run[-1][1]:X}}}" for run in runs) + "]"
+    patterns = {text: _one_of(found) for text, found in points.items() if text.isascii()}
+    return patterns, patterns.pop("")
+
+
+def _one_of(points: list[int]) -> str:
+    """A pattern for these code points. A coarse class spares most letters the long list of ranges."""
+    chars = [re.escape(chr(point)) for point in points]
+    latin = [char for char, point in zip(chars, points) if point < 0x100]
+    others = f"{chars[len(latin)]}-{chars[-1]}" if chars != latin else ""
+    runs = (list(run) for _, run in groupby(range(len(points)), lambda n: points[n] - n))
+    exact = "".join(f"{chars[run[0]]}-{chars[run[-1]]}" for run in runs)
+    return f"[{''.join(latin)}{others}](?<=[{exact}])"

@@ -26,8 +26,10 @@ def collapse_whitespace(text: Column) -> Column:
 
 
 def tidy_whitespace(text: Column) -> Column:
-    """Collapse and strip white space in one pass. Blank text becomes empty; null stays null."""
-    return F.trim(collapse_whitespace(text))
+    """Collapse and strip white space. Blank text becomes empty; null stays null."""
+    # Most values have single spaces only, and seeing that is several times cheaper than rewriting.
+    plain = text.rlike(r"\A(?>[ -~\xA1-\x{167F}]*)\z") & ~text.contains("  ")
+    return F.trim(F.when(plain, text).otherwise(collapse_whitespace(text)))
 
 
 def is_blank(text: Column) -> Column:
@@ -79,6 +81,14 @@ def file_basename(path: Column) -> Column:
     return F.substring_index(path, "/", -1)
 
 
+def decode_object_key(key: Column) -> Column:
+    """Decode a notification's key (`+` is a space, `%XX` a UTF-8 byte); unchanged if that fails."""
+    # Spark decodes invalid UTF-8 to U+FFFD, so look for one that the key did not itself spell out.
+    probe = F.try_url_decode(F.regexp_replace(key, "(?i)%EF%BF%BD|\ufffd", "_"))
+    decodable = ~key.rlike(r"%(?!\p{XDigit}{2})") & ~probe.contains("\ufffd")
+    return F.when(~key.contains("%") | decodable, F.try_url_decode(key)).otherwise(key)
+
+
 def format_thousands(number: Column) -> Column:
     """A whole number with dots between thousands, as Brazilians write it: 1.234.567."""
     return F.translate(F.format_number(number, 0), ",", ".")

@@ -5,7 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casemart.operators.profile import sum_if
+from casemart.operators.reshape import sum_if
 from casemart.operators.star import Star
 from casemart.schema import AGENCY, CASE_TYPES, TYPE
 from casemart.workspace import checkpointed

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casemart.analytics.trends import daily_agency_counts
-from casemart.operators.profile import sum_if
+from casemart.operators.reshape import sum_if
 from casemart.operators.star import Star
 from casemart.schema import AGENCY
 

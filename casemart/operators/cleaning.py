@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from casemart.functions.instants import parse_stamp, run_stamp
 from casemart.functions.text import file_basename, safety_label, sentence_case, tidy_whitespace
+from casemart.operators.reshape import evaluated_once
 from casemart.schema import (
     CATEGORY_COLUMNS,
     INSTANT,
@@ -93,4 +94,5 @@ def cleaned_spellings(raw: DataFrame, *columns: str) -> DataFrame:
     Counting first means that the rules run once per spelling instead of once per row. Spellings
     that clean to the same values stay separate rows.
     """
-    return with_instant(clean(raw.groupBy(*columns).agg(F.count("*").alias("cases"))))
+    spellings = raw.groupBy(*columns).agg(F.count("*").alias("cases"))
+    return evaluated_once(with_instant(clean(spellings)))

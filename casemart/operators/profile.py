@@ -1,27 +1,16 @@
 """Sizes, missing values and frequencies of any table."""
 
-from collections.abc import Iterable, Mapping
-from functools import reduce
+import json
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casemart.functions.text import is_blank
+from casemart.operators.reshape import stack, sum_if, union_all, with_weightless_row
 from casemart.schema import exact_column
 
 
-def union_all(tables: Iterable[DataFrame]) -> DataFrame:
-    """All rows of the tables, matched by column name; a column that one lacks is null there."""
-    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), tables)
-
-
-def stack(rows: Iterable[Mapping[str, object]]) -> Column:
-    """A generator that emits these rows, whose values are columns or constants, per input row."""
-    return F.inline(
-        F.array(*(F.struct(*(F.lit(row[name]).alias(name) for name in row)) for row in rows))
-    )
-
-
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The `row_count` of each `table_name`."""
     return union_all(
@@ -32,12 +21,7 @@ def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def describe_columns(rows: DataFrame) -> DataFrame:
     """Each column's position from 1, name and type, with the table's row count."""
-    return rows.agg(F.count("*").alias("rows")).select(
-        stack(
-            {"position": n, "column_name": name, "data_type": kind, "row_count": F.col("rows")}
-            for n, (name, kind) in enumerate(rows.dtypes, 1)
-        )
-    )
+    return rows.agg(F.count("*").alias("row_count")).select(_each_column(rows), "row_count")
 
 
 def missing_counts(rows: DataFrame) -> list[Column]:
@@ -50,10 +34,10 @@ def missing_counts(rows: DataFrame) -> list[Column]:
 
 
 def null_counts(rows: DataFrame) -> DataFrame:
-    """The `nulls` of each `column_name`, from one scan."""
-    return rows.agg(F.array(*missing_counts(rows)).alias("counts")).select(
-        stack({"column_name": name, "nulls": F.col("counts")[n]} for n, name in enumerate(rows.columns))
-    )
+    """`describe_columns` with each column's number of `nulls`, from one scan."""
+    totals = rows.agg(F.count("*").alias("row_count"), F.array(*missing_counts(rows)).alias("nulls"))
+    described = totals.select(_each_column(rows), "row_count", "nulls")
+    return described.withColumn("nulls", F.element_at("nulls", F.col("position")))
 
 
 def frequencies(rows: DataFrame, column: str) -> DataFrame:
@@ -91,13 +75,11 @@ def text_profile(rows: DataFrame) -> DataFrame:
     )
 
 
-def with_weightless_row(rows: DataFrame, weight: str = "cases") -> DataFrame:
-    """Add a row of nulls that counts for nothing, so that totals appear even for an empty input."""
-    nothing = rows.sparkSession.sql(f"SELECT 0 AS {weight}")
-    return rows.unionByName(nothing, allowMissingColumns=True)
-
-
-def sum_if(condition: Column, amount: Column | str = "cases") -> Column:
-    """The sum of an amount over a group's rows that meet the condition; 0 if none does."""
-    amount = F.col(amount) if isinstance(amount, str) else amount
-    return F.coalesce(F.sum(F.when(condition, amount)), F.lit(0))
+def _each_column(rows: DataFrame) -> Column:
+    # One JSON literal keeps the plan small however many columns there are.
+    columns = [
+        {"position": position, "column_name": name, "data_type": kind}
+        for position, (name, kind) in enumerate(rows.dtypes, 1)
+    ]
+    schema = "array<struct<position: int, column_name: string, data_type: string>>"
+    return F.inline(F.from_json(F.lit(json.dumps(columns)), schema))

@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casemart.functions.text import is_flagged
-from casemart.operators.profile import frequencies, missing_counts, stack, sum_if, union_all
+from casemart.operators.profile import frequencies, missing_counts, null_counts
+from casemart.operators.reshape import stack, sum_if, union_all
 from casemart.schema import AGENCY, PROMPT_LABEL, SOURCE_COLUMNS, TYPE
 from casemart.sources import files
 from casemart.workspace import checkpointed
@@ -160,14 +161,16 @@ def raw_report_documents(raw: DataFrame, per: Sequence[str], timestamp: Column)
 
 
 def _shape(rows: DataFrame) -> DataFrame:
-    totals = rows.agg(F.count("*").alias("rows"), F.array(*missing_counts(rows)).alias("nulls"))
+    """The sections that every report has; the totals come along with the first column."""
+    name, once = F.col("column_name"), F.when(F.col("position") == 1, "")
     entries = [
-        (TOTAL_ROWS, "", F.col("rows")),
-        (TOTAL_COLUMNS, "", len(rows.columns)),
-        *((COLUMNS, name, n) for n, name in enumerate(rows.columns, 1)),
-        *((NULL_COUNTS, name, F.col("nulls")[n]) for n, name in enumerate(rows.columns)),
+        (TOTAL_ROWS, once, F.col("row_count")),
+        (TOTAL_COLUMNS, once, len(rows.columns)),
+        (COLUMNS, name, F.col("position")),
+        (NULL_COUNTS, name, F.col("nulls")),
     ]
-    return totals.select(stack(dict(zip(("section", "entry", "amount"), row)) for row in entries))
+    fields = ("section", "entry", "amount")
+    return null_counts(rows).select(stack(dict(zip(fields, entry)) for entry in entries)).dropna()
 
 
 def _entry(column: str) -> Column:

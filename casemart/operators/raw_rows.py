@@ -5,7 +5,6 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casemart.functions.csv_text import null_if_missing, unquote
 from casemart.functions.text import safety_label
 from casemart.operators.cleaning import lineage
 from casemart.schema import (
@@ -35,8 +34,7 @@ def unknown_names(uploads: DataFrame) -> list[str]:
 
 def source_values(records: DataFrame) -> DataFrame:
     """Add the source columns to records. Absent fields and missing-value tokens are null."""
-    bound = records.withColumns({name: _field(name) for name in SOURCE_COLUMNS})
-    return bound.withColumns({name: null_if_missing(F.col(name)) for name in SOURCE_COLUMNS})
+    return records.withColumns({name: _value(name) for name in SOURCE_COLUMNS})
 
 
 def raw_rows(records: DataFrame, stamp: Column, *more: Column) -> DataFrame:
@@ -64,14 +62,14 @@ def unknown_columns(names: list[str]) -> list[Column]:
         candidates = (name if n == 1 else f"{name}_{n}" for n in count(1))
         free = next(candidate for candidate in candidates if candidate.lower() not in taken)
         taken.add(free.lower())
-        columns.append(null_if_missing(_field(name)).alias(free, metadata={_HEADER_NAME: name}))
+        columns.append(_value(name).alias(free, metadata={_HEADER_NAME: name}))
     return columns
 
 
 def unknown_fields() -> Column:
     """A record's unknown fields as one map, for tables whose schema cannot grow."""
     names = _unknown_in_header()
-    return F.map_from_arrays(names, F.transform(names, lambda name: null_if_missing(_field(name))))
+    return F.map_from_arrays(names, F.transform(names, _value))
 
 
 def unknown_value_counts(layer: DataFrame) -> DataFrame:
@@ -94,5 +92,6 @@ def _unknown_in_header() -> Column:
     return F.array_except("header", F.lit(list(SOURCE_COLUMNS)))
 
 
-def _field(name: str | Column) -> Column:
-    return unquote(F.get("fields", (F.array_position("header", name) - 1).cast("int")))
+def _value(name: str | Column) -> Column:
+    """The value under a header name; of repeated names the first counts."""
+    return F.get("values", (F.array_position("header", name) - 1).cast("int"))

@@ -23,6 +23,8 @@ class Dimension:
     attributes: Callable[[], dict[str, Column]] = dict
 
 
+Dimensions = Mapping[Dimension, DataFrame]
+
 DIM_TYPE = Dimension("dim_tipo", "sk_tipo", (TYPE,))
 DIM_AGENCY = Dimension("dim_orgao", "sk_orgao", (AGENCY,))
 DIM_SAFETY = Dimension("dim_safety", "sk_safety", (PROMPT_LABEL, RESPONSE_LABEL))
@@ -38,7 +40,7 @@ class Star:
     """A fact with one row per case, and the dimensions that its keys point into."""
 
     fact: DataFrame
-    dimensions: Mapping[Dimension, DataFrame]
+    dimensions: Dimensions
 
     def tables(self) -> dict[str, DataFrame]:
         """Every table by its stored name, dimensions first."""
@@ -104,17 +106,15 @@ def distinct_members(cases: DataFrame, dimensions: Sequence[Dimension] = DIMENSI
     return cases.groupingSets(sets, *columns).agg(owner.alias(_MEMBER_OF))
 
 
-def build_dimensions(
-    cases: DataFrame, dimensions: Sequence[Dimension] = DIMENSIONS
-) -> dict[Dimension, DataFrame]:
+def build_dimensions(cases: DataFrame, dimensions: Sequence[Dimension] = DIMENSIONS) -> Dimensions:
     """Number each dimension's members 1..N: null first, then in code-point order."""
     numbered = _number_members(distinct_members(cases, dimensions), dimensions)
     return {dim: _table(numbered, dim, F.col("_number").cast("int")) for dim in dimensions}
 
 
 def new_members(
-    cases: DataFrame, known: Mapping[Dimension, DataFrame], last_keys: Mapping[Dimension, int]
-) -> dict[Dimension, DataFrame]:
+    cases: DataFrame, known: Dimensions, last_keys: Mapping[Dimension, int]
+) -> Dimensions:
     """The non-null members that each known dimension lacks, numbered on from its last key."""
     dimensions = list(known)
     members = distinct_members(cases, dimensions)
@@ -132,13 +132,13 @@ def new_members(
     }
 
 
-def with_keys(cases: DataFrame, dimensions: Mapping[Dimension, DataFrame]) -> DataFrame:
+def with_keys(cases: DataFrame, dimensions: Dimensions) -> DataFrame:
     """Add each dimension's key. A null value gets a null key, although null is a member."""
     lookups = [(table.select(*dim.natural, dim.key), dim.natural) for dim, table in dimensions.items()]
     return look_up_all(cases, lookups)
 
 
-def build_fact(cases: DataFrame, dimensions: Mapping[Dimension, DataFrame]) -> DataFrame:
+def build_fact(cases: DataFrame, dimensions: Dimensions) -> DataFrame:
     """One fact row per case, repeats included: its keys, its subject and a count of one."""
     needed = cases.select(*(name for dim in dimensions for name in dim.natural), SUBJECT)
     keys = [dim.key for dim in dimensions]

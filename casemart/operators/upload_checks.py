@@ -1,10 +1,9 @@
-"""Reports on landed files: whether they can be ingested, what they hold, who announced them."""
+"""Reports on landed files: whether they can be ingested, and what they hold."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casemart.functions import csv_text
-from casemart.functions.notices import decode_key, payload_records, read_notice
 from casemart.schema import SOURCE_COLUMNS
 from casemart.sources.csv_uploads import (
     BAD_ENCODING,
@@ -86,45 +85,12 @@ def inferred_schemas(checked: CheckedUploads) -> DataFrame:
     return (
         checked.where(is_accepted())
         .records(with_header=True)
-        .select("upload_id", "record_no", "fields", F.posexplode("header"))
-        .withColumn("value", F.when(is_data, csv_text.unquote(F.get("fields", "pos"))))
-        .withColumn("value", csv_text.null_if_missing(value))
-        .groupBy("upload_id", (F.col("pos") + 1).alias("position"), F.col("col").alias("column_name"))
+        .select("upload_id", "record_no", "values", F.posexplode("header").alias("n", "column_name"))
+        .withColumn("value", F.when(is_data, F.get("values", "n")))
+        .groupBy("upload_id", (F.col("n") + 1).alias("position"), "column_name")
         .agg(
             inferred.alias("inferred_type"),
             present.alias("present"),
             (F.count_if(is_data) - present).alias("missing"),
         )
     )
-
-
-def notices(events: DataFrame) -> DataFrame:
-    """Every upload that a delivered payload announces: `bucket`, `object_key` and `sequencer`."""
-    return (
-        events.select(F.explode(payload_records(F.col("payload"))).alias("record"))
-        .select(F.inline(F.array(read_notice(F.col("record")))))
-        .where(F.col("bucket").isNotNull())
-        .select("bucket", decode_key(F.col("key")).alias("object_key"), "sequencer")
-    )
-
-
-def reconcile_arrivals(uploads: DataFrame, events: DataFrame) -> DataFrame:
-    """Per object, its uploads against its notices: were all announced, and does the file exist?"""
-    place = ("bucket", "object_key")
-    announcements = notices(events).groupBy(*place, "sequencer").agg(F.count("*").alias("notices"))
-    status = (
-        F.when(F.col("uploads") == 0, "no_file")
-        .when(F.col("announced") < F.col("uploads"), "unannounced")
-        .otherwise("ok")
-    )
-    return (
-        uploads.select(*place, F.lit(0).alias("notices"))
-        .unionByName(announcements.drop("sequencer"))
-        .groupBy(*place)
-        .agg(
-            F.count_if(F.col("notices") == 0).alias("uploads"),
-            F.sum("notices").alias("notices"),
-            F.count_if(F.col("notices") > 0).alias("announced"),
-        )
-        .withColumn("status", status)
-    )

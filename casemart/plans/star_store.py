@@ -2,12 +2,14 @@
 
 A rebuild renumbers the members, so new dimensions must never be read with the old fact. A state
 file in the star's folder is cleared before the first table is replaced and set after the last, and
-`open_star` refuses a star that is between the two.
+`open_star` refuses a star that is between the two. For readers that go straight to the folders, the
+old fact is emptied before any dimension changes.
 """
 
 import json
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +18,7 @@ from casemart.operators.star import (
     DIMENSIONS,
     FACT_TABLE,
     Dimension,
+    Dimensions,
     Star,
     build_dimensions,
     build_fact,
@@ -33,6 +36,8 @@ from casemart.sources.tables import (
     was_staged,
 )
 
+T = TypeVar("T")
+
 STAR_INPUT = (TYPE, AGENCY, PROMPT_LABEL, RESPONSE_LABEL, STAMP, SUBJECT)
 
 _STATE_FILE = "_state"
@@ -69,31 +74,31 @@ def require_ready(spark: SparkSession, refined_dir: str) -> None:
 
 
 def save_star(star: Star, refined_dir: str) -> Star:
-    """Replace the stored star with a finished one, and return it as written."""
-    return _write_star(star, refined_dir, _REPLACING)
+    """Replace the stored star with a finished one, dimensions first, and return it as written."""
+    _withdraw(star.fact.sparkSession, refined_dir)
+    return _finish(star.fact, _write_dimensions(star.dimensions, refined_dir), refined_dir)
 
 
 def ensure_star(spark: SparkSession, refined_dir: str) -> None:
     """Start an empty star in a folder that has never held one."""
     state = files.read_text(spark, files.child(refined_dir, _STATE_FILE))
     if state == _STARTING or (state is None and not is_ready(spark, refined_dir)):
-        _write_star(empty_star(spark), refined_dir, _STARTING)
+        _set_state(spark, refined_dir, _STARTING)
+        empty = empty_star(spark)
+        _finish(empty.fact, _write_dimensions(empty.dimensions, refined_dir), refined_dir)
 
 
 def rebuild_star(cases: DataFrame, refined_dir: str) -> Star:
     """Replace the stored star with that of `cases`. After a stop, simply run it again."""
     dimensions = rebuild_dimensions(cases, refined_dir)
-    fact = replace_table(build_fact(cases, dimensions), refined_dir, FACT_TABLE)
-    _set_state(cases.sparkSession, refined_dir, _READY)
-    return Star(fact, dimensions)
+    return _finish(build_fact(cases, dimensions), dimensions, refined_dir)
 
 
-def rebuild_dimensions(cases: DataFrame, refined_dir: str) -> dict[Dimension, DataFrame]:
+def rebuild_dimensions(cases: DataFrame, refined_dir: str) -> Dimensions:
     """The first half of a rebuild, which leaves the star unreadable until the fact follows."""
-    spark, built = cases.sparkSession, build_dimensions(cases)
-    _set_state(spark, refined_dir, _REPLACING)
-    written = concurrently(spark, lambda dim: replace_table(built[dim], refined_dir, dim.table), built)
-    return dict(zip(built, written))
+    built = build_dimensions(cases)
+    _withdraw(cases.sparkSession, refined_dir)
+    return _write_dimensions(built, refined_dir)
 
 
 def append_to_star(cases: DataFrame, refined_dir: str, batch_id: int | str) -> None:
@@ -117,11 +122,8 @@ def append_to_star(cases: DataFrame, refined_dir: str, batch_id: int | str) -> N
 
 
 def add_members(
-    cases: DataFrame,
-    dimensions: Mapping[Dimension, DataFrame],
-    keys_in_use: Mapping[str, int],
-    refined_dir: str,
-) -> dict[Dimension, DataFrame]:
+    cases: DataFrame, dimensions: Dimensions, keys_in_use: Mapping[str, int], refined_dir: str
+) -> Dimensions:
     """Append the members that the stored dimensions lack, and return the dimensions as they then are.
 
     New keys start above the dimension's own and above `keys_in_use`, the fact's largest, since fact
@@ -138,9 +140,8 @@ def add_members(
         append_once(added[dim], refined_dir, dim.table, uuid.uuid4().hex)
         return read_table(spark, refined_dir, dim.table, dimensions[dim].schema)
 
-    last_keys = dict(zip(dimensions, concurrently(spark, last_key, dimensions)))
-    added = new_members(cases, dimensions, last_keys)
-    return dict(zip(dimensions, concurrently(spark, grow, dimensions)))
+    added = new_members(cases, dimensions, _for_each(dimensions, last_key))
+    return _for_each(dimensions, grow)
 
 
 def largest_keys(rows: DataFrame, dimensions: Iterable[Dimension]) -> dict[str, int]:
@@ -149,14 +150,25 @@ def largest_keys(rows: DataFrame, dimensions: Iterable[Dimension]) -> dict[str,
     return {key: value for key, value in largest.items() if value is not None}
 
 
-def _write_star(star: Star, refined_dir: str, state_meanwhile: str) -> Star:
-    spark, tables = star.fact.sparkSession, star.tables()
-    _set_state(spark, refined_dir, state_meanwhile)
-    *dimensions, fact = concurrently(
-        spark, lambda name: replace_table(tables[name], refined_dir, name), tables
-    )
-    _set_state(spark, refined_dir, _READY)
-    return Star(fact, dict(zip(star.dimensions, dimensions)))
+def _withdraw(spark: SparkSession, refined_dir: str) -> None:
+    _set_state(spark, refined_dir, _REPLACING)
+    if files.exists(spark, files.child(refined_dir, FACT_TABLE)):
+        replace_table(empty_star(spark).fact, refined_dir, FACT_TABLE)
+
+
+def _write_dimensions(dimensions: Dimensions, refined_dir: str) -> Dimensions:
+    return _for_each(dimensions, lambda dim: replace_table(dimensions[dim], refined_dir, dim.table))
+
+
+def _finish(fact: DataFrame, dimensions: Dimensions, refined_dir: str) -> Star:
+    written = replace_table(fact, refined_dir, FACT_TABLE)
+    _set_state(fact.sparkSession, refined_dir, _READY)
+    return Star(written, dimensions)
+
+
+def _for_each(dimensions: Dimensions, action: Callable[[Dimension], T]) -> dict[Dimension, T]:
+    spark = next(iter(dimensions.values())).sparkSession
+    return dict(zip(dimensions, concurrently(spark, action, dimensions)))
 
 
 def _keys_in_use(star: Star, refined_dir: str) -> dict[str, int]:

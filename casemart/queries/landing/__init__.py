@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from casemart.operators import upload_checks
+from casemart.operators.notices import reconcile_arrivals
 from casemart.operators.raw_rows import source_values, unknown_value_counts
-from casemart.operators.sizing import spread
 from casemart.plans.quarantine import salvage_records
 from casemart.plans.stages import Lake, run_raw_stage, run_trusted_stage, run_workflow
 from casemart.queries import INGESTED_AT, TRANSFORMED_AT
@@ -46,7 +46,7 @@ def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_record_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the sound records, also of damaged files; returns the records that were set aside."""
     quarantined = salvage_records(
-        spread(upload_archive(spark, data_dir)),
+        upload_archive(spark, data_dir),
         new_folder(spark, "raw"),
         new_folder(spark, "quarantine"),
         INGESTED_AT,
@@ -76,8 +76,8 @@ def csv_to_star(spark: SparkSession, data_dir: str) -> DataFrame:
 def arrival_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Uploads against their notifications: those never announced, and announcements of no file."""
     events = table(spark, data_dir, "arrival_events")
-    return upload_checks.reconcile_arrivals(upload_archive(spark, data_dir), events)
+    return reconcile_arrivals(upload_archive(spark, data_dir), events)
 
 
 def _checked(spark: SparkSession, data_dir: str) -> CheckedUploads:
-    return check_uploads(spread(upload_archive(spark, data_dir)))
+    return check_uploads(upload_archive(spark, data_dir))

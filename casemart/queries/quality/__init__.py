@@ -26,7 +26,7 @@ def schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of missing values in each column of the raw layer."""
-    return profile.null_counts(_raw_layer(spark, data_dir))
+    return profile.null_counts(_raw_layer(spark, data_dir)).select("column_name", "nulls")
 
 
 def type_distribution_raw(spark: SparkSession, data_dir: str) -> DataFrame:

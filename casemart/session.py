@@ -31,6 +31,16 @@ def build_session(
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def with_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> SparkSession:
+    """A sibling of the session, with these settings where it has none. The session is unchanged."""
+    sibling = spark.newSession()
+    inherited = sibling.conf.getAll
+    for name, value in {**defaults, **spark.conf.getAll}.items():
+        if inherited.get(name) != value:
+            sibling.conf.set(name, value)
+    return sibling
+
+
 def concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

@@ -7,7 +7,8 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casemart.operators.profile import describe_columns, union_all
+from casemart.operators.profile import describe_columns
+from casemart.operators.reshape import union_all
 from casemart.session import concurrently
 from casemart.sources import files
 from casemart.sources.tables import replace_table

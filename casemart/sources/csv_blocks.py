@@ -17,14 +17,14 @@ from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 from casemart.functions import csv_text
 from casemart.sources import files
 
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 
 
-def record_ranges(uploads: DataFrame, block_bytes: int, tasks: int) -> DataFrame:
+def record_ranges(uploads: DataFrame, block_bytes: int) -> DataFrame:
     """For uploads with a `path` and a `length`: byte ranges `start` to `stop` of whole records."""
     starts = F.sequence(F.lit(0).cast("bigint"), F.col("length") - 1, F.lit(block_bytes))
     blocks = uploads.withColumn("start", F.explode(starts))
-    blocks = read_ranges(blocks.withColumn("stop", F.col("start") + block_bytes), tasks)
+    blocks = read_ranges(blocks.withColumn("stop", F.col("start") + block_bytes))
 
     text, quoted = F.col("text"), F.concat(F.lit('"'), F.col("text"))
     rest_of_record = F.octet_length(csv_text.first_record(quoted))
@@ -57,9 +57,10 @@ def record_ranges(uploads: DataFrame, block_bytes: int, tasks: int) -> DataFrame
     )
 
 
-def read_ranges(ranges: DataFrame, tasks: int) -> DataFrame:
+def read_ranges(ranges: DataFrame) -> DataFrame:
     """Add the `content` of the lines that begin from `start` up to `stop`, and its `offset`."""
     added = [StructField("offset", LongType()), StructField("content", BinaryType())]
+    tasks = 2 * ranges.sparkSession.sparkContext.defaultParallelism
     shared_out = ranges.repartition(tasks, "upload_id", "start")
     return shared_out.mapInArrow(_read_lines, StructType([*ranges.schema, *added]))
 

@@ -6,8 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casemart.functions import csv_text
+from casemart.operators.reshape import union_all
 from casemart.schema import AGENCY, LABEL_OF, SUBJECT, TYPE
 from casemart.sources import csv_blocks
+from casemart.sources.landing import split_by_size
 from casemart.workspace import checkpointed
 
 # Verdicts on an upload, in the order in which they are tried.
@@ -38,33 +40,31 @@ class CheckedUploads:
         return CheckedUploads(self.uploads.where(condition), self.pieces.where(condition))
 
     def records(self, with_header: bool = False) -> DataFrame:
-        """One row per data record: its `record_no` from 1, its `record` text and its `fields`."""
+        """One row per record: its `record_no`, its `record` text, its `fields` and their `values`."""
         split = F.posexplode(csv_text.split_records(F.col("text"))).alias("index", "record")
         return (
             self.pieces.select(*self.uploads.columns, "first_record", split)
             .withColumn("record_no", F.col("first_record") + F.col("index"))
             .where(F.col("record_no") >= (0 if with_header else 1))
             .withColumn("fields", csv_text.split_fields(F.col("record")))
+            .withColumn("values", csv_text.field_values(F.col("fields")))
             .drop("first_record", "index")
         )
 
 
 def check_uploads(uploads: DataFrame, block_bytes: int = csv_blocks.BLOCK_BYTES) -> CheckedUploads:
-    """Judge each upload of an archive table or a landing folder.
+    """Judge each upload of a landing folder or an archive table.
 
-    An upload that comes with its content is checked where it is read, without a shuffle. A file
-    that was too large for that is checked and read in blocks.
+    An upload of ordinary size is checked where it is read, without a shuffle. A large one is
+    checked and read in blocks, by many tasks.
     """
-    large = F.col("content").isNull()
-    large_bytes = "path" in uploads.columns and uploads.where(large).agg(F.sum("length")).first()[0]
-    if not large_bytes:
-        return _check_whole(uploads)
-    whole = _check_whole(uploads.where(~large))
-    cores = uploads.sparkSession.sparkContext.defaultParallelism
-    tasks = min(1 + large_bytes // block_bytes, 4 * cores)
-    cut = _check_in_blocks(uploads.where(large).drop("content"), block_bytes, tasks)
+    ordinary, large = split_by_size(uploads)
+    whole = _check_whole(ordinary)
+    if large is None:
+        return whole
+    cut = _check_in_blocks(large, block_bytes)
     return CheckedUploads(
-        whole.uploads.unionByName(cut.uploads), whole.pieces.unionByName(cut.pieces)
+        union_all([whole.uploads, cut.uploads]), union_all([whole.pieces, cut.pieces])
     )
 
 
@@ -110,11 +110,11 @@ def _check_whole(uploads: DataFrame) -> CheckedUploads:
     return CheckedUploads(pieces.select(*described, "header", "verdict"), pieces)
 
 
-def _check_in_blocks(uploads: DataFrame, block_bytes: int, tasks: int) -> CheckedUploads:
+def _check_in_blocks(uploads: DataFrame, block_bytes: int) -> CheckedUploads:
     text = F.col("text")
     widths = F.transform("records", lambda record: F.size(csv_text.split_fields(record)))
     findings = (
-        csv_blocks.read_ranges(csv_blocks.record_ranges(uploads, block_bytes, tasks), tasks)
+        csv_blocks.read_ranges(csv_blocks.record_ranges(uploads, block_bytes))
         .withColumn("text", csv_blocks.range_text())
         .withColumn("records", csv_text.split_records(text))
         .select(
@@ -145,7 +145,7 @@ def _check_in_blocks(uploads: DataFrame, block_bytes: int, tasks: int) -> Checke
     )
 
     described = [*uploads.columns, "header", "verdict"]
-    pieces = csv_blocks.read_ranges(ranges, tasks).withColumn("text", csv_blocks.range_text())
+    pieces = csv_blocks.read_ranges(ranges).withColumn("text", csv_blocks.range_text())
     return CheckedUploads(
         ranges.where(F.col("start") == 0).select(*described),
         pieces.select(*described, "first_record", "text"),

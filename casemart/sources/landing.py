@@ -12,17 +12,20 @@ from functools import cache
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
-from casemart.operators.sizing import estimated_bytes
+from casemart.operators.reshape import union_all
+from casemart.operators.sizing import estimated_bytes, spread
+from casemart.session import with_defaults
 from casemart.sources import files
+from casemart.workspace import new_folder
 
 # Larger files are listed without content and later read in blocks, by many tasks.
 WHOLE_FILE_BYTES = 32 << 20
 
 _LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_LISTING_OPTIONS = {"pathGlobFilter": "*.csv", "recursiveFileLookup": "true"}
 _ARCHIVED_NAME = r"upload~(-?\d+)~(-?\d+)~([^/]*)\z"
 _ARCHIVE_BYTES_PER_FOLDER = 64 << 20
 
@@ -35,8 +38,10 @@ def scan_landing(
     spark: SparkSession, landing: str, whole_file_bytes: int = WHOLE_FILE_BYTES
 ) -> DataFrame:
     """The `.csv` uploads in a folder and its subfolders, or the one file that `landing` names."""
-    reader = spark.read.format("binaryFile").options(**_LISTING_OPTIONS)
-    return _as_uploads(reader.load(files.literal_pattern(landing)), landing, whole_file_bytes)
+    reader = _tuned_for_small_files(spark).read
+    uploads = _as_uploads(reader, files.qualified(spark, landing), whole_file_bytes)
+    # A union with nothing hands the scan, which keeps its settings, back to the caller's session.
+    return spark.range(0).limit(0).select().unionByName(uploads, allowMissingColumns=True)
 
 
 def watch_landing(
@@ -46,12 +51,9 @@ def watch_landing(
     whole_file_bytes: int = WHOLE_FILE_BYTES,
 ) -> DataFrame:
     """`scan_landing` as a stream that delivers each path once, however old the file is."""
-    reader = (
-        spark.readStream.format("binaryFile")
-        .schema(_LISTING_SCHEMA)
-        .options(**_LISTING_OPTIONS, maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
-    )
-    return _as_uploads(reader.load(files.literal_pattern(landing)), landing, whole_file_bytes)
+    reader = _tuned_for_small_files(spark).readStream
+    reader = reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    return _as_uploads(reader, files.qualified(spark, landing), whole_file_bytes)
 
 
 def restore_landing(archive: DataFrame, landing: str) -> None:
@@ -69,6 +71,23 @@ def restore_landing(archive: DataFrame, landing: str) -> None:
     targets.mapInArrow(_write_uploads, "written int").write.format("noop").mode("append").save()
 
 
+def split_by_size(uploads: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """The uploads that a task can take whole, and the `path` and `length` of the others, if any.
+
+    An archive table holds its large uploads as single values, which cannot be read in parts, so
+    those are first written to the workspace as files.
+    """
+    if "is_large" in uploads.columns:
+        large = uploads.where("is_large").drop("content")
+        return uploads.where("NOT is_large"), large if large.count() else None
+    is_large = F.length("content") > WHOLE_FILE_BYTES
+    if not uploads.where(is_large).count():
+        return spread(uploads), None
+    spark, folder = uploads.sparkSession, new_folder(uploads.sparkSession, "large-uploads")
+    restore_landing(uploads.where(is_large), folder)
+    return spread(uploads.where(~is_large)), scan_landing(spark, folder).drop("content")
+
+
 def _write_uploads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     open_folder = cache(files.open_in_task)
     for batch in batches:
@@ -87,12 +106,36 @@ def _write_uploads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield pa.record_batch({"written": pa.array([len(batch)], pa.int32())})
 
 
-def _as_uploads(listing: DataFrame, landing: str, whole_file_bytes: int) -> DataFrame:
-    fits = F.col("length") <= whole_file_bytes
-    found = listing.where(fits).unionByName(
-        listing.where(~fits).drop("content"), allowMissingColumns=True
+def _tuned_for_small_files(spark: SparkSession) -> SparkSession:
+    """By default Spark starts a task for every 32 files that it reads, and for each that it lists."""
+    listing_tasks = str(2 * spark.sparkContext.defaultParallelism)
+    return with_defaults(
+        spark,
+        {
+            "spark.sql.files.openCostInBytes": "32k",
+            "spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks,
+        },
+    )
+
+
+def _as_uploads(
+    reader: DataFrameReader | DataStreamReader, root: str, whole_file_bytes: int
+) -> DataFrame:
+    listing = reader.load(
+        files.literal_pattern(root),
+        "binaryFile",
+        _LISTING_SCHEMA,
+        pathGlobFilter="*.csv",
+        recursiveFileLookup=True,
+    )
+    # A filter on file metadata is applied to the listing, so neither side opens the other's files.
+    is_large = F.col("_metadata.file_size") > whole_file_bytes
+    found = union_all(
+        [
+            listing.where(~is_large).withColumn("is_large", F.lit(False)),
+            listing.where(is_large).withColumn("is_large", F.lit(True)).drop("content"),
+        ]
     )
-    root = files.qualified(listing.sparkSession, landing)
     name = F.replace(F.col("path"), F.lit(_CONTINUED))
     upload_id, micros, key = (F.regexp_extract(name, _ARCHIVED_NAME, part) for part in (1, 2, 3))
     from_name = F.struct(
@@ -106,4 +149,5 @@ def _as_uploads(listing: DataFrame, landing: str, whole_file_bytes: int) -> Data
         F.col("modificationTime").alias("uploaded_at"),
     )
     upload = F.when(name.rlike(_ARCHIVED_NAME), from_name).otherwise(from_file)
-    return found.withColumn("upload", upload).select("upload.*", "content", "path", "length")
+    named = found.withColumn("upload", upload)
+    return named.select("upload.*", "content", "path", "length", "is_large")

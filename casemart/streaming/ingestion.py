@@ -70,14 +70,14 @@ def grow_star(raw: DataFrame, refined_dir: str, every: str | None = None) -> Str
     ensure_star(raw.sparkSession, refined_dir)
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        append_to_star(batch, refined_dir, batch_id)
+        append_to_star(batch, refined_dir, f"stream-{batch_id}")
 
     return for_each_batch(cases, append, refined_dir, "grow_star", every)
 
 
 def _log_refused(verdicts: DataFrame, folder: str, batch_id: int) -> None:
     refused = verdicts.where(~is_accepted()).select(*UPLOAD, "verdict")
-    append_once(refused, folder, REFUSED_UPLOADS, batch_id)
+    append_once(refused.hint("rebalance"), folder, REFUSED_UPLOADS, batch_id)
 
 
 def _latest(uploads: DataFrame) -> Row | None:

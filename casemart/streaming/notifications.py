@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from casemart.functions.csv_text import is_csv_name
-from casemart.functions.notices import decode_key, payload_records, read_notice
 from casemart.functions.text import file_basename
-from casemart.operators.upload_checks import notices
+from casemart.operators.notices import all_notices, with_first_notice
 from casemart.sources import files
 from casemart.sources.merge_table import MergeTable
 from casemart.sources.tables import append_once
@@ -22,16 +21,16 @@ REQUESTS_TABLE = "requests.parquet"
 
 def dispatch_outcomes(events: DataFrame) -> DataFrame:
     """What each delivery asks for, going by its first record: `start`, `ignore` or `invalid`."""
-    key = F.col("key")
+    key = F.col("event_key")
     outcome = F.when(key.isNull(), "invalid").when(is_csv_name(key), "start").otherwise("ignore")
-    return _with_first_notice(events).select(
+    return with_first_notice(events).select(
         "message_id",
         "received_at",
         outcome.alias("outcome"),
         "bucket",
-        key.alias("event_key"),
+        key,
         F.when(is_csv_name(key), F.format_string("s3://%s/%s", "bucket", key)).alias("input_path"),
-        F.when(key.isNotNull(), F.array_size("records") - 1).alias("unread_records"),
+        F.when(key.isNotNull(), F.col("records") - 1).alias("unread_records"),
     )
 
 
@@ -49,7 +48,7 @@ def request_once(events: DataFrame, output_dir: str, every: str | None = None) -
     """
     upload = ("bucket", "object_key", "sequencer")
     seen = (
-        notices(events)
+        all_notices(events)
         .where(is_csv_name(F.col("object_key")))
         .withColumn("batch_time", F.current_timestamp())
         .groupBy(*upload)
@@ -82,11 +81,7 @@ def match_triggers(
     place = ("bucket", "object_key")
     slot = F.expr(f"(micros - pmod(micros, {delay})) div {delay}")
     uploaded = uploads.select(*place, F.unix_micros("uploaded_at").alias("micros"), "upload_id")
-    delivered = _with_first_notice(events).select(
-        "bucket",
-        decode_key(F.col("key")).alias("object_key"),
-        F.unix_micros("received_at").alias("micros"),
-    )
+    delivered = with_first_notice(events).select(*place, F.unix_micros("received_at").alias("micros"))
     entries = (
         uploaded.withColumn("slot", slot)
         .unionByName(delivered.withColumn("slot", F.explode(F.array(slot, slot - 1))), True)
@@ -108,11 +103,6 @@ def missed_triggers(timeline: DataFrame) -> DataFrame:
     )
 
 
-def _with_first_notice(events: DataFrame) -> DataFrame:
-    parsed = events.withColumn("records", payload_records(F.col("payload")))
-    return parsed.select("*", F.inline(F.array(read_notice(F.get("records", 0)))))
-
-
 def _recount_triggers(kept: DataFrame, incoming: DataFrame, delay: int) -> DataFrame:
     entry = [name for name in incoming.columns if name != "deliveries"]
     entries = kept.select(incoming.columns).unionByName(incoming)

@@ -76,6 +76,14 @@ def test_files_read_in_blocks_give_the_same_records(spark, tmp_path, block_bytes
     assert_read_like_python(checked, contents)
 
 
+def test_large_uploads_of_an_archive_are_read_in_blocks_too(spark, monkeypatch):
+    monkeypatch.setattr("casemart.sources.landing.WHOLE_FILE_BYTES", 100)
+    contents = {f"{n}.csv": content for n, content in enumerate(odd_data.CSV_FILES)}
+    checked = check_uploads(archive(spark, contents), block_bytes=30)
+    assert checked.pieces.count() > len(contents)
+    assert_read_like_python(checked, contents)
+
+
 def test_a_restored_landing_folder_holds_the_archived_uploads(spark, tmp_path):
     uploads = odd_data.landing_files(random.Random(1))
     landing = str(tmp_path / "landing [1] é")

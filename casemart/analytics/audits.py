@@ -20,7 +20,6 @@ from casemart.schema import (
     RESPONSE_ISSUES,
     SOURCE_COLUMNS,
     SOURCE_FILE,
-    STAMP,
     TYPE,
 )
 from casemart.workspace import stored
@@ -40,11 +39,12 @@ def safety_label_map(raw: DataFrame) -> DataFrame:
 
 
 def cleaning_impact(raw: DataFrame) -> DataFrame:
-    """For each subject, agency and type that cleaning produces: the spellings and rows it absorbs."""
+    """For each cleaned subject, agency and type: the spellings and rows that it absorbs."""
     spelling, cleaned = F.col("spelling"), F.col("cleaned_value")
     is_type = F.col("column_name") == TYPE
+    cells = stack({"column_name": name, "spelling": F.col(name)} for name in CATEGORY_COLUMNS)
     return (
-        raw.select(stack({"column_name": name, "spelling": F.col(name)} for name in CATEGORY_COLUMNS))
+        raw.select(cells)
         .dropna()
         .groupBy("column_name", "spelling")
         .agg(F.count("*").alias("cases"))
@@ -68,16 +68,11 @@ def type_mix_drift(raw: DataFrame) -> DataFrame:
         .groupBy(SOURCE_FILE, INSTANT, TYPE)
         .agg(F.sum("cases").alias("cases"))
     )
-    # The null type stands for all types together.
-    by_instant = loads.groupingSets([[TYPE, INSTANT], [INSTANT]], TYPE, INSTANT).agg(
-        F.sum("cases").alias("cases")
-    )
-    so_far = running_totals(by_instant, [INSTANT], {"so_far": F.col("cases")}, within=[TYPE])
-    before = stored(so_far.select(INSTANT, TYPE, (F.col("so_far") - F.col("cases")).alias("before")))
-    all_before = before.where(F.col(TYPE).isNull()).drop(TYPE).toDF(INSTANT, "baseline_rows")
-    load_sizes = loads.groupBy(SOURCE_FILE, INSTANT).agg(F.sum("cases").alias("load_rows"))
+    earlier = _cases_before_each_instant(loads)
+    baselines = earlier.where(F.col(TYPE).isNull()).drop(TYPE).toDF(INSTANT, "baseline_rows")
+    sizes = loads.groupBy(SOURCE_FILE, INSTANT).agg(F.sum("cases").alias("load_rows"))
     shares = look_up_all(
-        loads, [(before, [INSTANT, TYPE]), (all_before, [INSTANT]), (load_sizes, [SOURCE_FILE, INSTANT])]
+        loads, [(earlier, [INSTANT, TYPE]), (baselines, [INSTANT]), (sizes, [SOURCE_FILE, INSTANT])]
     )
     # What some types gain, the others lose, so half the absolute difference is the sum of gains.
     # Only types of the load can gain, which spares pairing each load with every type.
@@ -96,11 +91,15 @@ def repeated_rows(raw: DataFrame) -> DataFrame:
         with_instant(copies)
         .withColumn("place", F.struct(INSTANT, *LOAD))
         .groupingSets([["digest"], list(LOAD)], "digest", *LOAD)
-        .agg(F.min("place").alias("load"), F.sum("cases").alias("cases"), F.count("*").alias("kinds"))
+        .agg(
+            F.min("place").alias("load"),
+            F.sum("cases").alias("cases"),
+            F.count("*").alias("contents"),
+        )
         .groupBy(*(F.col("load")[name].alias(name) for name in LOAD))
         .agg(
             sum_if(~by_content, "cases").alias("total_rows"),
-            sum_if(~by_content, "kinds").alias("distinct_rows"),
+            sum_if(~by_content, "contents").alias("distinct_rows"),
             F.count_if(by_content).alias("new_rows"),
         )
     )
@@ -108,18 +107,6 @@ def repeated_rows(raw: DataFrame) -> DataFrame:
 
 def reload_diff(raw: DataFrame) -> DataFrame:
     """For each later snapshot of a file: the cases it adds, removes, changes and leaves alone."""
-    loads = with_instant(raw.select(*LOAD).distinct()).dropna(subset=INSTANT)
-    # The window holds a file's loads, not its rows. Two stamps may name the same instant.
-    micros = F.unix_micros(INSTANT)
-    earlier, later = (
-        Window.partitionBy(SOURCE_FILE).orderBy(order).rangeBetween(Window.unboundedPreceding, -1)
-        for order in (micros, micros.desc())
-    )
-    neighbours = loads.withColumns(
-        {"previous_at": F.max(INSTANT).over(earlier), "next_at": F.min(INSTANT).over(later)}
-    )
-    reloaded = stored(neighbours.dropna("all", subset=["previous_at", "next_at"]))
-
     # A row is the new side of its own snapshot's comparison, and the old side of the next one's.
     sides = stack(
         [
@@ -130,7 +117,7 @@ def reload_diff(raw: DataFrame) -> DataFrame:
     comparison = (SOURCE_FILE, INSTANT, "previous_at")
     in_new, in_old, same = F.col("in_new"), F.col("in_old"), F.col("same")
     return (
-        look_up(raw, reloaded, LOAD)
+        look_up(raw, _reloaded_files(raw), LOAD)
         .select(SOURCE_FILE, CASE_ID, *SOURCE_COLUMNS, sides)
         .dropna(subset=list(comparison))
         .groupBy(*comparison, CASE_ID, _content_digest())
@@ -152,14 +139,15 @@ def reload_diff(raw: DataFrame) -> DataFrame:
 
 
 def star_integrity(star: Star) -> DataFrame:
-    """Per dimension: its unused members, and the fact rows whose key matches, is null or unknown."""
+    """Per dimension: its unused members, and the fact rows with a known, null or unknown key."""
     dimensions = star.dimensions
     used = star.fact.select(stack({"dimension": d.table, "key": F.col(d.key)} for d in dimensions))
     listed = (
         table.select(F.lit(dim.table), dim.key, F.lit(1)).toDF("dimension", "key", "members")
         for dim, table in dimensions.items()
     )
-    named = star.fact.sparkSession.sql("SELECT 1").select(
+    # A row without key or weight gives even an empty dimension of an empty star its result.
+    named = star.fact.sparkSession.range(1).select(
         stack({"dimension": dim.table} for dim in dimensions)
     )
     is_member, no_key = F.col("members") > 0, F.col("key").isNull()
@@ -184,10 +172,14 @@ def agency_key_remap(published: Star, rebuilt: DataFrame) -> DataFrame:
 
     A name that was published under several keys has a row for each, since each needs its mapping.
     """
-    old = published.dimensions[DIM_AGENCY].select(DIM_AGENCY.key, AGENCY).toDF("old_key", "old_name")
-    new = rebuilt.select(F.col(DIM_AGENCY.key).cast("bigint"), AGENCY).toDF("new_key", "new_name")
-    fact_rows = frequencies(published.fact, DIM_AGENCY.key).toDF("old_key", "old_fact_rows")
-    old = old.join(fact_rows, "old_key", "left").join(new.toDF("old_key", "heir"), "old_key", "left")
+    key = DIM_AGENCY.key
+    new = rebuilt.select(F.col(key).cast("bigint"), AGENCY).toDF("new_key", "new_name")
+    old = (
+        published.dimensions[DIM_AGENCY]
+        .select(F.col(key).alias("old_key"), F.col(AGENCY).alias("old_name"))
+        .join(frequencies(published.fact, key).toDF("old_key", "old_fact_rows"), "old_key", "left")
+        .join(new.toDF("old_key", "heir"), "old_key", "left")
+    )
     old_key, new_key = F.col("old_key"), F.col("new_key")
     status = (
         F.when(old_key.isNull(), "added")
@@ -205,6 +197,30 @@ def agency_key_remap(published: Star, rebuilt: DataFrame) -> DataFrame:
     )
 
 
+def _cases_before_each_instant(counts: DataFrame) -> DataFrame:
+    """Per instant and type, the cases strictly `before` it. The null type stands for all types."""
+    by_instant = counts.groupingSets([[TYPE, INSTANT], [INSTANT]], TYPE, INSTANT)
+    totals = by_instant.agg(F.sum("cases").alias("cases"))
+    running = running_totals(totals, [INSTANT], {"so_far": F.col("cases")}, within=[TYPE])
+    return stored(running.select(INSTANT, TYPE, (F.col("so_far") - F.col("cases")).alias("before")))
+
+
+def _reloaded_files(raw: DataFrame) -> DataFrame:
+    """The loads of files with several snapshots, each with its instant and those on either side."""
+    loads = cleaned_spellings(raw, *LOAD).drop("cases").dropna(subset=INSTANT)
+    # The window holds a file's loads, not its rows. Two stamps may name the same instant.
+    micros = F.unix_micros(INSTANT)
+    earlier, later = (
+        Window.partitionBy(SOURCE_FILE).orderBy(order).rangeBetween(Window.unboundedPreceding, -1)
+        for order in (micros, micros.desc())
+    )
+    neighbours = {
+        "previous_at": F.max(INSTANT).over(earlier),
+        "next_at": F.min(INSTANT).over(later),
+    }
+    return stored(loads.withColumns(neighbours).dropna("all", subset=list(neighbours)))
+
+
 def _content_digest() -> Column:
     """The SHA-256 of a row's source columns, in full, so that texts need not be shuffled."""
     return F.unhex(F.sha2(F.to_json(F.array(*SOURCE_COLUMNS)), 256)).alias("digest")

@@ -4,7 +4,7 @@ Panels take case counts, such as `star.counts(TYPE, AGENCY)`, rather than cases.
 on a star, on the monthly summary and on the table that the streaming job keeps current.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casemart.functions.text import format_thousands
@@ -25,11 +25,6 @@ def of_type(rows: DataFrame, selected: str | None) -> DataFrame:
     return rows if selected is None else rows.where(F.col(TYPE) == selected)
 
 
-def own_and_overall_selection() -> Column:
-    """A generator of the selections that a row belongs to: null, for all types, and its own type."""
-    return F.explode(F.array_distinct(F.array(F.lit(None), TYPE))).alias("selected_type")
-
-
 def totals_by(counts: DataFrame, column: str) -> DataFrame:
     """The cases of each non-null value of a column."""
     return counts.dropna(subset=column).groupBy(column).agg(F.sum("cases").alias("cases"))
@@ -66,7 +61,9 @@ def type_options(counts: DataFrame, few_types: bool = False) -> DataFrame:
     return numbered.select(F.col("position").cast("int"), label.alias("label"))
 
 
-def top_agencies(counts: DataFrame, selected: str | None = None, k: int = TOP_AGENCIES) -> DataFrame:
+def top_agencies(
+    counts: DataFrame, selected: str | None = None, k: int = TOP_AGENCIES
+) -> DataFrame:
     """The `k` agencies with most cases of the selected type; ties go to the first name."""
     totals = totals_by(of_type(counts, selected), AGENCY)
     return top_rows(totals, [F.desc("cases"), AGENCY], k).select("position", AGENCY, "cases")
@@ -76,7 +73,7 @@ def top_agencies_per_selection(counts: DataFrame, k: int = TOP_AGENCIES) -> Data
     """`top_agencies` for every entry of the selector at once; null selects all types."""
     totals = (
         counts.dropna(subset=AGENCY)
-        .select(own_and_overall_selection(), AGENCY, "cases")
+        .withColumn("selected_type", F.explode(F.array_distinct(F.array(F.lit(None), TYPE))))
         .groupBy("selected_type", AGENCY)
         .agg(F.sum("cases").alias("cases"))
     )

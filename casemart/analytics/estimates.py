@@ -82,7 +82,7 @@ def text_length_quantiles(raw: DataFrame, accuracy: int = 2000) -> DataFrame:
 
 
 def daily_subject_sketches(star: Star) -> DataFrame:
-    """Per `load_day`: its `cases` and a sketch of its `subjects` that merges with any other day's."""
+    """Per `load_day`: its `cases` and a sketch of its `subjects` that merges with any other."""
     return (
         star.wide(INSTANT)
         .dropna(subset=INSTANT)
@@ -92,7 +92,7 @@ def daily_subject_sketches(star: Star) -> DataFrame:
 
 
 def rolling_subjects(sketches: DataFrame, days: int = 30) -> DataFrame:
-    """From daily sketches alone: each day's distinct subjects, and those of its last `days` days."""
+    """From daily sketches alone: the distinct subjects of each day, and of the `days` up to it."""
     own_day = F.col("age") == 0
     return (
         sketches.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))

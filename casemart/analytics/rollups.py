@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from casemart.functions.text import label_issues
 from casemart.operators.reshape import sum_if, with_weightless_row
 from casemart.operators.star import Star
-from casemart.schema import AGENCY, INSTANT, PROMPT_LABEL, RESPONSE_LABEL, SUBJECT, TYPE
+from casemart.schema import AGENCY, CALENDAR, INSTANT, PROMPT_LABEL, RESPONSE_LABEL, SUBJECT, TYPE
 
 
 def type_agency_safety_cube(star: Star) -> DataFrame:
@@ -33,7 +33,6 @@ def type_agency_safety_cube(star: Star) -> DataFrame:
 
 def calendar_rollup(star: Star) -> DataFrame:
     """Cases, loads and agencies at each `level`: day, month, year, weekday and all."""
-    calendar = ("ano", "mes", "dia", "dia_semana")
     levels = {
         "day": ["ano", "mes", "dia"],
         "month": ["ano", "mes"],
@@ -42,15 +41,15 @@ def calendar_rollup(star: Star) -> DataFrame:
     }
     finest = (F.when(F.grouping(columns[-1]) == 0, name) for name, columns in levels.items())
     return (
-        with_weightless_row(star.counts_by_key(*calendar, INSTANT, AGENCY))
-        .groupingSets([*levels.values(), []], *calendar)
+        with_weightless_row(star.counts_by_key(*CALENDAR, INSTANT, AGENCY))
+        .groupingSets([*levels.values(), []], *CALENDAR)
         .agg(
             F.coalesce(*finest, F.lit("all")).alias("level"),
             F.sum("cases").alias("cases"),
             F.count_distinct(INSTANT).alias("loads"),
             F.count_distinct(AGENCY).alias("agencies"),
         )
-        .select("level", *calendar, "cases", "loads", "agencies")
+        .select("level", *CALENDAR, "cases", "loads", "agencies")
         .where((F.col("cases") > 0) | (F.col("level") == "all"))
     )
 

@@ -10,7 +10,7 @@ from casemart.schema import AGENCY, CASE_ID, PROMPT, REPLY, SOURCE_FILE, SUBJECT
 
 
 def search_cases(raw: DataFrame, term: str) -> DataFrame:
-    """The rows whose subject, text or reply holds the term, whatever its case, accents and spacing."""
+    """The rows whose subject, text or reply holds the term, in any case, accents and spacing."""
     matches = {f"in_{name}": mentions(F.col(name), term) for name in (SUBJECT, PROMPT, REPLY)}
     return (
         raw.withColumns(matches)

@@ -24,10 +24,14 @@ LEAST_CASES = 20
 # Similarities are compared to this many decimals, so that floating-point noise decides nothing.
 _DECIMALS = 9
 
+# How the counts of agency and subject are shared among the tasks that multiply them.
+_LEAST_SHARDS = 8
+_CELLS_PER_SHARD = 1_000_000
+
 
 @dataclass(frozen=True)
 class SubjectSimilarity:
-    """Agencies, numbered by `node`, and the cosine of subject counts for each pair that shares any."""
+    """Agencies, numbered by `node`, and the cosine similarity of pairs that share a subject."""
 
     agencies: DataFrame
     pairs: DataFrame
@@ -37,20 +41,21 @@ def subject_similarity(star: Star, least_cases: int = LEAST_CASES) -> SubjectSim
     """Compare the named agencies that have at least `least_cases` cases with a subject."""
     counts = checkpointed(subject_counts(star).where(F.col(AGENCY) != ""))
     sizes = counts.groupBy(AGENCY).agg(
-        F.sum("cases").alias("cases"), F.sum(F.pow("cases", 2)).alias("squares")
+        F.sum("cases").alias("cases"),
+        F.sum(F.pow("cases", 2)).alias("squares"),
+        F.count("*").alias("subjects"),
     )
     numbered = number_rows(sizes.where(F.col("cases") >= least_cases), [AGENCY], "node")
     agencies = stored(numbered.withColumn("node", F.col("node") - 1))
+    vectors, cell_count = agencies.agg(F.count("*"), F.sum("subjects")).first()
 
     cells = look_up(counts, agencies.select(AGENCY, "node"), [AGENCY]).dropna(subset="node")
     cells = cells.select("node", SUBJECT, "cases").toDF("vector", "feature", "weight")
-    ends = [
-        (agencies.select("node", AGENCY, "squares").toDF(end, f"{end}_name", f"{end}_squares"), [end])
-        for end in ("left", "right")
-    ]
+    products = dot_products(cells, vectors, _LEAST_SHARDS + (cell_count or 0) // _CELLS_PER_SHARD)
+    norms = agencies.select("node", AGENCY, "squares")
+    ends = [(norms.toDF(end, f"{end}_name", f"{end}_squares"), [end]) for end in ("left", "right")]
     cosine = F.col("dot") / F.sqrt(F.col("left_squares") * F.col("right_squares"))
-    pairs = look_up_all(dot_products(cells, agencies.count()), ends).withColumn("similarity", cosine)
-    return SubjectSimilarity(agencies, pairs)
+    return SubjectSimilarity(agencies, look_up_all(products, ends).withColumn("similarity", cosine))
 
 
 def similar_agencies(star: Star, peers: int = 3) -> DataFrame:
@@ -67,7 +72,7 @@ def similar_agencies(star: Star, peers: int = 3) -> DataFrame:
 
 
 def subject_communities(star: Star, least_similarity: float = 0.5) -> DataFrame:
-    """Policy areas: agencies joined by chains of similar subjects, named after the first of them."""
+    """Policy areas: agencies joined by chains of similar subjects, each named after its first."""
     compared = subject_similarity(star)
     links = compared.pairs.where(_comparable_similarity() >= least_similarity)
     members = _with_roots(compared.agencies, links.select("left", "right"))
@@ -97,7 +102,7 @@ def agency_name_groups(raw: DataFrame) -> DataFrame:
 
 def _links_within_one_edit(names: DataFrame) -> DataFrame:
     """Link the names that share a key to the least of them, so that no pairs are ever listed."""
-    # The outer form keeps Spark from computing all keys a second time, just to see that there are some.
+    # With a plain explode Spark would compute all keys twice, first to see that there are some.
     key = F.explode_outer(one_edit_keys(F.col(AGENCY))).alias("key")
     keys = checkpointed(spread(names).select("node", key))
     shared = keys.groupBy("key").agg(F.min("node").alias("least"), F.count("*").alias("names"))

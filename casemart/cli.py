@@ -28,7 +28,7 @@ _OPTIONS = {
     "output_path": {"required": True, "help": "folder to write the job's tables into"},
     "quarantine_path": {"required": True, "help": "folder for what is set aside"},
     "model_path": {"required": True, "help": "output folder of an earlier training"},
-    "at": {"type": datetime.fromisoformat, "help": "instant of the run, with offset (default: now)"},
+    "at": {"type": datetime.fromisoformat, "help": "run instant, with offset (default: now)"},
     "strict": {"action": "store_true", "help": "fail if any file is refused"},
     "batch_id": {"required": True, "help": "name of this batch; a repeated name adds nothing"},
     "buckets": {"type": int, "default": DEFAULT_BUCKETS, "help": "buckets of a new table"},
@@ -100,7 +100,8 @@ def _salvage(spark, input_path, output_path, quarantine_path, at):
 @_job("output_path", "quarantine_path", "at")
 def _trusted_complete(spark, input_path, output_path, quarantine_path, at):
     """Write a trusted layer of complete cases, and quarantine the others."""
-    quarantine.quarantine_incomplete(_raw_layer(spark, input_path), output_path, quarantine_path, at)
+    raw = _raw_layer(spark, input_path)
+    quarantine.quarantine_incomplete(raw, output_path, quarantine_path, at)
 
 
 @_job("output_path", "batch_id")

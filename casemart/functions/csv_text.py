@@ -79,7 +79,7 @@ def header_names(text: Column) -> Column:
 
 
 def field_values(fields: Column) -> Column:
-    """The values of a data record's fields: unquoted, and null if empty or a missing-value token."""
+    """The values of a record's fields: unquoted, and null if empty or a missing-value token."""
     values = F.transform(fields, unquote)
     return F.transform(values, lambda value: F.when(~value.isin(*MISSING_TOKENS), value))
 
@@ -90,6 +90,6 @@ def ends_inside_quote(text: Column) -> Column:
 
 
 def is_well_formed(text: Column, width: Column) -> Column:
-    """Whether all quotes close and no record has over `width` fields, without splitting the text."""
+    """Whether all quotes close and no record has over `width` fields, in one pass."""
     record = f"{_CLOSED_FIELD}(?:,{_CLOSED_FIELD}){{0,%1$d}}+"
     return F.regexp_like(text, F.format_string(rf"\A{record}(?:[\r\n]{record})*+\z", width - 1))

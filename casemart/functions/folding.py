@@ -87,7 +87,7 @@ def _ascii_spellings() -> tuple[dict[str, str], str]:
 
 
 def _one_of(points: list[int]) -> str:
-    """A pattern for these code points. A coarse class spares most letters the long list of ranges."""
+    """A pattern for these code points. A coarse class spares most letters the exact, long one."""
     chars = [re.escape(chr(point)) for point in points]
     latin = [char for char, point in zip(chars, points) if point < 0x100]
     others = f"{chars[len(latin)]}-{chars[-1]}" if chars != latin else ""

@@ -5,6 +5,8 @@ from datetime import datetime, timezone
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from casemart.schema import CALENDAR
+
 # A readable stamp: date and time, an optional fraction, then Z or an offset.
 STAMP_PATTERN = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d{1,6})?(?:Z|[+-]\d\d:\d\d)\z"
 
@@ -39,13 +41,9 @@ def utc_month(instant: Column) -> Column:
 
 def calendar_fields(instant: Column) -> dict[str, Column]:
     """Year, month, day and weekday (1 is Sunday) in UTC, under their names in the star."""
+    parts = (F.year, F.month, F.dayofmonth, F.dayofweek)
     day = utc_date(instant)
-    return {
-        "ano": F.year(day),
-        "mes": F.month(day),
-        "dia": F.dayofmonth(day),
-        "dia_semana": F.dayofweek(day),
-    }
+    return {name: part(day) for name, part in zip(CALENDAR, parts)}
 
 
 def _utc_clock(instant: Column) -> Column:

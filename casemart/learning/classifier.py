@@ -15,7 +15,7 @@ from casemart.functions.text import words
 from casemart.operators.cleaning import clean, cleaned_spellings
 from casemart.operators.profile import frequencies
 from casemart.operators.sizing import spread
-from casemart.schema import AGENCY, CASE_ID, CASE_TYPES, PROMPT, SUBJECT, TYPE
+from casemart.schema import AGENCY, CASE_ID, CASE_TYPES, PROMPT, SUBJECT, TYPE, require_columns
 from casemart.sources import files
 from casemart.sources.tables import replace_table
 
@@ -34,7 +34,7 @@ EVALUATION_FILE = "evaluation.json"
 
 @dataclass(frozen=True)
 class TextClassifier:
-    """Multinomial naive Bayes over the words of a case's text and subject; commonest label first."""
+    """Naive Bayes over the words of a case's text and subject. The commonest label is first."""
 
     labels: list[str]
     model: NaiveBayesModel
@@ -78,7 +78,7 @@ def classify_types(raw: DataFrame, output_dir: str) -> DataFrame:
 def route_to_agencies(raw: DataFrame, output_dir: str, one_in: int = 200) -> DataFrame:
     """Learn the main agencies, and suggest one for every row; see `train_and_score`.
 
-    A main agency holds at least `one_in` so many of the rows that name an agency.
+    A main agency has at least one in every `one_in` of the rows that name an agency.
     """
     named = totals_by(cleaned_spellings(raw, AGENCY).where(F.col(AGENCY) != ""), AGENCY)
     is_main = F.col("cases") * one_in >= named.agg(F.sum("cases")).scalar()
@@ -93,6 +93,7 @@ def train_and_score(raw: DataFrame, label: str, classes: list[str], output_dir:
     the accuracy on the test rows are stored in `output_dir`.
     """
     spark = raw.sparkSession
+    require_columns(raw, [CASE_ID, label, PROMPT, SUBJECT], "training")
     cases = clean(spread(raw.select(CASE_ID, label, PROMPT, SUBJECT)))
     cases = cases.withColumn("role", _role(F.col(label).isin(classes)))
     classifier = TextClassifier.fit(cases.where(F.col("role") == "train"), label)

@@ -14,7 +14,9 @@ _MOST_ITERATIONS = 300
 _MOST_STARTS = 20
 
 
-def cluster_agencies(star: Star, clusters: int = 4, least_cases: int = 20, seed: int = 42) -> DataFrame:
+def cluster_agencies(
+    star: Star, clusters: int = 4, least_cases: int = 20, seed: int = 42
+) -> DataFrame:
     """K-means over each agency's shares of the five official types.
 
     Gives each agency its `cluster`, from 1, and its Euclidean `distance` to the cluster's centre.
@@ -41,8 +43,9 @@ def cluster_agencies(star: Star, clusters: int = 4, least_cases: int = 20, seed:
 
     centre = _literal(centres)[F.col("prediction")]
     squares = sum((F.col("profile")[n] - centre[n]) ** 2 for n in range(len(CASE_TYPES)))
+    cluster = F.col("prediction") + 1
     return assigned.select(
-        AGENCY, "cases", (F.col("prediction") + 1).alias("cluster"), F.sqrt(squares).alias("distance")
+        AGENCY, "cases", cluster.alias("cluster"), F.sqrt(squares).alias("distance")
     )
 
 

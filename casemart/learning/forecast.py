@@ -20,7 +20,8 @@ def forecast_daily_cases(star: Star, horizon_days: int = 28, least_cases: int =
 
     Each agency gets a least-squares fit of one level per weekday and one slope, over the history
     that all agencies share, with days without cases counting as zero. The calendar is then the same
-    for all, so the fit comes down to eight sums per agency. Under two weeks of history give no rows.
+    for all, so the fit comes down to eight sums per agency. A history of under two weeks gives no
+    rows.
     """
     daily = daily_agency_counts(star).withColumn("day", F.unix_date("load_day"))
     first, last = (day or 0 for day in daily.agg(F.min("day"), F.max("day")).first())
@@ -33,10 +34,11 @@ def forecast_daily_cases(star: Star, horizon_days: int = 28, least_cases: int =
 
     day, weekday = F.col("day") - first, (F.col("day") - first) % WEEK
     from_mean = day - F.lit(mean_days)[weekday]
+    means = F.array(*(sum_if(weekday == n) / len(days) for n, days in enumerate(weekdays)))
     fitted = daily.groupBy(AGENCY).agg(
         F.sum("cases").alias("total"),
         (F.sum(from_mean * F.col("cases")) / day_scatter).alias("slope"),
-        F.array(*(sum_if(weekday == n) / len(days) for n, days in enumerate(weekdays))).alias("means"),
+        means.alias("means"),
     )
     expected = F.col("means")[weekday] + F.col("slope") * from_mean
     return (

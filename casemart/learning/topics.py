@@ -88,7 +88,10 @@ def assign_topics(cases: DataFrame, keywords: DataFrame) -> DataFrame:
         .groupBy("text_id", TYPE, AGENCY, F.coalesce("topic", F.lit(NO_TOPIC)).alias("topic"))
         .agg(F.count("word").alias("votes"), F.count_if(F.col("word").isNull()).alias("cases"))
         .groupBy("text_id", TYPE, AGENCY)
-        .agg(F.max(F.struct("votes", "topic"))["topic"].alias("topic"), F.sum("cases").alias("cases"))
+        .agg(
+            F.max_by("topic", F.struct("votes", "topic")).alias("topic"),
+            F.sum("cases").alias("cases"),
+        )
     )
 
 
@@ -98,24 +101,28 @@ def _word_usage(cases: DataFrame) -> DataFrame:
     `share` sums the chance that a word drawn from the text is this one, and `recurrence` the chance
     that two are.
     """
+
     # In a text's sorted words, a word's count is the distance from its first place to the next's.
-    sorted_words, length, count = F.col("words"), F.size("words"), F.col("count")
-    first_places = F.array_compact(
-        F.transform(sorted_words, lambda w, n: F.when(~w.eqNullSafe(F.get(sorted_words, n - 1)), n))
-    )
-    slot = F.pmod(F.hash(AGENCY), F.lit(_PROFILE_SIZE))
+    def place_if_first(word: Column, place: Column) -> Column:
+        return F.when(~word.eqNullSafe(F.get("words", place - 1)), place)
+
+    length, count = F.size("words"), F.col("count")
+    next_place = F.coalesce(F.get("places", F.col("rank") + 1), length)
+    share = count / length
+    share_of_rest = (count - 1) / F.greatest(length - 1, F.lit(1))
     return (
-        cases.select(slot.alias("slot"), F.sort_array(_words()).alias("words"))
-        .withColumn("places", first_places)
+        cases.withColumn("slot", F.pmod(F.hash(AGENCY), F.lit(_PROFILE_SIZE)))
+        .withColumn("words", F.sort_array(_words()))
+        .withColumn("places", F.array_compact(F.transform("words", place_if_first)))
         .select("*", F.posexplode_outer("places").alias("rank", "place"))
         .dropna(subset="place")
-        .withColumn("count", F.coalesce(F.get("places", F.col("rank") + 1), length) - F.col("place"))
-        .groupBy(F.get(sorted_words, "place").alias("word"), "slot")
+        .withColumn("count", next_place - F.col("place"))
+        .groupBy(F.get("words", "place").alias("word"), "slot")
         .agg(
             F.count("*").alias("texts"),
             F.count_if(count > 1).alias("repeating"),
-            F.sum(count / length).alias("share"),
-            F.sum(count / length * (count - 1) / F.greatest(length - 1, F.lit(1))).alias("recurrence"),
+            F.sum(share).alias("share"),
+            F.sum(share * share_of_rest).alias("recurrence"),
         )
     )
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from casemart.operators.lookup import look_up
 from casemart.workspace import checkpointed
 
-# The most links that one task contracts at a time: 32 MB of node numbers.
+# The most links that one task reduces at a time: 32 MB of node numbers.
 LINKS_PER_TASK = 2_000_000
 
 
@@ -22,19 +22,20 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     and small-star steps of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014),
     whose number of passes is polylogarithmic in the number of nodes.
     """
-    links = checkpointed(_contracted(links.toDF("node", "root"), links_per_task))
+    links = checkpointed(_reduced(links.toDF("node", "root"), links_per_task))
     while links.count() > links_per_task:
         if _is_forest_of_stars(links):
             return links
-        links = checkpointed(_contracted(_small_star(_large_star(links)), links_per_task).distinct())
-    return _contracted(links.coalesce(1), links_per_task)
+        links = _small_star(_large_star(links))
+        links = checkpointed(_reduced(links, links_per_task).distinct())
+    return _reduced(links.coalesce(1), links_per_task)
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Link each node's larger neighbours to the least node of its neighbourhood."""
     least = links.groupBy("node").agg(F.min("root").alias("least")).toDF("root", "least")
-    moved = look_up(links, least, ["root"]).select("node", F.coalesce("least", "root").alias("root"))
-    return checkpointed(moved.distinct())
+    moved = look_up(links, least, ["root"]).withColumn("root", F.coalesce("least", "root"))
+    return checkpointed(moved.drop("least").distinct())
 
 
 def _small_star(links: DataFrame) -> DataFrame:
@@ -52,10 +53,10 @@ def _is_forest_of_stars(links: DataFrame) -> bool:
     return conflicts.where(F.col("roles") > 1).isEmpty()
 
 
-def _contracted(links: DataFrame, links_per_task: int) -> DataFrame:
+def _reduced(links: DataFrame, links_per_task: int) -> DataFrame:
     """Equivalent links, each from a node to a smaller one, at most one per node and chunk."""
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def reduce_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = []
         for batch in batches:
             held.append(batch)
@@ -65,10 +66,11 @@ def _contracted(links: DataFrame, links_per_task: int) -> DataFrame:
         if held:
             yield _forest(pa.Table.from_batches(held))
 
-    return links.mapInArrow(contract, "node bigint, root bigint")
+    return links.mapInArrow(reduce_chunks, "node bigint, root bigint")
 
 
 def _forest(links: pa.Table) -> pa.RecordBatch:
+    """Hook each link's larger root under its smaller one, and shorten paths, until all agree."""
     nodes, ends = np.unique(np.stack([end.to_numpy() for end in links]), return_inverse=True)
     ends = ends.reshape(2, -1)
     root = np.arange(len(nodes))

@@ -1,8 +1,8 @@
 """Exact dot products between sparse vectors, as a blocked matrix product.
 
 Joining the vectors on their features would emit a row for every pair of vectors and every feature
-that they share, which is quadratic in a popular feature. Here the vectors are grouped into tiles and
-the features into shards; a task multiplies two tiles over one shard, and only the sums come out.
+that they share, which is quadratic in a popular feature. Here the vectors are grouped into tiles
+and the features into shards; a task multiplies two tiles over one shard, and only sums come out.
 """
 
 from collections.abc import Iterator
@@ -17,8 +17,10 @@ TILE_VECTORS = 1024
 _FEATURES_PER_PRODUCT = 2048
 
 
-def dot_products(cells: DataFrame, vectors: int, tile_vectors: int = TILE_VECTORS) -> DataFrame:
-    """For cells (`vector`, `feature`, `weight`): the `dot` and the `shared` features of two vectors.
+def dot_products(
+    cells: DataFrame, vectors: int, shards: int, tile_vectors: int = TILE_VECTORS
+) -> DataFrame:
+    """From cells (`vector`, `feature`, `weight`): two vectors' `dot` and `shared` features.
 
     Vectors are numbered from 0 to `vectors` - 1 and weights are positive. There is one row for each
     pair, `left` < `right`, that shares a feature.
@@ -57,8 +59,6 @@ def dot_products(cells: DataFrame, vectors: int, tile_vectors: int = TILE_VECTOR
             }
         )
 
-    tiles = -(-vectors // width)
-    shards = max(cells.sparkSession.sparkContext.defaultParallelism // max(tiles, 1), 1)
     return (
         pairs.withColumn("shard", F.pmod(F.xxhash64("feature"), F.lit(shards)))
         .drop("feature")

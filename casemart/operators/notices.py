@@ -74,12 +74,15 @@ def _with_records(deliveries: DataFrame) -> DataFrame:
 
 
 def _with_notice(rows: DataFrame) -> DataFrame:
-    leaves = {name: F.try_variant_get("record", path, "variant") for name, path in RECORD_FIELDS.items()}
+    leaves = {
+        name: F.try_variant_get("record", path, "variant") for name, path in RECORD_FIELDS.items()
+    }
     is_notice = _is_filled_string(F.col("bucket")) & _is_filled_string(F.col("event_key"))
+    texts = {name: F.when(F.col("is_notice"), F.col(name).cast("string")) for name in leaves}
     return evaluated_once(
         rows.withColumns(leaves)
         .withColumn("is_notice", is_notice)
-        .withColumns({name: F.when(F.col("is_notice"), F.col(name).cast("string")) for name in leaves})
+        .withColumns(texts)
         .withColumn("object_key", decode_object_key(F.col("event_key")))
         .drop("record", "is_notice")
     )

@@ -67,18 +67,8 @@ def running_totals(
     totals: Mapping[str, Column],
     *,
     within: Sequence[str] = (),
-    known_small: bool = False,
 ) -> DataFrame:
     """Add, for each named amount, its sum over the group up to and including each row."""
-
-    def summed(partition: Sequence[str]) -> dict[str, Column]:
-        window = Window.partitionBy(*partition).orderBy(*order)
-        so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return {name: F.sum(amount).over(so_far) for name, amount in totals.items()}
-
-    if known_small:
-        return rows.withColumns(summed(within))
-
     sliced = range_slices(rows, [*within, *order]).withColumn("_group", F.struct(F.lit(0), *within))
     earlier = Window.partitionBy("_group").orderBy("_slice")
     earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
@@ -91,11 +81,14 @@ def running_totals(
         .where("_continues")
         .select("_group", "_slice", "_carry")
     )
-    local = summed(["_slice", *within])
-    return sliced.join(F.broadcast(carried), ["_group", "_slice"], "left").select(
-        *rows.columns,
-        *((local[name] + F.coalesce(f"_carry.{name}", F.lit(0))).alias(name) for name in totals),
+    so_far = Window.partitionBy("_slice", *within).orderBy(*order)
+    so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    sums = (
+        (F.sum(amount).over(so_far) + F.coalesce(f"_carry.{name}", F.lit(0))).alias(name)
+        for name, amount in totals.items()
     )
+    with_carry = sliced.join(F.broadcast(carried), ["_group", "_slice"], "left")
+    return with_carry.select(*rows.columns, *sums)
 
 
 def range_slices(rows: DataFrame, order: Order) -> DataFrame:

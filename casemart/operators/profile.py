@@ -35,7 +35,8 @@ def missing_counts(rows: DataFrame) -> list[Column]:
 
 def null_counts(rows: DataFrame) -> DataFrame:
     """`describe_columns` with each column's number of `nulls`, from one scan."""
-    totals = rows.agg(F.count("*").alias("row_count"), F.array(*missing_counts(rows)).alias("nulls"))
+    nulls = F.array(*missing_counts(rows))
+    totals = rows.agg(F.count("*").alias("row_count"), nulls.alias("nulls"))
     described = totals.select(_each_column(rows), "row_count", "nulls")
     return described.withColumn("nulls", F.element_at("nulls", F.col("position")))
 

@@ -9,7 +9,7 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from itertools import groupby
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from casemart.functions.text import is_flagged
@@ -36,9 +36,10 @@ _RAW_DISTRIBUTIONS = {TYPES: TYPE, PROMPT_LABELS: PROMPT_LABEL}
 
 @dataclass(frozen=True)
 class Report:
-    """A report's sections, in the order of the document, and their entries."""
+    """The profiled table's columns, the sections in the document's order, and their entries."""
 
-    sections: Sequence[str]
+    columns: list[str]
+    sections: list[str]
     entries: DataFrame
 
     def save(self, folder: str, timestamp: str) -> "Report":
@@ -49,42 +50,50 @@ class Report:
         return saved
 
     def _json_chunks(self, timestamp: str) -> Iterator[str]:
-        """The indented document. Spark sorts the entries, which pass by a partition at a time."""
-        section, amount = F.col("section"), F.col("amount")
-        # Nulls are listed in the order of the columns, and distributions by descending count.
-        by_count = F.when(section == COLUMNS, amount).when(section != NULL_COUNTS, -amount)
-        place = F.array_position(F.lit(list(self.sections)), section)
-        ordered = self.entries.orderBy(place, by_count, "entry").toLocalIterator()
-        groups = groupby(ordered, lambda row: row.section)
-
         yield f'{{\n  "timestamp": {_quoted(timestamp)}'
-        current, rows = next(groups)
-        columns = {}
-        for name in self.sections:
-            entries = rows if name == current else iter(())
-            yield f",\n  {_quoted(name)}: "
-            if name in (TOTAL_ROWS, TOTAL_COLUMNS):
+        for section, entries in self._sorted_sections():
+            yield f",\n  {_quoted(section)}: "
+            if section in (TOTAL_ROWS, TOTAL_COLUMNS):
                 yield str(next(entries).amount)
-            elif name == COLUMNS:
-                columns = {row.entry: row.amount for row in entries}
-                yield from _json_block("[]", map(_quoted, columns))
+            elif section == COLUMNS:
+                yield from _json_block("[]", (_quoted(row.entry) for row in entries))
             else:
-                if name == NULL_COUNTS:
-                    entries = sorted(entries, key=lambda row: columns[row.entry])
-                yield from _json_block("{}", (f"{_quoted(e.entry)}: {e.amount}" for e in entries))
-            if name == current:
-                current, rows = next(groups, (None, None))
+                pairs = (f"{_quoted(row.entry)}: {row.amount}" for row in entries)
+                yield from _json_block("{}", pairs)
         yield "\n}\n"
 
+    def _sorted_sections(self) -> Iterator[tuple[str, Iterator[Row]]]:
+        """Columns and their nulls come in the table's order, distributions by descending count.
+
+        Spark does the sorting and hands over a partition at a time, so a distribution of any length
+        can be written to the one file.
+        """
+        by_section = F.array_position(F.lit(self.sections), F.col("section"))
+        by_column = F.array_position(F.lit(self.columns), F.col("entry"))
+        lists_columns = F.col("section").isin(COLUMNS, NULL_COUNTS)
+        within_section = F.when(lists_columns, by_column).otherwise(-F.col("amount"))
+        rows = self.entries.orderBy(by_section, within_section, "entry").toLocalIterator()
+
+        filled = groupby(rows, lambda row: row.section)
+        upcoming, entries = next(filled)
+        for section in self.sections:
+            if section == upcoming:
+                yield section, entries
+                upcoming, entries = next(filled, (None, None))
+            else:
+                yield section, iter(())
+
 
 def raw_report(raw: DataFrame) -> Report:
     """Size, columns and nulls, and the distributions of type and prompt label, nulls included."""
     present = {section: name for section, name in _RAW_DISTRIBUTIONS.items() if name in raw.columns}
     parts = [_shape(raw)]
     if present:
-        values = stack({"section": section, "entry": _entry(present[section])} for section in present)
-        parts.append(raw.select(values).groupBy("section", "entry").agg(F.count("*").alias("amount")))
-    return Report([TOTAL_ROWS, TOTAL_COLUMNS, COLUMNS, NULL_COUNTS, *present], union_all(parts))
+        values = stack({"section": name, "entry": _entry(present[name])} for name in present)
+        counts = raw.select(values).groupBy("section", "entry").count()
+        parts.append(counts.withColumnRenamed("count", "amount"))
+    sections = [TOTAL_ROWS, TOTAL_COLUMNS, COLUMNS, NULL_COUNTS, *present]
+    return Report(raw.columns, sections, union_all(parts))
 
 
 def trusted_report(trusted: DataFrame) -> Report:
@@ -99,7 +108,8 @@ def trusted_report(trusted: DataFrame) -> Report:
         agencies = distribution(TOP_AGENCIES, AGENCY)
         parts[TOP_AGENCIES] = agencies.orderBy(F.desc("amount"), "entry").limit(10)
     shape = _shape(trusted).where(F.col("section") != TOTAL_COLUMNS)
-    return Report([TOTAL_ROWS, COLUMNS, NULL_COUNTS, *parts], union_all([shape, *parts.values()]))
+    sections = [TOTAL_ROWS, COLUMNS, NULL_COUNTS, *parts]
+    return Report(trusted.columns, sections, union_all([shape, *parts.values()]))
 
 
 def read_report_entries(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-SMALL_TABLE_BYTES = 32 << 20
+SMALL_TABLE_BYTES = 16 << 20
 
 # Spark gives a scan task at least this much input, which leaves cores idle on smaller tables.
 _SMALLEST_SCAN_TASK_BYTES = 4 << 20

@@ -86,9 +86,9 @@ class Star:
 
 def empty_star(spark: SparkSession) -> Star:
     """A star without members or cases, with bigint keys, for batches to be added to."""
-    columns = {name: "string" for name in (TYPE, AGENCY, PROMPT_LABEL, RESPONSE_LABEL, SUBJECT)}
-    columns |= {INSTANT: "timestamp_ltz", MEASURE: "int", **{d.key: "bigint" for d in DIMENSIONS}}
-    nothing = spark.range(0).withColumns({name: F.lit(None).cast(columns[name]) for name in columns})
+    types = {name: "string" for name in (TYPE, AGENCY, PROMPT_LABEL, RESPONSE_LABEL, SUBJECT)}
+    types |= {INSTANT: "timestamp_ltz", MEASURE: "int"} | {dim.key: "bigint" for dim in DIMENSIONS}
+    nothing = spark.range(0).selectExpr(*(f"CAST(NULL AS {types[name]}) {name}" for name in types))
     return Star(
         nothing.select(*(dim.key for dim in DIMENSIONS), SUBJECT, MEASURE),
         {d: nothing.select(d.key, *d.natural).withColumns(d.attributes()) for d in DIMENSIONS},
@@ -134,7 +134,7 @@ def new_members(
 
 def with_keys(cases: DataFrame, dimensions: Dimensions) -> DataFrame:
     """Add each dimension's key. A null value gets a null key, although null is a member."""
-    lookups = [(table.select(*dim.natural, dim.key), dim.natural) for dim, table in dimensions.items()]
+    lookups = [(dimensions[dim].select(*dim.natural, dim.key), dim.natural) for dim in dimensions]
     return look_up_all(cases, lookups)
 
 

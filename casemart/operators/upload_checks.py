@@ -85,7 +85,7 @@ def inferred_schemas(checked: CheckedUploads) -> DataFrame:
     return (
         checked.where(is_accepted())
         .records(with_header=True)
-        .select("upload_id", "record_no", "values", F.posexplode("header").alias("n", "column_name"))
+        .select("*", F.posexplode("header").alias("n", "column_name"))
         .withColumn("value", F.when(is_data, F.get("values", "n")))
         .groupBy("upload_id", (F.col("n") + 1).alias("position"), "column_name")
         .agg(

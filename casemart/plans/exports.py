@@ -9,6 +9,7 @@ from casemart.operators.quality import raw_report_documents
 from casemart.operators.star import Star
 from casemart.schema import (
     AGENCY,
+    CALENDAR,
     CASE_ID,
     INSTANT,
     LOAD,
@@ -28,7 +29,7 @@ CASE_HISTORY_TABLE = "case_history.parquet"
 
 def export_wide_table(star: Star, export_dir: str) -> DataFrame:
     """Replace the export: every case with all its dimension values, a folder per year and month."""
-    values = ("ano", "mes", "dia", "dia_semana", INSTANT, TYPE, AGENCY, PROMPT_LABEL, RESPONSE_LABEL)
+    values = (*CALENDAR, INSTANT, TYPE, AGENCY, PROMPT_LABEL, RESPONSE_LABEL)
     wide = star.wide(*values).select(*values, SUBJECT, MEASURE)
     return replace_table(wide, export_dir, WIDE_TABLE, ["ano", "mes"]).select(wide.columns)
 

@@ -26,6 +26,7 @@ from casemart.workspace import checkpointed, stored
 
 # What is kept of a current case. After the instant, this is also the order that breaks ties.
 CASE_STATE = (TYPE, AGENCY, SUBJECT, PROMPT_LABEL, RESPONSE_LABEL)
+FIRST_SEEN = "first_ingested_at"
 SUMMARY_KEY = ("month_start", TYPE, AGENCY)
 
 
@@ -41,7 +42,7 @@ def merge_file_loads(table: MergeTable, raw: DataFrame) -> None:
 def merge_cases(table: MergeTable, raw: DataFrame) -> None:
     """Merge rows into a table with one row per case: its latest, and when it was first seen."""
     cases = with_instant(clean(raw))
-    incoming = cases.select(CASE_ID, *CASE_STATE, INSTANT, F.col(INSTANT).alias("first_ingested_at"))
+    incoming = cases.select(CASE_ID, *CASE_STATE, INSTANT, F.col(INSTANT).alias(FIRST_SEEN))
     table.merge(incoming, [CASE_ID], _latest_cases)
 
 
@@ -111,9 +112,9 @@ def _latest_cases(kept: DataFrame, incoming: DataFrame) -> DataFrame:
         .groupBy(CASE_ID)
         .agg(
             F.max(F.struct(INSTANT, *CASE_STATE)).alias("latest"),
-            F.min("first_ingested_at").alias("first_ingested_at"),
+            F.min(FIRST_SEEN).alias(FIRST_SEEN),
         )
-        .select(CASE_ID, *(f"latest.{name}" for name in (*CASE_STATE, INSTANT)), "first_ingested_at")
+        .select(CASE_ID, *(f"latest.{name}" for name in (*CASE_STATE, INSTANT)), FIRST_SEEN)
     )
 
 

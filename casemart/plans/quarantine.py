@@ -12,7 +12,6 @@ from casemart.operators.raw_rows import raw_rows, unknown_columns, unknown_names
 from casemart.operators.upload_checks import record_fault
 from casemart.plans.stages import RAW_TABLE, TRUSTED_TABLE
 from casemart.schema import AGENCY, STAMP, TYPE, require_columns
-from casemart.session import concurrently
 from casemart.sources.csv_uploads import ACCEPTED, LONG_RECORD, OPEN_QUOTE, check_uploads
 from casemart.sources.tables import replace_table
 from casemart.workspace import stored
@@ -28,7 +27,8 @@ def salvage_records(
 
     A quarantined record keeps its text, and says how many records of its file were loaded.
     """
-    readable = check_uploads(uploads).where(F.col("verdict").isin(ACCEPTED, OPEN_QUOTE, LONG_RECORD))
+    has_usable_header = F.col("verdict").isin(ACCEPTED, OPEN_QUOTE, LONG_RECORD)
+    readable = check_uploads(uploads).where(has_usable_header)
     unknown = unknown_columns(unknown_names(readable.uploads))
     sound = readable.records().where((F.col("verdict") == ACCEPTED) | record_fault().isNull())
     replace_table(raw_rows(sound, F.lit(run_stamp(at)), *unknown), raw_dir, RAW_TABLE)
@@ -61,11 +61,8 @@ def quarantine_incomplete(
     require_columns(raw, [TYPE, AGENCY, STAMP], "the completeness check")
     judged = to_trusted(raw, at).withColumn("reasons", _reasons())
     passes = F.col("reasons") == ""
-    outputs = [
-        (judged.where(passes).drop("reasons"), trusted_dir, TRUSTED_TABLE),
-        (judged.where(~passes), quarantine_dir, INCOMPLETE_CASES_TABLE),
-    ]
-    return concurrently(raw.sparkSession, lambda output: replace_table(*output), outputs)[1]
+    replace_table(judged.where(passes).drop("reasons"), trusted_dir, TRUSTED_TABLE)
+    return replace_table(judged.where(~passes), quarantine_dir, INCOMPLETE_CASES_TABLE)
 
 
 def _reasons() -> Column:

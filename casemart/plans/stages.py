@@ -1,10 +1,12 @@
 """The three stages, raw, trusted and refined, and the workflow that runs them in turn.
 
-A layer is a folder. Each stage replaces the tables that it owns in its output folder, and checks
-what it needs before it writes anything.
+A layer is a folder. Each stage checks what it needs before it writes, replaces the tables that it
+owns in its output folder, and leaves a summary of the run, with its row counts, beside them.
 """
 
+import json
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -19,6 +21,7 @@ from casemart.operators.raw_rows import raw_rows, unknown_columns, unknown_names
 from casemart.operators.star import DIM_TYPE, Star, preview
 from casemart.plans.star_store import STAR_INPUT, rebuild_star
 from casemart.schema import TYPE, require_columns
+from casemart.session import concurrently
 from casemart.sources import files
 from casemart.sources.csv_uploads import UPLOAD, check_uploads, is_accepted, is_star_ready
 from casemart.sources.landing import scan_landing
@@ -30,6 +33,7 @@ RAW_TABLE = "raw_cases.parquet"
 UPLOAD_LOG = "upload_log.parquet"
 TRUSTED_TABLE = "trusted_cases.parquet"
 TYPE_DISTRIBUTION = "type_distribution.parquet"
+RUN_SUMMARY = "run_summary.json"
 
 
 class RefusedUploadError(ValueError):
@@ -82,6 +86,8 @@ def run_raw_stage(
     rows = raw_rows(checked.where(admitted).records(), F.lit(stamp), *unknown)
     raw = replace_table(rows, raw_dir, RAW_TABLE)
     raw_report(raw).save(raw_dir, stamp)
+    by_verdict = frequencies(verdicts, "verdict")
+    _summarize(spark, raw_dir, rows=raw.count, files=lambda: dict(by_verdict.collect()))
     return raw
 
 
@@ -90,22 +96,29 @@ def run_trusted_stage(
 ) -> DataFrame:
     """Clean the raw layer into the trusted layer, row for row, and return its table.
 
-    The distribution of cleaned types is stored beside the table, and its head is logged.
+    The distribution of cleaned types is stored beside the table, and its head is in the summary.
     """
-    trusted = replace_table(
-        to_trusted(read_table(spark, raw_dir, RAW_TABLE), at), trusted_dir, TRUSTED_TABLE
-    )
+    cleaned = to_trusted(read_table(spark, raw_dir, RAW_TABLE), at)
+    trusted = replace_table(cleaned, trusted_dir, TRUSTED_TABLE)
     types = replace_table(frequencies(trusted, TYPE), trusted_dir, TYPE_DISTRIBUTION)
-    commonest = types.dropna().orderBy(F.desc("cases"), TYPE).take(20)
-    log.info("trusted layer: %d rows; commonest types: %s", trusted.count(), dict(commonest))
+    _summarize(
+        spark,
+        trusted_dir,
+        rows=trusted.count,
+        commonest_types=lambda: dict(types.dropna().orderBy(F.desc("cases"), TYPE).take(20)),
+    )
     return trusted
 
 
 def run_refined_stage(spark: SparkSession, trusted_dir: str, refined_dir: str) -> Star:
     """Rebuild the star from the trusted layer and return it as written."""
     star = rebuild_star(read_star_input(spark, trusted_dir), refined_dir)
-    log.info("first types: %s", dict(preview(star.dimensions[DIM_TYPE], DIM_TYPE).collect()))
-    log.info("star rows: %s", dict(row_counts(star.tables()).collect()))
+    _summarize(
+        spark,
+        refined_dir,
+        rows=lambda: dict(row_counts(star.tables()).collect()),
+        first_types=lambda: dict(preview(star.dimensions[DIM_TYPE], DIM_TYPE).collect()),
+    )
     return star
 
 
@@ -119,7 +132,14 @@ def read_star_input(spark: SparkSession, trusted_dir: str) -> DataFrame:
 def run_workflow(spark: SparkSession, landing: str, root: str, at: datetime | None = None) -> Star:
     """Take landed CSV files through all three layers. A stage that fails stops the run."""
     lake = Lake(root)
-    raw = run_raw_stage(spark, landing, lake.raw, at, star_ready_only=True)
-    log.info("raw layer: %d rows", raw.count())
+    run_raw_stage(spark, landing, lake.raw, at, star_ready_only=True)
     run_trusted_stage(spark, lake.raw, lake.trusted)
     return run_refined_stage(spark, lake.trusted, lake.refined)
+
+
+def _summarize(spark: SparkSession, folder: str, **figures: Callable[[], object]) -> None:
+    """Work out a stage's few closing figures, log them and save them with its output."""
+    summary = concurrently(spark, lambda name: figures[name](), figures)
+    log.info("wrote %s: %s", folder, summary)
+    document = json.dumps(summary, indent=2, ensure_ascii=False)
+    files.write_text(spark, files.child(folder, RUN_SUMMARY), [document])

@@ -8,8 +8,7 @@ old fact is emptied before any dimension changes.
 
 import json
 import uuid
-from collections.abc import Callable, Iterable, Mapping
-from typing import TypeVar
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,8 +35,6 @@ from casemart.sources.tables import (
     was_staged,
 )
 
-T = TypeVar("T")
-
 STAR_INPUT = (TYPE, AGENCY, PROMPT_LABEL, RESPONSE_LABEL, STAMP, SUBJECT)
 
 _STATE_FILE = "_state"
@@ -50,13 +47,12 @@ class StarNotReadyError(RuntimeError):
 
 
 def open_star(spark: SparkSession, refined_dir: str) -> Star:
-    """The stored star. A folder without a state file, written by another tool, is taken as it is."""
-    require_ready(spark, refined_dir)
-    names = [FACT_TABLE, *(dim.table for dim in DIMENSIONS)]
-    fact, *tables = concurrently(spark, lambda name: read_table(spark, refined_dir, name), names)
+    """The stored star. One that another tool wrote, without a state file, is taken as it is."""
+    dimensions = _open_dimensions(spark, refined_dir)
+    fact = read_table(spark, refined_dir, FACT_TABLE)
     # The tables now hold their lists of files. A rebuild that starts later makes reading them fail.
     require_ready(spark, refined_dir)
-    return Star(fact, dict(zip(DIMENSIONS, tables)))
+    return Star(fact, dimensions)
 
 
 def is_ready(spark: SparkSession, refined_dir: str) -> bool:
@@ -104,15 +100,15 @@ def rebuild_dimensions(cases: DataFrame, refined_dir: str) -> Dimensions:
 def append_to_star(cases: DataFrame, refined_dir: str, batch_id: int | str) -> None:
     """Add a batch of cases without renumbering a member or rewriting a fact row.
 
-    Members go in before the rows that use them, so readers see a consistent star throughout. Running
-    a batch again, also after a stop, doubles nothing. There must be one writer at a time.
+    Members go in before the rows that use them, so readers see a consistent star throughout.
+    Running a batch again, also after a stop, doubles nothing. There must be one writer at a time.
     """
     spark = cases.sparkSession
     if was_staged(spark, refined_dir, FACT_TABLE, batch_id):
         finish_append(spark, refined_dir, FACT_TABLE, batch_id)
         return
-    star = open_star(spark, refined_dir)
-    grown = add_members(cases, star.dimensions, _keys_in_use(star, refined_dir), refined_dir)
+    dimensions = _open_dimensions(spark, refined_dir)
+    grown = add_members(cases, dimensions, _keys_in_use(spark, refined_dir), refined_dir)
     # Should a published dimension list a member twice, its cases must still be counted once.
     unique = {
         dim: table.groupBy(*dim.natural).agg(F.min(dim.key).alias(dim.key))
@@ -124,7 +120,7 @@ def append_to_star(cases: DataFrame, refined_dir: str, batch_id: int | str) -> N
 def add_members(
     cases: DataFrame, dimensions: Dimensions, keys_in_use: Mapping[str, int], refined_dir: str
 ) -> Dimensions:
-    """Append the members that the stored dimensions lack, and return the dimensions as they then are.
+    """Append the members that the stored dimensions lack, and return the grown dimensions.
 
     New keys start above the dimension's own and above `keys_in_use`, the fact's largest, since fact
     rows whose member was lost must not be handed to a newcomer.
@@ -136,12 +132,14 @@ def add_members(
         return max((side[dim.key] for side in sides if dim.key in side), default=0)
 
     def grow(dim: Dimension) -> DataFrame:
+        if added[dim].isEmpty():
+            return dimensions[dim]
         # Members are found by comparison, so each attempt is a batch of its own.
         append_once(added[dim], refined_dir, dim.table, uuid.uuid4().hex)
         return read_table(spark, refined_dir, dim.table, dimensions[dim].schema)
 
-    added = new_members(cases, dimensions, _for_each(dimensions, last_key))
-    return _for_each(dimensions, grow)
+    added = new_members(cases, dimensions, concurrently(spark, last_key, dimensions))
+    return concurrently(spark, grow, dimensions)
 
 
 def largest_keys(rows: DataFrame, dimensions: Iterable[Dimension]) -> dict[str, int]:
@@ -150,14 +148,22 @@ def largest_keys(rows: DataFrame, dimensions: Iterable[Dimension]) -> dict[str,
     return {key: value for key, value in largest.items() if value is not None}
 
 
+def _open_dimensions(spark: SparkSession, refined_dir: str) -> Dimensions:
+    require_ready(spark, refined_dir)
+    return concurrently(spark, lambda dim: read_table(spark, refined_dir, dim.table), DIMENSIONS)
+
+
 def _withdraw(spark: SparkSession, refined_dir: str) -> None:
     _set_state(spark, refined_dir, _REPLACING)
     if files.exists(spark, files.child(refined_dir, FACT_TABLE)):
         replace_table(empty_star(spark).fact, refined_dir, FACT_TABLE)
 
 
-def _write_dimensions(dimensions: Dimensions, refined_dir: str) -> Dimensions:
-    return _for_each(dimensions, lambda dim: replace_table(dimensions[dim], refined_dir, dim.table))
+def _write_dimensions(tables: Dimensions, refined_dir: str) -> Dimensions:
+    def write(dim: Dimension) -> DataFrame:
+        return replace_table(tables[dim], refined_dir, dim.table)
+
+    return concurrently(next(iter(tables.values())).sparkSession, write, tables)
 
 
 def _finish(fact: DataFrame, dimensions: Dimensions, refined_dir: str) -> Star:
@@ -166,18 +172,13 @@ def _finish(fact: DataFrame, dimensions: Dimensions, refined_dir: str) -> Star:
     return Star(written, dimensions)
 
 
-def _for_each(dimensions: Dimensions, action: Callable[[Dimension], T]) -> dict[Dimension, T]:
-    spark = next(iter(dimensions.values())).sparkSession
-    return dict(zip(dimensions, concurrently(spark, action, dimensions)))
-
-
-def _keys_in_use(star: Star, refined_dir: str) -> dict[str, int]:
+def _keys_in_use(spark: SparkSession, refined_dir: str) -> dict[str, int]:
     """The fact's largest keys, scanned for once: later appends only use keys of the dimensions."""
-    spark, path = star.fact.sparkSession, files.child(refined_dir, _FACT_KEYS_FILE)
+    path = files.child(refined_dir, _FACT_KEYS_FILE)
     try:
         return json.loads(files.read_text(spark, path) or "")
     except json.JSONDecodeError:
-        keys = largest_keys(star.fact, star.dimensions)
+        keys = largest_keys(read_table(spark, refined_dir, FACT_TABLE), DIMENSIONS)
         files.write_text(spark, path, [json.dumps(keys)])
         return keys
 

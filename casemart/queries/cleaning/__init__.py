@@ -76,7 +76,8 @@ def stamp_ingestion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stamp_transformation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each row's lineage, with the stamp of the run that cleans it."""
-    return cleaning.stamp_transformation(_per_case(spark, data_dir, STAMP, SOURCE_FILE), TRANSFORMED_AT)
+    lineage = _per_case(spark, data_dir, STAMP, SOURCE_FILE)
+    return cleaning.stamp_transformation(lineage, TRANSFORMED_AT)
 
 
 def derive_safety_columns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -61,7 +61,7 @@ def raw_stage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def open_schema_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Carry columns that only some files have to the trusted layer; returns their values by type."""
+    """Carry columns that only some files have to the trusted layer; counts their values by type."""
     lake = Lake(new_folder(spark, "lake"))
     run_raw_stage(spark, restored_landing(spark, data_dir), lake.raw, INGESTED_AT)
     return unknown_value_counts(run_trusted_stage(spark, lake.raw, lake.trusted, TRANSFORMED_AT))

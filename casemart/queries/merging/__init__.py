@@ -25,7 +25,8 @@ def star_incremental_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the loaded rows to a copy of the published star; returns its fact, new rows marked."""
     refined_dir = copied_star(spark, data_dir)
     append_to_star(with_instant(clean(raw_cases(spark, data_dir))), refined_dir, NEW_LOADS)
-    return read_table(spark, refined_dir, FACT_TABLE).withColumn("is_new", came_with_batch(NEW_LOADS))
+    fact = read_table(spark, refined_dir, FACT_TABLE)
+    return fact.withColumn("is_new", came_with_batch(NEW_LOADS))
 
 
 def dim_agency_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,6 @@
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from casemart.operators import star as model
 from casemart.operators.cleaning import clean, cleaned_spellings, with_instant

@@ -17,8 +17,8 @@ from casemart.workspace import new_folder
 
 def ingest_on_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch a landing folder, each CSV file replacing the raw layer; returns the last snapshot."""
-    raw_dir = new_folder(spark, "raw")
-    ingestion.ingest_on_arrival(spark, restored_landing(spark, data_dir), raw_dir).awaitTermination()
+    landing, raw_dir = restored_landing(spark, data_dir), new_folder(spark, "raw")
+    ingestion.ingest_on_arrival(spark, landing, raw_dir).awaitTermination()
     if not files.exists(spark, files.child(raw_dir, RAW_TABLE)):
         return spark.createDataFrame([], RAW_SCHEMA)
     return read_table(spark, raw_dir, RAW_TABLE, RAW_SCHEMA)
@@ -26,7 +26,8 @@ def ingest_on_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_trusted_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append every accepted upload to a trusted table, exactly once; returns the table."""
-    uploads, trusted_dir = table_stream(spark, data_dir, "landing_files"), new_folder(spark, "trusted")
+    uploads = table_stream(spark, data_dir, "landing_files")
+    trusted_dir = new_folder(spark, "trusted")
     ingestion.append_to_trusted(uploads, trusted_dir).awaitTermination()
     return read_table(spark, trusted_dir, TRUSTED_TABLE).drop("unknown_fields")
 
@@ -40,20 +41,22 @@ def stream_star_append(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def arrival_dispatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn each delivered notification into an outcome; returns the request log."""
-    events, output_dir = table_stream(spark, data_dir, "arrival_events"), new_folder(spark, "dispatch")
+    events = table_stream(spark, data_dir, "arrival_events")
+    output_dir = new_folder(spark, "dispatch")
     notifications.dispatch_arrivals(events, output_dir).awaitTermination()
     return read_table(spark, output_dir, notifications.REQUEST_LOG)
 
 
 def stream_arrival_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce repeated notifications to one request per uploaded CSV file; returns the requests."""
-    events, output_dir = table_stream(spark, data_dir, "arrival_events"), new_folder(spark, "requests")
+    events = table_stream(spark, data_dir, "arrival_events")
+    output_dir = new_folder(spark, "requests")
     notifications.request_once(events, output_dir).awaitTermination()
     return read_table(spark, output_dir, notifications.REQUESTS_TABLE)
 
 
 def stream_missed_triggers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Match uploads with notifications; returns whether each CSV file started an ingestion in time."""
+    """Match uploads with notifications; returns whether each CSV file was announced in time."""
     folder = new_folder(spark, "triggers")
     timeline = MergeTable.sized_for(table(spark, data_dir, "arrival_events"), folder, "timeline")
     uploads = table_stream(spark, data_dir, "landing_files")
@@ -73,7 +76,8 @@ def stream_upload_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_dashboard_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the stream of fact rows by type and agency; returns the stored counts."""
     counts = MergeTable(spark, new_folder(spark, "dashboard"), "counts", buckets=1)
-    star = Star(table_stream(spark, data_dir, "pub_fato"), published_star(spark, data_dir).dimensions)
+    fact = table_stream(spark, data_dir, "pub_fato")
+    star = Star(fact, published_star(spark, data_dir).dimensions)
     monitors.count_cases(star, counts).awaitTermination()
     return counts.read()
 

@@ -39,6 +39,9 @@ FREE_TEXT_COLUMNS = ("enhanced_prompt", "enhanced_completion", REPLY, PROMPT)
 CATEGORY_COLUMNS = (SUBJECT, AGENCY, TYPE)
 LABEL_OF = {PROMPT_ISSUES: PROMPT_LABEL, RESPONSE_ISSUES: RESPONSE_LABEL}
 
+# Year, month, day and weekday in the time dimension.
+CALENDAR = ("ano", "mes", "dia", "dia_semana")
+
 # A load is the rows that one run took from one file.
 LOAD = (SOURCE_FILE, STAMP)
 

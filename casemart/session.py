@@ -2,9 +2,11 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 Item = TypeVar("Item")
@@ -37,14 +39,16 @@ def with_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> SparkSess
     inherited = sibling.conf.getAll
     for name, value in {**defaults, **spark.conf.getAll}.items():
         if inherited.get(name) != value:
-            sibling.conf.set(name, value)
+            # Settings of the whole application cannot be set on a session, and need not be.
+            with suppress(AnalysisException):
+                sibling.conf.set(name, value)
     return sibling
 
 
 def concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
-) -> list[Result]:
-    """Submit one Spark action per item at once, so that small jobs share the cluster."""
+) -> dict[Item, Result]:
+    """Each item's result. The actions are submitted at once, so small jobs share the cluster."""
     with ThreadPoolExecutor(max_workers=8) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
-    return [future.result() for future in futures]
+        jobs = {item: pool.submit(inheritable_thread_target(spark)(action), item) for item in items}
+    return {item: job.result() for item, job in jobs.items()}

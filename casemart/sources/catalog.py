@@ -24,13 +24,12 @@ def register_folders(
     """
     location = f" LOCATION {_string(database_location)}" if database_location else ""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(database)}{location}")
-    tables = {
-        re.sub(r"\W", "_", folder.removesuffix(".parquet"), flags=re.ASCII).lower(): folder
+    paths = {
+        _table_name(folder): files.qualified(spark, files.child(root, folder))
         for folder in files.list_names(spark, root, folders=True)
     }
-    paths = {name: files.qualified(spark, files.child(root, tables[name])) for name in tables}
-    concurrently(spark, lambda name: _register(spark, _identifier(database, name), paths[name]), paths)
-    return list(tables)
+    concurrently(spark, lambda table: _register(spark, database, table, paths[table]), paths)
+    return list(paths)
 
 
 def describe_database(spark: SparkSession, database: str) -> DataFrame:
@@ -63,8 +62,12 @@ def run_sql(
     return replace_table(result, results_dir, result_name)
 
 
-def _register(spark: SparkSession, name: str, path: str) -> None:
-    partitioned = files.has_partitions(spark, path)
+def _table_name(folder: str) -> str:
+    return re.sub(r"\W", "_", folder.removesuffix(".parquet"), flags=re.ASCII).lower()
+
+
+def _register(spark: SparkSession, database: str, table: str, path: str) -> None:
+    name, partitioned = _identifier(database, table), files.has_partitions(spark, path)
     if spark.catalog.tableExists(name):
         details = {row[0]: row[1] for row in spark.sql(f"DESCRIBE EXTENDED {name}").collect()}
         if details["Type"] != "EXTERNAL":

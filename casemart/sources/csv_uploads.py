@@ -40,7 +40,7 @@ class CheckedUploads:
         return CheckedUploads(self.uploads.where(condition), self.pieces.where(condition))
 
     def records(self, with_header: bool = False) -> DataFrame:
-        """One row per record: its `record_no`, its `record` text, its `fields` and their `values`."""
+        """One row per record: `record_no`, the `record` as text, `fields` and their `values`."""
         split = F.posexplode(csv_text.split_records(F.col("text"))).alias("index", "record")
         return (
             self.pieces.select(*self.uploads.columns, "first_record", split)
@@ -96,7 +96,8 @@ def _verdict(is_utf8: Column, well_formed: Column, open_quote: Column) -> Column
 def _check_whole(uploads: DataFrame) -> CheckedUploads:
     described = [name for name in uploads.columns if name != "content"]
     text = F.col("text")
-    decoded = F.try_validate_utf8(F.col("content").cast("string"))
+    csv_content = F.when(csv_text.is_csv_name(F.col("object_key")), F.col("content"))
+    decoded = F.try_validate_utf8(csv_content.cast("string"))
     well_formed = csv_text.is_well_formed(text, F.size("header"))
     pieces = (
         uploads.select(*described, decoded.alias("text"))

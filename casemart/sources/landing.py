@@ -5,7 +5,6 @@ its `content`. An ordinary file is dated by its modification time. A folder rest
 archive must hold several uploads of one key, so there each file's name carries all three.
 """
 
-import re
 import uuid
 from collections.abc import Iterator
 from functools import cache
@@ -16,6 +15,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from casemart.functions.csv_text import is_csv_name
 from casemart.operators.reshape import union_all
 from casemart.operators.sizing import estimated_bytes, spread
 from casemart.session import with_defaults
@@ -23,7 +23,7 @@ from casemart.sources import files
 from casemart.workspace import new_folder
 
 # Larger files are listed without content and later read in blocks, by many tasks.
-WHOLE_FILE_BYTES = 32 << 20
+WHOLE_FILE_BYTES = 64 << 20
 
 _LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _ARCHIVED_NAME = r"upload~(-?\d+)~(-?\d+)~([^/]*)\z"
@@ -80,7 +80,7 @@ def split_by_size(uploads: DataFrame) -> tuple[DataFrame, DataFrame | None]:
     if "is_large" in uploads.columns:
         large = uploads.where("is_large").drop("content")
         return uploads.where("NOT is_large"), large if large.count() else None
-    is_large = F.length("content") > WHOLE_FILE_BYTES
+    is_large = is_csv_name(F.col("object_key")) & (F.length("content") > WHOLE_FILE_BYTES)
     if not uploads.where(is_large).count():
         return spread(uploads), None
     spark, folder = uploads.sparkSession, new_folder(uploads.sparkSession, "large-uploads")
@@ -107,7 +107,7 @@ def _write_uploads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def _tuned_for_small_files(spark: SparkSession) -> SparkSession:
-    """By default Spark starts a task for every 32 files that it reads, and for each that it lists."""
+    """By default Spark starts a task for every 32 files it reads, and for each one it lists."""
     listing_tasks = str(2 * spark.sparkContext.defaultParallelism)
     return with_defaults(
         spark,

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from casemart.operators.sizing import estimated_bytes
+from casemart.operators.sizing import SMALL_TABLE_BYTES, estimated_bytes
 from casemart.sources import files
 
 DEFAULT_BUCKETS = 1024
@@ -56,8 +56,10 @@ class MergeTable:
     @classmethod
     def sized_for(cls, expected: DataFrame, folder: str, name: str) -> "MergeTable":
         """A table with enough buckets to hold about as much data as `expected`."""
-        buckets = 2 + min(estimated_bytes(expected) // _BYTES_PER_BUCKET, _MOST_BUCKETS)
-        return cls(expected.sparkSession, folder, name, buckets)
+        spark, size = expected.sparkSession, estimated_bytes(expected)
+        to_use_all_cores = min(2 + size // SMALL_TABLE_BYTES, spark.sparkContext.defaultParallelism)
+        buckets = min(max(to_use_all_cores, size // _BYTES_PER_BUCKET), _MOST_BUCKETS)
+        return cls(spark, folder, name, buckets)
 
     def read(self) -> DataFrame:
         """The rows as of the last finished merge."""

@@ -47,7 +47,9 @@ def ingest_on_arrival(
     return for_each_batch(watch_landing(spark, landing), ingest, raw_dir, "ingest", every)
 
 
-def append_to_trusted(uploads: DataFrame, trusted_dir: str, every: str | None = None) -> StreamingQuery:
+def append_to_trusted(
+    uploads: DataFrame, trusted_dir: str, every: str | None = None
+) -> StreamingQuery:
     """Append the cleaned records of every accepted upload to the trusted table, exactly once.
 
     Unknown columns are kept in the map `unknown_fields`, and refused uploads are logged.

@@ -13,7 +13,7 @@ from casemart.operators.notices import all_notices, with_first_notice
 from casemart.sources import files
 from casemart.sources.merge_table import MergeTable
 from casemart.sources.tables import append_once
-from casemart.streaming.runner import for_each_batch, for_each_result, state_on_disk, stream_writer
+from casemart.streaming.runner import for_each_cached_batch, state_on_disk, stream_writer
 
 REQUEST_LOG = "request_log.parquet"
 REQUESTS_TABLE = "requests.parquet"
@@ -34,7 +34,9 @@ def dispatch_outcomes(events: DataFrame) -> DataFrame:
     )
 
 
-def dispatch_arrivals(events: DataFrame, output_dir: str, every: str | None = None) -> StreamingQuery:
+def dispatch_arrivals(
+    events: DataFrame, output_dir: str, every: str | None = None
+) -> StreamingQuery:
     """Append `dispatch_outcomes` to the request log; Spark's file sink makes that exactly once."""
     writer = stream_writer(dispatch_outcomes(events), output_dir, "dispatch", every)
     return writer.start(files.child(output_dir, REQUEST_LOG), "parquet")
@@ -57,10 +59,11 @@ def request_once(events: DataFrame, output_dir: str, every: str | None = None) -
 
     def append(batch: DataFrame, batch_id: int) -> None:
         name = file_basename(F.col("object_key")).alias("source_file")
-        append_once(batch.where("is_new").select(*upload, name), output_dir, REQUESTS_TABLE, batch_id)
+        requests = batch.where("is_new").select(*upload, name)
+        append_once(requests, output_dir, REQUESTS_TABLE, batch_id)
 
     with state_on_disk(events.sparkSession):
-        return for_each_result(seen, "update", append, output_dir, "request_once", every)
+        return for_each_cached_batch(seen, append, output_dir, "request_once", every, "update")
 
 
 def match_triggers(
@@ -73,18 +76,20 @@ def match_triggers(
     """Keep, for each CSV upload, the deliveries that announce it in time; see `missed_triggers`.
 
     A stream-stream join would need a watermark, and so drop late rows, and would pair every upload
-    of a key with every delivery. Instead both streams go into one stored timeline, cut into slots as
-    long as the allowed delay. A delivery is entered in its own slot and the one before, so each
+    of a key with every delivery. Instead both streams go into one stored timeline, cut into slots
+    as long as the allowed delay. A delivery is entered in its own slot and the one before, so each
     slot holds all that its uploads need, and a batch recounts only the days that it touches.
     """
     delay = within // timedelta(microseconds=1)
     place = ("bucket", "object_key")
-    slot = F.expr(f"(micros - pmod(micros, {delay})) div {delay}")
     uploaded = uploads.select(*place, F.unix_micros("uploaded_at").alias("micros"), "upload_id")
-    delivered = with_first_notice(events).select(*place, F.unix_micros("received_at").alias("micros"))
+    announced = with_first_notice(events)
+    delivered = announced.select(*place, F.unix_micros("received_at").alias("micros"))
+    slot = F.expr(f"(micros - pmod(micros, {delay})) div {delay}")
+    in_two_slots = delivered.withColumn("slot", F.explode(F.array(slot, slot - 1)))
     entries = (
         uploaded.withColumn("slot", slot)
-        .unionByName(delivered.withColumn("slot", F.explode(F.array(slot, slot - 1))), True)
+        .unionByName(in_two_slots, allowMissingColumns=True)
         .where(is_csv_name(F.col("object_key")))
         .withColumn("deliveries", F.col("upload_id").isNull().cast("bigint"))
         .withColumn("day", F.floor(F.col("slot") * (within / timedelta(days=1))))
@@ -93,11 +98,11 @@ def match_triggers(
     def merge(batch: DataFrame, batch_id: int) -> None:
         timeline.merge(batch, ["day"], partial(_recount_triggers, delay=delay), batch_id)
 
-    return for_each_batch(entries, merge, timeline.folder, "match_triggers", every)
+    return for_each_cached_batch(entries, merge, timeline.folder, "match_triggers", every)
 
 
 def missed_triggers(timeline: DataFrame) -> DataFrame:
-    """Each CSV upload's number of `triggers`, the time of the first, and whether it was `missed`."""
+    """Each CSV upload's `triggers`, the time of the first, and whether it was `missed`."""
     return timeline.dropna(subset="upload_id").select(
         "upload_id", "triggers", "triggered_at", (F.col("triggers") == 0).alias("missed")
     )

@@ -14,7 +14,9 @@ _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def stream_writer(stream: DataFrame, output_dir: str, job: str, every: str | None) -> DataStreamWriter:
+def stream_writer(
+    stream: DataFrame, output_dir: str, job: str, every: str | None
+) -> DataStreamWriter:
     """A writer that keeps its checkpoint beside its output, so that the two stay in step.
 
     With an interval such as "1 minute" in `every` it runs until stopped. Without one it takes all
@@ -32,26 +34,28 @@ def for_each_batch(
     return stream_writer(stream, output_dir, job, every).foreachBatch(handle).start()
 
 
-def for_each_result(
-    aggregation: DataFrame,
-    mode: str,
+def for_each_cached_batch(
+    stream: DataFrame,
     handle: BatchHandler,
     output_dir: str,
     job: str,
     every: str | None,
+    mode: str = "append",
 ) -> StreamingQuery:
-    """Like `for_each_batch`, for an aggregation in the output mode `update` or `complete`."""
+    """Like `for_each_batch`, but each batch is computed exactly once, whatever `handle` does.
+
+    An aggregation needs this: computing a batch is what advances its state, which must happen even
+    if `handle` skips a batch that it has seen before.
+    """
 
     def compute_once(batch: DataFrame, batch_id: int) -> None:
-        # Computing the batch is what advances the state. It must happen even if `handle` skips a
-        # replayed batch, and should not happen twice if `handle` reads it twice.
         batch.persist().count()
         try:
             handle(batch, batch_id)
         finally:
             batch.unpersist()
 
-    writer = stream_writer(aggregation, output_dir, job, every)
+    writer = stream_writer(stream, output_dir, job, every)
     return writer.outputMode(mode).foreachBatch(compute_once).start()
 
 

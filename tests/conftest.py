@@ -18,7 +18,7 @@ def spark(tmp_path_factory):
             "spark.checkpoint.dir": str(scratch / "shared"),
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
             "spark.sql.shuffle.partitions": "8",
-            # A zone that is far from UTC and has daylight saving shows any reliance on the session's.
+            # A zone far from UTC, with daylight saving, shows any reliance on the session's.
             "spark.sql.session.timeZone": "America/Los_Angeles",
             # The tests run thousands of tiny jobs, which never repay optimizing compilation.
             "spark.driver.extraJavaOptions": (

@@ -1,4 +1,4 @@
-"""Awkward rows for every table. All of it, the damaged files and payloads too, is made up for tests."""
+"""Awkward rows for every table. All are made up for the tests, damaged files and payloads too."""
 
 import json
 import random
@@ -17,12 +17,18 @@ AGENCIES = [
     *(None, "", "\x1f", "Órgão B", " Órgão\tB ", "órgão b", "Orgao B", "Orgão C", "Orgão CD"),
     *("Agência A", "agência A", "Ｚona", "😀", "\u0301", "x", "Junta\u200b de Rios", "Junta de Rios"),
 ]
-SUBJECTS = [None, "", " ", "Caixa  d'Água", "CAIXA D'A\u0301GUA", "ｚ", "😀", "a\r\nb", "a b", "x" * 900]
-ISSUES = [None, "", "[]", "[ ]", " nan ", "['nan']", "['']", "NaN", '["pii"]', "['hate', 'pii']", "a[b]"]
+SUBJECTS = [
+    *(None, "", " ", "Caixa  d'Água", "CAIXA D'A\u0301GUA"),
+    *("ｚ", "😀", "a\r\nb", "a b", "x" * 900),
+]
+ISSUES = [
+    *(None, "", "[]", "[ ]", " nan ", "['nan']", "['']", "NaN"),
+    *('["pii"]', "['hate', 'pii']", "a[b]"),
+]
 TEXTS = [None, "", "null", 'a,"b"\n\\', "y" * 5000 + " caixa\u00a0d'água", "caixa d'", "agua"]
 STAMPS = [
     *("2025-11-02T08:30:00+00:00", "2025-11-02T05:30:00.000-03:00", "2025-11-02T09:30:00Z"),
-    *("2025-12-31T23:30:00.5-03:00", "2026-01-01T00:00:00.000001+00:00", "2025-03-03T12:00:00+00:00"),
+    *("2025-12-31T23:30:00.5-03:00", "2026-01-01T00:00:00.000001+00:00", "2025-03-03T12:00:00Z"),
     *("2025-02-30T00:00:00+00:00", "2025-11-02T08:30:00", "2025-11-02 08:30:00+00:00", "sem data"),
     *("2025-11-02T08:30:00.1234567Z", "2025-11-02T08:30:00Z\n", "2025-11-02T24:00:00Z"),
 ]
@@ -40,7 +46,7 @@ CSV_FILES = [
     f"{HEADER}\n{FULL_RECORD},more\n{FULL_RECORD}\n".encode(),
     f'{HEADER}\n{FULL_RECORD},more\n{FULL_RECORD}\na,"never\nclosed,'.encode(),
     HEADER.replace(",", ";").encode(),
-    f'{HEADER}\n"a\r\nb","say ""hi""",back\\,"x"y"z",mid"quote, "spaced",NA,"null", nan \n'.encode(),
+    f'{HEADER}\n"a\r\nb","say ""hi""",back\\,"x"y"z",mid"dle, "gap",NA,"null", nan \n'.encode(),
     b'prompt,"tipo_manifestacao',
     b'"prompt,tipo_manifestacao',
     b"tipo_manifestacao,assunto,assunto, prompt\nElogio,first,second,third\n\xed\xa0\x80",
@@ -53,8 +59,8 @@ CSV_FILES = [
     b'x,,"007",5.\n',
 ]
 KEYS = [
-    *("a/b.csv", "a/b.csv", "a/lote 100% (1)+é.csv", "solo.csv", "a/_x/.hidden.csv", "b//c:d*[1].csv"),
-    *("../up.csv", "b/" + "é" * 300 + ".csv", "a/b.CSV", "a/b.csv.tmp", "/.csv"),
+    *("a/b.csv", "a/b.csv", "a/lote 100% (1)+é.csv", "solo.csv", "a/_x/.hidden.csv"),
+    *("b//c:d*[1].csv", "../up.csv", "b/" + "é" * 300 + ".csv", "a/b.CSV", "a/b.csv.tmp", "/.csv"),
 ]
 
 START = utc("2025-11-02T08:20:00")
@@ -99,7 +105,8 @@ def raw_cases(draw: random.Random) -> list[tuple]:
     pools = [TEXTS, TEXTS, SUBJECTS, TEXTS, AGENCIES, TEXTS, TYPES, ISSUES, ISSUES]
     cases = [(draw.randrange(-5, 25), *map(draw.choice, pools)) for _ in range(120)]
     loads = [(stamp, file) for stamp in STAMPS for file in ("a.csv", "A.csv", "")]
-    loads += [("sem data", "undated.csv"), ("?", "undated.csv"), (STAMPS[0], "tie"), (STAMPS[1], "tie")]
+    loads += [("sem data", "undated.csv"), ("?", "undated.csv")]
+    loads += [(STAMPS[0], "tie"), (STAMPS[1], "tie")]
     return [(*row, *draw.choice(loads)) for row in cases + draw.choices(cases[:12], k=300)]
 
 
@@ -116,7 +123,8 @@ def landing_files(draw: random.Random) -> list[tuple]:
         START + timedelta(minutes=5 * draw.randrange(60), microseconds=draw.randrange(2))
         for _ in contents
     ]
-    uploads = [(n - 3, draw.choice(["in", "out"]), *row) for n, row in enumerate(zip(keys, times, contents))]
+    buckets = draw.choices(["in", "out"], k=len(contents))
+    uploads = [(n, *row) for n, row in enumerate(zip(buckets, keys, times, contents), start=-3)]
     last = START + timedelta(days=1)
     return uploads + [(500 + n, "in", "a/last.csv", last, CSV_FILES[n]) for n in (4, 5, 8)]
 
@@ -137,9 +145,10 @@ def published_star(draw: random.Random) -> dict[str, list]:
     times = [(at, at.year, at.month, at.day, at.isoweekday() % 7 + 1) for at in instants]
     times += [(None,) * 5, (None, 2025, None, 3, 2), times[0], (instants[1], None, 1, None, None)]
     labels = ["none", "None", "pii", "Hate, PII,pii", " ,\u00a0hate\x1f", ""]
+    agencies = (*AGENCIES[2:-3], "", "Extinto", "Órgão B", None, None)
     members = {
         "pub_dim_tipo": [(name,) for name in (None, "", *CASE_TYPES, "Todos", "Elogio", None)],
-        "pub_dim_orgao": [(name,) for name in (*AGENCIES[2:-3], "", "Extinto", "Órgão B", None, None)],
+        "pub_dim_orgao": [(name,) for name in agencies],
         "pub_dim_safety": [(a, b) for a in labels for b in labels[:3]] + [("none", "none")],
         "pub_dim_tempo": times,
     }

@@ -58,8 +58,8 @@ def frame(spark, rows: list[tuple], schema: str) -> DataFrame:
     """A small DataFrame, handed over as Arrow so that no Python worker is needed to read it."""
     fields = [field.split() for field in schema.split(",")]
     columns = zip(*rows) if rows else [[]] * len(fields)
-    arrays = {name: pa.array(data, _ARROW_TYPES[kind]) for (name, kind), data in zip(fields, columns)}
-    return spark.createDataFrame(pa.table(arrays))
+    arrays = [pa.array(data, _ARROW_TYPES[kind]) for (_, kind), data in zip(fields, columns)]
+    return spark.createDataFrame(pa.table(arrays, [name for name, _ in fields]))
 
 
 def table_frame(spark, name: str, rows: list) -> DataFrame:

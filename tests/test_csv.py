@@ -41,7 +41,8 @@ def assert_read_like_python(checked, contents: dict[str, bytes]) -> None:
     verdicts = rows_of(checked.uploads.select("object_key", "verdict"))
     assert verdicts == sorted((key, verdict) for key, (verdict, _) in judged.items())
     records = checked.where(F.col("verdict").isin(*READABLE)).records(with_header=True)
-    assert rows_of(records.select("object_key", "record_no", F.transform("fields", unquote))) == sorted(
+    unquoted = records.select("object_key", "record_no", F.transform("fields", unquote))
+    assert rows_of(unquoted) == sorted(
         (key, n, record) for key, (_, found) in judged.items() for n, record in enumerate(found)
     )
 

@@ -5,8 +5,6 @@ import random
 from collections import Counter, defaultdict
 from datetime import timedelta
 
-import pytest
-
 from casemart.analytics import estimates, search
 from casemart.operators.star import Star
 from casemart.queries import mining, quality
@@ -89,15 +87,16 @@ def test_the_sample_is_drawn_from_each_type_without_replacement(spark, data_dir)
         stratum = strata[name]
         assert [row.position for row in drawn] == list(range(1, min(len(stratum), 200) + 1))
         assert {row.type_cases for row in drawn} == {len(stratum)}
-        pairs, all_pairs = (Counter((r.nome_orgao, r.assunto) for r in rows) for rows in (drawn, stratum))
-        assert pairs <= all_pairs
+        pairs = Counter((row.nome_orgao, row.assunto) for row in drawn)
+        assert pairs <= Counter((row.nome_orgao, row.assunto) for row in stratum)
         agencies = Counter(row.nome_orgao for row in drawn)
         for agency, cases in Counter(row.nome_orgao for row in stratum).items():
             assert abs(agencies[agency] / len(drawn) - cases / len(stratum)) <= 0.15
 
 
 def test_copies_are_as_likely_as_other_cases_and_only_the_seed_matters(spark, odd_dir):
-    subjects = ["copy"] * 6000 + [f"pair {n}" for n in range(1500)] * 2 + list(map(str, range(3000)))
+    subjects = ["copy"] * 6000 + [f"pair {n}" for n in range(1500)] * 2
+    subjects += [f"single {n}" for n in range(3000)]
     fact = table_frame(spark, "pub_fato", [(1, 3, 1, 1, subject, 1) for subject in subjects])
     dimensions = published_star(spark, odd_dir).dimensions
 

@@ -31,10 +31,12 @@ def test_name_groups_equal_those_from_all_pairs(spark, data_dir):
         if within_one_edit(folded[a], folded[b]):
             united = groups[a] | groups[b]
             groups.update(dict.fromkeys(united, united))
-    assert rows_of(mining.agency_name_groups(spark, data_dir)) == sorted(
-        (name, cases[name], max(sorted(group), key=cases.get), len(group), sum(map(cases.get, group)))
-        for name, group in groups.items()
-    )
+
+    def described(group):
+        return max(sorted(group), key=cases.get), len(group), sum(map(cases.get, group))
+
+    wanted = sorted((name, cases[name], *described(groups[name])) for name in cases)
+    assert rows_of(mining.agency_name_groups(spark, data_dir)) == wanted
 
 
 def test_the_forecast_is_the_least_squares_fit(spark, data_dir):
@@ -45,7 +47,8 @@ def test_the_forecast_is_the_least_squares_fit(spark, data_dir):
         history = (dates[-1] - dates[0]).days + 1
         days = np.arange(history + 28)
         design = np.column_stack([np.eye(7)[days % 7], days])
-        counts = np.bincount([(r.ingested_at.date() - dates[0]).days for r in own], minlength=history)
+        case_days = [(row.ingested_at.date() - dates[0]).days for row in own]
+        counts = np.bincount(case_days, minlength=history)
         fitted = design @ np.linalg.lstsq(design[:history], counts)[0]
         wanted += [
             (agency, dates[0] + timedelta(day), float(fitted[day]) * (fitted[day] >= 1e-6))
@@ -85,7 +88,10 @@ def test_few_distinct_profiles_give_as_many_clusters(spark, odd_dir, profiles):
 
 @pytest.mark.parametrize(
     ("query", "label", "least_gain"),
-    [(mining.type_classifier, "tipo_manifestacao", 0.25), (mining.agency_router, "nome_orgao", 0.15)],
+    [
+        (mining.type_classifier, "tipo_manifestacao", 0.25),
+        (mining.agency_router, "nome_orgao", 0.15),
+    ],
 )
 def test_classifiers_beat_guessing_on_held_out_cases(spark, data_dir, query, label, least_gain):
     cases = rows_of(expected(data_dir, "trusted_layer").select(["case_id", label]))
@@ -100,14 +106,15 @@ def test_classifiers_beat_guessing_on_held_out_cases(spark, data_dir, query, lab
     trained = Counter(row[1] for row in result if row.role == "train")
     assert {row[3] for row in result} <= trained.keys()
     if trained.total() >= 2000:
-        held_out, commonest = [row for row in result if row.role == "test"], max(trained, key=trained.get)
+        held_out = [row for row in result if row.role == "test"]
+        commonest = max(trained, key=trained.get)
         gain = sum((row[3] == row[1]) - (commonest == row[1]) for row in held_out) / len(held_out)
         assert gain >= least_gain
 
 
 def test_a_saved_classifier_scores_later_loads(spark, tmp_path):
     texts = {"Elogio": "Parabéns à equipe", "Denúncia": "Houve fraude"}
-    rows = [case(n, tipo_manifestacao=name, prompt=texts[name]) for n in range(10) for name in texts]
+    rows = [case(n, tipo_manifestacao=key, prompt=texts[key]) for n in range(10) for key in texts]
     rows += [case(5, tipo_manifestacao="Sugestão", prompt="Só aparece no teste")]
     classifier.classify_types(table_frame(spark, "raw_cases", rows), str(tmp_path))
     evaluation = json.loads((tmp_path / classifier.EVALUATION_FILE).read_text())

@@ -26,7 +26,7 @@ def nothing_is_small(monkeypatch):
     monkeypatch.setattr(sizing, "SMALL_TABLE_BYTES", -1)
 
 
-def test_numbers_are_dense_and_in_code_point_order(many_tasks, nothing_is_small, draw):
+def test_numbers_are_dense_and_in_code_point_order(many_tasks, draw):
     names = sorted({"", "Z", "b", "Ó", "ｚ", "😀", *(f"n{n}" for n in range(3000))})
     shuffled = [(name,) for name in draw.sample([None, *names], len(names) + 1)]
     numbered = number_rows(frame(many_tasks, shuffled, "name string"), ["name"], "key")
@@ -34,13 +34,14 @@ def test_numbers_are_dense_and_in_code_point_order(many_tasks, nothing_is_small,
     assert rows_of(numbered) == [(name, key) for key, name in enumerate([None, *names], 1)]
 
 
-def test_numbers_restart_for_each_group(many_tasks, nothing_is_small):
+def test_numbers_restart_for_each_group(many_tasks):
     rows = [(group, n) for group, size in (("a", 3), ("b", 500), ("c", 1)) for n in range(size)]
-    numbered = number_rows(frame(many_tasks, rows, "kind string, n int"), ["n"], "key", restart_on="kind")
+    table = frame(many_tasks, rows, "kind string, n int")
+    numbered = number_rows(table, ["n"], "key", restart_on="kind")
     assert rows_of(numbered) == [(group, n, n + 1) for group, n in rows]
 
 
-def test_running_totals_carry_a_hot_group_across_tasks(many_tasks, nothing_is_small, draw):
+def test_running_totals_carry_a_hot_group_across_tasks(many_tasks, draw):
     groups = [None, "hot", "hot", "hot", "a", "z"]
     rows = sort_rows((draw.choice(groups), n, draw.randrange(-3, 9)) for n in range(2000))
     wanted = []
@@ -48,11 +49,12 @@ def test_running_totals_carry_a_hot_group_across_tasks(many_tasks, nothing_is_sm
         members = list(members)
         wanted += [(*row, total) for row, total in zip(members, accumulate(r[2] for r in members))]
     table = frame(many_tasks, rows, "kind string, n int, amount int")
-    assert rows_of(running_totals(table, ["n"], {"total": F.col("amount")}, within=["kind"])) == wanted
+    summed = running_totals(table, ["n"], {"total": F.col("amount")}, within=["kind"])
+    assert rows_of(summed) == wanted
 
 
 @pytest.mark.parametrize("chance_of_change", [0.0, 0.002, 0.5])
-def test_versions_of_a_history_that_spans_tasks(many_tasks, nothing_is_small, draw, chance_of_change):
+def test_versions_of_a_history_that_spans_tasks(many_tasks, draw, chance_of_change):
     rows, wanted = [], []
     for key, length in enumerate([3, 1, 1500, 2, 2, 400, 1]):
         state, history = None, []
@@ -61,7 +63,7 @@ def test_versions_of_a_history_that_spans_tasks(many_tasks, nothing_is_small, dr
             history.append((key, at, state))
         starts = [next(run) for _, run in groupby(history, lambda row: row[2])]
         ends = [*(row[1] for row in starts[1:]), None]
-        wanted += [(key, n, row[2], row[1], end) for n, (row, end) in enumerate(zip(starts, ends), 1)]
+        wanted += [(key, n + 1, value, at, ends[n]) for n, (_, at, value) in enumerate(starts)]
         rows += history + [(key, at, None) for _, at, _ in history[::7]]
     sightings = frame(many_tasks, rows, "key int, at int, value string")
     assert rows_of(versions(sightings, "key", "at", ["value"])) == wanted
@@ -90,7 +92,8 @@ def test_components_follow_long_chains(spark, draw, links_per_task):
     nodes = draw.sample(range(-500, 500), 260)
     chain, star, pairs = nodes[:120], nodes[120:200], list(zip(nodes[200::2], nodes[201::2]))
     links = [*zip(chain, chain[1:]), *((star[0], node) for node in star), *pairs, *pairs]
-    wanted = [(node, min(part)) for part in (chain, star, *pairs) for node in part if node > min(part)]
+    parts = (chain, star, *pairs)
+    wanted = [(node, min(part)) for part in parts for node in part if node > min(part)]
     table = frame(spark, draw.sample(links, len(links)), "a bigint, b bigint")
     assert rows_of(connected_components(table, links_per_task)) == sorted(wanted)
 
@@ -105,4 +108,4 @@ def test_dot_products_equal_those_of_all_pairs(spark, draw, tile_vectors):
     ]
     cells = [(n, *cell) for n, vector in enumerate(vectors) for cell in vector.items()]
     table = frame(spark, cells, "vector bigint, feature int, weight bigint")
-    assert rows_of(dot_products(table, len(vectors), tile_vectors)) == wanted
+    assert rows_of(dot_products(table, len(vectors), 3, tile_vectors)) == wanted

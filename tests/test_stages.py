@@ -86,6 +86,17 @@ def test_each_file_has_its_verdict_logged(spark, lake):
     ]
 
 
+def test_each_stage_reports_what_it_wrote(lake):
+    raw, trusted, refined = (
+        json.loads(Path(folder, stages.RUN_SUMMARY).read_text(encoding="utf-8"))
+        for folder in (lake.raw, lake.trusted, lake.refined)
+    )
+    assert raw == {"rows": 6, "files": {"accepted": 2, "long_record": 1}}
+    assert trusted == {"rows": 6, "commonest_types": {"Elogio": 2, "Reclamação": 2, "Denúncia": 1}}
+    assert list(refined["rows"].values()) == [4, 4, 3, 1, 6]
+    assert list(refined["first_types"].values()) == [None, "Denúncia", "Elogio", "Reclamação"]
+
+
 def test_an_unknown_column_reaches_the_trusted_layer_unchanged(spark, lake):
     trusted = read_table(spark, lake.trusted, stages.TRUSTED_TABLE)
     filled = trusted.select("assunto", "`canal.1`").where("`canal.1` IS NOT NULL")
@@ -117,7 +128,7 @@ def test_the_trusted_job_saves_its_own_report(lake, tmp_path):
 
 
 def test_sql_from_the_command_line_is_saved(spark, lake, tmp_path):
-    statement = f"SELECT assunto FROM fato_manifestacoes JOIN dim_tipo USING (sk_tipo) WHERE {TYPE} = :t"
+    statement = f"SELECT assunto FROM fato_manifestacoes NATURAL JOIN dim_tipo WHERE {TYPE} = :t"
     paths = ["--input_path", lake.refined, "--output_path", str(tmp_path)]
     cli.main(["sql", *paths, "--statement", statement, "--parameters", "t=Denúncia"])
     assert rows_of(read_table(spark, str(tmp_path), "result.parquet")) == [("Fraude",)]
@@ -149,7 +160,8 @@ def test_stages_check_their_columns_before_writing(spark, tmp_path):
     assert not Path(lake.trusted).exists()
 
     replace_table(frame(spark, [(" ELOGIO",)], f"{TYPE} string"), lake.raw, stages.RAW_TABLE)
-    assert rows_of(stages.run_trusted_stage(spark, lake.raw, lake.trusted, AT)) == [("Elogio", STAMP)]
+    trusted = stages.run_trusted_stage(spark, lake.raw, lake.trusted, AT)
+    assert rows_of(trusted) == [("Elogio", STAMP)]
     with pytest.raises(MissingColumnsError, match=AGENCY):
         stages.run_refined_stage(spark, lake.trusted, lake.refined)
     assert not Path(lake.refined).exists()
@@ -172,9 +184,11 @@ def test_a_half_rebuilt_star_is_not_served(spark, tmp_path):
     star_store.ensure_star(spark, folder)
     with pytest.raises(star_store.StarNotReadyError):
         star_store.open_star(spark, folder)
+    assert read_table(spark, folder, "fato_manifestacoes").isEmpty()
 
     star_store.rebuild_star(cases("Denúncia", "Elogio"), folder)
-    assert rows_of(star_store.open_star(spark, folder).counts(TYPE)) == [("Denúncia", 1), ("Elogio", 1)]
+    served = star_store.open_star(spark, folder)
+    assert rows_of(served.counts(TYPE)) == [("Denúncia", 1), ("Elogio", 1)]
 
 
 def test_registering_again_follows_rewritten_folders(spark, tmp_path):

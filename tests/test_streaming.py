@@ -27,7 +27,7 @@ class Feed:
         self.spark, self.data_dir = spark, data_dir
         self.inbox, self.output = folder / "inbox", str(folder / "output")
 
-    def run(self, start, *tables: str, after_each=lambda: None) -> None:
+    def run(self, start, *tables: str, then=lambda: None) -> None:
         for delivery in (0, 1):
             for name in tables:
                 self._deliver(name, delivery)
@@ -37,7 +37,7 @@ class Feed:
             commit.unlink()
             commit.with_name(f".{delivery}.crc").unlink()
             start(*streams).awaitTermination()
-            after_each()
+            then()
 
     def assert_gives(self, result, query: str) -> None:
         assert_same_rows(rows_of(result), rows_of(expected(self.data_dir, query)))
@@ -48,8 +48,9 @@ class Feed:
     def _deliver(self, name: str, delivery: int) -> None:
         rows = pq.read_table(f"{self.data_dir}/{name}.parquet")
         order = random.Random(1).sample(range(len(rows)), len(rows))
-        (self.inbox / f"{name}.parquet").mkdir(parents=True, exist_ok=True)
-        pq.write_table(rows.take(order[delivery::2]), self.inbox / f"{name}.parquet" / str(delivery))
+        folder = self.inbox / f"{name}.parquet"
+        folder.mkdir(parents=True, exist_ok=True)
+        pq.write_table(rows.take(order[delivery::2]), folder / f"{delivery}.parquet")
 
 
 @pytest.fixture
@@ -92,13 +93,15 @@ def test_daily_figures_resume(feed):
     feed.assert_gives(feed.table().read(), "stream_daily_quality")
 
 
-def test_each_file_is_appended_or_refused_once(spark, feed):
+def test_each_file_is_appended_or_refused_once(spark, feed, monkeypatch):
+    monkeypatch.setattr("casemart.sources.landing.WHOLE_FILE_BYTES", 200)
     feed.run(lambda uploads: ingestion.append_to_trusted(uploads, feed.output), "landing_files")
     trusted = read_table(spark, feed.output, TRUSTED_TABLE)
     feed.assert_gives(trusted.drop("unknown_fields"), "stream_trusted_append")
     assert trusted.where("unknown_fields['CANAL'] = 'loud'").count() > 0
 
-    refused = read_table(spark, feed.output, ingestion.REFUSED_UPLOADS).select("upload_id", "verdict")
+    refused = read_table(spark, feed.output, ingestion.REFUSED_UPLOADS)
+    refused = refused.select("upload_id", "verdict")
     verdicts = rows_of(expected(feed.data_dir, "csv_file_check"))
     assert rows_of(refused) == [row[:2] for row in verdicts if row.verdict != "accepted"]
 
@@ -107,9 +110,9 @@ def test_a_growing_star_keeps_its_keys(spark, feed):
     members = []
 
     def note_members():
-        members.append([rows_of(table) for table in open_star(spark, feed.output).dimensions.values()])
+        members.append(list(map(rows_of, open_star(spark, feed.output).dimensions.values())))
 
-    feed.run(lambda raw: ingestion.grow_star(raw, feed.output), "raw_cases", after_each=note_members)
+    feed.run(lambda raw: ingestion.grow_star(raw, feed.output), "raw_cases", then=note_members)
     assert members[0] != members[1]
     for earlier, later in zip(*members):
         assert set(earlier) <= set(later)
@@ -117,11 +120,13 @@ def test_a_growing_star_keeps_its_keys(spark, feed):
 
     cases = open_star(spark, feed.output).keyed_cases()
     values = [name for name in cases.columns[:-1] if not name.startswith("sk_")]
-    assert rows_of(cases.select(values)) == rows_of(expected(feed.data_dir, "timed_cases").select(values))
+    wanted = expected(feed.data_dir, "timed_cases")
+    assert rows_of(cases.select(values)) == rows_of(wanted.select(values))
     for row in rows_of(cases):
-        assert [key is None for key in (row.sk_tipo, row.sk_orgao, row.sk_tempo, row.sk_safety)] == [
-            value is None for value in (row.tipo_manifestacao, row.nome_orgao, row.ingested_at, "")
-        ]
+        assert row.sk_safety is not None
+        assert (row.sk_tipo is None) == (row.tipo_manifestacao is None)
+        assert (row.sk_orgao is None) == (row.nome_orgao is None)
+        assert (row.sk_tempo is None) == (row.ingested_at is None)
 
 
 def drop(landing: Path, name: str, text: str, day: int) -> None:
@@ -137,7 +142,8 @@ def test_the_latest_sound_file_is_the_raw_snapshot(spark, tmp_path):
     def snapshot():
         ingestion.ingest_on_arrival(spark, str(landing), raw_dir).awaitTermination()
         raw = read_table(spark, raw_dir, RAW_TABLE)
-        return rows_of(raw.select("tipo_manifestacao", "_source_file", "_ingested_at")), raw.inputFiles()
+        rows = rows_of(raw.select("tipo_manifestacao", "_source_file", "_ingested_at"))
+        return rows, raw.inputFiles()
 
     drop(landing, "a.csv", "first", day=100)
     drop(landing, "a.json", "other suffix", day=200)

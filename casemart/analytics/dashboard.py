@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casemart.functions.text import format_thousands
-from casemart.operators.ordering import number_rows, top_rows
-from casemart.operators.reshape import stack, union_all
+from casemart.operators.ordering import Order, number_few_rows, number_rows, top_rows
+from casemart.operators.reshape import stack, union_all, with_weightless_row
 from casemart.operators.sizing import is_small
 from casemart.operators.star import DIM_TYPE, Star
 from casemart.schema import AGENCY, MEASURE, SUBJECT, TYPE
@@ -40,11 +40,11 @@ def headline_kpis(counts: DataFrame) -> DataFrame:
 
 
 def volume_by_type(counts: DataFrame, few_types: bool = False) -> DataFrame:
-    """Each type's cases and its `position`, largest first."""
-    ranked = number_rows(
-        totals_by(counts, TYPE), [F.desc("cases"), TYPE], "position", known_small=few_types
-    )
-    return ranked.select(F.col("position").cast("int"), TYPE, "cases")
+    """Each type's cases and its `position`, largest first.
+
+    A caller that has checked the size of the type dimension saves some jobs with `few_types`.
+    """
+    return _by_position(totals_by(counts, TYPE), [F.desc("cases"), TYPE], few_types)
 
 
 def share_by_type(counts: DataFrame, few_types: bool = False) -> DataFrame:
@@ -55,10 +55,9 @@ def share_by_type(counts: DataFrame, few_types: bool = False) -> DataFrame:
 
 def type_options(counts: DataFrame, few_types: bool = False) -> DataFrame:
     """The type selector's entries by `position`: all types first, then each in code-point order."""
-    choices = counts.select(F.col(TYPE)).union(counts.sparkSession.range(1).select(F.lit(None)))
-    numbered = number_rows(choices.distinct(), [TYPE], "position", known_small=few_types)
-    label = F.coalesce(TYPE, F.lit(ALL_TYPES))
-    return numbered.select(F.col("position").cast("int"), label.alias("label"))
+    # The null type sorts first and becomes the entry for all types.
+    choices = _by_position(with_weightless_row(counts).select(TYPE).distinct(), [TYPE], few_types)
+    return choices.select("position", F.coalesce(TYPE, F.lit(ALL_TYPES)).alias("label"))
 
 
 def top_agencies(
@@ -107,3 +106,8 @@ def overview(star: Star) -> DataFrame:
         for name, rows in panels.items()
     )
     return page.select("panel", "position", "label", "amount", "pct", "shown")
+
+
+def _by_position(rows: DataFrame, order: Order, few: bool) -> DataFrame:
+    number = number_few_rows if few else number_rows
+    return number(rows, order, "position").select(F.col("position").cast("int"), *rows.columns)

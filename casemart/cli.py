@@ -168,7 +168,7 @@ def _sql(spark, input_path, output_path, database, statement, parameters):
     star_store.require_ready(spark, input_path)
     catalog.register_folders(spark, input_path, database)
     values = dict(parameter.split("=", 1) for parameter in parameters)
-    catalog.run_sql(spark, database, statement, values, output_path, "result.parquet").show()
+    catalog.run_sql(spark, database, statement, values, output_path).show()
 
 
 @_job("output_path")

@@ -34,7 +34,8 @@ def tidy_whitespace(text: Column) -> Column:
 
 def is_blank(text: Column) -> Column:
     """Whether the text is empty or all white space; null for null."""
-    return text.rlike(rf"\A{WHITESPACE}*+\z")
+    starts_visibly = text.between("!", "~")
+    return ~starts_visibly & text.rlike(rf"\A{WHITESPACE}*+\z")
 
 
 def sentence_case(text: Column) -> Column:

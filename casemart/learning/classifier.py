@@ -48,7 +48,9 @@ class TextClassifier:
             return None
         index = F.array_position(F.lit(labels), F.col(label)) - 1
         examples = _with_features(cases).select("_features", index.alias("label"))
-        return cls(labels, NaiveBayes(featuresCol="_features", smoothing=0.1).fit(examples))
+        # The complement form (Rennie et al., 2003) does not favour labels with many examples.
+        learner = NaiveBayes(featuresCol="_features", modelType="complement", smoothing=0.1)
+        return cls(labels, learner.fit(examples))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "TextClassifier":

@@ -5,6 +5,7 @@ slices instead; each slice is worked on alone, and one summary row per slice lin
 slices are checkpointed because Spark samples their bounds, and would draw others on a second read.
 """
 
+import json
 from collections import Counter
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
@@ -23,41 +24,43 @@ def top_rows(rows: DataFrame, order: Order, limit: int, within: Sequence[str] =
     Spark keeps only each task's leaders before the shuffle, so a large group costs no more.
     """
     if not within:
-        rows = rows.orderBy(*order).limit(limit)
+        return number_few_rows(rows.orderBy(*order).limit(limit), order, "position")
     position = F.row_number().over(Window.partitionBy(*within).orderBy(*order))
     return rows.withColumn("position", position).where(F.col("position") <= limit)
 
 
+def number_few_rows(rows: DataFrame, order: Order, name: str) -> DataFrame:
+    """Number rows 1..N in one task, lazily, for a caller that knows them to be few."""
+    in_order = rows.coalesce(1).sortWithinPartitions(*order)
+    return in_order.withColumn(name, (_index_in_partition() + 1).cast("int"))
+
+
 def number_rows(
-    rows: DataFrame,
-    order: Order,
-    name: str,
-    *,
-    restart_on: str | None = None,
-    known_small: bool = False,
+    rows: DataFrame, order: Order, name: str, *, restart_on: str | None = None
 ) -> DataFrame:
-    """Number the rows 1..N without gaps, as a bigint, in an `order` that has no ties.
+    """Number any amount of rows 1..N without gaps, as a bigint, in an `order` that has no ties.
 
-    Numbering starts again for each value of the column `restart_on`, which has only a handful. A
-    caller that has checked the input's size can pass `known_small` to get a plain, lazy window.
+    Numbering starts again for each value of the column `restart_on`, which has only a handful.
     """
     groups = [restart_on] if restart_on else []
-    if known_small:
-        window = Window.partitionBy(*groups).orderBy(*order)
-        return rows.withColumn(name, F.row_number().over(window).cast("bigint"))
-
     sliced = range_slices(rows, [*groups, *order])
-    slice_sizes, group_sizes = Counter(), Counter()
-    for size in sliced.groupBy("_slice", *groups).count().collect():
-        slice_sizes[size["_slice"]] += size["count"]
-        group_sizes[size[restart_on] if restart_on else None] += size["count"]
-
-    starts = accumulate((slice_sizes[n] for n in range(max(slice_sizes, default=0))), initial=1)
-    slice_start = F.expr(f"array({', '.join(f'{start}L' for start in starts)})")[F.col("_slice")]
-    number = slice_start + F.col("_index")
+    sizes = sliced.groupBy("_slice", *groups).count().collect()
+
+    def rows_before(column: str) -> dict:
+        """For each value of a column that follows the order, the rows that come before its own."""
+        totals = Counter()
+        for size in sizes:
+            totals[size[column]] += size["count"]
+        values = sorted(totals)
+        return dict(zip(values, accumulate((totals[value] for value in values), initial=0)))
+
+    before_slice = rows_before("_slice")
+    offsets = [before_slice.get(n) for n in range(max(before_slice, default=0) + 1)]
+    offset = F.from_json(F.lit(json.dumps(offsets)), "array<bigint>")[F.col("_slice")]
+    number = offset + F.col("_index") + 1
     if restart_on:
-        for group, size in group_sizes.items():
-            number -= F.when(F.col(restart_on) > group, size).otherwise(0)
+        for group, before in rows_before(restart_on).items():
+            number -= F.when(F.col(restart_on) == group, before).otherwise(0)
     return sliced.select(*rows.columns, number.alias(name))
 
 
@@ -94,6 +97,10 @@ def running_totals(
 def range_slices(rows: DataFrame, order: Order) -> DataFrame:
     """The rows with the number of their `_slice` and their `_index`, from 0, within it."""
     ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    places = {"_slice": F.spark_partition_id(), "_index": _index_in_partition()}
+    return checkpointed(ranged.withColumns(places))
+
+
+def _index_in_partition() -> Column:
     # The generated id holds the row's index within its partition in its lower 33 bits.
-    index = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
-    return checkpointed(ranged.withColumns({"_slice": F.spark_partition_id(), "_index": index}))
+    return F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)

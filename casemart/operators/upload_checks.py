@@ -68,18 +68,22 @@ def header_drift(checked: CheckedUploads) -> DataFrame:
     )
 
 
-def inferred_schemas(checked: CheckedUploads) -> DataFrame:
-    """For each column of each accepted upload, the narrowest type that fits all of its values."""
-    value = F.col("value")
+def narrowest_type(value: Column) -> Column:
+    """An aggregate that names the narrowest type which fits all non-null texts of a group."""
     is_integer = value.rlike(INTEGER_PATTERN) & value.try_cast("bigint").isNotNull()
     present = F.count(value)
-    inferred = (
+    return (
         F.when(present == 0, "empty")
         .when(F.count_if(value.rlike(BOOLEAN_PATTERN)) == present, "boolean")
         .when(F.count_if(is_integer) == present, "integer")
         .when(F.count_if(value.rlike(DECIMAL_PATTERN)) == present, "double")
         .otherwise("string")
     )
+
+
+def inferred_schemas(checked: CheckedUploads) -> DataFrame:
+    """For each column of each accepted upload: its type, and its present and missing values."""
+    present = F.count("value")
     # The header takes part as a record without values, so a file with no others has columns too.
     is_data = F.col("record_no") > 0
     return (
@@ -89,7 +93,7 @@ def inferred_schemas(checked: CheckedUploads) -> DataFrame:
         .withColumn("value", F.when(is_data, F.get("values", "n")))
         .groupBy("upload_id", (F.col("n") + 1).alias("position"), "column_name")
         .agg(
-            inferred.alias("inferred_type"),
+            narrowest_type(F.col("value")).alias("inferred_type"),
             present.alias("present"),
             (F.count_if(is_data) - present).alias("missing"),
         )

@@ -19,6 +19,7 @@ from casemart.schema import (
     STAMP,
     SUBJECT,
     TYPE,
+    require_columns,
 )
 from casemart.sources.merge_table import MergeTable
 from casemart.sources.tables import read_table
@@ -42,6 +43,7 @@ def merge_file_loads(table: MergeTable, raw: DataFrame) -> None:
 def merge_cases(table: MergeTable, raw: DataFrame) -> None:
     """Merge rows into a table with one row per case: its latest, and when it was first seen."""
     cases = with_instant(clean(raw))
+    require_columns(cases, [CASE_ID, STAMP, *CASE_STATE], "merging cases")
     incoming = cases.select(CASE_ID, *CASE_STATE, INSTANT, F.col(INSTANT).alias(FIRST_SEEN))
     table.merge(incoming, [CASE_ID], _latest_cases)
 
@@ -120,21 +122,15 @@ def _latest_cases(kept: DataFrame, incoming: DataFrame) -> DataFrame:
 
 def _add_to_summary(table: MergeTable, counts: DataFrame, batch_id: int | str) -> None:
     def add(kept: DataFrame, incoming: DataFrame) -> DataFrame:
-        added = F.sum(F.when(F.col("last_batch") == str(batch_id), F.col("cases")))
-        return (
-            kept.unionByName(incoming)
-            .groupBy(*SUMMARY_KEY)
-            .agg(
-                F.sum("cases").alias("cases"),
-                F.when(added > 0, str(batch_id)).otherwise(F.max("last_batch")).alias("last_batch"),
-                F.coalesce(added, F.max("last_added")).alias("last_added"),
-            )
-        )
-
-    incoming = counts.withColumn("month_start", utc_month(F.col(INSTANT))).select(
-        *SUMMARY_KEY,
-        "cases",
+        is_incoming = F.col("last_batch") == str(batch_id)
+        latest = (F.max_by(name, is_incoming).alias(name) for name in ("last_batch", "last_added"))
+        both = kept.unionByName(incoming).groupBy(*SUMMARY_KEY)
+        return both.agg(F.sum("cases").alias("cases"), *latest)
+
+    by_month = counts.withColumn("month_start", utc_month(F.col(INSTANT))).groupBy(*SUMMARY_KEY)
+    incoming = by_month.agg(
+        F.sum("cases").alias("cases"),
         F.lit(str(batch_id)).alias("last_batch"),
-        F.col("cases").alias("last_added"),
+        F.sum("cases").alias("last_added"),
     )
-    table.merge(incoming, ["month_start"], add, batch_id)
+    table.merge(checkpointed(incoming), ["month_start"], add, batch_id)

@@ -23,7 +23,13 @@ from casemart.plans.star_store import STAR_INPUT, rebuild_star
 from casemart.schema import TYPE, require_columns
 from casemart.session import concurrently
 from casemart.sources import files
-from casemart.sources.csv_uploads import UPLOAD, check_uploads, is_accepted, is_star_ready
+from casemart.sources.csv_uploads import (
+    UPLOAD,
+    check_uploads,
+    is_accepted,
+    is_star_ready,
+    require_all,
+)
 from casemart.sources.landing import scan_landing
 from casemart.sources.tables import read_table, replace_table
 
@@ -36,10 +42,6 @@ TYPE_DISTRIBUTION = "type_distribution.parquet"
 RUN_SUMMARY = "run_summary.json"
 
 
-class RefusedUploadError(ValueError):
-    """A strict run met a file that cannot be ingested."""
-
-
 @dataclass(frozen=True)
 class Lake:
     """Where the workflow keeps its layers under one root."""
@@ -79,15 +81,16 @@ def run_raw_stage(
     admitted = is_star_ready() if star_ready_only else is_accepted()
     verdicts = checked.uploads.select(*UPLOAD, "verdict", admitted.alias("loaded"), "header")
     verdicts = replace_table(verdicts.hint("rebalance"), raw_dir, UPLOAD_LOG)
-    if strict and (refused := verdicts.where(~F.col("loaded")).first()):
-        raise RefusedUploadError(f"{refused.object_key} was not loaded ({refused.verdict})")
+    if strict:
+        require_all(verdicts, F.col("loaded"))
 
     unknown = unknown_columns(unknown_names(verdicts.where("loaded")))
     rows = raw_rows(checked.where(admitted).records(), F.lit(stamp), *unknown)
     raw = replace_table(rows, raw_dir, RAW_TABLE)
     raw_report(raw).save(raw_dir, stamp)
-    by_verdict = frequencies(verdicts, "verdict")
-    _summarize(spark, raw_dir, rows=raw.count, files=lambda: dict(by_verdict.collect()))
+    outcome = F.when(F.col("loaded"), "loaded").when(is_accepted(), "not_star_ready")
+    outcomes = verdicts.groupBy(outcome.otherwise(F.col("verdict"))).count()
+    _summarize(spark, raw_dir, rows=raw.count, files=lambda: dict(outcomes.collect()))
     return raw
 
 

@@ -146,7 +146,7 @@ def sql_over_star(spark: SparkSession, data_dir: str, case_type: str = WRONGDOIN
     """Run parameterized SQL on the registered star; returns the saved result."""
     database = _registered_star(spark, data_dir)
     parameters, results = {"tipo": case_type}, new_folder(spark, "results")
-    return catalog.run_sql(spark, database, MONTHLY_CASES_OF_TYPE, parameters, results, "monthly")
+    return catalog.run_sql(spark, database, MONTHLY_CASES_OF_TYPE, parameters, results)
 
 
 def copied_star(spark: SparkSession, data_dir: str) -> str:

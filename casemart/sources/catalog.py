@@ -1,7 +1,10 @@
 """Exposing Parquet folders as catalog tables, and running users' SQL on them."""
 
+import logging
 import re
+import uuid
 from collections.abc import Mapping
+from datetime import datetime, timezone
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +16,8 @@ from casemart.session import concurrently
 from casemart.sources import files
 from casemart.sources.tables import replace_table
 
+log = logging.getLogger(__name__)
+
 
 def register_folders(
     spark: SparkSession, root: str, database: str, database_location: str | None = None
@@ -50,16 +55,17 @@ def run_sql(
     statement: str,
     parameters: Mapping[str, object],
     results_dir: str,
-    result_name: str,
 ) -> DataFrame:
-    """Run a query with `:name` parameters, save its result as a table and return that table."""
+    """Run a query with `:name` parameters; its result is saved as a new table and read back."""
     previous = spark.catalog.currentDatabase()
     spark.catalog.setCurrentDatabase(_identifier(database))
     try:
         result = spark.sql(statement, args=dict(parameters))
     finally:
         spark.catalog.setCurrentDatabase(previous)
-    return replace_table(result, results_dir, result_name)
+    name = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex}.parquet"
+    log.info("saving the result as %s", files.child(results_dir, name))
+    return replace_table(result, results_dir, name)
 
 
 def _table_name(folder: str) -> str:

@@ -24,6 +24,10 @@ ACCEPTED = "accepted"
 UPLOAD = ("upload_id", "object_key", "uploaded_at")
 
 
+class RefusedUploadError(ValueError):
+    """A job that must take every file met one that it cannot."""
+
+
 @dataclass(frozen=True)
 class CheckedUploads:
     """Uploads whose `header` and `verdict` are known.
@@ -79,6 +83,12 @@ def is_star_ready() -> Column:
     return is_accepted() & (F.size(absent) == 0)
 
 
+def require_all(uploads: DataFrame, condition: Column) -> None:
+    """Fail, naming one of them, if any checked uploads do not meet the condition."""
+    if refused := uploads.where(~condition).first():
+        raise RefusedUploadError(f"{refused.object_key} cannot be loaded ({refused.verdict})")
+
+
 def _verdict(is_utf8: Column, well_formed: Column, open_quote: Column) -> Column:
     verdict = (
         F.when(~csv_text.is_csv_name(F.col("object_key")), NOT_CSV)

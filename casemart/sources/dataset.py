@@ -43,7 +43,7 @@ def table_stream(
     """The same table as a stream of its files, in batches of a bounded size."""
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", bytes_per_batch)
     # A file stream takes a folder or a pattern, but not a plain file; the braces make a pattern.
-    return reader.parquet(files.child(data_dir, f"{{{name}.parquet}}"))
+    return reader.parquet(files.child(files.literal_pattern(data_dir), f"{{{name}.parquet}}"))
 
 
 def raw_cases(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from casemart.operators.sizing import SMALL_TABLE_BYTES, estimated_bytes
 from casemart.sources import files
+from casemart.sources.tables import table_path
 
 DEFAULT_BUCKETS = 1024
 _MOST_BUCKETS = 16384
@@ -50,7 +51,7 @@ class MergeTable:
     def __init__(self, spark: SparkSession, folder: str, name: str, buckets: int = DEFAULT_BUCKETS):
         self.folder = folder
         self._spark = spark
-        self._path = files.child(folder, name)
+        self._path = table_path(folder, name)
         self._buckets = buckets
 
     @classmethod
@@ -107,8 +108,9 @@ class MergeTable:
         )
 
     def _read_buckets(self, manifest: _Manifest, buckets: Iterable[str]) -> DataFrame:
+        root = files.literal_pattern(self._path)
         folders = [
-            files.child(self._path, f"_side={manifest.live_side[name]}/_bucket={name}")
+            files.child(root, f"_side={manifest.live_side[name]}/_bucket={name}")
             for name in buckets
             if name in manifest.live_side
         ]

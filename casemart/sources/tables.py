@@ -10,12 +10,19 @@ from pyspark.sql.types import StructType
 from casemart.sources import files
 
 
+def table_path(folder: str, name: str) -> str:
+    """Where a table lies. It is always strictly inside the folder, which is never replaced."""
+    if "/" in name or name in ("", ".", ".."):
+        raise ValueError(f"{name!r} is not a table name")
+    return files.child(folder, name)
+
+
 def read_table(
     spark: SparkSession, folder: str, name: str, schema: StructType | str | None = None
 ) -> DataFrame:
     """Read a table. A declared schema saves Spark a job to discover it."""
     reader = spark.read.schema(schema) if schema else spark.read
-    return reader.parquet(files.child(folder, name))
+    return reader.parquet(files.literal_pattern(table_path(folder, name)))
 
 
 def replace_table(
@@ -25,7 +32,8 @@ def replace_table(
     if partition_by:
         # Rebalancing gives small partitions one file each and splits large ones over many tasks.
         rows = rows.hint("rebalance", *partition_by)
-    rows.write.parquet(files.child(folder, name), "overwrite", list(partition_by) or None)
+    writer = rows.write.option("partitionOverwriteMode", "static")
+    writer.parquet(table_path(folder, name), "overwrite", list(partition_by) or None)
     return read_table(rows.sparkSession, folder, name, rows.schema)
 
 
@@ -52,7 +60,7 @@ def finish_append(spark: SparkSession, folder: str, name: str, batch_id: int | s
     """Move the files that remain of a staged batch into its table."""
     staging = _staging(folder, name, batch_id)
     for part in files.list_names(spark, staging, folders=False):
-        target = files.child(folder, f"{name}/{_tag(batch_id)}@{part}")
+        target = files.child(table_path(folder, name), f"{_tag(batch_id)}@{part}")
         files.move(spark, files.child(staging, part), target)
 
 
@@ -66,4 +74,4 @@ def _tag(batch_id: int | str) -> str:
 
 
 def _staging(folder: str, name: str, batch_id: int | str) -> str:
-    return files.child(folder, f"{name}/_batches/{_tag(batch_id)}")
+    return files.child(table_path(folder, name), f"_batches/{_tag(batch_id)}")

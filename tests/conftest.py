@@ -25,7 +25,6 @@ def spark(tmp_path_factory):
                 "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
             ),
             "spark.driver.memory": "6g",
-            "spark.sql.codegen.cache.maxEntries": "5000",
         },
     )
     session.sparkContext.setLogLevel("OFF")

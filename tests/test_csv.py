@@ -9,7 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from casemart.functions.csv_text import unquote
-from casemart.sources.csv_uploads import check_uploads
+from casemart.sources.csv_reader import read_csv
+from casemart.sources.csv_uploads import RefusedUploadError, check_uploads
 from casemart.sources.landing import restore_landing, scan_landing
 from tests import odd_data
 from tests.support import HEADER, rows_of, table_frame, utc
@@ -105,3 +106,15 @@ def test_a_dropped_file_is_known_by_its_path_and_time(spark, tmp_path):
     os.utime(dropped, (at.timestamp(), at.timestamp()))
     found = scan_landing(spark, str(tmp_path)).select("object_key", "uploaded_at")
     assert rows_of(found) == [("unit 1/a+b 100%.csv", at)]
+
+
+def test_reading_a_folder_infers_types_across_its_files(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("tipo_manifestacao,anonimo,nota,prazo\nElogio,TRUE,7,+3\n")
+    (tmp_path / "b.csv").write_text("nota,tipo_manifestacao,prazo\n.5,Elogio,NA\n")
+    typed = read_csv(spark, str(tmp_path), infer_types=True).select("anonimo", "nota", "prazo")
+    assert [kind for _, kind in typed.dtypes] == ["boolean", "double", "bigint"]
+    assert rows_of(typed) == [(None, 0.5, None), (True, 7.0, 3)]
+
+    (tmp_path / "c.csv").write_text("tipo_manifestacao\nElogio,surplus\n")
+    with pytest.raises(RefusedUploadError, match="c.csv"):
+        read_csv(spark, str(tmp_path))

@@ -128,6 +128,12 @@ def test_a_saved_classifier_scores_later_loads(spark, tmp_path):
     assert scored[0].confidence > 0.9 and scored[2].confidence == pytest.approx(0.5)
 
 
+def test_a_single_label_and_wordless_texts_can_be_learned(spark, tmp_path):
+    rows = [case(1, tipo_manifestacao="Elogio"), case(2, prompt="muito " * 50_000)]
+    result = classifier.classify_types(table_frame(spark, "raw_cases", rows), str(tmp_path))
+    assert [row[3:] for row in rows_of(result)] == [("Elogio", 1.0)] * 2
+
+
 def test_topic_counts_hold_every_case_once(spark, data_dir):
     counted = Counter()
     for row in rows_of(mining.case_topics(spark, data_dir)):

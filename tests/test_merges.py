@@ -12,7 +12,7 @@ from casemart.queries.modelling import copied_star
 from casemart.sources import files
 from casemart.sources.dataset import published_star, raw_cases
 from casemart.sources.merge_table import MergeTable
-from casemart.sources.tables import append_once, came_with_batch, read_table
+from casemart.sources.tables import append_once, came_with_batch, read_table, replace_table
 from tests import odd_data
 from tests.support import assert_same_rows, expected, frame, rows_of, stopped_at
 
@@ -32,6 +32,12 @@ def test_an_append_that_stopped_among_its_files_is_finished_once(spark, tmp_path
     assert rows_of(table) == [(n, n < 40) for n in range(42)]
 
 
+@pytest.mark.parametrize("name", ["", "..", "a/../.."])
+def test_a_table_name_cannot_stand_for_its_folder(spark, tmp_path, name):
+    with pytest.raises(ValueError, match="not a table name"):
+        replace_table(spark.range(1), str(tmp_path / "lake" / "layer"), name)
+
+
 def test_a_merge_is_all_or_nothing_and_counts_a_batch_once(spark, tmp_path):
     table = MergeTable(spark, str(tmp_path), "totals", buckets=4)
     batch = frame(spark, [(key, 1) for key in (None, *range(9))], "key int, n bigint")

@@ -13,6 +13,7 @@ from casemart.plans import stages, star_store
 from casemart.plans.stages import Lake
 from casemart.schema import AGENCY, TYPE, MissingColumnsError
 from casemart.sources import catalog
+from casemart.sources.csv_uploads import RefusedUploadError
 from casemart.sources.tables import read_table, replace_table
 from tests.support import STAMP, case, frame, rows_of, sort_rows, table_frame, utc
 
@@ -77,6 +78,12 @@ def test_the_dashboard_reads_that_star(spark, lake):
     assert dashboard.detail_rows(star).count() == 6
 
 
+def test_the_dashboard_can_be_printed(lake, capsys):
+    cli.main(["dashboard", "--input_path", lake.refined, "--case_type", "Denúncia"])
+    printed = capsys.readouterr().out
+    assert "type_options" in printed and "Fraude" in printed and "Vacina" not in printed
+
+
 def test_each_file_has_its_verdict_logged(spark, lake):
     log = read_table(spark, lake.raw, stages.UPLOAD_LOG).select("object_key", "verdict", "loaded")
     assert rows_of(log) == [
@@ -91,7 +98,7 @@ def test_each_stage_reports_what_it_wrote(lake):
         json.loads(Path(folder, stages.RUN_SUMMARY).read_text(encoding="utf-8"))
         for folder in (lake.raw, lake.trusted, lake.refined)
     )
-    assert raw == {"rows": 6, "files": {"accepted": 2, "long_record": 1}}
+    assert raw == {"rows": 6, "files": {"loaded": 1, "not_star_ready": 1, "long_record": 1}}
     assert trusted == {"rows": 6, "commonest_types": {"Elogio": 2, "Reclamação": 2, "Denúncia": 1}}
     assert list(refined["rows"].values()) == [4, 4, 3, 1, 6]
     assert list(refined["first_types"].values()) == [None, "Denúncia", "Elogio", "Reclamação"]
@@ -131,7 +138,8 @@ def test_sql_from_the_command_line_is_saved(spark, lake, tmp_path):
     statement = f"SELECT assunto FROM fato_manifestacoes NATURAL JOIN dim_tipo WHERE {TYPE} = :t"
     paths = ["--input_path", lake.refined, "--output_path", str(tmp_path)]
     cli.main(["sql", *paths, "--statement", statement, "--parameters", "t=Denúncia"])
-    assert rows_of(read_table(spark, str(tmp_path), "result.parquet")) == [("Fraude",)]
+    (result,) = tmp_path.iterdir()
+    assert rows_of(read_table(spark, str(tmp_path), result.name)) == [("Fraude",)]
     assert spark.catalog.currentDatabase() == "default"
 
 
@@ -141,7 +149,7 @@ def test_a_rerun_replaces_the_layer_but_a_strict_refusal_does_not(spark, tmp_pat
     (raw_dir / "notes.txt").write_text("not the stage's own")
 
     land(landing, "no_type.csv", [["assunto"], ["Luz"]])
-    with pytest.raises(stages.RefusedUploadError, match="no_type"):
+    with pytest.raises(RefusedUploadError, match="no_type"):
         stages.run_raw_stage(spark, str(landing), str(raw_dir), strict=True)
     assert read_table(spark, str(raw_dir), stages.RAW_TABLE).count() == 6
 

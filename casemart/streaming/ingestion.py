@@ -16,7 +16,7 @@ from casemart.sources import files
 from casemart.sources.csv_uploads import UPLOAD, check_uploads, is_accepted
 from casemart.sources.landing import watch_landing
 from casemart.sources.tables import append_once
-from casemart.streaming.runner import for_each_batch
+from casemart.streaming.runner import StreamJob
 from casemart.workspace import checkpointed
 
 REFUSED_UPLOADS = "refused_uploads.parquet"
@@ -44,7 +44,7 @@ def ingest_on_arrival(
             run_raw_stage(spark, upload.path, raw_dir, datetime.fromisoformat(upload.stamp))
             files.write_text(spark, snapshot_file, [json.dumps([upload.micros, upload.upload_id])])
 
-    return for_each_batch(watch_landing(spark, landing), ingest, raw_dir, "ingest", every)
+    return StreamJob("ingest", raw_dir, every).start(watch_landing(spark, landing), ingest)
 
 
 def append_to_trusted(
@@ -63,7 +63,7 @@ def append_to_trusted(
         append_once(clean(rows), trusted_dir, TRUSTED_TABLE, batch_id)
         _log_refused(checked.uploads, trusted_dir, batch_id)
 
-    return for_each_batch(uploads, append, trusted_dir, "append_to_trusted", every)
+    return StreamJob("append_to_trusted", trusted_dir, every).start(uploads, append)
 
 
 def grow_star(raw: DataFrame, refined_dir: str, every: str | None = None) -> StreamingQuery:
@@ -74,7 +74,7 @@ def grow_star(raw: DataFrame, refined_dir: str, every: str | None = None) -> Str
     def append(batch: DataFrame, batch_id: int) -> None:
         append_to_star(batch, refined_dir, f"stream-{batch_id}")
 
-    return for_each_batch(cases, append, refined_dir, "grow_star", every)
+    return StreamJob("grow_star", refined_dir, every).start(cases, append)
 
 
 def _log_refused(verdicts: DataFrame, folder: str, batch_id: int) -> None:

@@ -15,7 +15,7 @@ from casemart.operators.cleaning import with_instant, with_safety_labels
 from casemart.operators.star import DIM_AGENCY, DIM_TYPE, Star
 from casemart.schema import AGENCY, INSTANT, PROMPT_LABEL, RESPONSE_LABEL, TYPE
 from casemart.sources.merge_table import MergeTable
-from casemart.streaming.runner import for_each_cached_batch
+from casemart.streaming.runner import StreamJob, computing_once
 
 _SENDER = ("bucket", "sender")
 
@@ -32,7 +32,8 @@ def count_cases(star: Star, counts: MergeTable, every: str | None = None) -> Str
         by_name = named.groupBy(TYPE, AGENCY).agg(F.sum("cases").alias("cases"))
         _upsert(counts, by_name, [TYPE, AGENCY])
 
-    return for_each_cached_batch(by_key, publish, counts.folder, "count_cases", every, "complete")
+    job = StreamJob("count_cases", counts.folder, every)
+    return job.start_aggregation(by_key, publish, "complete")
 
 
 def monitor_daily_quality(
@@ -57,7 +58,8 @@ def monitor_daily_quality(
     def publish(changed: DataFrame, batch_id: int) -> None:
         _upsert(figures, changed, ["load_day"])
 
-    return for_each_cached_batch(daily, publish, figures.folder, "daily_quality", every, "update")
+    job = StreamJob("daily_quality", figures.folder, every)
+    return job.start_aggregation(daily, publish, "update")
 
 
 def detect_upload_bursts(
@@ -84,7 +86,7 @@ def detect_upload_bursts(
     def merge(batch: DataFrame, batch_id: int) -> None:
         bursts.merge(batch, _SENDER, partial(_join_bursts, gap=gap_micros), batch_id)
 
-    return for_each_cached_batch(singles, merge, bursts.folder, "upload_bursts", every)
+    return StreamJob("upload_bursts", bursts.folder, every).start(singles, computing_once(merge))
 
 
 def _upsert(table: MergeTable, totals: DataFrame, keys: Sequence[str]) -> None:

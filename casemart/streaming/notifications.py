@@ -13,7 +13,7 @@ from casemart.operators.notices import all_notices, with_first_notice
 from casemart.sources import files
 from casemart.sources.merge_table import MergeTable
 from casemart.sources.tables import append_once
-from casemart.streaming.runner import for_each_cached_batch, state_on_disk, stream_writer
+from casemart.streaming.runner import StreamJob, computing_once
 
 REQUEST_LOG = "request_log.parquet"
 REQUESTS_TABLE = "requests.parquet"
@@ -38,7 +38,7 @@ def dispatch_arrivals(
     events: DataFrame, output_dir: str, every: str | None = None
 ) -> StreamingQuery:
     """Append `dispatch_outcomes` to the request log; Spark's file sink makes that exactly once."""
-    writer = stream_writer(dispatch_outcomes(events), output_dir, "dispatch", every)
+    writer = StreamJob("dispatch", output_dir, every).writer(dispatch_outcomes(events))
     return writer.start(files.child(output_dir, REQUEST_LOG), "parquet")
 
 
@@ -59,11 +59,11 @@ def request_once(events: DataFrame, output_dir: str, every: str | None = None) -
 
     def append(batch: DataFrame, batch_id: int) -> None:
         name = file_basename(F.col("object_key")).alias("source_file")
-        requests = batch.where("is_new").select(*upload, name)
+        requests = batch.where("is_new").select(*upload, name).hint("rebalance")
         append_once(requests, output_dir, REQUESTS_TABLE, batch_id)
 
-    with state_on_disk(events.sparkSession):
-        return for_each_cached_batch(seen, append, output_dir, "request_once", every, "update")
+    job = StreamJob("request_once", output_dir, every)
+    return job.start_aggregation(seen, append, "update", state_grows=True)
 
 
 def match_triggers(
@@ -98,7 +98,7 @@ def match_triggers(
     def merge(batch: DataFrame, batch_id: int) -> None:
         timeline.merge(batch, ["day"], partial(_recount_triggers, delay=delay), batch_id)
 
-    return for_each_cached_batch(entries, merge, timeline.folder, "match_triggers", every)
+    return StreamJob("match_triggers", timeline.folder, every).start(entries, computing_once(merge))
 
 
 def missed_triggers(timeline: DataFrame) -> DataFrame:

@@ -1,7 +1,9 @@
-"""What the streaming jobs share: where they keep their progress and when they run."""
+"""What the streaming jobs share: where they keep their progress and state, and when they run."""
 
-from collections.abc import Callable, Iterator
+import threading
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -10,63 +12,89 @@ from casemart.sources import files
 
 BatchHandler = Callable[[DataFrame, int], None]
 
+_ADAPTIVE = "spark.sql.adaptive.enabled"
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+# Each partition of a state is a store that commits files in every batch, however little it holds.
+_SMALL_STATE_PARTITIONS = 4
 
-def stream_writer(
-    stream: DataFrame, output_dir: str, job: str, every: str | None
-) -> DataStreamWriter:
-    """A writer that keeps its checkpoint beside its output, so that the two stay in step.
+_starting = threading.Lock()
+
+
+@dataclass(frozen=True)
+class StreamJob:
+    """A job whose checkpoint lies beside its output, so that the two stay in step.
 
     With an interval such as "1 minute" in `every` it runs until stopped. Without one it takes all
     that has arrived and ends.
     """
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    checkpoint = files.child(output_dir, f"_checkpoints/{job}")
-    return stream.writeStream.option("checkpointLocation", checkpoint).trigger(**trigger)
-
-
-def for_each_batch(
-    stream: DataFrame, handle: BatchHandler, output_dir: str, job: str, every: str | None
-) -> StreamingQuery:
-    """Start a stream whose batches go to `handle`. After a stop it sees the last one again."""
-    return stream_writer(stream, output_dir, job, every).foreachBatch(handle).start()
-
-
-def for_each_cached_batch(
-    stream: DataFrame,
-    handle: BatchHandler,
-    output_dir: str,
-    job: str,
-    every: str | None,
-    mode: str = "append",
-) -> StreamingQuery:
-    """Like `for_each_batch`, but each batch is computed exactly once, whatever `handle` does.
-
-    An aggregation needs this: computing a batch is what advances its state, which must happen even
-    if `handle` skips a batch that it has seen before.
+
+    name: str
+    output_dir: str
+    every: str | None = None
+
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        """The stream's writer, with this job's checkpoint and trigger."""
+        trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
+        checkpoint = files.child(self.output_dir, f"_checkpoints/{self.name}")
+        return stream.writeStream.option("checkpointLocation", checkpoint).trigger(**trigger)
+
+    def start(
+        self, stream: DataFrame, handle: BatchHandler, mode: str = "append"
+    ) -> StreamingQuery:
+        """Send each batch to `handle`, which after a stop gets the last one again."""
+        # Spark turns adaptive execution off for a stream, but `handle` runs ordinary batch jobs.
+        adaptive = {_ADAPTIVE: stream.sparkSession.conf.get(_ADAPTIVE)}
+
+        def handle_adaptively(batch: DataFrame, batch_id: int) -> None:
+            with _settings(batch.sparkSession, adaptive):
+                handle(batch, batch_id)
+
+        return self.writer(stream).outputMode(mode).foreachBatch(handle_adaptively).start()
+
+    def start_aggregation(
+        self, aggregation: DataFrame, handle: BatchHandler, mode: str, *, state_grows: bool = False
+    ) -> StreamingQuery:
+        """`start` for an aggregation. A state that grows with the data is kept on disk."""
+        spark = aggregation.sparkSession
+        if state_grows:
+            state = {_STATE_STORE: spark.conf.get(_STATE_STORE, _ROCKSDB)}
+        else:
+            state = {_PARTITIONS: _SMALL_STATE_PARTITIONS}
+        # A stream copies the session's settings as it starts, after which they are put back.
+        with _starting, _settings(spark, state):
+            return self.start(aggregation, computing_once(handle), mode)
+
+
+def computing_once(handle: BatchHandler) -> BatchHandler:
+    """Compute each batch exactly once, whether `handle` reads it twice or not at all.
+
+    Computing an aggregation's batch is what advances its state, so that must happen even when
+    `handle` skips a batch that it has seen before.
     """
 
-    def compute_once(batch: DataFrame, batch_id: int) -> None:
+    def handle_cached(batch: DataFrame, batch_id: int) -> None:
         batch.persist().count()
         try:
             handle(batch, batch_id)
         finally:
             batch.unpersist()
 
-    writer = stream_writer(stream, output_dir, job, every)
-    return writer.outputMode(mode).foreachBatch(compute_once).start()
+    return handle_cached
 
 
 @contextmanager
-def state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Streams started inside keep their state in RocksDB, unless the session names a store."""
-    if spark.conf.get(_STATE_STORE, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE, _ON_DISK)
+def _settings(spark: SparkSession, values: Mapping[str, str | int]) -> Iterator[None]:
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.unset(_STATE_STORE)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -36,8 +36,9 @@ MISSING_TOKENS = (
 BYTE_ORDER_MARK = "\ufeff"
 
 # A field is any number of adjacent "..." spans, then plain text; two spans meet at a doubled quote.
-# No repetition gives anything back, so matching is linear and needs no stack on long texts.
-_FIELD = r'(?:"[^"]*(?:"|\z))*+(?>[^,\r\n]*)'
+# The first pattern cannot fail and the second gives nothing back, so matching is linear and needs
+# no stack on long texts.
+_FIELD = r'(?:"[^"]*"?)*+[^,\r\n]*'
 _CLOSED_FIELD = r'(?:"(?>[^"]*)")*+(?!")(?>[^,\r\n]*)'
 _RECORD = rf"(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
 

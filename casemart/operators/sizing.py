@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame
 
+# The session setting for the most bytes on disk that a "small" table has, and its default.
+SMALL_TABLE_SETTING = "spark.casemart.smallTableBytes"
 SMALL_TABLE_BYTES = 16 << 20
 
 # Spark gives a scan task at least this much input, which leaves cores idle on smaller tables.
@@ -15,7 +17,8 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 def is_small(rows: DataFrame) -> bool:
     """Whether the table may be broadcast, or ordered by a single task."""
-    return estimated_bytes(rows) <= SMALL_TABLE_BYTES
+    limit = rows.sparkSession.conf.get(SMALL_TABLE_SETTING, str(SMALL_TABLE_BYTES))
+    return estimated_bytes(rows) <= int(limit)
 
 
 def spread(rows: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 from casemart.functions import csv_text
 from casemart.sources import files
 
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
 
 
 def record_ranges(uploads: DataFrame, block_bytes: int) -> DataFrame:

@@ -11,7 +11,7 @@ from functools import cache
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -22,8 +22,11 @@ from casemart.session import with_defaults
 from casemart.sources import files
 from casemart.workspace import new_folder
 
-# Larger files are listed without content and later read in blocks, by many tasks.
+# A file is read in blocks, by many tasks, if it is more than one core's share of all files. Files
+# below the first size never are, as it would not pay, and files above the second always are.
+ALWAYS_WHOLE_BYTES = 8 << 20
 WHOLE_FILE_BYTES = 64 << 20
+WHOLE_FILE_SETTING = "spark.casemart.wholeFileBytes"
 
 _LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _ARCHIVED_NAME = r"upload~(-?\d+)~(-?\d+)~([^/]*)\z"
@@ -34,26 +37,22 @@ _LONGEST_NAME = 200
 _CONTINUED = "/+"
 
 
-def scan_landing(
-    spark: SparkSession, landing: str, whole_file_bytes: int = WHOLE_FILE_BYTES
-) -> DataFrame:
-    """The `.csv` uploads in a folder and its subfolders, or the one file that `landing` names."""
-    reader = _tuned_for_small_files(spark).read
-    uploads = _as_uploads(reader, files.qualified(spark, landing), whole_file_bytes)
+def scan_landing(spark: SparkSession, landing: str) -> DataFrame:
+    """The `.csv` uploads in a folder and its subfolders, or the one file that `landing` names.
+
+    A file that `is_large` comes without its content; see `split_by_size`.
+    """
+    listing = _list_csv_files(_tuned_for_small_files(spark).read, landing)
+    uploads = _as_uploads(listing, landing, _largest_whole_file(spark, estimated_bytes(listing)))
     # A union with nothing hands the scan, which keeps its settings, back to the caller's session.
     return spark.range(0).limit(0).select().unionByName(uploads, allowMissingColumns=True)
 
 
-def watch_landing(
-    spark: SparkSession,
-    landing: str,
-    files_per_batch: int = 100_000,
-    whole_file_bytes: int = WHOLE_FILE_BYTES,
-) -> DataFrame:
+def watch_landing(spark: SparkSession, landing: str, files_per_batch: int = 100_000) -> DataFrame:
     """`scan_landing` as a stream that delivers each path once, however old the file is."""
     reader = _tuned_for_small_files(spark).readStream
     reader = reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
-    return _as_uploads(reader, files.qualified(spark, landing), whole_file_bytes)
+    return _as_uploads(_list_csv_files(reader, landing), landing, _whole_file_limit(spark))
 
 
 def restore_landing(archive: DataFrame, landing: str) -> None:
@@ -80,10 +79,13 @@ def split_by_size(uploads: DataFrame) -> tuple[DataFrame, DataFrame | None]:
     if "is_large" in uploads.columns:
         large = uploads.where("is_large").drop("content")
         return uploads.where("NOT is_large"), large if large.count() else None
-    is_large = is_csv_name(F.col("object_key")) & (F.length("content") > WHOLE_FILE_BYTES)
-    if not uploads.where(is_large).count():
+    spark = uploads.sparkSession
+    size = F.when(is_csv_name(F.col("object_key")), F.length("content")).otherwise(0)
+    total, largest = (figure or 0 for figure in uploads.agg(F.sum(size), F.max(size)).first())
+    limit = _largest_whole_file(spark, total)
+    if largest <= limit:
         return spread(uploads), None
-    spark, folder = uploads.sparkSession, new_folder(uploads.sparkSession, "large-uploads")
+    is_large, folder = size > limit, new_folder(spark, "large-uploads")
     restore_landing(uploads.where(is_large), folder)
     return spread(uploads.where(~is_large)), scan_landing(spark, folder).drop("content")
 
@@ -118,16 +120,21 @@ def _tuned_for_small_files(spark: SparkSession) -> SparkSession:
     )
 
 
-def _as_uploads(
-    reader: DataFrameReader | DataStreamReader, root: str, whole_file_bytes: int
-) -> DataFrame:
-    listing = reader.load(
-        files.literal_pattern(root),
-        "binaryFile",
-        _LISTING_SCHEMA,
-        pathGlobFilter="*.csv",
-        recursiveFileLookup=True,
-    )
+def _largest_whole_file(spark: SparkSession, total_bytes: int) -> int:
+    share = total_bytes // spark.sparkContext.defaultParallelism
+    return min(max(share, ALWAYS_WHOLE_BYTES), _whole_file_limit(spark))
+
+
+def _whole_file_limit(spark: SparkSession) -> int:
+    return int(spark.conf.get(WHOLE_FILE_SETTING, str(WHOLE_FILE_BYTES)))
+
+
+def _list_csv_files(reader: DataFrameReader | DataStreamReader, landing: str) -> DataFrame:
+    reader = reader.options(pathGlobFilter="*.csv", recursiveFileLookup=True)
+    return reader.load(files.literal_pattern(landing), "binaryFile", _LISTING_SCHEMA)
+
+
+def _as_uploads(listing: DataFrame, landing: str, whole_file_bytes: int) -> DataFrame:
     # A filter on file metadata is applied to the listing, so neither side opens the other's files.
     is_large = F.col("_metadata.file_size") > whole_file_bytes
     found = union_all(
@@ -136,6 +143,12 @@ def _as_uploads(
             listing.where(is_large).withColumn("is_large", F.lit(True)).drop("content"),
         ]
     )
+    named = found.withColumn("upload", _identity(files.qualified(listing.sparkSession, landing)))
+    return named.select("upload.*", "content", "path", "length", "is_large")
+
+
+def _identity(root: str) -> Column:
+    """A listed file's `upload_id`, `object_key` and `uploaded_at`."""
     name = F.replace(F.col("path"), F.lit(_CONTINUED))
     upload_id, micros, key = (F.regexp_extract(name, _ARCHIVED_NAME, part) for part in (1, 2, 3))
     from_name = F.struct(
@@ -148,6 +161,4 @@ def _as_uploads(
         F.replace(F.col("path"), F.lit(files.child(root, ""))).alias("object_key"),
         F.col("modificationTime").alias("uploaded_at"),
     )
-    upload = F.when(name.rlike(_ARCHIVED_NAME), from_name).otherwise(from_file)
-    named = found.withColumn("upload", upload)
-    return named.select("upload.*", "content", "path", "length", "is_large")
+    return F.when(name.rlike(_ARCHIVED_NAME), from_name).otherwise(from_file)

@@ -5,7 +5,7 @@ import pytest
 
 from casemart.session import build_session
 from tests import odd_data
-from tests.support import write_dataset
+from tests.support import AS_IF_HUGE, session_with, write_dataset
 
 
 @pytest.fixture(scope="session")
@@ -58,8 +58,5 @@ def data_dir(request) -> str:
 
 @pytest.fixture
 def many_tasks(spark):
-    """A session that leaves tiny shuffles in many partitions, as a cluster does with large ones."""
-    session = spark.newSession()
-    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    return session
+    """A session that treats tiny tables the way a cluster treats huge ones."""
+    return session_with(spark, AS_IF_HUGE)

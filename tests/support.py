@@ -13,13 +13,23 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 
+from casemart.operators.sizing import SMALL_TABLE_SETTING
 from casemart.queries import equivalent_sql
 from casemart.schema import SOURCE_COLUMNS
 from casemart.sources.dataset import SCHEMAS
+from casemart.sources.landing import WHOLE_FILE_SETTING
 
 STAMP = "2026-05-07T04:30:00.123456+00:00"
 HEADER = ",".join(SOURCE_COLUMNS)
 
+# Shuffles stay in many partitions, nothing is broadcast, and most CSV files are read in blocks.
+AS_IF_HUGE = {
+    "spark.sql.adaptive.coalescePartitions.enabled": False,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    SMALL_TABLE_SETTING: -1,
+    WHOLE_FILE_SETTING: 60,
+}
+
 _ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),
@@ -29,6 +39,13 @@ _ARROW_TYPES = {
 }
 
 
+def session_with(spark, settings: dict):
+    session = spark.newSession()
+    for name, value in settings.items():
+        session.conf.set(name, value)
+    return session
+
+
 def utc(text: str) -> datetime:
     return datetime.fromisoformat(text).replace(tzinfo=timezone.utc)
 

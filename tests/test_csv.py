@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from casemart.functions.csv_text import unquote
 from casemart.sources.csv_reader import read_csv
 from casemart.sources.csv_uploads import RefusedUploadError, check_uploads
-from casemart.sources.landing import restore_landing, scan_landing
+from casemart.sources.landing import WHOLE_FILE_SETTING, restore_landing, scan_landing
 from tests import odd_data
-from tests.support import HEADER, rows_of, table_frame, utc
+from tests.support import HEADER, rows_of, session_with, table_frame, utc
 
 READABLE = ("accepted", "open_quote", "long_record")
 
@@ -67,19 +67,20 @@ def test_long_fields_and_many_records_need_no_stack(spark):
 
 
 @pytest.mark.parametrize("block_bytes", [3, 40])
-def test_files_read_in_blocks_give_the_same_records(spark, tmp_path, block_bytes):
+def test_blocks_give_the_same_records(spark, tmp_path, block_bytes):
+    spark = session_with(spark, {WHOLE_FILE_SETTING: 2})
     draw = random.Random(block_bytes)
     files = odd_data.CSV_FILES[1:] + [odd_data.random_csv(draw, 150) for _ in range(40)]
     contents = {f"lote {n} 100%+é.csv": content for n, content in enumerate(files)}
     for name, content in contents.items():
         (tmp_path / name).write_bytes(content)
-    checked = check_uploads(scan_landing(spark, str(tmp_path), whole_file_bytes=2), block_bytes)
+    checked = check_uploads(scan_landing(spark, str(tmp_path)), block_bytes)
     assert checked.pieces.count() > 2 * len(files)
     assert_read_like_python(checked, contents)
 
 
-def test_large_uploads_of_an_archive_are_read_in_blocks_too(spark, monkeypatch):
-    monkeypatch.setattr("casemart.sources.landing.WHOLE_FILE_BYTES", 100)
+def test_large_uploads_of_an_archive_are_read_in_blocks_too(spark):
+    spark = session_with(spark, {WHOLE_FILE_SETTING: 100})
     contents = {f"{n}.csv": content for n, content in enumerate(odd_data.CSV_FILES)}
     checked = check_uploads(archive(spark, contents), block_bytes=30)
     assert checked.pieces.count() > len(contents)

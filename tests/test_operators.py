@@ -7,13 +7,12 @@ from itertools import accumulate, combinations, groupby
 import pytest
 from pyspark.sql import functions as F
 
-from casemart.operators import sizing
 from casemart.operators.components import connected_components
 from casemart.operators.dot_products import dot_products
 from casemart.operators.history import versions
 from casemart.operators.lookup import look_up
 from casemart.operators.ordering import number_rows, running_totals
-from tests.support import frame, plan_of, rows_of, sort_rows
+from tests.support import frame, plan_of, rows_of, session_with, sort_rows
 
 
 @pytest.fixture
@@ -21,11 +20,6 @@ def draw():
     return random.Random(3)
 
 
-@pytest.fixture
-def nothing_is_small(monkeypatch):
-    monkeypatch.setattr(sizing, "SMALL_TABLE_BYTES", -1)
-
-
 def test_numbers_are_dense_and_in_code_point_order(many_tasks, draw):
     names = sorted({"", "Z", "b", "Ó", "ｚ", "😀", *(f"n{n}" for n in range(3000))})
     shuffled = [(name,) for name in draw.sample([None, *names], len(names) + 1)]
@@ -69,7 +63,7 @@ def test_versions_of_a_history_that_spans_tasks(many_tasks, draw, chance_of_chan
     assert rows_of(versions(sightings, "key", "at", ["value"])) == wanted
 
 
-def test_look_up_in_a_large_table_scatters_hot_and_null_keys(many_tasks, nothing_is_small):
+def test_look_up_in_a_large_table_scatters_hot_and_null_keys(many_tasks):
     keys = [7] * 8000 + [None] * 4000 + [-1] * 4000 + list(range(8000))
     rows = frame(many_tasks, [(key,) for key in keys], "key int").repartition(64)
     names = {key: f"name {key}" if key % 5 else None for key in range(6000)}
@@ -82,9 +76,10 @@ def test_look_up_in_a_large_table_scatters_hot_and_null_keys(many_tasks, nothing
     assert max(Counter(row.task for row in placed).values()) < len(keys) / 4
 
 
-def test_look_up_broadcasts_a_small_table(many_tasks):
-    table = frame(many_tasks, [(1, "one")], "id bigint, name string")
-    assert "SortMergeJoin" not in plan_of(look_up(many_tasks.range(10**9), table, ["id"]))
+def test_look_up_broadcasts_a_small_table(spark):
+    session = session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": -1})
+    table = frame(session, [(1, "one")], "id bigint, name string")
+    assert "SortMergeJoin" not in plan_of(look_up(session.range(10**9), table, ["id"]))
 
 
 @pytest.mark.parametrize("links_per_task", [25, 10_000])

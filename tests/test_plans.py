@@ -6,7 +6,6 @@ from types import SimpleNamespace
 import pytest
 
 from casemart import queries, workspace
-from casemart.operators import sizing
 from casemart.operators.cleaning import to_trusted
 from casemart.operators.notices import all_notices
 from casemart.schema import FREE_TEXT_COLUMNS
@@ -14,7 +13,7 @@ from casemart.session import with_defaults
 from casemart.sources.csv_uploads import check_uploads, is_accepted
 from casemart.sources.dataset import raw_cases, table
 from casemart.sources.landing import scan_landing
-from tests.support import HEADER, assert_same_rows, expected, plan_of, rows_of
+from tests.support import HEADER, plan_of
 
 
 def columns_read(spark, name: str, data_dir: str) -> list[set[str]]:
@@ -54,16 +53,6 @@ def test_a_report_reads_only_the_keys_and_dimensions_it_names(spark, sample_dir)
     assert scans == [{"sk_orgao"}, {"sk_orgao", "nome_orgao"}]
 
 
-@pytest.mark.parametrize(
-    "name",
-    ["refined_stage", "dashboard_overview", "type_mix_drift", "reload_diff", "similar_agencies"],
-)
-def test_results_are_the_same_when_no_table_is_small(many_tasks, odd_dir, monkeypatch, name):
-    monkeypatch.setattr(sizing, "SMALL_TABLE_BYTES", -1)
-    result = queries.by_name()[name](many_tasks, odd_dir)
-    assert_same_rows(rows_of(result), rows_of(expected(odd_dir, name)))
-
-
 def test_defaults_yield_to_the_session_and_leave_it_unchanged(many_tasks):
     chosen, unset = "spark.sql.autoBroadcastJoinThreshold", "spark.sql.files.openCostInBytes"
     sibling = with_defaults(many_tasks, {chosen: "5", unset: "7"})

@@ -15,11 +15,11 @@ from casemart.operators.star import Star
 from casemart.plans.stages import RAW_TABLE, TRUSTED_TABLE
 from casemart.plans.star_store import open_star
 from casemart.sources.dataset import published_star, table_stream
-from casemart.sources.landing import watch_landing
+from casemart.sources.landing import WHOLE_FILE_SETTING, watch_landing
 from casemart.sources.merge_table import MergeTable
 from casemart.sources.tables import read_table
 from casemart.streaming import ingestion, monitors, notifications
-from tests.support import assert_same_rows, expected, rows_of, sort_rows
+from tests.support import assert_same_rows, expected, rows_of, session_with, sort_rows
 
 
 class Feed:
@@ -93,8 +93,7 @@ def test_daily_figures_resume(feed):
     feed.assert_gives(feed.table().read(), "stream_daily_quality")
 
 
-def test_each_file_is_appended_or_refused_once(spark, feed, monkeypatch):
-    monkeypatch.setattr("casemart.sources.landing.WHOLE_FILE_BYTES", 200)
+def test_each_file_is_appended_or_refused_once(spark, feed):
     feed.run(lambda uploads: ingestion.append_to_trusted(uploads, feed.output), "landing_files")
     trusted = read_table(spark, feed.output, TRUSTED_TABLE)
     feed.assert_gives(trusted.drop("unknown_fields"), "stream_trusted_append")
@@ -162,10 +161,11 @@ def test_the_latest_sound_file_is_the_raw_snapshot(spark, tmp_path):
 
 
 def test_a_watched_folder_delivers_large_and_old_files(spark, tmp_path):
+    spark = session_with(spark, {WHOLE_FILE_SETTING: 50})
     landing, trusted_dir = tmp_path / "landing", str(tmp_path / "trusted")
     for name, text, day in (("large.csv", "LARGE\n" * 20, 900), ("old.csv", "OLD", 1)):
         drop(landing, name, text, day)
-        uploads = watch_landing(spark, str(landing), whole_file_bytes=50)
+        uploads = watch_landing(spark, str(landing))
         ingestion.append_to_trusted(uploads, trusted_dir).awaitTermination()
     types = read_table(spark, trusted_dir, TRUSTED_TABLE).select("tipo_manifestacao")
     assert rows_of(types) == sort_rows([("Large",)] * 20 + [("Old",)])

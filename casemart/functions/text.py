@@ -1,11 +1,14 @@
 """Text cleaning as native Spark expressions."""
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Unicode White_Space plus the separators U+001C to U+001F. Spark's `trim` knows only the space,
 # and the regular expression `\s` misses most of the others.
 WHITESPACE = r"[\x09-\x0D\x1C-\x20\x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000]"
+_WHITESPACE_CHARS = "".join(re.findall(WHITESPACE, "".join(map(chr, range(0x10000)))))
 
 # Safety lists arrive as text such as ['a', "b"]: their punctuation, the word that exporters write
 # for a missing list, and the label of a case without issues.
@@ -16,8 +19,7 @@ NO_ISSUES = "none"
 
 def strip_whitespace(text: Column) -> Column:
     """Remove white space from both ends."""
-    # The lookbehind tries each inner run once, which keeps long runs linear.
-    return F.regexp_replace(text, rf"\A{WHITESPACE}+|(?<!{WHITESPACE}){WHITESPACE}++\z", "")
+    return F.btrim(text, F.lit(_WHITESPACE_CHARS))
 
 
 def collapse_whitespace(text: Column) -> Column:
@@ -34,8 +36,7 @@ def tidy_whitespace(text: Column) -> Column:
 
 def is_blank(text: Column) -> Column:
     """Whether the text is empty or all white space; null for null."""
-    starts_visibly = text.between("!", "~")
-    return ~starts_visibly & text.rlike(rf"\A{WHITESPACE}*+\z")
+    return F.ltrim(text, F.lit(_WHITESPACE_CHARS)) == ""
 
 
 def sentence_case(text: Column) -> Column:
@@ -54,7 +55,7 @@ def safety_label(issues: Column) -> Column:
     Case, commas, inner spacing and item order survive.
     """
     usual_empty_list = issues.isNull() | (issues == "[]")
-    says_missing = issues.rlike(rf"\A{WHITESPACE}*+{MISSING_LIST}{WHITESPACE}*+\z")
+    says_missing = strip_whitespace(issues) == MISSING_LIST
     items = strip_whitespace(F.translate(issues, LIST_PUNCTUATION, ""))
     label = F.when(~(usual_empty_list | says_missing), F.nullif(items, F.lit("")))
     return F.coalesce(label, F.lit(NO_ISSUES))

@@ -41,7 +41,7 @@ class TextClassifier:
 
     @classmethod
     def fit(cls, cases: DataFrame, label: str) -> "TextClassifier | None":
-        """Learn a label that has few values from all the cases, in one pass; None without cases."""
+        """Learn a label that has few values from all the cases; None if there are no cases."""
         counted = frequencies(cases, label).collect()
         labels = [row[label] for row in sorted(counted, key=lambda row: (-row.cases, row[label]))]
         if not labels:

@@ -27,6 +27,9 @@ NO_TOPIC = 0
 _LEAST_BURSTINESS = 3.0
 _LEAST_REPEATING_TEXTS = 2
 
+# It is also at least this share of all words, which rules out names and typos and bounds the model.
+_LEAST_SHARE = 1e-6
+
 # Agencies are hashed to this many coordinates of a keyword's profile.
 _PROFILE_SIZE = 1024
 _WORDS_IN_LABEL = 5
@@ -53,7 +56,8 @@ def topic_counts(raw: DataFrame, topics: int = 20, seed: int = 42) -> DataFrame:
 def learn_topics(cases: DataFrame, topics: int, seed: int) -> DataFrame:
     """Each keyword (`word`) with the number of `texts` that use it and its `topic`, from 1."""
     usage = checkpointed(_word_usage(cases))
-    by_chance = F.col("share") ** 2 / usage.agg(F.sum("share")).scalar()
+    overall_share = F.col("share") / usage.agg(F.sum("share")).scalar()
+    by_chance = F.col("share") * overall_share
     # Square roots of shares make k-means measure the Hellinger distance between distributions.
     profile = F.transform(
         F.sequence(F.lit(0), F.lit(_PROFILE_SIZE - 1)),
@@ -65,7 +69,7 @@ def learn_topics(cases: DataFrame, topics: int, seed: int) -> DataFrame:
             *(F.sum(name).alias(name) for name in ("texts", "repeating", "share", "recurrence")),
             F.map_from_entries(F.collect_list(F.struct("slot", "texts"))).alias("by_slot"),
         )
-        .where(F.col("repeating") >= _LEAST_REPEATING_TEXTS)
+        .where((F.col("repeating") >= _LEAST_REPEATING_TEXTS) & (overall_share >= _LEAST_SHARE))
         .where(F.col("recurrence") >= _LEAST_BURSTINESS * by_chance)
         .select("word", "texts", array_to_vector(profile).alias("features"))
     )

@@ -1,11 +1,12 @@
 """Loads that set bad records aside, with a reason, instead of refusing or passing everything."""
 
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casemart.functions.instants import parse_stamp, run_stamp
+from casemart.functions.text import is_blank
 from casemart.operators.cleaning import to_trusted
 from casemart.operators.lookup import look_up
 from casemart.operators.raw_rows import raw_rows, unknown_columns, unknown_names
@@ -59,15 +60,17 @@ def quarantine_incomplete(
     Those go whole to the quarantine, which is returned, with their `reasons` between commas.
     """
     require_columns(raw, [TYPE, AGENCY, STAMP], "the completeness check")
-    judged = to_trusted(raw, at).withColumn("reasons", _reasons())
-    passes = F.col("reasons") == ""
-    replace_table(judged.where(passes).drop("reasons"), trusted_dir, TRUSTED_TABLE)
-    return replace_table(judged.where(~passes), quarantine_dir, INCOMPLETE_CASES_TABLE)
+    reasons, at = _reasons(), at or datetime.now(timezone.utc)
+    replace_table(to_trusted(raw.where(reasons == ""), at), trusted_dir, TRUSTED_TABLE)
+    incomplete = to_trusted(raw.where(reasons != ""), at).withColumn("reasons", reasons)
+    return replace_table(incomplete, quarantine_dir, INCOMPLETE_CASES_TABLE)
 
 
 def _reasons() -> Column:
+    """Why a row is incomplete. The answer is the same before cleaning as after."""
+
     def unusable(name: str) -> Column:
-        return F.coalesce(name, F.lit("")) == ""
+        return F.isnull(name) | is_blank(F.col(name))
 
     return F.concat_ws(
         ",",

@@ -50,7 +50,7 @@ RAW_SCHEMA = "upload_id bigint, " + ", ".join(f"{name} string" for name in RAW_C
 
 # The five official case types: report of wrongdoing, praise, complaint, request, suggestion.
 CASE_TYPES = ("Denúncia", "Elogio", "Reclamação", "Solicitação", "Sugestão")
-WRONGDOING, PRAISE, COMPLAINT, REQUEST, SUGGESTION = CASE_TYPES
+WRONGDOING, PRAISE, COMPLAINT = CASE_TYPES[:3]
 
 
 class MissingColumnsError(ValueError):

@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casemart.analytics.agencies import subject_counts
@@ -10,10 +10,9 @@ from casemart.analytics.dashboard import totals_by
 from casemart.functions.folding import one_edit_keys
 from casemart.operators.cleaning import cleaned_spellings
 from casemart.operators.components import connected_components
-from casemart.operators.dot_products import dot_products
+from casemart.operators.cosine import close_vectors
 from casemart.operators.lookup import look_up, look_up_all
-from casemart.operators.ordering import number_rows, top_rows
-from casemart.operators.reshape import stack
+from casemart.operators.ordering import number_rows
 from casemart.operators.sizing import spread
 from casemart.operators.star import Star
 from casemart.schema import AGENCY, SUBJECT
@@ -21,24 +20,27 @@ from casemart.workspace import checkpointed, stored
 
 LEAST_CASES = 20
 
-# Similarities are compared to this many decimals, so that floating-point noise decides nothing.
-_DECIMALS = 9
-
 # How the counts of agency and subject are shared among the tasks that multiply them.
-_LEAST_SHARDS = 8
-_CELLS_PER_SHARD = 1_000_000
+_LEAST_TASKS = 8
+_CELLS_PER_TASK = 1_000_000
 
 
 @dataclass(frozen=True)
-class SubjectSimilarity:
-    """Agencies, numbered by `node`, and the cosine similarity of pairs that share a subject."""
+class SubjectVectors:
+    """Agencies, numbered by `node` in the order of their names, as unit vectors of subjects."""
 
     agencies: DataFrame
-    pairs: DataFrame
+    cells: DataFrame
+
+    def close_pairs(self, least: float = 0.0, nearest: int | None = None) -> DataFrame:
+        """The pairs of nodes that `close_vectors` finds."""
+        vectors, cells = self.agencies.agg(F.count("*"), F.sum("subjects")).first()
+        tasks = _LEAST_TASKS + (cells or 0) // _CELLS_PER_TASK
+        return close_vectors(self.cells, vectors, tasks, least=least, nearest=nearest)
 
 
-def subject_similarity(star: Star, least_cases: int = LEAST_CASES) -> SubjectSimilarity:
-    """Compare the named agencies that have at least `least_cases` cases with a subject."""
+def subject_vectors(star: Star, least_cases: int = LEAST_CASES) -> SubjectVectors:
+    """The vectors of the named agencies that have at least `least_cases` cases with a subject."""
     counts = checkpointed(subject_counts(star).where(F.col(AGENCY) != ""))
     sizes = counts.groupBy(AGENCY).agg(
         F.sum("cases").alias("cases"),
@@ -47,35 +49,40 @@ def subject_similarity(star: Star, least_cases: int = LEAST_CASES) -> SubjectSim
     )
     numbered = number_rows(sizes.where(F.col("cases") >= least_cases), [AGENCY], "node")
     agencies = stored(numbered.withColumn("node", F.col("node") - 1))
-    vectors, cell_count = agencies.agg(F.count("*"), F.sum("subjects")).first()
-
-    cells = look_up(counts, agencies.select(AGENCY, "node"), [AGENCY]).dropna(subset="node")
-    cells = cells.select("node", SUBJECT, "cases").toDF("vector", "feature", "weight")
-    products = dot_products(cells, vectors, _LEAST_SHARDS + (cell_count or 0) // _CELLS_PER_SHARD)
-    norms = agencies.select("node", AGENCY, "squares")
-    ends = [(norms.toDF(end, f"{end}_name", f"{end}_squares"), [end]) for end in ("left", "right")]
-    cosine = F.col("dot") / F.sqrt(F.col("left_squares") * F.col("right_squares"))
-    return SubjectSimilarity(agencies, look_up_all(products, ends).withColumn("similarity", cosine))
+    cells = (
+        look_up(counts, agencies.select(AGENCY, "node", "squares"), [AGENCY])
+        .dropna(subset="node")
+        .select("node", SUBJECT, F.col("cases") / F.sqrt("squares"))
+        .toDF("vector", "feature", "weight")
+    )
+    return SubjectVectors(agencies, cells)
 
 
 def similar_agencies(star: Star, peers: int = 3) -> DataFrame:
-    """Each agency's closest peers by subject, with the number of subjects that they share."""
-    both_ways = stack(
-        {AGENCY: F.col(f"{own}_name"), "peer": F.col(f"{other}_name")}
-        for own, other in (("left", "right"), ("right", "left"))
+    """Each agency's closest peers by the cosine of subject counts, and the subjects they share."""
+    vectors = subject_vectors(star)
+    named = vectors.agencies.select("node", AGENCY, "squares")
+    ends = [
+        (named.toDF("left", AGENCY, "squares"), ["left"]),
+        (named.toDF("right", "peer", "peer_squares"), ["right"]),
+    ]
+    # The counts' dot product is a whole number. Restoring it removes the noise of summation order.
+    lengths = F.sqrt(F.col("squares") * F.col("peer_squares"))
+    similarity = F.rint(F.col("cosine") * lengths) / lengths
+    return look_up_all(vectors.close_pairs(nearest=peers), ends).select(
+        AGENCY,
+        "position",
+        "peer",
+        similarity.alias("similarity"),
+        F.col("shared").alias("shared_subjects"),
     )
-    pairs = subject_similarity(star).pairs.select(
-        both_ways, "similarity", F.col("shared").alias("shared_subjects")
-    )
-    closest = top_rows(pairs, [_comparable_similarity().desc(), "peer"], peers, within=[AGENCY])
-    return closest.select(AGENCY, "position", "peer", "similarity", "shared_subjects")
 
 
 def subject_communities(star: Star, least_similarity: float = 0.5) -> DataFrame:
     """Policy areas: agencies joined by chains of similar subjects, each named after its first."""
-    compared = subject_similarity(star)
-    links = compared.pairs.where(_comparable_similarity() >= least_similarity)
-    members = _with_roots(compared.agencies, links.select("left", "right"))
+    vectors = subject_vectors(star)
+    links = vectors.close_pairs(least=least_similarity).select("left", "right")
+    members = _with_roots(vectors.agencies, links)
     communities = members.groupBy("root").agg(
         F.min(AGENCY).alias("community"),
         F.count("*").alias("agencies"),
@@ -114,7 +121,3 @@ def _links_within_one_edit(names: DataFrame) -> DataFrame:
 def _with_roots(nodes: DataFrame, links: DataFrame) -> DataFrame:
     joined = nodes.join(connected_components(links), "node", "left")
     return stored(joined.withColumn("root", F.coalesce("root", "node")))
-
-
-def _comparable_similarity() -> Column:
-    return F.round("similarity", _DECIMALS)

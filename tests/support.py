@@ -33,6 +33,7 @@ AS_IF_HUGE = {
 _ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),
+    "double": pa.float64(),
     "string": pa.string(),
     "binary": pa.binary(),
     "timestamp_ltz": pa.timestamp("us", "UTC"),

@@ -1,18 +1,27 @@
 """The operators that replace one-task steps, on inputs that are cut into many tasks."""
 
+import math
 import random
 from collections import Counter
-from itertools import accumulate, combinations, groupby
+from itertools import accumulate, groupby, permutations
 
 import pytest
 from pyspark.sql import functions as F
 
 from casemart.operators.components import connected_components
-from casemart.operators.dot_products import dot_products
+from casemart.operators.cosine import close_vectors
 from casemart.operators.history import versions
 from casemart.operators.lookup import look_up
 from casemart.operators.ordering import number_rows, running_totals
-from tests.support import frame, plan_of, rows_of, session_with, sort_rows
+from tests.support import (
+    assert_same_rows,
+    frame,
+    grouped,
+    plan_of,
+    rows_of,
+    session_with,
+    sort_rows,
+)
 
 
 @pytest.fixture
@@ -93,14 +102,22 @@ def test_components_follow_long_chains(spark, draw, links_per_task):
     assert rows_of(connected_components(table, links_per_task)) == sorted(wanted)
 
 
-@pytest.mark.parametrize("tile_vectors", [7, 1024])
-def test_dot_products_equal_those_of_all_pairs(spark, draw, tile_vectors):
-    vectors = [{draw.randrange(60): draw.randrange(1, 9) for _ in range(n % 6)} for n in range(30)]
-    wanted = [
-        (left, right, float(sum(a[key] * b[key] for key in shared)), len(shared))
-        for (left, a), (right, b) in combinations(enumerate(vectors), 2)
+@pytest.mark.parametrize("tile_vectors", [70, 1024])
+def test_close_vectors_are_those_found_among_all_pairs(spark, draw, tile_vectors):
+    counts = [{draw.randrange(40): draw.randrange(1, 4) for _ in range(n % 5)} for n in range(150)]
+    vectors = [{key: v[key] / math.hypot(*v.values()) for key in v} for v in counts]
+    pairs = [
+        (left, right, sum(a[key] * b[key] for key in shared), len(shared))
+        for (left, a), (right, b) in permutations(enumerate(vectors), 2)
         if (shared := a.keys() & b.keys())
     ]
     cells = [(n, *cell) for n, vector in enumerate(vectors) for cell in vector.items()]
-    table = frame(spark, cells, "vector bigint, feature int, weight bigint")
-    assert rows_of(dot_products(table, len(vectors), 3, tile_vectors)) == wanted
+    table = frame(spark, cells, "vector bigint, feature int, weight double")
+
+    def found(**which):
+        return rows_of(close_vectors(table, len(vectors), 6, tile_vectors=tile_vectors, **which))
+
+    assert_same_rows(found(least=0.5), [pair for pair in pairs if round(pair[2], 9) >= 0.5])
+    ranked = grouped(sorted(pairs, key=lambda pair: -round(pair[2], 9)), lambda pair: pair[0])
+    nearest = [(*pair, n) for own in ranked.values() for n, pair in enumerate(own[:3], 1)]
+    assert_same_rows(found(nearest=3), nearest)

@@ -76,10 +76,12 @@ def type_mix_drift(raw: DataFrame) -> DataFrame:
     )
     # What some types gain, the others lose, so half the absolute difference is the sum of gains.
     # Only types of the load can gain, which spares pairing each load with every type.
-    gain = F.col("cases") / F.col("load_rows") - F.try_divide("before", "baseline_rows")
-    return shares.groupBy(SOURCE_FILE, INSTANT, "load_rows", "baseline_rows").agg(
-        F.sum((gain + F.abs(gain)) / 2).alias("distance")
-    )
+    # Over a common denominator the gains are whole numbers, which add up without noise.
+    size, baseline = (F.col(name).cast("decimal(18,0)") for name in ("load_rows", "baseline_rows"))
+    gain = F.greatest(F.col("cases") * baseline - F.col("before") * size, F.lit(0))
+    distance = F.try_divide(F.sum(gain).cast("double"), (size * baseline).cast("double"))
+    by_load = shares.groupBy(SOURCE_FILE, INSTANT, "load_rows", "baseline_rows")
+    return by_load.agg(distance.alias("distance"))
 
 
 def repeated_rows(raw: DataFrame) -> DataFrame:

@@ -36,7 +36,8 @@ def tidy_whitespace(text: Column) -> Column:
 
 def is_blank(text: Column) -> Column:
     """Whether the text is empty or all white space; null for null."""
-    return F.ltrim(text, F.lit(_WHITESPACE_CHARS)) == ""
+    starts_visibly = text.between("!", "~")
+    return ~starts_visibly & (strip_whitespace(text) == "")
 
 
 def sentence_case(text: Column) -> Column:

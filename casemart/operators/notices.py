@@ -10,15 +10,12 @@ from pyspark.sql import functions as F
 from casemart.functions.text import decode_object_key
 from casemart.operators.reshape import evaluated_once
 
-# Each record is kept as a variant, so that a malformed one cannot hide its neighbours.
-PAYLOAD_SCHEMA = "struct<Records: array<variant>>"
-
-# Where a record holds the bucket, the encoded key and what tells uploads of one key apart.
-RECORD_FIELDS = {
-    "bucket": "$.s3.bucket.name",
-    "event_key": "$.s3.object.key",
-    "sequencer": "$.s3.object.sequencer",
-}
+# Records are parsed one by one, so that a malformed one cannot hide its neighbours. Name and key
+# are variants because a string field would also take a number or an object, as its text.
+PAYLOAD_SCHEMA = "struct<Records: array<string>>"
+RECORD_SCHEMA = """struct<s3: struct<
+    bucket: struct<name: variant>,
+    object: struct<key: variant, sequencer: string>>>"""
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -75,12 +72,15 @@ def _with_records(deliveries: DataFrame) -> DataFrame:
 
 def _with_notice(rows: DataFrame) -> DataFrame:
     leaves = {
-        name: F.try_variant_get("record", path, "variant") for name, path in RECORD_FIELDS.items()
+        "bucket": F.col("record.s3.bucket.name"),
+        "event_key": F.col("record.s3.object.key"),
+        "sequencer": F.col("record.s3.object.sequencer"),
     }
     is_notice = _is_filled_string(F.col("bucket")) & _is_filled_string(F.col("event_key"))
     texts = {name: F.when(F.col("is_notice"), F.col(name).cast("string")) for name in leaves}
     return evaluated_once(
-        rows.withColumns(leaves)
+        rows.withColumn("record", F.from_json("record", RECORD_SCHEMA))
+        .withColumns(leaves)
         .withColumn("is_notice", is_notice)
         .withColumns(texts)
         .withColumn("object_key", decode_object_key(F.col("event_key")))

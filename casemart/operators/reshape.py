@@ -3,8 +3,14 @@
 from collections.abc import Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """An empty table. The limit lets Spark know that it is, and plan no work for it."""
+    return spark.createDataFrame([], schema).limit(0)
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:

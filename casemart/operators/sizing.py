@@ -8,6 +8,7 @@ SMALL_TABLE_BYTES = 16 << 20
 
 # Spark gives a scan task at least this much input, which leaves cores idle on smaller tables.
 _SMALLEST_SCAN_TASK_BYTES = 4 << 20
+_SMALLEST_USEFUL_TASK_BYTES = 128 << 10
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -22,8 +23,8 @@ def is_small(rows: DataFrame) -> bool:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Share a small input among all cores ahead of costly per-row work; leave a large one alone."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if estimated_bytes(rows) < cores * _SMALLEST_SCAN_TASK_BYTES // 2:
-        return rows.repartition(cores)
-    return rows
+    """Share a small input among the cores ahead of costly per-row work; leave a large one alone."""
+    cores, size = rows.sparkSession.sparkContext.defaultParallelism, estimated_bytes(rows)
+    if 2 * size >= cores * _SMALLEST_SCAN_TASK_BYTES:
+        return rows
+    return rows.repartition(min(cores, 2 + size // _SMALLEST_USEFUL_TASK_BYTES))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from casemart.functions.instants import calendar_fields
 from casemart.operators.lookup import look_up_all
 from casemart.operators.ordering import number_rows
+from casemart.operators.reshape import no_rows
 from casemart.schema import AGENCY, INSTANT, MEASURE, PROMPT_LABEL, RESPONSE_LABEL, SUBJECT, TYPE
 
 
@@ -88,7 +89,7 @@ def empty_star(spark: SparkSession) -> Star:
     """A star without members or cases, with bigint keys, for batches to be added to."""
     types = {name: "string" for name in (TYPE, AGENCY, PROMPT_LABEL, RESPONSE_LABEL, SUBJECT)}
     types |= {INSTANT: "timestamp_ltz", MEASURE: "int"} | {dim.key: "bigint" for dim in DIMENSIONS}
-    nothing = spark.range(0).selectExpr(*(f"CAST(NULL AS {types[name]}) {name}" for name in types))
+    nothing = no_rows(spark, ", ".join(f"{name} {kind}" for name, kind in types.items()))
     return Star(
         nothing.select(*(dim.key for dim in DIMENSIONS), SUBJECT, MEASURE),
         {d: nothing.select(d.key, *d.natural).withColumns(d.attributes()) for d in DIMENSIONS},

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from casemart.operators.reshape import no_rows
 from casemart.operators.star import Star
 from casemart.plans.stages import RAW_TABLE, TRUSTED_TABLE
 from casemart.plans.star_store import open_star
@@ -20,7 +21,7 @@ def ingest_on_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
     landing, raw_dir = restored_landing(spark, data_dir), new_folder(spark, "raw")
     ingestion.ingest_on_arrival(spark, landing, raw_dir).awaitTermination()
     if not files.exists(spark, files.child(raw_dir, RAW_TABLE)):
-        return spark.createDataFrame([], RAW_SCHEMA)
+        return no_rows(spark, RAW_SCHEMA)
     return read_table(spark, raw_dir, RAW_TABLE, RAW_SCHEMA)
 
 

@@ -1,5 +1,6 @@
-"""The Spark session that the command line uses, and running independent jobs side by side."""
+"""Spark sessions and their settings, and running independent jobs side by side."""
 
+import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import suppress
@@ -7,7 +8,7 @@ from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.errors import AnalysisException
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -46,6 +47,16 @@ def with_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> SparkSess
     return sibling
 
 
+def handed_to(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    """A sibling session's table or stream as one of `spark`. Its scans keep their own settings."""
+    view = f"handover_{uuid.uuid4().hex}"
+    rows.createGlobalTempView(view)
+    try:
+        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
 def concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> dict[Item, Result]:

@@ -18,7 +18,7 @@ from pyspark.sql.streaming import DataStreamReader
 from casemart.functions.csv_text import is_csv_name
 from casemart.operators.reshape import union_all
 from casemart.operators.sizing import estimated_bytes, spread
-from casemart.session import with_defaults
+from casemart.session import handed_to, with_defaults
 from casemart.sources import files
 from casemart.workspace import new_folder
 
@@ -44,15 +44,15 @@ def scan_landing(spark: SparkSession, landing: str) -> DataFrame:
     """
     listing = _list_csv_files(_tuned_for_small_files(spark).read, landing)
     uploads = _as_uploads(listing, landing, _largest_whole_file(spark, estimated_bytes(listing)))
-    # A union with nothing hands the scan, which keeps its settings, back to the caller's session.
-    return spark.range(0).limit(0).select().unionByName(uploads, allowMissingColumns=True)
+    return handed_to(spark, uploads)
 
 
 def watch_landing(spark: SparkSession, landing: str, files_per_batch: int = 100_000) -> DataFrame:
     """`scan_landing` as a stream that delivers each path once, however old the file is."""
     reader = _tuned_for_small_files(spark).readStream
     reader = reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
-    return _as_uploads(_list_csv_files(reader, landing), landing, _whole_file_limit(spark))
+    uploads = _as_uploads(_list_csv_files(reader, landing), landing, _whole_file_limit(spark))
+    return handed_to(spark, uploads)
 
 
 def restore_landing(archive: DataFrame, landing: str) -> None:
@@ -114,7 +114,7 @@ def _tuned_for_small_files(spark: SparkSession) -> SparkSession:
     return with_defaults(
         spark,
         {
-            "spark.sql.files.openCostInBytes": "32k",
+            "spark.sql.files.openCostInBytes": "8k",
             "spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks,
         },
     )

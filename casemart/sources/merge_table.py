@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from casemart.operators.reshape import no_rows
 from casemart.operators.sizing import SMALL_TABLE_BYTES, estimated_bytes
 from casemart.sources import files
 from casemart.sources.tables import table_path
@@ -114,7 +115,10 @@ class MergeTable:
             for name in buckets
             if name in manifest.live_side
         ]
-        return self._spark.read.schema(StructType.fromJson(manifest.schema)).parquet(*folders)
+        schema = StructType.fromJson(manifest.schema)
+        if not folders:
+            return no_rows(self._spark, schema)
+        return self._spark.read.schema(schema).parquet(*folders)
 
     def _manifest(self) -> _Manifest:
         # Manifests alternate between two files, so one that was cut off leaves the previous one.

@@ -1,4 +1,4 @@
-"""Models and groupings against brute force, held-out rows and planted structure."""
+"""Models against brute force, held-out rows and structure planted in made-up texts."""
 
 import json
 import random

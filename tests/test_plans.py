@@ -39,8 +39,8 @@ def test_small_files_are_packed_checked_once_and_never_shuffled(spark, tmp_path)
     assert uploads.sparkSession is spark
 
 
-def test_a_payload_is_parsed_once(spark, sample_dir):
-    assert plan_of(all_notices(table(spark, sample_dir, "arrival_events"))).count("from_json") == 1
+def test_each_payload_and_each_record_is_parsed_once(spark, sample_dir):
+    assert plan_of(all_notices(table(spark, sample_dir, "arrival_events"))).count("from_json") == 2
 
 
 def test_the_fact_is_built_without_reading_free_text(spark, sample_dir):

@@ -18,6 +18,8 @@ from casemart.sources.tables import read_table, replace_table
 from tests.support import STAMP, case, frame, rows_of, sort_rows, table_frame, utc
 
 AT = utc(STAMP[:-6])
+
+# A header and six cases, all made up for these tests.
 CASES = [
     ["assunto", AGENCY, TYPE, "prompt_safety_issues", "response_safety_issues", "canal.1"],
     [" Benefício  atrasado ", "Órgão B", "RECLAMAÇÃO", "[]", "[]", "web"],

@@ -19,7 +19,8 @@ from casemart.sources.landing import WHOLE_FILE_SETTING, watch_landing
 from casemart.sources.merge_table import MergeTable
 from casemart.sources.tables import read_table
 from casemart.streaming import ingestion, monitors, notifications
-from tests.support import assert_same_rows, expected, rows_of, session_with, sort_rows
+from tests import odd_data
+from tests.support import assert_same_rows, expected, rows_of, session_with, sort_rows, table_frame
 
 
 class Feed:
@@ -63,6 +64,16 @@ def test_the_request_log_has_each_delivery_once(spark, feed):
     feed.assert_gives(read_table(spark, feed.output, notifications.REQUEST_LOG), "arrival_dispatch")
 
 
+def test_unusual_json_around_a_notice_does_not_hide_it(spark):
+    sound = odd_data.payload(odd_data.notice("a.csv"))
+    # Made-up payloads: valid but unusual members beside a notice, and one nested beyond any limit.
+    extras = ('"x": 1, "x": 2', '"size": 1e999', '"size": ' + "9" * 80, '"s3": [[{"a": []}]]')
+    payloads = [sound.replace('{"s3"', f'{{{extra}, "s3"') for extra in extras] + ["[" * 100_000]
+    events = table_frame(spark, "arrival_events", [(1, odd_data.START, text) for text in payloads])
+    outcomes = [row.outcome for row in rows_of(notifications.dispatch_outcomes(events))]
+    assert outcomes == ["invalid"] + ["start"] * len(extras)
+
+
 def test_no_request_is_made_twice(spark, feed):
     feed.run(lambda events: notifications.request_once(events, feed.output), "arrival_events")
     requests = read_table(spark, feed.output, notifications.REQUESTS_TABLE)
@@ -129,6 +140,7 @@ def test_a_growing_star_keeps_its_keys(spark, feed):
 
 
 def drop(landing: Path, name: str, text: str, day: int) -> None:
+    """Land a made-up file, dated some days after the epoch."""
     file = landing / name
     file.parent.mkdir(parents=True, exist_ok=True)
     file.write_text(f"tipo_manifestacao\n{text}")
@@ -160,6 +172,22 @@ def test_the_latest_sound_file_is_the_raw_snapshot(spark, tmp_path):
     assert '"second": 1' in Path(raw_dir, "quality_report.json").read_text()
 
 
+def test_a_running_watcher_belongs_to_the_session_and_takes_new_files(spark, tmp_path):
+    landing, trusted_dir = tmp_path / "landing", str(tmp_path / "trusted")
+    landing.mkdir()
+    query = ingestion.append_to_trusted(watch_landing(spark, str(landing)), trusted_dir, "1 second")
+    try:
+        assert query.id in [active.id for active in spark.streams.active]
+        drop(tmp_path, "a.csv", "ELOGIO", day=1)
+        (tmp_path / "a.csv").rename(landing / "a.csv")
+        # The first wait may end with a look at the folder that began before the file came.
+        query.processAllAvailable()
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert read_table(spark, trusted_dir, TRUSTED_TABLE).first().tipo_manifestacao == "Elogio"
+
+
 def test_a_watched_folder_delivers_large_and_old_files(spark, tmp_path):
     spark = session_with(spark, {WHOLE_FILE_SETTING: 50})
     landing, trusted_dir = tmp_path / "landing", str(tmp_path / "trusted")

@@ -1,10 +1,11 @@
 """Audits of the loads and of the star: what repeats, what changed, what no longer adds up."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casemart.functions.text import safety_label, sentence_case, tidy_whitespace
 from casemart.operators.cleaning import cleaned_spellings, with_instant
+from casemart.operators.history import with_neighbours
 from casemart.operators.lookup import look_up, look_up_all
 from casemart.operators.ordering import running_totals
 from casemart.operators.profile import frequencies
@@ -210,17 +211,8 @@ def _cases_before_each_instant(counts: DataFrame) -> DataFrame:
 def _reloaded_files(raw: DataFrame) -> DataFrame:
     """The loads of files with several snapshots, each with its instant and those on either side."""
     loads = cleaned_spellings(raw, *LOAD).drop("cases").dropna(subset=INSTANT)
-    # The window holds a file's loads, not its rows. Two stamps may name the same instant.
-    micros = F.unix_micros(INSTANT)
-    earlier, later = (
-        Window.partitionBy(SOURCE_FILE).orderBy(order).rangeBetween(Window.unboundedPreceding, -1)
-        for order in (micros, micros.desc())
-    )
-    neighbours = {
-        "previous_at": F.max(INSTANT).over(earlier),
-        "next_at": F.min(INSTANT).over(later),
-    }
-    return stored(loads.withColumns(neighbours).dropna("all", subset=list(neighbours)))
+    placed = with_neighbours(loads, SOURCE_FILE, INSTANT)
+    return stored(placed.dropna("all", subset=["previous_at", "next_at"]))
 
 
 def _content_digest() -> Column:

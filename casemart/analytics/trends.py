@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casemart.functions.instants import utc_date, utc_month
-from casemart.operators.ordering import top_rows
+from casemart.operators.ordering import rank_by_count, top_rows
 from casemart.operators.star import Star
 from casemart.schema import AGENCY, INSTANT, SUBJECT
 from casemart.workspace import checkpointed
@@ -29,14 +29,13 @@ def agency_monthly_trend(star: Star) -> DataFrame:
     """Per agency and month: cases, change on the month before, running total and rank."""
     cases, previous = F.col("cases"), F.col("previous_cases")
     by_month = Window.partitionBy(AGENCY).orderBy("month_start")
-    by_volume = Window.partitionBy("month_start").orderBy(F.desc("cases"))
-    return (
+    trend = (
         agency_counts(star, _month_start())
         .withColumn("previous_cases", _cases_a_month_earlier(AGENCY))
         .withColumn("change_pct", F.try_divide(100.0 * (cases - previous), previous))
         .withColumn("running_cases", F.sum(cases).over(by_month))
-        .withColumn("month_rank", F.rank().over(by_volume))
     )
+    return rank_by_count(checkpointed(trend), "cases", "month_rank", within=["month_start"])
 
 
 def daily_volume_spikes(

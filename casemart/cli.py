@@ -42,8 +42,8 @@ _OPTIONS = {
 _JOBS: dict[str, tuple[Job, Sequence[str]]] = {}
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the job that the arguments name."""
+def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run the job that the arguments name, in a session of its own unless one is given."""
     parser = argparse.ArgumentParser(prog="casemart", description="Jobs on citizens' cases.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, (job, options) in _JOBS.items():
@@ -55,7 +55,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("casemart").setLevel(logging.INFO)
     job, _ = _JOBS[given.pop("job")]
-    job(SparkSession.getActiveSession() or build_session(), **given)
+    job(spark or build_session(), **given)
 
 
 def _job(*options: str) -> Callable[[Job], Job]:

@@ -1,4 +1,9 @@
-"""Turning sightings of an entity into versions with periods of validity."""
+"""Timelines of entities: neighbouring instants, and versions with periods of validity.
+
+Timelines are cut into range slices, so an entity with a very long history is shared among tasks
+like any other rows. Only a slice's first and last entity can continue in another slice; what they
+need to know of it is therefore at most two rows per slice, and is broadcast.
+"""
 
 from collections.abc import Sequence
 
@@ -8,11 +13,33 @@ from pyspark.sql import functions as F
 from casemart.operators.ordering import range_slices
 
 
+def with_neighbours(rows: DataFrame, key: str, at: str) -> DataFrame:
+    """Add `previous_at` and `next_at`, the entity's nearest other instants on either side."""
+    sliced = range_slices(rows, [key, at])
+    across = Window.partitionBy(key).orderBy("_slice")
+    seams = (
+        sliced.groupBy("_slice", key)
+        .agg(
+            F.lag(F.max(at)).over(across).alias("at_before"),
+            F.lead(F.min(at)).over(across).alias("at_after"),
+        )
+        .dropna("all", subset=["at_before", "at_after"])
+    )
+    earlier, later = (
+        Window.partitionBy("_slice", key).orderBy(order).rangeBetween(Window.unboundedPreceding, -1)
+        for order in (F.unix_micros(at).asc(), F.unix_micros(at).desc())
+    )
+    return sliced.join(F.broadcast(seams), ["_slice", key], "left").select(
+        *rows.columns,
+        F.coalesce(F.max(at).over(earlier), "at_before").alias("previous_at"),
+        F.coalesce(F.min(at).over(later), "at_after").alias("next_at"),
+    )
+
+
 def versions(sightings: DataFrame, key: str, at: str, state: Sequence[str]) -> DataFrame:
     """One row per run of an unchanged `state`: `version_no`, `valid_from` and `valid_to`.
 
-    Of conflicting sightings at one instant the greatest state wins. The timeline is cut into range
-    slices, so an entity with a very long history is shared among tasks like any other rows.
+    Of conflicting sightings at one instant the greatest state wins.
     """
     timeline = sightings.groupBy(key, at).agg(F.max(F.struct(*state)).alias("state"))
     sliced = range_slices(timeline, [key, at])
@@ -20,7 +47,7 @@ def versions(sightings: DataFrame, key: str, at: str, state: Sequence[str]) -> D
     previous = F.coalesce(F.lag("state").over(in_slice), "state_before")
     version_no = F.row_number().over(in_slice) + F.coalesce("versions_before", F.lit(0))
     return (
-        sliced.join(F.broadcast(_seams(sliced, key, at)), ["_slice", key], "left")
+        sliced.join(F.broadcast(_version_seams(sliced, key, at)), ["_slice", key], "left")
         .withColumn("starts", ~F.col("state").eqNullSafe(previous))
         .where("starts")
         .select(
@@ -33,8 +60,8 @@ def versions(sightings: DataFrame, key: str, at: str, state: Sequence[str]) -> D
     )
 
 
-def _seams(sliced: DataFrame, key: str, at: str) -> DataFrame:
-    """What other slices know of each slice's first and last entity: two rows per slice at most."""
+def _version_seams(sliced: DataFrame, key: str, at: str) -> DataFrame:
+    """For a slice's first and last entity: its state and versions before, and its next start."""
     ends = sliced.groupBy("_slice").agg(F.min(key).alias("first"), F.max(key).alias("last"))
     ends = ends.select("_slice", F.explode(F.array("first", "last")).alias(key))
     changes = F.col("state") != F.lag("state").over(Window.partitionBy("_slice", key).orderBy(at))

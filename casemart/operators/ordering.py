@@ -64,6 +64,18 @@ def number_rows(
     return sliced.select(*rows.columns, number.alias(name))
 
 
+def rank_by_count(rows: DataFrame, count: str, name: str, within: Sequence[str]) -> DataFrame:
+    """Add 1 plus the number of rows of the group with a larger `count`; neither has nulls.
+
+    Only distinct counts are ranked. Counts that add up to n have at most sqrt(2n) distinct values.
+    """
+    larger = Window.partitionBy(*within).orderBy(F.desc(count))
+    ties = F.count("*")
+    rank = (F.sum(ties).over(larger) - ties + 1).cast("int")
+    ranks = rows.groupBy(*within, count).agg(rank.alias(name))
+    return rows.join(ranks, [*within, count]).select(*rows.columns, name)
+
+
 def running_totals(
     rows: DataFrame,
     order: Order,

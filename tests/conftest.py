@@ -1,11 +1,12 @@
 import os
+from functools import cache
 from pathlib import Path
 
 import pytest
 
-from casemart.session import build_session
+from casemart.session import build_session, concurrently
 from tests import odd_data
-from tests.support import AS_IF_HUGE, session_with, write_dataset
+from tests.support import AS_IF_HUGE, rows_of, session_with, write_dataset
 
 
 @pytest.fixture(scope="session")
@@ -22,7 +23,8 @@ def spark(tmp_path_factory):
             "spark.sql.session.timeZone": "America/Los_Angeles",
             # The tests run thousands of tiny jobs, which never repay optimizing compilation.
             "spark.driver.extraJavaOptions": (
-                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m "
+                "-XX:+UseParallelGC -XX:+UseTransparentHugePages"
             ),
             "spark.driver.memory": "6g",
         },
@@ -56,6 +58,18 @@ def data_dir(request) -> str:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(scope="session")
+def result_of(spark, sample_dir, odd_dir, empty_dir):
+    """A function from a query and a data set to its rows. All three sets are computed at once."""
+
+    @cache
+    def on_all_sets(query):
+        folders = (sample_dir, odd_dir, empty_dir)
+        return concurrently(spark, lambda folder: rows_of(query(spark, folder)), folders)
+
+    return lambda query, folder: on_all_sets(query)[folder]
+
+
 @pytest.fixture
 def many_tasks(spark):
     """A session that treats tiny tables the way a cluster treats huge ones."""

@@ -1,10 +1,7 @@
 """Every job of the command line runs and writes its table. What it writes is tested elsewhere."""
 
-import shlex
-
-import pytest
-
 from casemart import cli
+from casemart.session import concurrently
 from tests import odd_data
 
 RUNS = {
@@ -32,12 +29,17 @@ RUNS = {
 }
 
 
-@pytest.mark.parametrize(("commands", "table"), RUNS.values(), ids=RUNS)
-def test_a_job_writes_its_table(spark, odd_dir, tmp_path, commands, table):
+def test_each_job_writes_its_table(spark, odd_dir, tmp_path):
     (tmp_path / "landing").mkdir()
     (tmp_path / "landing" / "a.csv").write_bytes(odd_data.CSV_FILES[4])
-    folders = {name: tmp_path / name for name in ("landing", "work", "out")} | {"data": odd_dir}
-    for command in commands.split(";"):
-        job, source, target, *options = (word.format(**folders) for word in shlex.split(command))
-        cli.main([job, "--input_path", source, "--output_path", target, *options])
-    assert list((tmp_path / "out" / table).rglob("*.parquet"))
+
+    def wrote_its_table(name: str) -> bool:
+        commands, table = RUNS[name]
+        work, out = tmp_path / name / "work", tmp_path / name / "out"
+        folders = {"landing": tmp_path / "landing", "data": odd_dir, "work": work, "out": out}
+        for command in commands.split(";"):
+            job, source, target, *options = (word.format(**folders) for word in command.split())
+            cli.main([job, "--input_path", source, "--output_path", target, *options], spark)
+        return any((out / table).rglob("*.parquet"))
+
+    assert concurrently(spark, wrote_its_table, RUNS) == dict.fromkeys(RUNS, True)

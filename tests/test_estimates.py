@@ -18,10 +18,10 @@ def assert_near_distinct_count(estimate: int, values) -> None:
     assert abs(estimate - exact) <= (0.05 * exact if exact > 100 else 0)
 
 
-def test_distinct_counts_by_type(spark, data_dir):
+def test_distinct_counts_by_type(result_of, data_dir):
     cases = rows_of(expected(data_dir, "trusted_layer"))
     selections = grouped(cases, lambda row: row.tipo_manifestacao) | {None: cases}
-    result = rows_of(mining.approx_kpis_by_type(spark, data_dir))
+    result = result_of(mining.approx_kpis_by_type, data_dir)
     assert Counter(row[:2] for row in result) == Counter((k, len(v)) for k, v in selections.items())
     for row in result:
         selected = selections[row.selected_type]
@@ -30,34 +30,34 @@ def test_distinct_counts_by_type(spark, data_dir):
         assert_near_distinct_count(row.subjects, (case.assunto for case in selected))
 
 
-def assert_frequent(result, subjects) -> None:
+def assert_frequent(reported, subjects) -> None:
     exact = Counter(subject for subject in subjects if subject is not None)
-    total, reported = exact.total(), rows_of(result)
+    total = exact.total()
     assert {s for s in exact if exact[s] >= 0.002 * total} <= {row.assunto for row in reported}
     for row in reported:
         assert row.total == total and exact[row.assunto] >= 0.0015 * total
         assert abs(row.estimated_cases - exact[row.assunto]) <= 0.0005 * total
 
 
-def test_frequent_subjects(spark, data_dir):
+def test_frequent_subjects(result_of, data_dir):
     subjects = expected(data_dir, "published_cases")["assunto"].to_pylist()
-    assert_frequent(mining.approx_frequent_subjects(spark, data_dir), subjects)
+    assert_frequent(result_of(mining.approx_frequent_subjects, data_dir), subjects)
 
 
 def test_frequent_subjects_behind_a_tail_that_overflows_the_sketch(spark):
     subjects = [f"único {n}" for n in range(298_951)] + [""] * 600 + ["quase"] * 449
     random.Random(1).shuffle(subjects)
     cases = frame(spark, [(subject,) for subject in subjects], "assunto string").coalesce(2)
-    assert_frequent(estimates.frequent_subjects(cases), subjects)
+    assert_frequent(rows_of(estimates.frequent_subjects(cases)), subjects)
 
 
-def test_length_quantiles(spark, data_dir):
+def test_length_quantiles(result_of, data_dir):
     lengths = defaultdict(list)
     for case in expected(data_dir, "trusted_layer").to_pylist():
         for name in FREE_TEXT_COLUMNS:
             if case[name] is not None:
                 lengths[case["tipo_manifestacao"], name].append(len(case[name]))
-    result = rows_of(mining.approx_text_length_quantiles(spark, data_dir))
+    result = result_of(mining.approx_text_length_quantiles, data_dir)
     assert len(result) == len(lengths)
     for row in result:
         own = lengths[row[:2]]
@@ -68,10 +68,10 @@ def test_length_quantiles(spark, data_dir):
             assert sum(length < value for length in own) <= (share + 0.005) * len(own)
 
 
-def test_rolling_subjects(spark, data_dir):
+def test_rolling_subjects(result_of, data_dir):
     cases = [row for row in rows_of(expected(data_dir, "published_cases")) if row.ingested_at]
     days = grouped(cases, lambda row: row.ingested_at.date())
-    result = rows_of(mining.approx_rolling_subjects(spark, data_dir))
+    result = result_of(mining.approx_rolling_subjects, data_dir)
     assert [row[:2] for row in result] == sorted((day, len(days[day])) for day in days)
     for row in result:
         month = [case for n in range(30) for case in days.get(row.load_day - timedelta(n), [])]
@@ -79,9 +79,9 @@ def test_rolling_subjects(spark, data_dir):
         assert_near_distinct_count(row.subjects_30d, (case.assunto for case in month))
 
 
-def test_the_sample_is_drawn_from_each_type_without_replacement(spark, data_dir):
+def test_the_sample_is_drawn_from_each_type_without_replacement(result_of, data_dir):
     strata = grouped(rows_of(expected(data_dir, "published_cases")), lambda r: r.tipo_manifestacao)
-    samples = grouped(rows_of(mining.review_sample(spark, data_dir)), lambda r: r.tipo_manifestacao)
+    samples = grouped(result_of(mining.review_sample, data_dir), lambda r: r.tipo_manifestacao)
     assert samples.keys() == strata.keys()
     for name, drawn in samples.items():
         stratum = strata[name]
@@ -132,15 +132,15 @@ def respaced(row: tuple) -> tuple:
     return (*row[:-1], json.dumps(json.loads(row[-1])))
 
 
-def test_report_documents(spark, data_dir):
+def test_report_documents(result_of, data_dir):
     raw = expected(data_dir, "raw_layer")
     loads = grouped(raw.to_pylist(), lambda row: (row["_source_file"], row["_ingested_at"]))
-    reports = rows_of(quality.load_quality_reports(spark, data_dir))
+    reports = result_of(quality.load_quality_reports, data_dir)
     assert list(map(respaced, reports)) == sorted(
         (*load, *report_by_hand(rows, raw.column_names, load[1])) for load, rows in loads.items()
     )
     assert not reports or any("ç" in row.report_json for row in reports)
 
-    (whole,) = rows_of(quality.report_to_json(spark, data_dir))
+    (whole,) = result_of(quality.report_to_json, data_dir)
     stamp = "2026-06-01T03:00:00.250000+00:00"
     assert respaced(whole) == report_by_hand(raw.to_pylist(), raw.column_names, stamp)

@@ -24,7 +24,7 @@ def within_one_edit(a: str, b: str) -> bool:
     return len(b) - len(a) <= 1 and a[same + (len(a) == len(b)) :] == b[same + 1 :]
 
 
-def test_name_groups_equal_those_from_all_pairs(spark, data_dir):
+def test_name_groups_equal_those_from_all_pairs(result_of, data_dir):
     cases = Counter(filter(None, expected(data_dir, "trusted_layer")["nome_orgao"].to_pylist()))
     folded, groups = {name: fold_text(name) for name in cases}, {name: {name} for name in cases}
     for a, b in combinations(cases, 2):
@@ -36,10 +36,10 @@ def test_name_groups_equal_those_from_all_pairs(spark, data_dir):
         return max(sorted(group), key=cases.get), len(group), sum(map(cases.get, group))
 
     wanted = sorted((name, cases[name], *described(groups[name])) for name in cases)
-    assert rows_of(mining.agency_name_groups(spark, data_dir)) == wanted
+    assert result_of(mining.agency_name_groups, data_dir) == wanted
 
 
-def test_the_forecast_is_the_least_squares_fit(spark, data_dir):
+def test_the_forecast_is_the_least_squares_fit(result_of, data_dir):
     cases = rows_of(expected(data_dir, "published_cases"))
     known = [row for row in cases if row.nome_orgao is not None and row.ingested_at]
     dates, wanted = sorted({row.ingested_at.date() for row in known}), []
@@ -55,14 +55,14 @@ def test_the_forecast_is_the_least_squares_fit(spark, data_dir):
             for day in range(history, history + 28)
             if len(own) >= 20
         ]
-    assert_same_rows(rows_of(mining.agency_volume_forecast(spark, data_dir)), wanted)
+    assert_same_rows(result_of(mining.agency_volume_forecast, data_dir), wanted)
 
 
-def test_every_agency_is_nearest_to_its_own_centre(spark, data_dir):
+def test_every_agency_is_nearest_to_its_own_centre(result_of, data_dir):
     cases = rows_of(expected(data_dir, "published_cases"))
     typed = [r for r in cases if r.nome_orgao is not None and r.tipo_manifestacao in CASE_TYPES]
     agencies = {k: v for k, v in grouped(typed, lambda row: row.nome_orgao).items() if len(v) >= 20}
-    result = rows_of(mining.agency_profile_clusters(spark, data_dir))
+    result = result_of(mining.agency_profile_clusters, data_dir)
     assert [row[:2] for row in result] == sorted((name, len(own)) for name, own in agencies.items())
     if not result:
         return
@@ -93,12 +93,12 @@ def test_few_distinct_profiles_give_as_many_clusters(spark, odd_dir, profiles):
         (mining.agency_router, "nome_orgao", 0.15),
     ],
 )
-def test_classifiers_beat_guessing_on_held_out_cases(spark, data_dir, query, label, least_gain):
+def test_classifiers_beat_guessing_on_held_out_cases(result_of, data_dir, query, label, least_gain):
     cases = rows_of(expected(data_dir, "trusted_layer").select(["case_id", label]))
     named = Counter(value for _, value in cases if value)
     main = [name for name in named if 200 * named[name] >= named.total()]
     classes = main if label == "nome_orgao" else CASE_TYPES
-    result = rows_of(query(spark, data_dir))
+    result = result_of(query, data_dir)
     assert [row[:3] for row in result] == [
         (n, value, "unlabelled" if value not in classes else "train" if n % 5 else "test")
         for n, value in cases
@@ -134,9 +134,9 @@ def test_a_single_label_and_wordless_texts_can_be_learned(spark, tmp_path):
     assert [row[3:] for row in rows_of(result)] == [("Elogio", 1.0)] * 2
 
 
-def test_topic_counts_hold_every_case_once(spark, data_dir):
+def test_topic_counts_hold_every_case_once(result_of, data_dir):
     counted = Counter()
-    for row in rows_of(mining.case_topics(spark, data_dir)):
+    for row in result_of(mining.case_topics, data_dir):
         assert (row.topic == topics.NO_TOPIC) == (row.topic_words is None)
         counted[row.tipo_manifestacao, row.nome_orgao] += row.cases
     cases = rows_of(expected(data_dir, "trusted_layer").select(["tipo_manifestacao", "nome_orgao"]))

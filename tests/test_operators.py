@@ -3,6 +3,7 @@
 import math
 import random
 from collections import Counter
+from datetime import timedelta
 from itertools import accumulate, groupby, permutations
 
 import pytest
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from casemart.operators.components import connected_components
 from casemart.operators.cosine import close_vectors
-from casemart.operators.history import versions
+from casemart.operators.history import versions, with_neighbours
 from casemart.operators.lookup import look_up
 from casemart.operators.ordering import number_rows, running_totals
 from tests.support import (
@@ -21,6 +22,7 @@ from tests.support import (
     rows_of,
     session_with,
     sort_rows,
+    utc,
 )
 
 
@@ -56,6 +58,15 @@ def test_running_totals_carry_a_hot_group_across_tasks(many_tasks, draw):
     assert rows_of(summed) == wanted
 
 
+def test_neighbours_skip_equal_instants_and_cross_tasks(many_tasks):
+    start, wanted = utc("2026-01-01"), []
+    for key, length in enumerate([1, 2, 900, 3, 200]):
+        times = [None, *(start + timedelta(microseconds=n) for n in range(length)), None]
+        wanted += [(key, times[n + 1], times[n], times[n + 2]) for n in range(length)] * 2
+    rows = frame(many_tasks, [row[:2] for row in wanted], "key int, at timestamp_ltz")
+    assert rows_of(with_neighbours(rows, "key", "at")) == sort_rows(wanted)
+
+
 @pytest.mark.parametrize("chance_of_change", [0.0, 0.002, 0.5])
 def test_versions_of_a_history_that_spans_tasks(many_tasks, draw, chance_of_change):
     rows, wanted = [], []

@@ -44,7 +44,8 @@ def lake(spark, tmp_path_factory) -> Lake:
     landing = land(root / "landing", "casos.csv", CASES)
     land(root / "landing", "too_long.csv", [[TYPE], ["Elogio", "surplus"]])
     land(root / "landing", "type_only.csv", [[TYPE], ["Elogio"]])
-    cli.main(["workflow", "--input_path", landing, "--output_path", str(root), "--at", STAMP])
+    paths = ["--input_path", landing, "--output_path", str(root)]
+    cli.main(["workflow", *paths, "--at", STAMP], spark)
     return Lake(str(root))
 
 
@@ -80,8 +81,8 @@ def test_the_dashboard_reads_that_star(spark, lake):
     assert dashboard.detail_rows(star).count() == 6
 
 
-def test_the_dashboard_can_be_printed(lake, capsys):
-    cli.main(["dashboard", "--input_path", lake.refined, "--case_type", "Denúncia"])
+def test_the_dashboard_can_be_printed(spark, lake, capsys):
+    cli.main(["dashboard", "--input_path", lake.refined, "--case_type", "Denúncia"], spark)
     printed = capsys.readouterr().out
     assert "type_options" in printed and "Fraude" in printed and "Vacina" not in printed
 
@@ -128,8 +129,8 @@ def test_the_raw_report_is_one_indented_document(spark, lake):
     assert list(report["tipo_manifestacao_dist"].items()) == list(zip(types, [2, 1, 1, 1, 1]))
 
 
-def test_the_trusted_job_saves_its_own_report(lake, tmp_path):
-    cli.main(["trusted", "--input_path", lake.raw, "--output_path", str(tmp_path)])
+def test_the_trusted_job_saves_its_own_report(spark, lake, tmp_path):
+    cli.main(["trusted", "--input_path", lake.raw, "--output_path", str(tmp_path)], spark)
     report = json.loads((tmp_path / "quality_report.json").read_text(encoding="utf-8"))
     assert list(report)[:4] == ["timestamp", "total_rows", "columns", "null_counts"]
     assert list(report["tipo_manifestacao_dist"]) == ["Elogio", "Reclamação", "Denúncia"]
@@ -139,7 +140,7 @@ def test_the_trusted_job_saves_its_own_report(lake, tmp_path):
 def test_sql_from_the_command_line_is_saved(spark, lake, tmp_path):
     statement = f"SELECT assunto FROM fato_manifestacoes NATURAL JOIN dim_tipo WHERE {TYPE} = :t"
     paths = ["--input_path", lake.refined, "--output_path", str(tmp_path)]
-    cli.main(["sql", *paths, "--statement", statement, "--parameters", "t=Denúncia"])
+    cli.main(["sql", *paths, "--statement", statement, "--parameters", "t=Denúncia"], spark)
     (result,) = tmp_path.iterdir()
     assert rows_of(read_table(spark, str(tmp_path), result.name)) == [("Fraude",)]
     assert spark.catalog.currentDatabase() == "default"

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from casemart.functions.text import is_flagged
 from casemart.operators.profile import frequencies, missing_counts, null_counts
-from casemart.operators.reshape import stack, sum_if, union_all
+from casemart.operators.reshape import evaluated_once, stack, sum_if, union_all
 from casemart.schema import AGENCY, PROMPT_LABEL, SOURCE_COLUMNS, TYPE
 from casemart.sources import files
 from casemart.workspace import checkpointed
@@ -100,7 +100,7 @@ def trusted_report(trusted: DataFrame) -> Report:
     """Size, columns and nulls, the distribution of types and the ten busiest agencies."""
 
     def distribution(section: str, column: str) -> DataFrame:
-        counts = frequencies(trusted.where(F.col(column).isNotNull()), column)
+        counts = evaluated_once(frequencies(trusted, column)).dropna()
         return counts.select(F.lit(section), column, "cases").toDF("section", "entry", "amount")
 
     parts = {TYPES: distribution(TYPES, TYPE)}

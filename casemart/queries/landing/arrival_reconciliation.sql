@@ -8,6 +8,8 @@ SELECT bucket, object_key,
        coalesce(files, 0) AS uploads,
        coalesce(deliveries, 0) AS notices,
        coalesce(versions, 0) AS announced,
-       CASE WHEN uploads = 0 THEN 'no_file' WHEN announced < uploads THEN 'unannounced' ELSE 'ok' END
-           AS status
+       CASE WHEN uploads = 0 THEN 'no_file'
+            WHEN announced < uploads THEN 'unannounced'
+            ELSE 'ok'
+       END AS status
 FROM landed FULL JOIN told USING (bucket, object_key)

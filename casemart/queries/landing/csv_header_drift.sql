@@ -1,7 +1,8 @@
 WITH headers AS (
     SELECT upload_id, header,
-           ['enhanced_prompt', 'enhanced_completion', 'assunto', 'completion', 'nome_orgao', 'prompt',
-            'tipo_manifestacao', 'prompt_safety_issues', 'response_safety_issues'] AS expected
+           ['enhanced_prompt', 'enhanced_completion', 'assunto', 'completion', 'nome_orgao',
+            'prompt', 'tipo_manifestacao', 'prompt_safety_issues', 'response_safety_issues']
+               AS expected
     FROM $judged_uploads
     WHERE verdict NOT IN ('not_csv', 'bad_encoding', 'empty')
 ),
@@ -11,7 +12,8 @@ compared AS (
            list_filter(
                header, lambda name, n: name NOT IN expected OR list_position(header, name) < n
            ) AS extra,
-           [list_position(header, name) FOR name IN expected IF list_contains(header, name)] AS places
+           [list_position(header, name) FOR name IN expected IF list_contains(header, name)]
+               AS places
     FROM headers
     WHERE header <> expected
 )

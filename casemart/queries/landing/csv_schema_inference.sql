@@ -13,8 +13,9 @@ SELECT upload_id, position, column_name,
                 THEN 'boolean'
             WHEN bool_and(regexp_full_match(cell, '[+-]?[0-9]+'))
                  AND count(try_cast(cell AS BIGINT)) = count(cell) THEN 'integer'
-            WHEN bool_and(regexp_full_match(cell, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?'))
-                THEN 'double'
+            WHEN bool_and(
+                regexp_full_match(cell, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
+            ) THEN 'double'
             ELSE 'string'
        END AS inferred_type,
        count(cell) AS present,

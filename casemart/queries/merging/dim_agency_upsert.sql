@@ -1,5 +1,6 @@
 WITH incoming AS (
-    SELECT nome_orgao, count(*) AS cases FROM $trusted_layer WHERE nome_orgao IS NOT NULL GROUP BY ALL
+    SELECT nome_orgao, count(*) AS cases
+    FROM $trusted_layer WHERE nome_orgao IS NOT NULL GROUP BY ALL
 ),
 last_key AS (
     SELECT coalesce(max(sk_orgao), 0)

@@ -1,6 +1,7 @@
 WITH raw AS (FROM $raw_layer),
 sides AS (
-    SELECT prompt_safety_issues AS raw_text, prompt_safety_issues_clean AS label, true AS asked FROM raw
+    SELECT prompt_safety_issues AS raw_text, prompt_safety_issues_clean AS label, true AS asked
+    FROM raw
     UNION ALL
     SELECT response_safety_issues, response_safety_issues_clean, false FROM raw
 )

@@ -12,4 +12,5 @@ SELECT own.*,
        rank() OVER (PARTITION BY own.month_start ORDER BY own.cases DESC)::INT AS month_rank
 FROM months AS own
 LEFT JOIN months AS earlier
-    ON earlier.nome_orgao = own.nome_orgao AND earlier.month_start + INTERVAL 1 MONTH = own.month_start
+    ON earlier.nome_orgao = own.nome_orgao
+    AND earlier.month_start + INTERVAL 1 MONTH = own.month_start

@@ -1,4 +1,5 @@
-SELECT 'kpi' AS panel, unnest([1, 2, 3]) AS position, unnest(['cases', 'types', 'agencies']) AS label,
+SELECT 'kpi' AS panel, unnest([1, 2, 3]) AS position,
+       unnest(['cases', 'types', 'agencies']) AS label,
        unnest([cases, types, agencies]) AS amount, NULL::DOUBLE AS pct,
        unnest([replace(format('{:,}', cases), ',', '.')]) AS shown
 FROM $headline_kpis

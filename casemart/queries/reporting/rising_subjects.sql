@@ -8,7 +8,8 @@ compared AS (
     SELECT own.*, coalesce(earlier.cases, 0) AS previous_cases, own.cases - previous_cases AS growth
     FROM months AS own
     LEFT JOIN months AS earlier
-        ON earlier.assunto = own.assunto AND earlier.month_start + INTERVAL 1 MONTH = own.month_start
+        ON earlier.assunto = own.assunto
+        AND earlier.month_start + INTERVAL 1 MONTH = own.month_start
 )
 SELECT month_start,
        row_number() OVER (PARTITION BY month_start ORDER BY growth DESC, assunto)::INT AS position,

@@ -10,7 +10,8 @@ issues AS (SELECT *, unnest(list_distinct(flatten(sides))) AS issue FROM split)
 SELECT tipo_manifestacao, issue,
        count(*) FILTER (list_contains(sides[1], issue)) AS prompt_cases,
        count(*) FILTER (list_contains(sides[2], issue)) AS response_cases,
-       count(*) FILTER (list_contains(sides[1], issue) AND list_contains(sides[2], issue)) AS both_cases
+       count(*) FILTER (list_contains(sides[1], issue) AND list_contains(sides[2], issue))
+           AS both_cases
 FROM issues
 WHERE issue NOT IN ('', 'none')
 GROUP BY ALL

@@ -5,7 +5,8 @@ WITH sent AS (
     WHERE ends_with(object_key, '.csv')
 ),
 gaps AS (
-    SELECT *, lag(sent_at) OVER (PARTITION BY bucket, sender ORDER BY sent_at) AS previous_at FROM sent
+    SELECT *, lag(sent_at) OVER (PARTITION BY bucket, sender ORDER BY sent_at) AS previous_at
+    FROM sent
 ),
 numbered AS (
     SELECT *, count(*) FILTER (sent_at > previous_at + INTERVAL 10 MINUTE)

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casemart.analytics.agencies import subject_counts
-from casemart.analytics.dashboard import totals_by
+from casemart.analytics.dashboard import TOP_AGENCIES, totals_by
 from casemart.functions.folding import one_edit_keys
 from casemart.operators.cleaning import cleaned_spellings
 from casemart.operators.components import connected_components
 from casemart.operators.cosine import close_vectors
 from casemart.operators.lookup import look_up, look_up_all
-from casemart.operators.ordering import number_rows
+from casemart.operators.ordering import number_rows, top_rows
 from casemart.operators.sizing import spread
 from casemart.operators.star import Star
 from casemart.schema import AGENCY, SUBJECT
@@ -107,6 +107,24 @@ def agency_name_groups(raw: DataFrame) -> DataFrame:
     return look_up(members.select(AGENCY, "cases", "root"), groups, ["root"]).drop("root")
 
 
+def top_agencies_across_spellings(raw: DataFrame, k: int = TOP_AGENCIES) -> DataFrame:
+    """The `k` busiest agencies once their spellings are united.
+
+    `missed_cases` are those filed under other spellings, which a ranking by exact name overlooks.
+    """
+    agencies = (
+        agency_name_groups(raw)
+        .where(F.col(AGENCY) == F.col("canonical_name"))
+        .select(
+            AGENCY,
+            F.col("group_cases").alias("cases"),
+            "spellings",
+            (F.col("group_cases") - F.col("cases")).alias("missed_cases"),
+        )
+    )
+    return top_rows(agencies, [F.desc("cases"), AGENCY], k).select("position", *agencies.columns)
+
+
 def _links_within_one_edit(names: DataFrame) -> DataFrame:
     """Link the names that share a key to the least of them, so that no pairs are ever listed."""
     # With a plain explode Spark would compute all keys twice, first to see that there are some.

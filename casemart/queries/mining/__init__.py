@@ -51,6 +51,11 @@ def agency_name_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return similarity.agency_name_groups(raw_cases(spark, data_dir))
 
 
+def top_agencies_across_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten busiest agencies with their spellings united, and the cases that exact names miss."""
+    return similarity.top_agencies_across_spellings(raw_cases(spark, data_dir))
+
+
 def type_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn and save a model of the case type; returns its suggestion for every loaded row."""
     predictions = classifier.classify_types(raw_cases(spark, data_dir), new_folder(spark, "types"))

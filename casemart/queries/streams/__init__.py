@@ -40,6 +40,15 @@ def stream_star_append(spark: SparkSession, data_dir: str) -> DataFrame:
     return open_star(spark, refined_dir).keyed_cases()
 
 
+def stream_case_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep one row per case, its latest, as loaded rows stream in; returns the table."""
+    folder = new_folder(spark, "trusted")
+    cases = MergeTable.sized_for(table(spark, data_dir, "raw_cases"), folder, "current_cases")
+    raw = table_stream(spark, data_dir, "raw_cases")
+    ingestion.keep_current_cases(raw, cases).awaitTermination()
+    return cases.read()
+
+
 def arrival_dispatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn each delivered notification into an outcome; returns the request log."""
     events = table_stream(spark, data_dir, "arrival_events")

@@ -10,11 +10,14 @@ from pyspark.sql.streaming import StreamingQuery
 from casemart.functions.instants import format_stamp
 from casemart.operators.cleaning import clean, with_instant
 from casemart.operators.raw_rows import raw_rows, unknown_fields
+from casemart.plans.merges import merge_cases
 from casemart.plans.stages import TRUSTED_TABLE, run_raw_stage
 from casemart.plans.star_store import STAR_INPUT, append_to_star, ensure_star
+from casemart.schema import FREE_TEXT_COLUMNS
 from casemart.sources import files
 from casemart.sources.csv_uploads import UPLOAD, check_uploads, is_accepted
 from casemart.sources.landing import watch_landing
+from casemart.sources.merge_table import MergeTable
 from casemart.sources.tables import append_once
 from casemart.streaming.runner import StreamJob
 from casemart.workspace import checkpointed
@@ -77,6 +80,19 @@ def grow_star(raw: DataFrame, refined_dir: str, every: str | None = None) -> Str
     return StreamJob("grow_star", refined_dir, every).start(cases, append)
 
 
+def keep_current_cases(
+    raw: DataFrame, cases: MergeTable, every: str | None = None
+) -> StreamingQuery:
+    """Merge a stream of raw rows into the table of current cases; see `merge_cases`."""
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        merge_cases(cases, batch)
+
+    # A batch is read as the stream defines it, so the long texts must be left out here.
+    narrow = raw.drop(*FREE_TEXT_COLUMNS)
+    return StreamJob("current_cases", cases.folder, every).start(narrow, merge)
+
+
 def _log_refused(verdicts: DataFrame, folder: str, batch_id: int) -> None:
     refused = verdicts.where(~is_accepted()).select(*UPLOAD, "verdict")
     append_once(refused.hint("rebalance"), folder, REFUSED_UPLOADS, batch_id)

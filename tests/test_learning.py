@@ -38,6 +38,12 @@ def test_name_groups_equal_those_from_all_pairs(result_of, data_dir):
     wanted = sorted((name, cases[name], *described(groups[name])) for name in cases)
     assert result_of(mining.agency_name_groups, data_dir) == wanted
 
+    united = sorted({row[2:] for row in wanted}, key=lambda group: (-group[2], group[0]))
+    assert result_of(mining.top_agencies_across_spellings, data_dir) == [
+        (position, name, total, spellings, total - cases[name])
+        for position, (name, spellings, total) in enumerate(united[:10], 1)
+    ]
+
 
 def test_the_forecast_is_the_least_squares_fit(result_of, data_dir):
     cases = rows_of(expected(data_dir, "published_cases"))

@@ -6,14 +6,16 @@ still be that of one pass over all the rows.
 
 import os
 import random
+from operator import attrgetter
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
-from casemart.operators.star import Star
+from casemart.operators.star import DIMENSIONS, Star
 from casemart.plans.stages import RAW_TABLE, TRUSTED_TABLE
 from casemart.plans.star_store import open_star
+from casemart.queries import streams
 from casemart.sources.dataset import published_star, table_stream
 from casemart.sources.landing import WHOLE_FILE_SETTING, watch_landing
 from casemart.sources.merge_table import MergeTable
@@ -32,12 +34,12 @@ class Feed:
         for delivery in (0, 1):
             for name in tables:
                 self._deliver(name, delivery)
-            streams = [table_stream(self.spark, str(self.inbox), name) for name in tables]
-            start(*streams).awaitTermination()
+            sources = [table_stream(self.spark, str(self.inbox), name) for name in tables]
+            start(*sources).awaitTermination()
             (commit,) = Path(self.output).glob(f"_checkpoints/*/commits/{delivery}")
             commit.unlink()
             commit.with_name(f".{delivery}.crc").unlink()
-            start(*streams).awaitTermination()
+            start(*sources).awaitTermination()
             then()
 
     def assert_gives(self, result, query: str) -> None:
@@ -104,6 +106,11 @@ def test_daily_figures_resume(feed):
     feed.assert_gives(feed.table().read(), "stream_daily_quality")
 
 
+def test_late_rows_do_not_overwrite_current_cases(feed):
+    feed.run(lambda raw: ingestion.keep_current_cases(raw, feed.table()), "raw_cases")
+    feed.assert_gives(feed.table().read(), "stream_case_upsert")
+
+
 def test_each_file_is_appended_or_refused_once(spark, feed):
     feed.run(lambda uploads: ingestion.append_to_trusted(uploads, feed.output), "landing_files")
     trusted = read_table(spark, feed.output, TRUSTED_TABLE)
@@ -128,15 +135,22 @@ def test_a_growing_star_keeps_its_keys(spark, feed):
         assert set(earlier) <= set(later)
         assert len({row[0] for row in later}) == len({row[1:] for row in later}) == len(later)
 
-    cases = open_star(spark, feed.output).keyed_cases()
-    values = [name for name in cases.columns[:-1] if not name.startswith("sk_")]
-    wanted = expected(feed.data_dir, "timed_cases")
-    assert rows_of(cases.select(values)) == rows_of(wanted.select(values))
-    for row in rows_of(cases):
-        assert row.sk_safety is not None
-        assert (row.sk_tipo is None) == (row.tipo_manifestacao is None)
-        assert (row.sk_orgao is None) == (row.nome_orgao is None)
-        assert (row.sk_tempo is None) == (row.ingested_at is None)
+    assert_star_holds(rows_of(open_star(spark, feed.output).keyed_cases()), feed.data_dir)
+
+
+def test_a_streamed_star_holds_every_row(result_of, data_dir):
+    assert_star_holds(result_of(streams.stream_star_append, data_dir), data_dir)
+
+
+def assert_star_holds(cases: list[tuple], data_dir: str) -> None:
+    """The cases are the cleaned rows, and in each dimension keys and members pair one to one."""
+    values = attrgetter(*(name for dim in DIMENSIONS for name in dim.natural), "assunto")
+    wanted = rows_of(expected(data_dir, "timed_cases").drop_columns("_ingested_at"))
+    assert sort_rows(map(values, cases)) == sort_rows(map(values, wanted))
+    for dim in DIMENSIONS:
+        pairs = {(getattr(row, dim.key), attrgetter(*dim.natural)(row)) for row in cases}
+        assert len({key for key, _ in pairs}) == len({member for _, member in pairs}) == len(pairs)
+        assert all((key is None) == (member is None) for key, member in pairs)
 
 
 def drop(landing: Path, name: str, text: str, day: int) -> None:

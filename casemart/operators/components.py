@@ -61,16 +61,19 @@ def _reduced(links: DataFrame, links_per_task: int) -> DataFrame:
         for batch in batches:
             held.append(batch)
             if sum(map(len, held)) >= links_per_task:
-                yield _forest(pa.Table.from_batches(held))
+                yield spanning_stars(pa.Table.from_batches(held))
                 held = []
         if held:
-            yield _forest(pa.Table.from_batches(held))
+            yield spanning_stars(pa.Table.from_batches(held))
 
     return links.mapInArrow(reduce_chunks, "node bigint, root bigint")
 
 
-def _forest(links: pa.Table) -> pa.RecordBatch:
-    """Hook each link's larger root under its smaller one, and shorten paths, until all agree."""
+def spanning_stars(links: pa.Table) -> pa.RecordBatch:
+    """Within a task: each linked `node` with the least `root` that these links let it reach.
+
+    Each link's larger root is hooked under its smaller one, and paths shortened, until all agree.
+    """
     nodes, ends = np.unique(np.stack([end.to_numpy() for end in links]), return_inverse=True)
     ends = ends.reshape(2, -1)
     root = np.arange(len(nodes))

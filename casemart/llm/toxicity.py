@@ -27,11 +27,13 @@ THRESHOLD = 0.3
 # A word also counts under its first so many bytes, which its inflections and compounds share.
 _STEM_BYTES = (4, 6)
 
-# The G statistic that chance exceeds once in 10,000 terms.
+# A term needs the G statistic that chance exceeds once in 10,000, and must explain this share of
+# the labels' entropy, which the rare words of a few near copies do not.
 _LEAST_EVIDENCE = 15.1
+_LEAST_GAIN = 0.005
 
 # The weight of a standing vote for "clean", so that a few distant examples do not decide.
-_DOUBT = 0.5
+_DOUBT = 5
 
 _SCORES = (
     "score double, predicted int, "
@@ -169,14 +171,15 @@ def _telling_terms(examples: DataFrame, most: int) -> np.ndarray:
     totals = examples.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
     all_toxic, all_clean = map(F.lit, totals)
     toxic, clean = F.sum("toxic"), F.sum("clean")
+    before = entropy(all_toxic, all_clean)
     left = entropy(toxic, clean) + entropy(all_toxic - toxic, all_clean - clean)
     ranked = (
         examples.select("text", "toxic")
         .mapInArrow(count_holders, "term bigint, toxic bigint, clean bigint")
         .groupBy("term")
-        .agg((2 * (entropy(all_toxic, all_clean) - left)).alias("evidence"))
-        .where(F.col("evidence") >= _LEAST_EVIDENCE)
-        .orderBy(F.desc("evidence"), "term")
+        .agg((before - left).alias("gain"))
+        .where((2 * F.col("gain") >= _LEAST_EVIDENCE) & (F.col("gain") >= _LEAST_GAIN * before))
+        .orderBy(F.desc("gain"), "term")
     )
     return np.array([row.term for row in ranked.limit(most).collect()], np.int64)
 

@@ -1,6 +1,7 @@
 """Starter training sets, so that the classifiers work before a team has labelled data of its own.
 
-All are generated from short word lists with a fixed seed. None names a real site or credential.
+All are made up from short word lists with a fixed seed; any likeness to a real site or credential
+is chance.
 """
 
 # Everyday words: of programs and web sites, then German, French and Spanish ones.

@@ -1,6 +1,7 @@
 """A small labelled table of made-up URLs: ordinary sites, and those a corpus usually excludes."""
 
 import random
+import string
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,20 +19,21 @@ UNWANTED_WORDS = """
 """.split()
 
 _SUBDOMAINS = ("", "", "www.", "www.", "m.", "blog.", "en.", "shop.")
-_DOMAINS = ("example.com", "example.net", "example.org", "example", "test")
+_DOMAINS = ("com", "com", "net", "org", "info", "io", "de", "co.uk", "com.br")
 _FOLDERS = ("", "", "en/", "de/", "fr/", "es/", "pt/", "posts/", "2024/05/")
 _ENDINGS = ("", "", "/", ".html", ".php")
 
 
-def labelled_urls(spark: SparkSession, count: int = 3000, seed: int = 0) -> DataFrame:
+def labelled_urls(spark: SparkSession, count: int = 6000, seed: int = 0) -> DataFrame:
     """Rows of `url` and `blocked`. A third are blocked, for a word in their host or their path."""
     draw = random.Random(seed)
 
     def harmless() -> str:
-        if draw.random() < 0.6:
-            return draw.choice(COMMON_WORDS)
-        parts = draw.choices(COMMON_WORDS, k=draw.randint(1, 3))
-        return "".join(word[: draw.randint(1, 4)] for word in parts)
+        """A word, a coinage or mere letters: being unfamiliar must not count against a name."""
+        words = draw.choices(COMMON_WORDS, k=draw.randint(1, 3))
+        coined = "".join(word[: draw.randint(1, 4)] for word in words)
+        letters = "".join(draw.choices(string.ascii_lowercase, k=draw.randint(2, 14)))
+        return draw.choice((words[0], coined, letters))
 
     def name(unwanted: bool) -> str:
         words = [harmless() for _ in range(draw.randint(1, 2))]
@@ -41,9 +43,11 @@ def labelled_urls(spark: SparkSession, count: int = 3000, seed: int = 0) -> Data
 
     def url(blocked: bool) -> str:
         by_path = blocked and draw.random() < 0.3
-        host = f"{draw.choice(_SUBDOMAINS)}{name(blocked and not by_path)}.{draw.choice(_DOMAINS)}"
+        hosted = draw.choice(("", "", f".{harmless()}"))
+        host = f"{name(blocked and not by_path)}{hosted}.{draw.choice(_DOMAINS)}"
         page = name(by_path) if by_path or draw.random() < 0.6 else draw.randrange(100_000)
-        return f"https://{host}/{draw.choice(_FOLDERS)}{page}{draw.choice(_ENDINGS)}"
+        path = f"{draw.choice(_FOLDERS)}{page}{draw.choice(_ENDINGS)}"
+        return f"https://{draw.choice(_SUBDOMAINS)}{host}/{path}"
 
     rows = [(url(i % 3 == 0), i % 3 == 0) for i in range(count)]
     return literal_table(spark, rows, "url string, blocked boolean")

@@ -54,12 +54,9 @@ class UrlModel:
 
     def probability(self, host: Column, path: Column) -> Column:
         weights = constant(self.weights, "array<double>")
-
-        def log_odds(buckets: Column) -> Column:
-            summed = total(F.transform(buckets, lambda bucket: weights[bucket]))
-            return self.bias + summed / F.sqrt(F.greatest(F.size(buckets), F.lit(1)))
-
-        return 1 / (1 + F.exp(-let(_features(host, path, len(self.weights)), log_odds)))
+        buckets = _features(host, path, len(self.weights))
+        log_odds = self.bias + total(F.transform(buckets, lambda bucket: weights[bucket]))
+        return 1 / (1 + F.exp(-log_odds))
 
 
 def host_of(url: Column) -> Column:
@@ -73,7 +70,7 @@ def path_of(url: Column) -> Column:
 
 
 def train_url_model(
-    labelled: DataFrame, max_examples: int = 20_000, buckets: int = 1 << 15, penalty: float = 0.05
+    labelled: DataFrame, max_examples: int = 20_000, buckets: int = 1 << 15, penalty: float = 1.0
 ) -> UrlModel:
     """Fit the classifier on at most `max_examples` rows of `url` and boolean `blocked`.
 
@@ -86,9 +83,8 @@ def train_url_model(
 
     counts = np.array([len(features) for features, _ in examples], int)
     columns = np.fromiter(chain.from_iterable(features for features, _ in examples), int)
-    rows = owners(counts)
     blocked = np.array([label for _, label in examples], float)
-    matrix = Sparse(rows, columns, counts[rows] ** -0.5, (len(examples), buckets))
+    matrix = Sparse(owners(counts), columns, 1.0, (len(examples), buckets))
     weights, biases = fit_logistic(matrix, np.stack([1 - blocked, blocked]), penalty)
     return UrlModel(tuple((weights[1] - weights[0]).round(4).tolist()), float(np.diff(biases)[0]))
 

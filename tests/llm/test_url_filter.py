@@ -57,6 +57,12 @@ def test_accuracy_on_urls_that_it_was_not_trained_on(spark, model):
     assert filter_urls(unseen, model).agg(F.avg(right.cast("int"))).first()[0] > 0.96
 
 
+def test_an_unfamiliar_name_is_no_reason_to_block(spark, model):
+    names = ["en.lexipedia.org/wiki/Spark", "codehub.dev/a/b", "qzkw.ru/a", "x.io/", "muni.gov.ar/"]
+    judged = filter_urls(pages(spark, [f"https://{name}" for name in names]), model)
+    assert max(row.block_probability for row in judged.collect()) < 0.3
+
+
 def test_it_learns_from_the_table_that_it_is_given(spark):
     rows = [(f"http://{name}{i}.test/", name == "zebra") for name in ("zebra", "otter") for i in range(9)]
     labelled = literal_table(spark, [*rows, (None, True), ("x", None)], "url string, blocked boolean")

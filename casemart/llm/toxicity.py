@@ -27,9 +27,10 @@ THRESHOLD = 0.3
 # A word also counts under its first so many bytes, which its inflections and compounds share.
 _STEM_BYTES = (4, 6)
 
-# A term needs the G statistic that chance exceeds once in 10,000, and must explain this share of
-# the labels' entropy, which the rare words of a few near copies do not.
-_LEAST_EVIDENCE = 15.1
+# A term's G statistic must pay for one more parameter, log n by the Bayesian information criterion,
+# and leave what chance exceeds once in 1,000. The term must also explain this share of the labels'
+# entropy, which the rare words of a few near copies do not.
+_LEAST_EVIDENCE = 10.8
 _LEAST_GAIN = 0.005
 
 # The weight of a standing vote for "clean", so that a few distant examples do not decide.
@@ -178,7 +179,8 @@ def _telling_terms(examples: DataFrame, most: int) -> np.ndarray:
         .mapInArrow(count_holders, "term bigint, toxic bigint, clean bigint")
         .groupBy("term")
         .agg((before - left).alias("gain"))
-        .where((2 * F.col("gain") >= _LEAST_EVIDENCE) & (F.col("gain") >= _LEAST_GAIN * before))
+        .where(2 * F.col("gain") >= _LEAST_EVIDENCE + F.log(all_toxic + all_clean))
+        .where(F.col("gain") >= _LEAST_GAIN * before)
         .orderBy(F.desc("gain"), "term")
     )
     return np.array([row.term for row in ranked.limit(most).collect()], np.int64)
@@ -220,8 +222,8 @@ def _vectors(texts: pa.Array, terms: np.ndarray, idf: np.ndarray) -> Sparse:
 
 
 def _toxic_share(found: np.ndarray, similarity: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    """The toxic neighbours' share of the votes, each of which weighs (1 - cosine distance)^2."""
-    votes = similarity**2
+    """The toxic neighbours' share of the votes, each of which weighs (1 - cosine distance)^4."""
+    votes = similarity**4
     return (votes * np.append(toxic, False)[found]).sum(axis=1) / (votes.sum(axis=1) + _DOUBT)
 
 

@@ -49,7 +49,7 @@ def test_the_index_finds_exactly_what_brute_force_does_ties_included(block_size)
 
 
 def test_odd_rows_are_clean_and_insults_are_found_anywhere(spark, model):
-    long_insult = prose(random.Random(1), 60_000) + " Zarfling!"
+    long_insult = "and so on " * 20_000 + "Zarfling!"
     rows = [*corpora.odd_documents(), (None, "you GROBNIKS"), (30, long_insult), (30, long_insult)]
     docs = corpora.with_clashes(documents(spark, rows))
     scored = score_toxicity(docs, model).collect()
@@ -70,7 +70,8 @@ def test_held_out_documents_of_the_sample_corpus(spark, sample_dir):
     held_out = [row for row in rows if row.held_out]
     assert np.mean([row.predicted for row in held_out if row.toxic]) >= 0.6
     assert np.mean([row.predicted for row in held_out if not row.toxic]) <= 0.03
-    assert np.mean([(row.score - row.toxic) ** 2 for row in held_out]) < 0.05
+    squared_error = np.mean([(row.score - row.toxic) ** 2 for row in held_out])
+    assert squared_error < np.var([row.toxic for row in held_out]) / 2
 
 
 def test_held_out_labels_have_no_effect(spark, sample_dir, tmp_path):

@@ -17,7 +17,6 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -168,7 +167,7 @@ def _profile(
             "n_shingles": sizes,
             "digest": pa.array(digests, pa.binary()),
             "prefix": pa.array(prefixes, pa.list_(pa.int64())),
-            "text": pc.if_else(may_link, docs["text"], None),
+            "text": docs["text"].take(pa.array(np.arange(len(docs)), mask=~may_link)),
         }
     )
 

@@ -7,7 +7,8 @@ from operator import or_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casemart.operators.sizing import is_small
+from casemart.operators.sizing import is_scan, is_small
+from casemart.workspace import stored
 
 # No key outside the busiest 1,000 can hold more than 0.1% of the rows.
 HOT_KEYS = 1000
@@ -26,6 +27,9 @@ def look_up_all(rows: DataFrame, lookups: Iterable[tuple[DataFrame, Sequence[str
     result = rows
     for table, on in lookups:
         columns = [*result.columns, *(name for name in table.columns if name not in on)]
+        # A computed table inherits the estimate of its input, so only writing it tells its size.
+        if not is_small(table) and not is_scan(table):
+            table = stored(table)
         if is_small(table):
             result = result.join(F.broadcast(table), list(on), "left")
         else:

@@ -7,7 +7,7 @@ slices are checkpointed because Spark samples their bounds, and would draw other
 
 import json
 from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -84,26 +84,44 @@ def running_totals(
     within: Sequence[str] = (),
 ) -> DataFrame:
     """Add, for each named amount, its sum over the group up to and including each row."""
+    sums = {name: (F.sum, amount) for name, amount in totals.items()}
+    return running(rows, order, sums, within=within)
+
+
+def running(
+    rows: DataFrame,
+    order: Order,
+    aggregates: Mapping[str, tuple[Callable[[Column | str], Column], Column]],
+    *,
+    within: Sequence[str] = (),
+) -> DataFrame:
+    """Add each named (`F.sum`, `F.min` or `F.max`, value) over the group up to and with each row."""
     sliced = range_slices(rows, [*within, *order]).withColumn("_group", F.struct(F.lit(0), *within))
     earlier = Window.partitionBy("_group").orderBy("_slice")
     earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
+    carry = (of(name).over(earlier).alias(name) for name, (of, _) in aggregates.items())
     # Only a slice's first group can have begun in an earlier slice: one row per slice at most.
     carried = (
         sliced.groupBy("_group", "_slice")
-        .agg(*(F.sum(amount).alias(name) for name, amount in totals.items()))
+        .agg(*(of(value).alias(name) for name, (of, value) in aggregates.items()))
         .withColumn("_continues", F.count("*").over(earlier) > 0)
-        .withColumn("_carry", F.struct(*(F.sum(name).over(earlier).alias(name) for name in totals)))
+        .withColumn("_carry", F.struct(*carry))
         .where("_continues")
         .select("_group", "_slice", "_carry")
     )
     so_far = Window.partitionBy("_slice", *within).orderBy(*order)
     so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    sums = (
-        (F.sum(amount).over(so_far) + F.coalesce(f"_carry.{name}", F.lit(0))).alias(name)
-        for name, amount in totals.items()
+    combine = {
+        F.sum: lambda own, before: own + F.coalesce(before, F.lit(0)),
+        F.min: F.least,
+        F.max: F.greatest,
+    }
+    results = (
+        combine[of](of(value).over(so_far), F.col(f"_carry.{name}")).alias(name)
+        for name, (of, value) in aggregates.items()
     )
     with_carry = sliced.join(F.broadcast(carried), ["_group", "_slice"], "left")
-    return with_carry.select(*rows.columns, *sums)
+    return with_carry.select(*rows.columns, *results)
 
 
 def range_slices(rows: DataFrame, order: Order) -> DataFrame:

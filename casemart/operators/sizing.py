@@ -22,6 +22,14 @@ def is_small(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= int(limit)
 
 
+def is_scan(rows: DataFrame) -> bool:
+    """Whether the rows come straight from files, so that the estimate of their size means much."""
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    while plan.nodeName() in ("Project", "Filter"):
+        plan = plan.child()
+    return plan.nodeName() == "LogicalRelation"
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Share a small input among the cores ahead of costly per-row work; leave a large one alone."""
     cores, size = rows.sparkSession.sparkContext.defaultParallelism, estimated_bytes(rows)

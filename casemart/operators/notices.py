@@ -4,6 +4,8 @@ A delivery's `payload` holds an array of records. A record that names a bucket a
 non-empty strings, is a notice of an upload. Nothing here fails on a malformed payload.
 """
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -60,12 +62,22 @@ def reconcile_arrivals(uploads: DataFrame, deliveries: DataFrame) -> DataFrame:
 
 
 def _with_records(deliveries: DataFrame) -> DataFrame:
-    # `from_json` stops at the end of the first value. Reading on through a second one proves that
-    # the payload was neither cut off nor followed by something else.
-    pair = F.concat(F.lit("["), "payload", F.lit(",{}]"))
+    # `from_json` stops at the end of the first value. Reading on to a second one, which no sender
+    # can guess, proves that the payload was neither cut off nor followed by something else.
+    mark = uuid.uuid4().hex
+    pair = F.concat(F.lit("["), "payload", F.lit(f',{{"Records": ["{mark}"]}}]'))
+    is_whole = F.get("pair", 1)["Records"] == F.lit([mark])
+
+    # A string that holds a record's JSON reads like the record. It cannot do without escapes.
+    def if_object(record: Column, index: Column) -> Column:
+        path = F.format_string("$.Records[%d].s3", index)
+        is_object = F.call_function("get_json_object", F.col("payload"), path).isNotNull()
+        return F.when(~F.col("payload").contains("\\") | is_object, record)
+
+    records = F.when(is_whole, F.transform(F.get("pair", 0)["Records"], if_object))
     return (
         deliveries.withColumn("pair", F.from_json(pair, f"array<{PAYLOAD_SCHEMA}>", _STRICT_JSON))
-        .withColumn("records", F.when(F.array_size("pair") == 2, F.get("pair", 0)["Records"]))
+        .withColumn("records", records)
         .drop("payload", "pair")
     )
 

@@ -3,13 +3,14 @@
 from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from casemart.functions.csv_text import is_csv_name
 from casemart.functions.text import file_basename
 from casemart.operators.notices import all_notices, with_first_notice
+from casemart.operators.ordering import running
 from casemart.sources import files
 from casemart.sources.merge_table import MergeTable
 from casemart.sources.tables import append_once
@@ -109,19 +110,29 @@ def missed_triggers(timeline: DataFrame) -> DataFrame:
 
 
 def _recount_triggers(kept: DataFrame, incoming: DataFrame, delay: int) -> DataFrame:
-    entry = [name for name in incoming.columns if name != "deliveries"]
-    entries = kept.select(incoming.columns).unionByName(incoming)
-    slot = Window.partitionBy("bucket", "object_key", "slot")
-
-    def deliveries_up_to(offset: int) -> Column:
-        frame = slot.orderBy("micros").rangeBetween(Window.unboundedPreceding, offset)
-        return F.coalesce(F.sum("deliveries").over(frame), F.lit(0))
+    """Count back in time: an upload's triggers are the deliveries from it on, less those too late.
 
-    delivered_at = F.when(F.col("deliveries") > 0, F.timestamp_micros("micros"))
-    next_delivery = F.min(delivered_at).over(slot.orderBy(F.desc("micros")))
-    return (
-        entries.groupBy(*entry)
+    The running counts are range-partitioned, so a flood on one object is shared among tasks.
+    """
+    entry = [name for name in incoming.columns if name != "deliveries"]
+    is_delivery = F.col("upload_id").isNull()
+    signs = F.when(is_delivery, F.lit([1])).otherwise(F.lit([1, -1]))
+    points = (
+        kept.select(incoming.columns)
+        .unionByName(incoming)
+        .groupBy(*entry)
         .agg(F.sum("deliveries").alias("deliveries"))
-        .withColumn("triggers", deliveries_up_to(delay) - deliveries_up_to(-1))
-        .withColumn("triggered_at", F.when(F.col("triggers") > 0, next_delivery))
+        .withColumn("sign", F.explode(signs))
+        .withColumn("at", F.col("micros") + F.when(F.col("sign") < 0, delay + 1).otherwise(0))
+    )
+    from_here_on = {
+        "later": (F.sum, F.col("deliveries")),
+        "next": (F.min, F.when(is_delivery, F.timestamp_micros("micros"))),
+    }
+    order = [F.desc("at"), F.asc_nulls_first("upload_id")]
+    triggers = F.sum(F.col("sign") * F.col("later"))
+    return (
+        running(points, order, from_here_on, within=["bucket", "object_key", "slot"])
+        .groupBy(*entry, "deliveries")
+        .agg(triggers.alias("triggers"), F.when(triggers > 0, F.min("next")).alias("triggered_at"))
     )

@@ -75,6 +75,8 @@ def payload(*records) -> str:
 
 
 PAYLOADS = [
+    payload(json.dumps(notice("in_a_string.csv")), notice('quoted"é.csv')),
+    payload(notice("before_junk.csv")) + ",{}] junk",
     *(None, "", "null", "[]", "{}", '{"Records": 5}', '{"Event": "TestEvent"}', payload()),
     payload(notice("a/b.csv"))[:-2],
     payload(notice("a/b.csv")) + " trailing",

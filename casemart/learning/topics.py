@@ -1,14 +1,19 @@
-"""Discovering what citizens write about from their own words, without the subject field.
+"""Discovering what citizens write about from their own words, without the subject or the agency.
 
-Most of a letter to an agency is formula: greetings, dates, thanks. The words that carry its topic
-are told apart by being bursty, that is, far likelier to recur within a text than their overall
-frequency predicts (Church and Gale, "Poisson Mixtures", 1995). This needs no stop list. Those
-keywords are then clustered by which agencies receive them (distributional clustering, as in Baker
-and McCallum, 1998), which works even where texts are too short for keywords to occur together.
+Texts are clustered by the cosine of their word counts, so a topic is a set of words that occur
+together. Most of a letter to an agency is formula: greetings, dates, thanks. The words that carry
+its topic are told apart by being bursty, that is, far likelier to recur within a text than their
+overall frequency predicts (Church and Gale, "Poisson Mixtures", 1995), and weigh more for it. This
+needs no stop list. Every word takes part: the model is bounded by hashing, not by dropping any.
 """
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+import json
+from dataclasses import dataclass
+
+import numpy as np
+from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.feature import ElementwiseProduct, HashingTF, Normalizer
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,118 +23,131 @@ from casemart.operators.lookup import look_up
 from casemart.operators.ordering import top_rows
 from casemart.operators.sizing import spread
 from casemart.schema import AGENCY, PROMPT, TYPE
-from casemart.workspace import checkpointed, stored
+from casemart.workspace import stored
 
-# Cases without any keyword are counted under this topic.
+# Cases whose text has no words are counted under this topic.
 NO_TOPIC = 0
 
-# A keyword recurs at least this many times as often as chance predicts, in at least so many texts.
-_LEAST_BURSTINESS = 3.0
-_LEAST_REPEATING_TEXTS = 2
-
-# It is also at least this share of all words, which rules out names and typos and bounds the model.
-_LEAST_SHARE = 1e-6
+# Words are hashed to this many coordinates.
+FEATURES = 1 << 13
 
-# Agencies are hashed to this many coordinates of a keyword's profile.
-_PROFILE_SIZE = 1024
+# The weight of a word that is not bursty, and the recurrence that every word is granted by chance.
+_PLAIN_WEIGHT = 0.05
+_PRIOR_RECURRENCE = 0.002
 _WORDS_IN_LABEL = 5
 
 
-def topic_counts(raw: DataFrame, topics: int = 20, seed: int = 42) -> DataFrame:
+@dataclass(frozen=True)
+class TopicModel:
+    """The weight of each hashed word, and the clusters; none if all texts were alike."""
+
+    weights: np.ndarray
+    clusters: KMeansModel | None
+
+    def assign(self, texts: DataFrame) -> DataFrame:
+        """Add the `topic`, from 1, of each row's `words`."""
+        wordless = texts.where(F.size("words") == 0).withColumn("topic", F.lit(NO_TOPIC))
+        vectors = _with_vectors(texts, self.weights)
+        if self.clusters:
+            found = self.clusters.transform(vectors).withColumn("topic", F.col("prediction") + 1)
+        else:
+            found = vectors.withColumn("topic", F.lit(1))
+        return found.select(wordless.columns).union(wordless)
+
+
+def topic_counts(raw: DataFrame, topics: int = 40, seed: int = 42) -> DataFrame:
     """The `cases` per `topic`, type and agency, with the topic's leading words.
 
-    Each case counts once, under the topic that most of its keywords belong to.
+    Each case counts once, and has a topic if its text has any word.
     """
     cases = clean(spread(raw.select(TYPE, AGENCY, PROMPT)))
-    keywords = learn_topics(cases, topics, seed)
-    labels = (
-        top_rows(keywords, [F.desc("texts"), "word"], _WORDS_IN_LABEL, within=["topic"])
-        .groupBy("topic")
-        .agg(F.sort_array(F.collect_list(F.struct("position", "word")))["word"].alias("leading"))
-        .select("topic", F.array_join("leading", ", ").alias("topic_words"))
-    )
-    counts = assign_topics(cases, keywords).groupBy("topic", TYPE, AGENCY)
-    counts = counts.agg(F.sum("cases").alias("cases"))
-    return look_up(counts, labels, ["topic"]).select("topic", "topic_words", TYPE, AGENCY, "cases")
-
-
-def learn_topics(cases: DataFrame, topics: int, seed: int) -> DataFrame:
-    """Each keyword (`word`) with the number of `texts` that use it and its `topic`, from 1."""
-    usage = checkpointed(_word_usage(cases))
-    overall_share = F.col("share") / usage.agg(F.sum("share")).scalar()
-    by_chance = F.col("share") * overall_share
-    # Square roots of shares make k-means measure the Hellinger distance between distributions.
-    profile = F.transform(
-        F.sequence(F.lit(0), F.lit(_PROFILE_SIZE - 1)),
-        lambda slot: F.sqrt(F.coalesce(F.col("by_slot")[slot], F.lit(0)) / F.col("texts")),
-    )
-    keywords = checkpointed(
-        usage.groupBy("word")
-        .agg(
-            *(F.sum(name).alias(name) for name in ("texts", "repeating", "share", "recurrence")),
-            F.map_from_entries(F.collect_list(F.struct("slot", "texts"))).alias("by_slot"),
-        )
-        .where((F.col("repeating") >= _LEAST_REPEATING_TEXTS) & (overall_share >= _LEAST_SHARE))
-        .where(F.col("recurrence") >= _LEAST_BURSTINESS * by_chance)
-        .select("word", "texts", array_to_vector(profile).alias("features"))
-    )
-    if keywords.count() < 2:
-        return stored(keywords.select("word", "texts", F.lit(1).alias("topic")))
-    clustered = KMeans(k=topics, seed=seed).fit(keywords).transform(keywords)
-    return stored(clustered.select("word", "texts", (F.col("prediction") + 1).alias("topic")))
-
-
-def assign_topics(cases: DataFrame, keywords: DataFrame) -> DataFrame:
-    """The `topic` of each distinct text, type and agency, with the number of such `cases`."""
-    # The null word stands for the case itself, so that one without keywords is still counted.
-    terms = F.array_append(F.coalesce(_words(), F.array()), F.lit(None))
-    mentions = cases.select(
-        F.xxhash64(PROMPT).alias("text_id"), TYPE, AGENCY, F.explode(terms).alias("word")
+    all_words = words(F.coalesce(PROMPT, F.lit("")), shortest=1)
+    texts = stored(cases.select(TYPE, AGENCY, all_words.alias("words")))
+    model = learn_topics(texts, topics, seed)
+    assigned = model.assign(texts)
+    counts = assigned.groupBy("topic", TYPE, AGENCY).agg(F.count("*").alias("cases"))
+    labelled = look_up(counts, stored(_labels(assigned, model.weights)), ["topic"])
+    return labelled.select("topic", "topic_words", TYPE, AGENCY, "cases")
+
+
+def learn_topics(texts: DataFrame, topics: int, seed: int) -> TopicModel:
+    """Find at most so many topics in the `words` of all rows."""
+    weights = _word_weights(texts)
+    vectors = _with_vectors(texts, weights).select("features", "terms")
+    vocabularies = vectors.select(F.xxhash64(F.sort_array(F.array_distinct(_slots()))))
+    topics = vocabularies.distinct().limit(topics).count()
+    if topics < 2:
+        return TopicModel(weights, None)
+    learner = KMeans(k=topics, seed=seed, distanceMeasure="cosine", maxIter=10)
+    return TopicModel(weights, learner.fit(vectors))
+
+
+def _word_weights(texts: DataFrame) -> np.ndarray:
+    """Each slot's inverse frequency times the log of its burstiness.
+
+    Each text weighs the same however long. `share` sums the chance that a word drawn from a text is
+    in the slot, and `recurrence` the chance that two are.
+    """
+
+    # In a text's sorted slots, a slot's count is the distance from its first place to the next's.
+    def place_if_first(slot: Column, place: Column) -> Column:
+        return F.when(~slot.eqNullSafe(F.get("slots", place - 1)), place)
+
+    length = F.size("slots")
+    count = F.coalesce(F.get("places", F.col("rank") + 1), length) - F.col("place")
+    share, share_of_rest = count / length, (count - 1) / F.greatest(length - 1, F.lit(1))
+    usage = (
+        _with_terms(texts)
+        .select(F.sort_array(_slots()).alias("slots"))
+        .withColumn("places", F.array_compact(F.transform("slots", place_if_first)))
+        .select("*", F.posexplode_outer("places").alias("rank", "place"))
+        .groupBy(F.get("slots", "place"))
+        .agg(F.count("*"), F.sum(share), F.sum(share * share_of_rest))
+        .toArrow()
     )
+    slots, holders, shares, recurrences = (column.to_numpy() for column in usage.columns)
+    by_chance = shares**2 / shares.sum()
+    burstiness = (recurrences + _PRIOR_RECURRENCE) / (by_chance + _PRIOR_RECURRENCE)
+    weights = np.zeros(FEATURES)
+    weights[slots] = np.log1p(shares.sum() / holders) * np.maximum(np.log(burstiness), _PLAIN_WEIGHT)
+    return weights
+
+
+def _labels(assigned: DataFrame, weights: np.ndarray) -> DataFrame:
+    """The `topic_words` that carry most weight in each topic's texts."""
+    of_slots = F.from_json(F.lit(json.dumps(weights.round(4).tolist())), "array<double>")
+    weight = F.count("*") * of_slots[_slot(F.hash("word"))]
+    mentions = assigned.select("topic", F.explode(F.array_distinct("words")).alias("word"))
+    weighted = mentions.groupBy("topic", "word").agg(weight.alias("weight"))
+    leading = F.sort_array(F.collect_list(F.struct("position", "word")))["word"]
     return (
-        look_up(mentions, keywords.select("word", "topic"), ["word"])
-        .where(F.col("word").isNull() | F.col("topic").isNotNull())
-        .groupBy("text_id", TYPE, AGENCY, F.coalesce("topic", F.lit(NO_TOPIC)).alias("topic"))
-        .agg(F.count("word").alias("votes"), F.count_if(F.col("word").isNull()).alias("cases"))
-        .groupBy("text_id", TYPE, AGENCY)
-        .agg(
-            F.max_by("topic", F.struct("votes", "topic")).alias("topic"),
-            F.sum("cases").alias("cases"),
-        )
+        top_rows(weighted, [F.desc("weight"), "word"], _WORDS_IN_LABEL, within=["topic"])
+        .groupBy("topic")
+        .agg(F.array_join(leading, ", ").alias("topic_words"))
     )
 
 
-def _word_usage(cases: DataFrame) -> DataFrame:
-    """Per word and hashed agency, sums over texts, each of which weighs the same however long.
+def _with_vectors(texts: DataFrame, weights: np.ndarray) -> DataFrame:
+    steps = (
+        HashingTF(numFeatures=FEATURES, inputCol="terms", outputCol="counts"),
+        ElementwiseProduct(scalingVec=Vectors.dense(weights), inputCol="counts", outputCol="scaled"),
+        Normalizer(inputCol="scaled", outputCol="features"),
+    )
+    rows = _with_terms(texts)
+    for step in steps:
+        rows = step.transform(rows)
+    return rows
+
 
-    `share` sums the chance that a word drawn from the text is this one, and `recurrence` the chance
-    that two are.
-    """
+def _with_terms(texts: DataFrame) -> DataFrame:
+    terms = F.transform("words", lambda word: F.hash(word))
+    return texts.where(F.size("words") > 0).withColumn("terms", terms)
 
-    # In a text's sorted words, a word's count is the distance from its first place to the next's.
-    def place_if_first(word: Column, place: Column) -> Column:
-        return F.when(~word.eqNullSafe(F.get("words", place - 1)), place)
 
-    length, count = F.size("words"), F.col("count")
-    next_place = F.coalesce(F.get("places", F.col("rank") + 1), length)
-    share = count / length
-    share_of_rest = (count - 1) / F.greatest(length - 1, F.lit(1))
-    return (
-        cases.withColumn("slot", F.pmod(F.hash(AGENCY), F.lit(_PROFILE_SIZE)))
-        .withColumn("words", F.sort_array(_words()))
-        .withColumn("places", F.array_compact(F.transform("words", place_if_first)))
-        .select("*", F.posexplode_outer("places").alias("rank", "place"))
-        .dropna(subset="place")
-        .withColumn("count", next_place - F.col("place"))
-        .groupBy(F.get("words", "place").alias("word"), "slot")
-        .agg(
-            F.count("*").alias("texts"),
-            F.count_if(count > 1).alias("repeating"),
-            F.sum(share).alias("share"),
-            F.sum(share * share_of_rest).alias("recurrence"),
-        )
-    )
+def _slots() -> Column:
+    return F.transform("terms", _slot)
 
 
-def _words() -> Column:
-    return words(F.col(PROMPT), shortest=3)
+def _slot(term: Column) -> Column:
+    """Where `HashingTF` counts a term: for integers it has the hash function of SQL."""
+    return F.pmod(F.hash(term), F.lit(FEATURES))

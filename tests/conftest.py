@@ -37,6 +37,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """A realistic data set of some thousand cases."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds the data set sf0.01", returncode=4)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

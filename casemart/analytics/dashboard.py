@@ -13,7 +13,7 @@ from casemart.operators.reshape import stack, union_all, with_weightless_row
 from casemart.operators.sizing import is_small
 from casemart.operators.star import DIM_TYPE, Star
 from casemart.schema import AGENCY, MEASURE, SUBJECT, TYPE
-from casemart.workspace import checkpointed
+from casemart.workspace import checkpointed, stored
 
 # The selector's label for "no filter". Functions take None for that, so a type of this name works.
 ALL_TYPES = "Todos"
@@ -88,7 +88,31 @@ def detail_rows(star: Star, selected: str | None = None) -> DataFrame:
 def overview(star: Star) -> DataFrame:
     """The whole opening page from one scan of the fact, as rows by `panel` and `position`."""
     counts = checkpointed(star.counts_by_key(TYPE, AGENCY))
-    few_types = is_small(star.dimensions[DIM_TYPE])
+    return _opening_page(counts, is_small(star.dimensions[DIM_TYPE]))
+
+
+class DashboardSession:
+    """One visit. The star is read once, as the session starts, and may change or go afterwards."""
+
+    def __init__(self, star: Star):
+        self._view = stored(detail_rows(star))
+        self._counts = checkpointed(self._view.groupBy(TYPE, AGENCY).agg(F.count("*").alias("cases")))
+        self._few_types = is_small(star.dimensions[DIM_TYPE])
+
+    def opening_page(self) -> DataFrame:
+        """The rows of `overview`."""
+        return _opening_page(self._counts, self._few_types)
+
+    def top_agencies(self, selected: str | None) -> DataFrame:
+        """The busiest agencies of a selection, from the session's counts alone."""
+        return top_agencies(self._counts, selected)
+
+    def cases(self, selected: str | None) -> DataFrame:
+        """The data table of a selection."""
+        return of_type(self._view, selected)
+
+
+def _opening_page(counts: DataFrame, few_types: bool) -> DataFrame:
     figures = stack(
         {"position": n, "label": name, "amount": F.col(name)}
         for n, name in enumerate(("cases", "types", "agencies"), 1)

@@ -98,7 +98,7 @@ def agency_name_groups(raw: DataFrame) -> DataFrame:
     """
     spellings = totals_by(cleaned_spellings(raw, AGENCY).where(F.col(AGENCY) != ""), AGENCY)
     names = stored(number_rows(spellings, [F.desc("cases"), AGENCY], "node"))
-    members = _with_roots(names, _links_within_one_edit(names))
+    members = name_groups(names)
     groups = members.groupBy("root").agg(
         F.min_by(AGENCY, "node").alias("canonical_name"),
         F.count("*").alias("spellings"),
@@ -107,6 +107,11 @@ def agency_name_groups(raw: DataFrame) -> DataFrame:
     return look_up(members.select(AGENCY, "cases", "root"), groups, ["root"]).drop("root")
 
 
+def name_groups(names: DataFrame) -> DataFrame:
+    """Add to agency names, each with a bigint `node`, the least node of their group as `root`."""
+    return _with_roots(names, _links_within_one_edit(names))
+
+
 def top_agencies_across_spellings(raw: DataFrame, k: int = TOP_AGENCIES) -> DataFrame:
     """The `k` busiest agencies once their spellings are united.
 

@@ -3,31 +3,46 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from casemart import queries
 from casemart.analytics import dashboard
-from casemart.functions.instants import run_stamp
 from casemart.learning import classifier
-from casemart.operators.quality import trusted_report
-from casemart.plans import exports, merges, quarantine, stages, star_store
-from casemart.schema import AGENCY, TYPE
+from casemart.plans import exports, merges, quarantine, stages, star_maintenance, star_store
 from casemart.session import build_session
-from casemart.sources import catalog, files
-from casemart.sources.landing import scan_landing, watch_landing
+from casemart.sources import catalog, dataset, files
+from casemart.sources.landing import Landing
 from casemart.sources.merge_table import DEFAULT_BUCKETS, MergeTable
 from casemart.sources.tables import read_table, replace_table
-from casemart.streaming import ingestion
+from casemart.streaming import ingestion, requests
 
 Job = Callable[..., None]
 
+_PARAMETER_TYPES = {
+    "string": str,
+    "int": int,
+    "double": float,
+    "date": date.fromisoformat,
+    "timestamp": datetime.fromisoformat,
+}
+
+
+def _parameter(argument: str) -> tuple[str, object]:
+    declared, value = argument.split("=", 1)
+    name, _, kind = declared.partition(":")
+    if kind and kind not in _PARAMETER_TYPES:
+        raise argparse.ArgumentTypeError(f"{kind!r} is not a type of parameters")
+    return name, _PARAMETER_TYPES[kind or "string"](value)
+
+
 _OPTIONS = {
     "input_path": {"required": True, "help": "folder to read"},
     "output_path": {"required": True, "help": "folder to write the job's tables into"},
     "quarantine_path": {"required": True, "help": "folder for what is set aside"},
     "model_path": {"required": True, "help": "output folder of an earlier training"},
+    "router_path": {"required": True, "help": "output folder of an earlier train-router"},
     "at": {"type": datetime.fromisoformat, "help": "run instant, with offset (default: now)"},
     "strict": {"action": "store_true", "help": "fail if any file is refused"},
     "batch_id": {"required": True, "help": "name of this batch; a repeated name adds nothing"},
@@ -36,7 +51,15 @@ _OPTIONS = {
     "case_type": {"help": "drill down into this type (default: all types)"},
     "database": {"default": "casemart", "help": "catalog database of the star's tables"},
     "statement": {"required": True, "help": "SQL query, with :name for each parameter"},
-    "parameters": {"nargs": "*", "default": [], "metavar": "NAME=VALUE"},
+    "parameters": {
+        "nargs": "*",
+        "type": _parameter,
+        "default": [],
+        "metavar": "NAME[:TYPE]=VALUE",
+        "help": f"values of the parameters; a type is one of {', '.join(_PARAMETER_TYPES)}",
+    },
+    "start": {"required": True, "type": datetime.fromisoformat, "help": "first instant, with offset"},
+    "end": {"required": True, "type": datetime.fromisoformat, "help": "first instant that stays"},
     "name": {"required": True, "choices": list(queries.by_name()), "metavar": "QUERY"},
 }
 _JOBS: dict[str, tuple[Job, Sequence[str]]] = {}
@@ -75,8 +98,7 @@ def _raw(spark, input_path, output_path, at, strict):
 @_job("output_path", "at")
 def _trusted(spark, input_path, output_path, at):
     """Clean the raw layer into the trusted layer, and save its quality report."""
-    trusted = stages.run_trusted_stage(spark, input_path, output_path, at)
-    trusted_report(trusted).save(output_path, run_stamp(at))
+    stages.run_trusted_stage(spark, input_path, output_path, at)
 
 
 @_job("output_path")
@@ -85,16 +107,23 @@ def _refined(spark, input_path, output_path):
     stages.run_refined_stage(spark, input_path, output_path)
 
 
-@_job("output_path", "at")
-def _workflow(spark, input_path, output_path, at):
+@_job("output_path", "at", "strict")
+def _workflow(spark, input_path, output_path, at, strict):
     """Run the raw, trusted and refined stages in turn."""
-    stages.run_workflow(spark, input_path, output_path, at)
+    stages.run_workflow(spark, input_path, output_path, at, strict=strict)
+
+
+@_job("output_path")
+def _typed(spark, input_path, output_path):
+    """Load a CSV file or a landing folder into a table with inferred column types."""
+    stages.run_typed_load(spark, input_path, output_path)
 
 
 @_job("output_path", "quarantine_path", "at")
 def _salvage(spark, input_path, output_path, quarantine_path, at):
     """Load the sound records of a landing folder, and quarantine the damaged ones."""
-    quarantine.salvage_records(scan_landing(spark, input_path), output_path, quarantine_path, at)
+    uploads = Landing(spark, input_path).uploads()
+    quarantine.salvage_records(uploads, output_path, quarantine_path, at)
 
 
 @_job("output_path", "quarantine_path", "at")
@@ -112,11 +141,22 @@ def _append_star(spark, input_path, output_path, batch_id):
     star_store.append_to_star(cases, output_path, batch_id)
 
 
-@_job("output_path", "buckets")
-def _merge_cases(spark, input_path, output_path, buckets):
+@_job()
+def _unite_agencies(spark, input_path):
+    """Merge the spellings of each agency in a star into one member."""
+    star_maintenance.unite_agencies(spark, input_path)
+
+
+@_job("output_path", "start", "end")
+def _withdraw(spark, input_path, output_path, start, end):
+    """Move a period's loads out of a star into an archive."""
+    star_maintenance.withdraw_loads(spark, input_path, output_path, start, end)
+
+
+@_job("output_path")
+def _merge_cases(spark, input_path, output_path):
     """Merge a raw layer into the table of current cases."""
-    table = MergeTable(spark, output_path, "current_cases", buckets)
-    merges.merge_cases(table, _raw_layer(spark, input_path))
+    merges.merge_cases(merges.current_cases(spark, output_path), _raw_layer(spark, input_path))
 
 
 @_job("output_path", "buckets")
@@ -135,17 +175,31 @@ def _watch(spark, input_path, output_path, every):
 @_job("output_path", "every")
 def _watch_trusted(spark, input_path, output_path, every):
     """Append every CSV file of a landing folder to a trusted table, exactly once."""
-    uploads = watch_landing(spark, input_path)
+    uploads = Landing(spark, input_path)
     ingestion.append_to_trusted(uploads, output_path, every).awaitTermination()
 
 
+@_job("output_path", "every")
+def _mirror(spark, input_path, output_path, every):
+    """Keep a raw table in step with a landing folder whose files may be sent again."""
+    ingestion.mirror_uploads(Landing(spark, input_path), output_path, every).awaitTermination()
+
+
+@_job("output_path", "every")
+def _load_requested(spark, input_path, output_path, every):
+    """Load the uploads of a data set folder that its notifications name."""
+    events = dataset.table_stream(spark, input_path, "arrival_events")
+    uploads = dataset.upload_archive(spark, input_path)
+    requests.load_on_notification(events, uploads, output_path, every).awaitTermination()
+
+
 @_job("case_type")
 def _dashboard(spark, input_path, case_type):
     """Print the dashboard of a star."""
-    star = star_store.open_star(spark, input_path)
-    dashboard.overview(star).orderBy("panel", "position").show(200, truncate=False)
-    dashboard.top_agencies(star.counts_by_key(TYPE, AGENCY), case_type).show(truncate=False)
-    dashboard.detail_rows(star, case_type).show(truncate=60)
+    session = dashboard.DashboardSession(star_store.open_star(spark, input_path))
+    session.opening_page().orderBy("panel", "position").show(200, truncate=False)
+    session.top_agencies(case_type).show(truncate=False)
+    session.cases(case_type).show(truncate=60)
 
 
 @_job("output_path")
@@ -167,8 +221,7 @@ def _sql(spark, input_path, output_path, database, statement, parameters):
     """Run SQL on a star and save the result."""
     star_store.require_ready(spark, input_path)
     catalog.register_folders(spark, input_path, database)
-    values = dict(parameter.split("=", 1) for parameter in parameters)
-    catalog.run_sql(spark, database, statement, values, output_path).show()
+    catalog.run_sql(spark, database, statement, dict(parameters), output_path).show()
 
 
 @_job("output_path")
@@ -191,6 +244,13 @@ def _score(spark, input_path, output_path, model_path):
     replace_table(scored, output_path, classifier.PREDICTIONS_TABLE)
 
 
+@_job("output_path", "model_path", "router_path")
+def _suggest(spark, input_path, output_path, model_path, router_path):
+    """Add the saved type model's and router's suggestions to each row of a raw layer."""
+    scored = classifier.suggest(_raw_layer(spark, input_path), model_path, router_path)
+    replace_table(scored, output_path, classifier.PREDICTIONS_TABLE)
+
+
 @_job("output_path", "name")
 def _query(spark, input_path, output_path, name):
     """Run a named query on a data set folder and save the result."""

@@ -34,6 +34,7 @@ MISSING_TOKENS = (
     "null",
 )
 BYTE_ORDER_MARK = "\ufeff"
+CSV_SUFFIX = ".csv"
 
 # A field is any number of adjacent "..." spans, then plain text; two spans meet at a doubled quote.
 # The first pattern cannot fail and the second gives nothing back, so matching is linear and needs
@@ -45,7 +46,7 @@ _RECORD = rf"(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
 
 def is_csv_name(name: Column) -> Column:
     """Whether a file of this name is taken for CSV; the suffix must be in lower case."""
-    return name.endswith(".csv")
+    return name.endswith(CSV_SUFFIX)
 
 
 def without_byte_order_mark(text: Column) -> Column:

@@ -34,18 +34,21 @@ EVALUATION_FILE = "evaluation.json"
 
 @dataclass(frozen=True)
 class TextClassifier:
-    """Naive Bayes over the words of a case's text and subject. The commonest label is first."""
+    """Naive Bayes over the words of a case's text and subject. The commonest label is first.
+
+    One that had no cases to learn from has neither labels nor a model, and predicts null.
+    """
 
     labels: list[str]
-    model: NaiveBayesModel
+    model: NaiveBayesModel | None
 
     @classmethod
-    def fit(cls, cases: DataFrame, label: str) -> "TextClassifier | None":
-        """Learn a label that has few values from all the cases; None if there are no cases."""
+    def fit(cls, cases: DataFrame, label: str) -> "TextClassifier":
+        """Learn a label that has few values from all the cases."""
         counted = frequencies(cases, label).collect()
         labels = [row[label] for row in sorted(counted, key=lambda row: (-row.cases, row[label]))]
         if not labels:
-            return None
+            return cls([], None)
         index = F.array_position(F.lit(labels), F.col(label)) - 1
         examples = _with_features(cases).select("_features", index.alias("label"))
         # The complement form (Rennie et al., 2003) does not favour labels with many examples.
@@ -56,15 +59,20 @@ class TextClassifier:
     def load(cls, spark: SparkSession, path: str) -> "TextClassifier":
         """A classifier that `save` stored."""
         labels = json.loads(files.read_text(spark, files.child(path, "labels.json")))
-        return cls(labels, NaiveBayesModel.load(files.child(path, "naive_bayes")))
+        model = NaiveBayesModel.load(files.child(path, "naive_bayes")) if labels else None
+        return cls(labels, model)
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the classifier, replacing an earlier one."""
-        self.model.write().overwrite().save(files.child(path, "naive_bayes"))
+        if self.model:
+            self.model.write().overwrite().save(files.child(path, "naive_bayes"))
         files.write_text(spark, files.child(path, "labels.json"), [json.dumps(self.labels)])
 
     def predict(self, cases: DataFrame) -> DataFrame:
         """Add each case's `predicted` label and the `confidence` in it, from 0 to 1."""
+        if not self.model:
+            types = {"predicted": "string", "confidence": "double"}
+            return cases.withColumns({name: F.lit(None).cast(types[name]) for name in types})
         return self.model.transform(_with_features(cases)).select(
             *cases.columns,
             F.get(F.lit(self.labels), F.col("prediction").cast("int")).alias("predicted"),
@@ -99,23 +107,34 @@ def train_and_score(raw: DataFrame, label: str, classes: list[str], output_dir:
     cases = clean(spread(raw.select(CASE_ID, label, PROMPT, SUBJECT)))
     cases = cases.withColumn("role", _role(F.col(label).isin(classes)))
     classifier = TextClassifier.fit(cases.where(F.col("role") == "train"), label)
-    if classifier:
-        classifier.save(spark, files.child(output_dir, MODEL_FOLDER))
-        scored = classifier.predict(cases)
-    else:
-        nothing = F.lit(None)
-        scored = cases.withColumns(
-            {"predicted": nothing.cast("string"), "confidence": nothing.cast("double")}
-        )
-    scored = scored.select(CASE_ID, label, "role", "predicted", "confidence")
+    classifier.save(spark, files.child(output_dir, MODEL_FOLDER))
+    scored = classifier.predict(cases).select(CASE_ID, label, "role", "predicted", "confidence")
     predictions = replace_table(scored, output_dir, PREDICTIONS_TABLE)
 
-    evaluation = _evaluate(predictions, label, classifier.labels[0] if classifier else None)
+    evaluation = _evaluate(predictions, label, next(iter(classifier.labels), None))
     files.write_text(spark, files.child(output_dir, EVALUATION_FILE), [json.dumps(evaluation)])
     log.info("%s classifier: %s", label, evaluation)
     return predictions
 
 
+def suggest(load: DataFrame, types_dir: str, router_dir: str) -> DataFrame:
+    """Add the `suggested_type`, its `confidence` and the `suggested_agency` to each raw row.
+
+    The models are read from the folders that `classify_types` and `route_to_agencies` wrote.
+    """
+    types, router = (
+        TextClassifier.load(load.sparkSession, files.child(folder, MODEL_FOLDER))
+        for folder in (types_dir, router_dir)
+    )
+    routed = router.predict(load).drop("confidence").withColumnRenamed("predicted", "_agency")
+    return types.predict(routed).select(
+        *load.columns,
+        F.col("predicted").alias("suggested_type"),
+        "confidence",
+        F.col("_agency").alias("suggested_agency"),
+    )
+
+
 def _role(is_labelled: Column) -> Column:
     held_out = F.col(CASE_ID) % HOLD_OUT_EVERY == 0
     return F.when(is_labelled, F.when(held_out, "test").otherwise("train")).otherwise("unlabelled")

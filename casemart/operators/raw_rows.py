@@ -1,6 +1,6 @@
 """Binding CSV records to the columns of the raw layer, by the names in their own file's header."""
 
-from itertools import count
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,21 +15,16 @@ from casemart.schema import (
     TRANSFORMED_AT,
     TYPE,
     exact_column,
+    unique_names,
 )
 
-# A table with more columns than this is unusable, and is far more likely a file without a header.
-MOST_UNKNOWN_COLUMNS = 2000
-
 _HEADER_NAME = "header_name"
 
 
 def unknown_names(uploads: DataFrame) -> list[str]:
     """The header names, other than the source columns, that any of these checked uploads has."""
     names = uploads.select(F.explode(_unknown_in_header())).distinct()
-    found = sorted(row[0] for row in names.limit(MOST_UNKNOWN_COLUMNS + 1).collect())
-    if len(found) > MOST_UNKNOWN_COLUMNS:
-        raise ValueError(f"the uploads have over {MOST_UNKNOWN_COLUMNS} unknown columns")
-    return found
+    return sorted(row[0] for row in names.collect())
 
 
 def source_values(records: DataFrame) -> DataFrame:
@@ -50,38 +45,46 @@ def raw_rows(records: DataFrame, stamp: Column, *more: Column) -> DataFrame:
     return source_values(records).withColumns(added).select(*RAW_COLUMNS, *more)
 
 
-def unknown_columns(names: list[str]) -> list[Column]:
-    """A column of records for each unknown header name.
+def unknown_columns(names: Sequence[str]) -> list[Column]:
+    """`header_columns` for names that join the columns of the layers."""
+    return header_columns(names, (*RAW_COLUMNS, TRANSFORMED_AT, INSTANT), {})
+
+
+def header_columns(
+    names: Sequence[str], reserved: Sequence[str], types: Mapping[str, str]
+) -> list[Column]:
+    """A column of records for each header name, as text unless `types` has one for it.
 
-    Column names must differ in more than case, so a name that is empty or already taken gets a
-    number. The name as it was sent is kept in the column's metadata.
+    The columns get `unique_names`, and keep the name as it was sent in their metadata.
     """
-    taken = {"", *(name.lower() for name in (*RAW_COLUMNS, TRANSFORMED_AT, INSTANT))}
-    columns = []
-    for name in names:
-        candidates = (name if n == 1 else f"{name}_{n}" for n in count(1))
-        free = next(candidate for candidate in candidates if candidate.lower() not in taken)
-        taken.add(free.lower())
-        columns.append(_value(name).alias(free, metadata={_HEADER_NAME: name}))
-    return columns
+    return [
+        _value(name).cast(types.get(name, "string")).alias(unique, metadata={_HEADER_NAME: name})
+        for name, unique in zip(names, unique_names(names, reserved))
+    ]
+
+
+def header_cells(table: DataFrame, data_type: str = "string") -> Column:
+    """A map of the table's `header_columns` that have this type, by their names as sent."""
+    fields = [
+        field
+        for field in table.schema
+        if _HEADER_NAME in field.metadata and field.dataType.simpleString() == data_type
+    ]
+    names = F.lit([field.metadata[_HEADER_NAME] for field in fields]).cast("array<string>")
+    values = F.array(*(exact_column(field.name) for field in fields)).cast(f"array<{data_type}>")
+    return F.map_from_arrays(names, values)
 
 
 def unknown_fields() -> Column:
-    """A record's unknown fields as one map, for tables whose schema cannot grow."""
+    """A record's `unknown_fields` as one map, for tables whose schema cannot grow."""
     names = _unknown_in_header()
-    return F.map_from_arrays(names, F.transform(names, _value))
+    return F.map_from_arrays(names, F.transform(names, _value)).alias("unknown_fields")
 
 
 def unknown_value_counts(layer: DataFrame) -> DataFrame:
     """The `records` of a stored layer per unknown column, by its name as sent, value and type."""
-    unknown = [field for field in layer.schema if _HEADER_NAME in field.metadata]
-    values = F.map_from_arrays(
-        F.lit([field.metadata[_HEADER_NAME] for field in unknown]),
-        F.array(*(exact_column(field.name) for field in unknown)),
-    )
-    cells = F.explode(values.cast("map<string,string>")).alias("column_name", "column_value")
     return (
-        layer.select(cells, TYPE)
+        layer.select(F.explode(header_cells(layer)).alias("column_name", "column_value"), TYPE)
         .dropna(subset="column_value")
         .groupBy("column_name", "column_value", TYPE)
         .agg(F.count("*").alias("records"))

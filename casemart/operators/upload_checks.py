@@ -11,6 +11,7 @@ from casemart.sources.csv_uploads import (
     LONG_RECORD,
     NOT_CSV,
     OPEN_QUOTE,
+    UPLOAD,
     CheckedUploads,
     is_accepted,
     is_star_ready,
@@ -44,6 +45,12 @@ def file_verdicts(checked: CheckedUploads) -> DataFrame:
     )
 
 
+def record_counts(checked: CheckedUploads) -> DataFrame:
+    """Each upload with its verdict and, if it is accepted, its number of `records`."""
+    in_piece = F.when(is_accepted(), F.size(csv_text.split_records(F.col("text"))))
+    return checked.pieces.groupBy(*UPLOAD, "verdict").agg((F.sum(in_piece) - 1).alias("records"))
+
+
 def record_fault() -> Column:
     """Why a record of a damaged upload cannot be loaded, or null if it can."""
     unfinished = (F.col("verdict") == OPEN_QUOTE) & csv_text.ends_inside_quote(F.col("record"))

@@ -1,6 +1,6 @@
 """Stored tables that new loads are merged into, in any order and as often as they are sent."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casemart.functions.instants import utc_month
@@ -21,6 +21,7 @@ from casemart.schema import (
     TYPE,
     require_columns,
 )
+from casemart.sources.folding_table import FoldingTable
 from casemart.sources.merge_table import MergeTable
 from casemart.sources.tables import read_table
 from casemart.workspace import checkpointed, stored
@@ -40,12 +41,17 @@ def merge_file_loads(table: MergeTable, raw: DataFrame) -> None:
     table.merge(clean(raw), [SOURCE_FILE], _latest_loads)
 
 
-def merge_cases(table: MergeTable, raw: DataFrame) -> None:
-    """Merge rows into a table with one row per case: its latest, and when it was first seen."""
+def current_cases(spark: SparkSession, folder: str) -> FoldingTable:
+    """The folder's table with one row per case: its latest, and when it was first seen."""
+    return FoldingTable(spark, folder, "current_cases", _latest_cases)
+
+
+def merge_cases(table: FoldingTable, raw: DataFrame) -> None:
+    """Merge rows into the table of `current_cases`."""
     cases = with_instant(clean(raw))
     require_columns(cases, [CASE_ID, STAMP, *CASE_STATE], "merging cases")
     incoming = cases.select(CASE_ID, *CASE_STATE, INSTANT, F.col(INSTANT).alias(FIRST_SEEN))
-    table.merge(incoming, [CASE_ID], _latest_cases)
+    table.add(_latest_cases(incoming))
 
 
 def merge_agencies(raw: DataFrame, refined_dir: str, fact: DataFrame) -> DataFrame:
@@ -108,10 +114,9 @@ def _latest_loads(kept: DataFrame, incoming: DataFrame) -> DataFrame:
     )
 
 
-def _latest_cases(kept: DataFrame, incoming: DataFrame) -> DataFrame:
+def _latest_cases(cases: DataFrame) -> DataFrame:
     return (
-        kept.unionByName(incoming)
-        .groupBy(CASE_ID)
+        cases.groupBy(CASE_ID)
         .agg(
             F.max(F.struct(INSTANT, *CASE_STATE)).alias("latest"),
             F.min(FIRST_SEEN).alias(FIRST_SEEN),

@@ -26,10 +26,11 @@ def salvage_records(
 ) -> DataFrame:
     """Load every sound record, also of damaged files, and return the quarantine of the others.
 
-    A quarantined record keeps its text, and says how many records of its file were loaded.
+    A quarantined record keeps its text, and says how many records of its file were loaded. Of a
+    large file's unclosed quote only the first megabytes are kept; the rest stays in the file.
     """
     has_usable_header = F.col("verdict").isin(ACCEPTED, OPEN_QUOTE, LONG_RECORD)
-    readable = check_uploads(uploads).where(has_usable_header)
+    readable = check_uploads(uploads, remember=True).where(has_usable_header)
     unknown = unknown_columns(unknown_names(readable.uploads))
     sound = readable.records().where((F.col("verdict") == ACCEPTED) | record_fault().isNull())
     replace_table(raw_rows(sound, F.lit(run_stamp(at)), *unknown), raw_dir, RAW_TABLE)

@@ -8,35 +8,39 @@ import json
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casemart.functions.instants import run_stamp
 from casemart.operators.cleaning import to_trusted, with_instant
 from casemart.operators.profile import frequencies, row_counts
-from casemart.operators.quality import raw_report
+from casemart.operators.quality import raw_report, trusted_report
 from casemart.operators.raw_rows import raw_rows, unknown_columns, unknown_names
 from casemart.operators.star import DIM_TYPE, Star, preview
 from casemart.plans.star_store import STAR_INPUT, rebuild_star
 from casemart.schema import TYPE, require_columns
 from casemart.session import concurrently
 from casemart.sources import files
+from casemart.sources.csv_reader import as_table
 from casemart.sources.csv_uploads import (
     UPLOAD,
+    CheckedUploads,
     check_uploads,
     is_accepted,
     is_star_ready,
     require_all,
 )
-from casemart.sources.landing import scan_landing
+from casemart.sources.landing import Landing, as_landing
 from casemart.sources.tables import read_table, replace_table
 
 log = logging.getLogger(__name__)
 
 RAW_TABLE = "raw_cases.parquet"
 UPLOAD_LOG = "upload_log.parquet"
+TYPED_TABLE = "typed_cases.parquet"
+TYPED_UPLOAD_LOG = "typed_upload_log.parquet"
 TRUSTED_TABLE = "trusted_cases.parquet"
 TYPE_DISTRIBUTION = "type_distribution.parquet"
 RUN_SUMMARY = "run_summary.json"
@@ -63,7 +67,7 @@ class Lake:
 
 def run_raw_stage(
     spark: SparkSession,
-    landing: str,
+    landing: Landing | str,
     raw_dir: str,
     at: datetime | None = None,
     *,
@@ -74,41 +78,72 @@ def run_raw_stage(
 
     Rows get lineage stamps and safety labels, and unknown columns pass through. Beside the table go
     its quality report and a log of each file's verdict. A file that is malformed or has no type
-    column adds no rows; if `strict`, it fails the run and the layer's rows stay as they were.
+    column adds no rows. If it is the one file named, or if `strict`, it fails the run, which then
+    writes nothing.
     """
-    stamp = run_stamp(at)
-    checked = check_uploads(scan_landing(spark, landing))
+    landing = as_landing(spark, landing)
+    checked = check_uploads(landing.uploads(), remember=True)
     admitted = is_star_ready() if star_ready_only else is_accepted()
-    verdicts = checked.uploads.select(*UPLOAD, "verdict", admitted.alias("loaded"), "header")
-    verdicts = replace_table(verdicts.hint("rebalance"), raw_dir, UPLOAD_LOG)
-    if strict:
-        require_all(verdicts, F.col("loaded"))
+    if strict or files.is_file(spark, landing.path):
+        require_all(checked.uploads, admitted)
+    return write_raw_layer(checked, admitted, raw_dir, run_stamp(at))
+
 
+def write_raw_layer(checked: CheckedUploads, admitted: Column, raw_dir: str, stamp: str) -> DataFrame:
+    """Replace the raw layer with the records of those checked uploads that are `admitted`."""
+    verdicts = checked.uploads.select(*UPLOAD, "verdict", admitted.alias("loaded"), "header")
     unknown = unknown_columns(unknown_names(verdicts.where("loaded")))
     rows = raw_rows(checked.where(admitted).records(), F.lit(stamp), *unknown)
     raw = replace_table(rows, raw_dir, RAW_TABLE)
-    raw_report(raw).save(raw_dir, stamp)
     outcome = F.when(F.col("loaded"), "loaded").when(is_accepted(), "not_star_ready")
     outcomes = verdicts.groupBy(outcome.otherwise(F.col("verdict"))).count()
-    _summarize(spark, raw_dir, rows=raw.count, files=lambda: dict(outcomes.collect()))
+    _close(
+        raw.sparkSession,
+        raw_dir,
+        lambda: raw_report(raw).save(raw_dir, stamp),
+        lambda: replace_table(verdicts.hint("rebalance"), raw_dir, UPLOAD_LOG),
+        rows=raw.count,
+        files=lambda: dict(outcomes.collect()),
+    )
     return raw
 
 
+def run_typed_load(spark: SparkSession, landing: Landing | str, output_dir: str) -> DataFrame:
+    """Replace a table of the accepted CSV files, each column with the type that its values fit.
+
+    If the one file named is refused, the run fails and writes nothing.
+    """
+    landing = as_landing(spark, landing)
+    checked = check_uploads(landing.uploads(), remember=True)
+    if files.is_file(spark, landing.path):
+        require_all(checked.uploads, is_accepted())
+    typed = as_table(checked.where(is_accepted()), infer_types=True)
+    replace_table(checked.uploads.select(*UPLOAD, "verdict"), output_dir, TYPED_UPLOAD_LOG)
+    return replace_table(typed, output_dir, TYPED_TABLE)
+
+
 def run_trusted_stage(
     spark: SparkSession, raw_dir: str, trusted_dir: str, at: datetime | None = None
 ) -> DataFrame:
     """Clean the raw layer into the trusted layer, row for row, and return its table.
 
-    The distribution of cleaned types is stored beside the table, and its head is in the summary.
+    Beside the table go its quality report and the distribution of cleaned types, whose head is in
+    the summary.
     """
+    at = at or datetime.now(timezone.utc)
     cleaned = to_trusted(read_table(spark, raw_dir, RAW_TABLE), at)
     trusted = replace_table(cleaned, trusted_dir, TRUSTED_TABLE)
-    types = replace_table(frequencies(trusted, TYPE), trusted_dir, TYPE_DISTRIBUTION)
-    _summarize(
+
+    def commonest_types() -> dict[str, int]:
+        types = replace_table(frequencies(trusted, TYPE), trusted_dir, TYPE_DISTRIBUTION)
+        return dict(types.dropna().orderBy(F.desc("cases"), TYPE).take(20))
+
+    _close(
         spark,
         trusted_dir,
+        lambda: trusted_report(trusted).save(trusted_dir, run_stamp(at)),
         rows=trusted.count,
-        commonest_types=lambda: dict(types.dropna().orderBy(F.desc("cases"), TYPE).take(20)),
+        commonest_types=commonest_types,
     )
     return trusted
 
@@ -116,7 +151,7 @@ def run_trusted_stage(
 def run_refined_stage(spark: SparkSession, trusted_dir: str, refined_dir: str) -> Star:
     """Rebuild the star from the trusted layer and return it as written."""
     star = rebuild_star(read_star_input(spark, trusted_dir), refined_dir)
-    _summarize(
+    _close(
         spark,
         refined_dir,
         rows=lambda: dict(row_counts(star.tables()).collect()),
@@ -132,17 +167,27 @@ def read_star_input(spark: SparkSession, trusted_dir: str) -> DataFrame:
     return with_instant(trusted.select(*STAR_INPUT))
 
 
-def run_workflow(spark: SparkSession, landing: str, root: str, at: datetime | None = None) -> Star:
+def run_workflow(
+    spark: SparkSession,
+    landing: Landing | str,
+    root: str,
+    at: datetime | None = None,
+    *,
+    strict: bool = False,
+) -> Star:
     """Take landed CSV files through all three layers. A stage that fails stops the run."""
     lake = Lake(root)
-    run_raw_stage(spark, landing, lake.raw, at, star_ready_only=True)
-    run_trusted_stage(spark, lake.raw, lake.trusted)
+    run_raw_stage(spark, landing, lake.raw, at, star_ready_only=True, strict=strict)
+    run_trusted_stage(spark, lake.raw, lake.trusted, at)
     return run_refined_stage(spark, lake.trusted, lake.refined)
 
 
-def _summarize(spark: SparkSession, folder: str, **figures: Callable[[], object]) -> None:
-    """Work out a stage's few closing figures, log them and save them with its output."""
-    summary = concurrently(spark, lambda name: figures[name](), figures)
+def _close(
+    spark: SparkSession, folder: str, *outputs: Callable[[], object], **figures: Callable[[], object]
+) -> None:
+    """Write a stage's side outputs while working out its closing figures; log and save those."""
+    results = concurrently(spark, lambda job: job(), [*outputs, *figures.values()])
+    summary = {name: results[job] for name, job in figures.items()}
     log.info("wrote %s: %s", folder, summary)
     document = json.dumps(summary, indent=2, ensure_ascii=False)
     files.write_text(spark, files.child(folder, RUN_SUMMARY), [document])

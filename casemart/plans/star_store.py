@@ -4,15 +4,21 @@ A rebuild renumbers the members, so new dimensions must never be read with the o
 file in the star's folder is cleared before the first table is replaced and set after the last, and
 `open_star` refuses a star that is between the two. For readers that go straight to the folders, the
 old fact is emptied before any dimension changes.
+
+A rewrite derives new tables from the stored ones, so it cannot simply be run again. It stages them
+while the star is still served, records what is left to do, and only then swaps them in.
 """
 
 import json
 import uuid
 from collections.abc import Iterable, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from casemart.operators.reshape import no_rows, union_all
 from casemart.operators.star import (
     DIMENSIONS,
     FACT_TABLE,
@@ -29,10 +35,15 @@ from casemart.session import concurrently
 from casemart.sources import files
 from casemart.sources.tables import (
     append_once,
-    finish_append,
+    batch_name,
+    batch_path,
+    has_batch,
+    publish_batch,
+    published_batches,
     read_table,
     replace_table,
-    was_staged,
+    table_path,
+    write_batch,
 )
 
 STAR_INPUT = (TYPE, AGENCY, PROMPT_LABEL, RESPONSE_LABEL, STAMP, SUBJECT)
@@ -40,6 +51,8 @@ STAR_INPUT = (TYPE, AGENCY, PROMPT_LABEL, RESPONSE_LABEL, STAMP, SUBJECT)
 _STATE_FILE = "_state"
 _STARTING, _REPLACING, _READY = "starting", "replacing", "ready"
 _FACT_KEYS_FILE = f"{FACT_TABLE}/_largest_keys.json"
+_FACT_BATCHES_FILE = f"{FACT_TABLE}/_earlier_batches.json"
+_REWRITE = "_rewrite"
 
 
 class StarNotReadyError(RuntimeError):
@@ -57,6 +70,8 @@ def open_star(spark: SparkSession, refined_dir: str) -> Star:
 
 def is_ready(spark: SparkSession, refined_dir: str) -> bool:
     """Whether the folder holds a whole star."""
+    if _plan(spark, refined_dir):
+        return False
     state = files.read_text(spark, files.child(refined_dir, _STATE_FILE))
     if state is None:
         return files.exists(spark, files.child(refined_dir, FACT_TABLE))
@@ -66,7 +81,7 @@ def is_ready(spark: SparkSession, refined_dir: str) -> bool:
 def require_ready(spark: SparkSession, refined_dir: str) -> None:
     """Fail unless the folder holds a whole star."""
     if not is_ready(spark, refined_dir):
-        raise StarNotReadyError(f"{refined_dir} holds no finished star; run the refined stage")
+        raise StarNotReadyError(f"{refined_dir} holds no finished star; rerun the job that stopped")
 
 
 def save_star(star: Star, refined_dir: str) -> Star:
@@ -78,7 +93,8 @@ def save_star(star: Star, refined_dir: str) -> Star:
 def ensure_star(spark: SparkSession, refined_dir: str) -> None:
     """Start an empty star in a folder that has never held one."""
     state = files.read_text(spark, files.child(refined_dir, _STATE_FILE))
-    if state == _STARTING or (state is None and not is_ready(spark, refined_dir)):
+    has_fact = files.exists(spark, files.child(refined_dir, FACT_TABLE))
+    if state == _STARTING or (state is None and not has_fact and not _plan(spark, refined_dir)):
         _set_state(spark, refined_dir, _STARTING)
         empty = empty_star(spark)
         _finish(empty.fact, _write_dimensions(empty.dimensions, refined_dir), refined_dir)
@@ -97,6 +113,62 @@ def rebuild_dimensions(cases: DataFrame, refined_dir: str) -> Dimensions:
     return _write_dimensions(built, refined_dir)
 
 
+def rewrite_star(
+    star: Star,
+    refined_dir: str,
+    tables: Mapping[str, DataFrame],
+    archive_dir: str | None = None,
+    archived: Mapping[str, DataFrame] | None = None,
+) -> Star:
+    """Replace some of the stored star's `tables`, and append rows to its archive, all or nothing.
+
+    Returns the star afterwards. After a stop it is either as it was, or not served until
+    `finish_rewrite` has run.
+    """
+    spark, staging, archived = star.fact.sparkSession, files.child(refined_dir, _REWRITE), archived or {}
+    additions = [
+        (archive_dir, name, len(published_batches(spark, table_path(archive_dir, name))))
+        for name in archived
+    ]
+    jobs = [partial(replace_table, rows, staging, name) for name, rows in tables.items()]
+    jobs += [partial(write_batch, archived[place[1]], *place) for place in additions]
+    # Keys that leave the star stay reserved, and batches that it took are still not taken again.
+    keys = partial(largest_keys, union_all(star.tables().values()), DIMENSIONS)
+    largest = concurrently(spark, lambda job: job(), [*jobs, keys])[keys]
+    for key, reserved in (_saved_keys(spark, refined_dir) or {}).items():
+        largest[key] = max(reserved, largest.get(key, reserved))
+    plan = {
+        "schemas": {name: rows.schema.toNullable().jsonValue() for name, rows in tables.items()},
+        "additions": additions,
+        "keys": largest,
+        "batches": _earlier_batches(spark, refined_dir)
+        + published_batches(spark, table_path(refined_dir, FACT_TABLE)),
+    }
+    _set_plan(spark, refined_dir, plan)
+    finish_rewrite(spark, refined_dir)
+    return open_star(spark, refined_dir)
+
+
+def finish_rewrite(spark: SparkSession, refined_dir: str) -> None:
+    """Carry out what is left of a rewrite that was decided on, if there is one."""
+    staging = files.child(refined_dir, _REWRITE)
+    if not (plan := _plan(spark, refined_dir)):
+        return
+    for place in plan["additions"]:
+        publish_batch(spark, *place)
+    waiting = [name for name in plan["schemas"] if files.exists(spark, table_path(staging, name))]
+    # Whoever reads the folders directly finds no fact while its dimensions change.
+    for name in sorted(waiting, key=lambda name: name != FACT_TABLE):
+        replace_table(no_rows(spark, StructType.fromJson(plan["schemas"][name])), refined_dir, name)
+    for name in sorted(plan["schemas"], key=lambda name: name == FACT_TABLE):
+        if name in waiting:
+            files.move(spark, table_path(staging, name), batch_path(refined_dir, name, _REWRITE))
+        publish_batch(spark, refined_dir, name, _REWRITE)
+    for file, content in ((_FACT_KEYS_FILE, plan["keys"]), (_FACT_BATCHES_FILE, plan["batches"])):
+        files.write_text(spark, files.child(refined_dir, file), [json.dumps(content)])
+    _set_plan(spark, refined_dir, None)
+
+
 def append_to_star(cases: DataFrame, refined_dir: str, batch_id: int | str) -> None:
     """Add a batch of cases without renumbering a member or rewriting a fact row.
 
@@ -104,8 +176,9 @@ def append_to_star(cases: DataFrame, refined_dir: str, batch_id: int | str) -> N
     Running a batch again, also after a stop, doubles nothing. There must be one writer at a time.
     """
     spark = cases.sparkSession
-    if was_staged(spark, refined_dir, FACT_TABLE, batch_id):
-        finish_append(spark, refined_dir, FACT_TABLE, batch_id)
+    require_ready(spark, refined_dir)
+    rewritten = batch_name(batch_id) in _earlier_batches(spark, refined_dir)
+    if rewritten or has_batch(spark, refined_dir, FACT_TABLE, batch_id):
         return
     dimensions = _open_dimensions(spark, refined_dir)
     grown = add_members(cases, dimensions, _keys_in_use(spark, refined_dir), refined_dir)
@@ -155,6 +228,8 @@ def _open_dimensions(spark: SparkSession, refined_dir: str) -> Dimensions:
 
 def _withdraw(spark: SparkSession, refined_dir: str) -> None:
     _set_state(spark, refined_dir, _REPLACING)
+    if _plan(spark, refined_dir):
+        _set_plan(spark, refined_dir, None)
     if files.exists(spark, files.child(refined_dir, FACT_TABLE)):
         replace_table(empty_star(spark).fact, refined_dir, FACT_TABLE)
 
@@ -174,13 +249,32 @@ def _finish(fact: DataFrame, dimensions: Dimensions, refined_dir: str) -> Star:
 
 def _keys_in_use(spark: SparkSession, refined_dir: str) -> dict[str, int]:
     """The fact's largest keys, scanned for once: later appends only use keys of the dimensions."""
-    path = files.child(refined_dir, _FACT_KEYS_FILE)
+    keys = _saved_keys(spark, refined_dir)
+    if keys is None:
+        keys = largest_keys(read_table(spark, refined_dir, FACT_TABLE), DIMENSIONS)
+        files.write_text(spark, files.child(refined_dir, _FACT_KEYS_FILE), [json.dumps(keys)])
+    return keys
+
+
+def _saved_keys(spark: SparkSession, refined_dir: str) -> dict[str, int] | None:
     try:
-        return json.loads(files.read_text(spark, path) or "")
+        return json.loads(files.read_text(spark, files.child(refined_dir, _FACT_KEYS_FILE)) or "")
     except json.JSONDecodeError:
-        keys = largest_keys(read_table(spark, refined_dir, FACT_TABLE), DIMENSIONS)
-        files.write_text(spark, path, [json.dumps(keys)])
-        return keys
+        return None
+
+
+def _earlier_batches(spark: SparkSession, refined_dir: str) -> list[str]:
+    """The batches that were appended before the fact was last rewritten."""
+    return json.loads(files.read_text(spark, files.child(refined_dir, _FACT_BATCHES_FILE)) or "[]")
+
+
+def _plan(spark: SparkSession, refined_dir: str) -> dict | None:
+    return files.read_state(spark, files.child(refined_dir, _REWRITE)).get("plan")
+
+
+def _set_plan(spark: SparkSession, refined_dir: str, plan: dict | None) -> None:
+    path = files.child(refined_dir, _REWRITE)
+    files.write_state(spark, path, files.read_state(spark, path) | {"plan": plan})
 
 
 def _set_state(spark: SparkSession, refined_dir: str, state: str) -> None:

@@ -1,25 +1,31 @@
 """Landed CSV files: checking them and loading them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from casemart.operators import upload_checks
 from casemart.operators.notices import reconcile_arrivals
-from casemart.operators.raw_rows import source_values, unknown_value_counts
+from casemart.operators.raw_rows import header_cells, source_values, unknown_value_counts
 from casemart.plans.quarantine import salvage_records
-from casemart.plans.stages import Lake, run_raw_stage, run_trusted_stage, run_workflow
+from casemart.plans.stages import (
+    Lake,
+    run_raw_stage,
+    run_trusted_stage,
+    run_typed_load,
+    run_workflow,
+)
 from casemart.queries import INGESTED_AT, TRANSFORMED_AT
 from casemart.schema import RAW_COLUMNS, SOURCE_COLUMNS
+from casemart.sources.csv_reader import RECORD, SPARK_TYPES
 from casemart.sources.csv_uploads import CheckedUploads, check_uploads, is_accepted
 from casemart.sources.dataset import table, upload_archive
-from casemart.sources.landing import restore_landing
+from casemart.sources.landing import Landing, restore_landing
 from casemart.workspace import new_folder
 
 
-def restored_landing(spark: SparkSession, data_dir: str) -> str:
+def restored_landing(spark: SparkSession, data_dir: str) -> Landing:
     """A new landing folder that holds the data set's archived uploads as files."""
-    landing = new_folder(spark, "landing")
-    restore_landing(upload_archive(spark, data_dir), landing)
-    return landing
+    return restore_landing(upload_archive(spark, data_dir), new_folder(spark, "landing"))
 
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,6 +49,24 @@ def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     return upload_checks.inferred_schemas(_checked(spark, data_dir))
 
 
+def csv_typed_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the accepted uploads with inferred column types; returns each stored value by itself."""
+    typed = run_typed_load(spark, restored_landing(spark, data_dir), new_folder(spark, "typed"))
+
+    def cells(kind: str) -> Column:
+        def described(cell: Column) -> Column:
+            values = (
+                (cell["value"] if other == kind else F.lit(None)).cast(stored).alias(f"{other}_value")
+                for other, stored in SPARK_TYPES.items()
+            )
+            return F.struct(cell["key"].alias("column_name"), F.lit(kind).alias("data_type"), *values)
+
+        entries = F.map_entries(header_cells(typed, SPARK_TYPES[kind]))
+        return F.transform(F.filter(entries, lambda cell: cell["value"].isNotNull()), described)
+
+    return typed.select(*RECORD, F.inline(F.concat(*map(cells, SPARK_TYPES))))
+
+
 def csv_record_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the sound records, also of damaged files; returns the records that were set aside."""
     quarantined = salvage_records(

@@ -1,24 +1,27 @@
 """Merging new loads into what is already stored, instead of rebuilding it."""
 
-from collections.abc import Callable
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casemart.analytics import audits
 from casemart.operators.cleaning import clean, with_instant
+from casemart.operators.reshape import union_all
 from casemart.operators.star import DIM_AGENCY, FACT_TABLE
-from casemart.plans import merges
+from casemart.plans import merges, star_maintenance
 from casemart.plans.exports import export_case_history
 from casemart.plans.star_store import append_to_star
 from casemart.queries.modelling import copied_star, dim_agency
-from casemart.schema import AGENCY, CASE_ID, LOAD, SUBJECT, TYPE
+from casemart.schema import AGENCY, CASE_ID, INSTANT, LOAD, SUBJECT, TYPE
 from casemart.sources.dataset import published_star, raw_cases
 from casemart.sources.merge_table import MergeTable
 from casemart.sources.tables import came_with_batch, read_table, replace_table
 from casemart.workspace import new_folder
 
 NEW_LOADS = "new-loads"
+WITHDRAWN_FROM = datetime.fromisoformat("2024-02-10T00:00:00+00:00")
+WITHDRAWN_UNTIL = datetime.fromisoformat("2024-04-05T00:00:00+00:00")
 
 
 def star_incremental_append(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,6 +32,26 @@ def star_incremental_append(spark: SparkSession, data_dir: str) -> DataFrame:
     return fact.withColumn("is_new", came_with_batch(NEW_LOADS))
 
 
+def star_agency_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unite each agency's spellings in a copy of the published star; returns its named cases."""
+    return star_maintenance.unite_agencies(spark, copied_star(spark, data_dir)).wide(AGENCY)
+
+
+def star_load_withdrawal(
+    spark: SparkSession,
+    data_dir: str,
+    start: datetime = WITHDRAWN_FROM,
+    end: datetime = WITHDRAWN_UNTIL,
+) -> DataFrame:
+    """Move a period's loads from a copy of the published star to an archive; returns both facts."""
+    refined_dir, archive_dir = copied_star(spark, data_dir), new_folder(spark, "archive")
+    star = star_maintenance.withdraw_loads(spark, refined_dir, archive_dir, start, end)
+    places = {"star": star, "archive": star_maintenance.open_archive(star, archive_dir)}
+    return union_all(
+        cases.wide(INSTANT).withColumn("stored_in", F.lit(place)) for place, cases in places.items()
+    )
+
+
 def dim_agency_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge newly seen agencies into a copy of the published dimension; returns all its members."""
     star, refined_dir = published_star(spark, data_dir), new_folder(spark, "refined")
@@ -43,13 +66,19 @@ def agency_key_remap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def file_reload_replace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the loads into a table in which a file's latest load replaces its earlier ones."""
-    table = _merged_in_batches(raw_cases(spark, data_dir), merges.merge_file_loads)
-    return table.select(CASE_ID, *LOAD, TYPE, AGENCY, SUBJECT)
+    raw = raw_cases(spark, data_dir)
+    table = MergeTable.sized_for(raw, new_folder(spark, "trusted"), "latest_loads")
+    for batch in _in_batches(raw):
+        merges.merge_file_loads(table, batch)
+    return table.read().select(CASE_ID, *LOAD, TYPE, AGENCY, SUBJECT)
 
 
 def case_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the loads into a table of current cases, one row each."""
-    return _merged_in_batches(raw_cases(spark, data_dir), merges.merge_cases)
+    table = merges.current_cases(spark, new_folder(spark, "trusted"))
+    for batch in _in_batches(raw_cases(spark, data_dir)):
+        merges.merge_cases(table, batch)
+    return table.read()
 
 
 def case_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,10 +94,7 @@ def monthly_summary_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return merges.summary_changes(summary.read(), NEW_LOADS)
 
 
-def _merged_in_batches(raw: DataFrame, merge: Callable[[MergeTable, DataFrame], None]) -> DataFrame:
-    """Merge all loads into a new table, in two batches of whole loads that ignore their order."""
-    table = MergeTable.sized_for(raw, new_folder(raw.sparkSession, "trusted"), "cases")
+def _in_batches(raw: DataFrame) -> list[DataFrame]:
+    """All rows as two batches of whole loads, which ignore the loads' order."""
     goes_first = F.xxhash64(*LOAD) < 0
-    merge(table, raw.where(goes_first))
-    merge(table, raw.where(~goes_first))
-    return table.read()
+    return [raw.where(goes_first), raw.where(~goes_first)]

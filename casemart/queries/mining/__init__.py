@@ -4,6 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from casemart.analytics import estimates, search, similarity
 from casemart.learning import classifier, clusters, forecast, topics
+from casemart.operators.cleaning import clean
+from casemart.queries.landing import csv_scan
+from casemart.schema import AGENCY, PROMPT, SUBJECT, TYPE
+from casemart.session import concurrently
+from casemart.sources.csv_reader import RECORD
 from casemart.sources.dataset import published_star, raw_cases
 from casemart.sources.tables import replace_table
 from casemart.workspace import new_folder
@@ -69,6 +74,18 @@ def agency_router(spark: SparkSession, data_dir: str) -> DataFrame:
     return predictions.withColumnRenamed("predicted", "predicted_agency").drop("confidence")
 
 
+def case_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save both models, then score the uploads with them; returns each record's suggestions."""
+    raw = raw_cases(spark, data_dir)
+    folders = {
+        classifier.classify_types: new_folder(spark, "types"),
+        classifier.route_to_agencies: new_folder(spark, "router"),
+    }
+    concurrently(spark, lambda train: train(raw, folders[train]), folders)
+    load = clean(csv_scan(spark, data_dir).select(*RECORD, TYPE, AGENCY, PROMPT, SUBJECT))
+    return classifier.suggest(load, *folders.values()).drop(PROMPT, SUBJECT)
+
+
 def agency_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four clusters of agencies by their mix of case types."""
     return clusters.cluster_agencies(published_star(spark, data_dir))

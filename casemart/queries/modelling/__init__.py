@@ -1,6 +1,6 @@
 """Building the star, storing it and opening it to SQL users."""
 
-import uuid
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,11 +11,11 @@ from casemart.operators.profile import frequencies, row_counts
 from casemart.operators.star import DIM_AGENCY, DIM_SAFETY, DIM_TIME, DIM_TYPE, Dimension
 from casemart.plans import star_store
 from casemart.plans.exports import export_wide_table
-from casemart.plans.stages import TRUSTED_TABLE, read_star_input, run_refined_stage
+from casemart.plans.stages import read_star_input, run_refined_stage, run_trusted_stage
+from casemart.queries import TRANSFORMED_AT
 from casemart.schema import AGENCY, CASE_ID, LABEL_OF, LOAD, STAMP, SUBJECT, TYPE, WRONGDOING
 from casemart.sources import catalog
-from casemart.sources.dataset import published_star, raw_cases
-from casemart.sources.tables import replace_table
+from casemart.sources.dataset import published_paths, published_star, raw_cases
 from casemart.workspace import checkpointed, new_folder
 
 # The statement that `sql_over_star` runs, as a user of the catalog would write it.
@@ -139,12 +139,15 @@ def wide_table_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catalog_register(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register the star's folders as tables; returns what the catalog then says of them."""
-    return catalog.describe_database(spark, _registered_star(spark, data_dir))
+    root, database = copied_star(spark, data_dir), _database("refined", data_dir)
+    catalog.register_folders(spark, root, database, new_folder(spark, "database"))
+    return catalog.describe_database(spark, database)
 
 
 def sql_over_star(spark: SparkSession, data_dir: str, case_type: str = WRONGDOING) -> DataFrame:
-    """Run parameterized SQL on the registered star; returns the saved result."""
-    database = _registered_star(spark, data_dir)
+    """Run parameterized SQL on the published star, registered in place; returns the saved result."""
+    database = _database("published", data_dir)
+    catalog.register_tables(spark, published_paths(data_dir), database, new_folder(spark, "database"))
     parameters, results = {"tipo": case_type}, new_folder(spark, "results")
     return catalog.run_sql(spark, database, MONTHLY_CASES_OF_TYPE, parameters, results)
 
@@ -156,11 +159,9 @@ def copied_star(spark: SparkSession, data_dir: str) -> str:
     return refined_dir
 
 
-def _registered_star(spark: SparkSession, data_dir: str) -> str:
-    """A new database over a copy of the published star."""
-    root, database = copied_star(spark, data_dir), f"cases_{uuid.uuid4().hex}"
-    catalog.register_folders(spark, root, database, new_folder(spark, "database"))
-    return database
+def _database(purpose: str, data_dir: str) -> str:
+    """The name of a data set's database. Reruns use it again, rather than leave one each."""
+    return f"{purpose}_{hashlib.sha256(data_dir.encode()).hexdigest()[:16]}"
 
 
 def _cases(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -178,8 +179,7 @@ def _keyed(spark: SparkSession, data_dir: str, dimensions: dict[Dimension, DataF
 
 
 def _trusted_layer(spark: SparkSession, data_dir: str) -> str:
-    """A new trusted layer with just the columns that the star is built from."""
+    """A new folder with what the trusted stage makes of the data set's raw layer."""
     trusted_dir = new_folder(spark, "trusted")
-    trusted = clean(raw_cases(spark, data_dir)).select(*star_store.STAR_INPUT)
-    replace_table(trusted, trusted_dir, TRUSTED_TABLE)
+    run_trusted_stage(spark, data_dir, trusted_dir, TRANSFORMED_AT)
     return trusted_dir

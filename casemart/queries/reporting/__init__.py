@@ -1,13 +1,22 @@
 """The dashboard and the other reports."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casemart.analytics import agencies, dashboard, rollups, search, trends
 from casemart.functions import text
 from casemart.operators.cleaning import cleaned_spellings
-from casemart.schema import AGENCY, COMPLAINT, PRAISE, TYPE
+from casemart.operators.reshape import no_rows, union_all
+from casemart.schema import AGENCY, COMPLAINT, MEASURE, PRAISE, SUBJECT, TYPE, WRONGDOING
 from casemart.sources.dataset import published_star, raw_cases
+from casemart.workspace import checkpointed
+
+_VISIT = (
+    "step int, selected_type string, panel string, position int, label string, amount bigint, "
+    f"pct double, shown string, {TYPE} string, {AGENCY} string, {SUBJECT} string"
+)
 
 
 def denormalize_star(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,6 +29,25 @@ def dashboard_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.overview(published_star(spark, data_dir))
 
 
+def dashboard_session(
+    spark: SparkSession,
+    data_dir: str,
+    selections: Iterable[str | None] = (COMPLAINT, PRAISE, None, WRONGDOING),
+) -> DataFrame:
+    """A whole visit from one loaded view: the opening page as step 0, then each drill-down."""
+    session = dashboard.DashboardSession(published_star(spark, data_dir))
+    steps = [session.opening_page().withColumn("step", F.lit(0))]
+    for step, selected in enumerate(selections, 1):
+        panels = {
+            "selected_agencies": session.top_agencies(selected).toDF("position", "label", "amount"),
+            "selected_cases": session.cases(selected).withColumnRenamed(MEASURE, "amount"),
+        }
+        for panel, rows in panels.items():
+            marks = {"step": step, "selected_type": selected, "panel": panel}
+            steps.append(rows.withColumns({name: F.lit(value) for name, value in marks.items()}))
+    return union_all([no_rows(spark, _VISIT), *steps])
+
+
 def headline_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of cases, types and agencies."""
     return dashboard.headline_kpis(published_star(spark, data_dir).counts_by_key(TYPE, AGENCY))
@@ -32,7 +60,7 @@ def volume_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def share_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each type's percentage of the cases that have one."""
-    return dashboard.share_by_type(published_star(spark, data_dir).counts_by_key(TYPE))
+    return dashboard.share_by_type(checkpointed(published_star(spark, data_dir).counts_by_key(TYPE)))
 
 
 def type_options(spark: SparkSession, data_dir: str) -> DataFrame:

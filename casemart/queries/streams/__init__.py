@@ -4,17 +4,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from casemart.operators.reshape import no_rows
 from casemart.operators.star import Star
+from casemart.plans.merges import current_cases
 from casemart.plans.stages import RAW_TABLE, TRUSTED_TABLE
 from casemart.plans.star_store import open_star
 from casemart.queries.landing import restored_landing
-from casemart.schema import RAW_SCHEMA
+from casemart.schema import LABEL_OF, RAW_SCHEMA, SOURCE_COLUMNS, SOURCE_FILE
 from casemart.sources import files
-from casemart.sources.dataset import published_star, table, table_stream
+from casemart.sources.dataset import published_star, table, table_stream, upload_archive
 from casemart.sources.merge_table import MergeTable
 from casemart.sources.tables import read_table
-from casemart.streaming import ingestion, monitors, notifications
+from casemart.streaming import ingestion, monitors, notifications, requests
 from casemart.workspace import new_folder
 
+_LOADED = ("record_no", *SOURCE_COLUMNS, SOURCE_FILE, *LABEL_OF.values())
+
 
 def ingest_on_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch a landing folder, each CSV file replacing the raw layer; returns the last snapshot."""
@@ -25,6 +28,21 @@ def ingest_on_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, raw_dir, RAW_TABLE, RAW_SCHEMA)
 
 
+def stream_reupload_replace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Watch a landing folder, each file replacing its own earlier rows; returns the raw table."""
+    raw_dir = new_folder(spark, "raw")
+    ingestion.mirror_uploads(restored_landing(spark, data_dir), raw_dir).awaitTermination()
+    return ingestion.mirrored_records(spark, raw_dir).select("bucket", "object_key", *_LOADED)
+
+
+def load_on_notification(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the objects that notifications name; returns each one's requests, outcome and rows."""
+    events, raw_dir = table_stream(spark, data_dir, "arrival_events"), new_folder(spark, "raw")
+    requests.load_on_notification(events, upload_archive(spark, data_dir), raw_dir).awaitTermination()
+    loads = requests.requested_loads(spark, raw_dir)
+    return loads.select("bucket", "object_key", "upload_id", "outcome", "requests", *_LOADED)
+
+
 def stream_trusted_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append every accepted upload to a trusted table, exactly once; returns the table."""
     uploads = table_stream(spark, data_dir, "landing_files")
@@ -42,8 +60,7 @@ def stream_star_append(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_case_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep one row per case, its latest, as loaded rows stream in; returns the table."""
-    folder = new_folder(spark, "trusted")
-    cases = MergeTable.sized_for(table(spark, data_dir, "raw_cases"), folder, "current_cases")
+    cases = current_cases(spark, new_folder(spark, "trusted"))
     raw = table_stream(spark, data_dir, "raw_cases")
     ingestion.keep_current_cases(raw, cases).awaitTermination()
     return cases.read()

@@ -1,6 +1,7 @@
 """Column names of the case data, which are Portuguese, and the checks made on them."""
 
 from collections.abc import Iterable
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -64,6 +65,16 @@ def require_columns(rows: DataFrame, needed: Iterable[str], purpose: str) -> Non
         raise MissingColumnsError(f"{purpose} needs the missing column(s) {', '.join(missing)}")
 
 
+def unique_names(names: Iterable[str], reserved: Iterable[str] = ()) -> list[str]:
+    """Names that a stored table can have: one that is empty, or taken in any case, gets a number."""
+    taken, unique = {"", *(name.lower() for name in reserved)}, []
+    for name in names:
+        candidates = (name if n == 1 else f"{name}_{n}" for n in count(1))
+        unique.append(next(candidate for candidate in candidates if candidate.lower() not in taken))
+        taken.add(unique[-1].lower())
+    return unique
+
+
 def exact_column(name: str) -> Column:
     """The column with exactly this name, which may hold dots, spaces or backticks."""
     return F.col("`" + name.replace("`", "``") + "`")

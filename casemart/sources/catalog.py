@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from casemart.operators.profile import describe_columns
 from casemart.operators.reshape import union_all
+from casemart.schema import unique_names
 from casemart.session import concurrently
 from casemart.sources import files
 from casemart.sources.tables import replace_table
@@ -27,14 +28,29 @@ def register_folders(
     Schemas and partitions are discovered from the files. Registering again picks up folders that
     were added, moved or rewritten. Who else sees the tables depends on the session's catalog.
     """
+    paths = {}
+    for folder in files.list_names(spark, root, folders=True):
+        if (table := _table_name(folder)) in paths:
+            raise ValueError(f"{paths[table]} and {folder} would both be the table {table}")
+        paths[table] = files.child(root, folder)
+    register_tables(spark, paths, database, database_location)
+    return list(paths)
+
+
+def register_tables(
+    spark: SparkSession,
+    paths: Mapping[str, str],
+    database: str,
+    database_location: str | None = None,
+) -> None:
+    """Make each Parquet file or folder the external table of its name, without copying it."""
     location = f" LOCATION {_string(database_location)}" if database_location else ""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(database)}{location}")
-    paths = {
-        _table_name(folder): files.qualified(spark, files.child(root, folder))
-        for folder in files.list_names(spark, root, folders=True)
-    }
-    concurrently(spark, lambda table: _register(spark, database, table, paths[table]), paths)
-    return list(paths)
+
+    def register(table: str) -> None:
+        _register(spark, database, table, files.qualified(spark, paths[table]))
+
+    concurrently(spark, register, paths)
 
 
 def describe_database(spark: SparkSession, database: str) -> DataFrame:
@@ -56,7 +72,10 @@ def run_sql(
     parameters: Mapping[str, object],
     results_dir: str,
 ) -> DataFrame:
-    """Run a query with `:name` parameters; its result is saved as a new table and read back."""
+    """Run a query with `:name` parameters; its result is saved as a new table and read back.
+
+    A column whose name an earlier one has, as after `SELECT *` over a join, gets a number.
+    """
     previous = spark.catalog.currentDatabase()
     spark.catalog.setCurrentDatabase(_identifier(database))
     try:
@@ -65,7 +84,7 @@ def run_sql(
         spark.catalog.setCurrentDatabase(previous)
     name = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex}.parquet"
     log.info("saving the result as %s", files.child(results_dir, name))
-    return replace_table(result, results_dir, name)
+    return replace_table(result.toDF(*unique_names(result.columns)), results_dir, name)
 
 
 def _table_name(folder: str) -> str:
@@ -81,13 +100,14 @@ def _register(spark: SparkSession, database: str, table: str, path: str) -> None
         if (
             unquote(details["Location"]) == path
             and not (partitioned or "# Partition Information" in details)
-            and spark.table(name).schema == spark.read.parquet(path).schema
+            and spark.table(name).schema == spark.read.parquet(path, recursiveFileLookup=True).schema
         ):
             spark.catalog.refreshTable(name)
             return
         # Dropping an external table removes its definition and none of its files.
         spark.sql(f"DROP TABLE {name}")
-    spark.catalog.createTable(name, path, "parquet")
+    # Appended batches lie in subfolders, which are no partitions.
+    spark.catalog.createTable(name, path, "parquet", recursiveFileLookup=str(not partitioned))
     if partitioned:
         spark.catalog.recoverPartitions(name)
 

@@ -16,12 +16,18 @@ from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
 from casemart.functions import csv_text
 from casemart.sources import files
+from casemart.sources.folders import open_unchanged
 
 BLOCK_BYTES = 2 << 20
 
 
-def record_ranges(uploads: DataFrame, block_bytes: int) -> DataFrame:
-    """For uploads with a `path` and a `length`: byte ranges `start` to `stop` of whole records."""
+def record_ranges(uploads: DataFrame, block_bytes: int, tail_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """For uploads with a `path` and a `length`: byte ranges `start` to `stop` of whole records.
+
+    Each also says whether its file `is_utf8`. A quote that never closes makes the rest of its file
+    one unfinished value, of any size, that cannot be loaded. It is read for `tail_bytes` beyond the
+    block in which it opens.
+    """
     starts = F.sequence(F.lit(0).cast("bigint"), F.col("length") - 1, F.lit(block_bytes))
     blocks = uploads.withColumn("start", F.explode(starts))
     blocks = read_ranges(blocks.withColumn("stop", F.col("start") + block_bytes))
@@ -32,6 +38,8 @@ def record_ranges(uploads: DataFrame, block_bytes: int) -> DataFrame:
         *uploads.columns,
         "offset",
         F.octet_length("content").alias("bytes"),
+        F.is_valid_utf8(F.col("content").cast("string")).alias("is_utf8"),
+        F.replace(text, F.lit('""')).contains('"').alias("has_lone_quote"),
         rest_of_record.alias("rest_of_record"),
         csv_text.ends_inside_quote(text).alias("opens"),
         csv_text.ends_inside_quote(quoted).alias("stays_open"),
@@ -45,15 +53,19 @@ def record_ranges(uploads: DataFrame, block_bytes: int) -> DataFrame:
     start = F.when(~F.col("starts_open"), F.col("offset")).when(
         F.col("rest_of_record") <= F.col("bytes"), F.col("offset") + F.col("rest_of_record")
     )
+    file = in_file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    leaves_quote = ~F.col("starts_open") | F.col("has_lone_quote")
+    settled = F.max(F.when(leaves_quote, F.col("offset") + F.col("bytes"))).over(file)
+    end = F.least(settled + tail_bytes, "length")
     return (
         summaries.where(F.col("bytes") > 0)
         .withColumn("flips", F.count_if(opens & ~stays_open).over(in_file))
         .withColumn("ends_open", (F.coalesce(forced, F.lit(0)) + flips) % 2 == 1)
         .withColumn("starts_open", F.lag("ends_open", 1, False).over(in_file))
-        .withColumn("start", start)
+        .withColumns({"start": start, "end": end, "is_utf8": F.bool_and("is_utf8").over(file)})
         .where(F.col("start").isNotNull())
-        .withColumn("stop", F.coalesce(F.lead("start").over(in_file), "length"))
-        .select(*uploads.columns, "start", "stop")
+        .withColumn("stop", F.coalesce(F.lead("start").over(in_file), "end"))
+        .select(*uploads.columns, "is_utf8", "start", "stop")
     )
 
 
@@ -74,7 +86,8 @@ def range_text() -> Column:
 def _read_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for row in (batch.slice(n, 1) for batch in batches for n in range(len(batch))):
         system, path = files.open_in_task(row["path"][0].as_py())
-        with system.open_input_file(path) as stream:
+        length, micros = row["length"][0].as_py(), row["modified"][0].value
+        with open_unchanged(system, path, length, micros) as stream:
             start, stop = (_line_start(stream, row[end][0].as_py()) for end in ("start", "stop"))
             content = stream.read_at(max(stop - start, 0), start)
         with_offset = row.append_column("offset", pa.array([start], pa.int64()))

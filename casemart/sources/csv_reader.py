@@ -1,32 +1,47 @@
-"""Reading CSV files as one table, for a look at them outside the layers."""
+"""Reading CSV files as one table with the columns of their headers, outside the layers."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from casemart.operators.raw_rows import source_values, unknown_columns, unknown_names
+from casemart.operators.raw_rows import header_columns
 from casemart.operators.upload_checks import narrowest_type
-from casemart.schema import SOURCE_COLUMNS, exact_column
-from casemart.sources.csv_uploads import check_uploads, is_accepted, require_all
-from casemart.sources.landing import scan_landing
+from casemart.schema import SOURCE_COLUMNS
+from casemart.sources.csv_uploads import CheckedUploads, check_uploads, is_accepted, require_all
+from casemart.sources.landing import Landing
 
-_SPARK_TYPES = {"boolean": "boolean", "integer": "bigint", "double": "double"}
+RECORD = ("upload_id", "record_no")
+
+# Spark's type for each inferred one. A column without values is text.
+SPARK_TYPES = {"boolean": "boolean", "integer": "bigint", "double": "double", "string": "string"}
 
 
 def read_csv(spark: SparkSession, path: str, infer_types: bool = False) -> DataFrame:
-    """The source columns, then all others, of a CSV file or a folder of them.
+    """`as_table` for a CSV file or a folder of them. One that cannot be ingested is an error."""
+    checked = check_uploads(Landing(spark, path).uploads(), remember=True)
+    require_all(checked.uploads, is_accepted())
+    return as_table(checked, infer_types).drop(*RECORD)
+
+
+def as_table(checked: CheckedUploads, infer_types: bool) -> DataFrame:
+    """Each record's `upload_id` and `record_no`, then every column that any header has.
 
-    A file that cannot be ingested is an error. Values are text unless `infer_types` asks for a
-    further pass, which gives each column the narrowest type that fits all of its values.
+    Values are text unless `infer_types` asks for a further pass, which gives each column the
+    narrowest type that fits its values in all files together.
     """
-    checked = check_uploads(scan_landing(spark, path))
-    require_all(checked.uploads, is_accepted())
-    others = unknown_columns(unknown_names(checked.uploads))
-    rows = source_values(checked.records()).select(*SOURCE_COLUMNS, *others)
-    if not infer_types:
-        return rows
-    inferred = rows.agg(*(narrowest_type(exact_column(name)) for name in rows.columns)).first()
-    return rows.select(
-        *(
-            exact_column(name).cast(_SPARK_TYPES.get(kind, "string")).alias(name)
-            for name, kind in zip(rows.columns, inferred)
-        )
+    found = {row[0] for row in checked.uploads.select(F.explode("header")).distinct().collect()}
+    names = [name for name in SOURCE_COLUMNS if name in found] + sorted(found - {*SOURCE_COLUMNS})
+    types = _inferred_types(checked) if infer_types else {}
+    return checked.records().select(*RECORD, *header_columns(names, RECORD, types))
+
+
+def _inferred_types(checked: CheckedUploads) -> dict[str, str]:
+    counted = F.transform(
+        "header",
+        lambda name, n: F.struct(
+            name.alias("name"),
+            F.when(F.array_position("header", name) == n + 1, F.get("values", n)).alias("value"),
+        ),
     )
+    cells = checked.records().select(F.inline(counted)).dropna()
+    kinds = cells.groupBy("name").agg(narrowest_type(F.col("value"))).collect()
+    return {name: SPARK_TYPES[kind] for name, kind in kinds}

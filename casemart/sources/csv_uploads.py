@@ -6,11 +6,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casemart.functions import csv_text
+from casemart.operators.lookup import look_up
 from casemart.operators.reshape import union_all
 from casemart.schema import AGENCY, LABEL_OF, SUBJECT, TYPE
 from casemart.sources import csv_blocks
+from casemart.sources.folders import with_content
 from casemart.sources.landing import split_by_size
-from casemart.workspace import checkpointed
+from casemart.workspace import checkpointed, stored
 
 # Verdicts on an upload, in the order in which they are tried.
 NOT_CSV = "not_csv"
@@ -43,6 +45,12 @@ class CheckedUploads:
         """The uploads that meet a condition on the columns of `uploads`."""
         return CheckedUploads(self.uploads.where(condition), self.pieces.where(condition))
 
+    def only(self, chosen: DataFrame) -> "CheckedUploads":
+        """The uploads whose `upload_id` a table lists, once each."""
+        marks = stored(chosen.select("upload_id", F.lit(True).alias("is_chosen")))
+        marked = (look_up(rows, marks, ["upload_id"]) for rows in (self.uploads, self.pieces))
+        return CheckedUploads(*(rows.where("is_chosen").drop("is_chosen") for rows in marked))
+
     def records(self, with_header: bool = False) -> DataFrame:
         """One row per record: `record_no`, the `record` as text, `fields` and their `values`."""
         split = F.posexplode(csv_text.split_records(F.col("text"))).alias("index", "record")
@@ -56,14 +64,17 @@ class CheckedUploads:
         )
 
 
-def check_uploads(uploads: DataFrame, block_bytes: int = csv_blocks.BLOCK_BYTES) -> CheckedUploads:
+def check_uploads(
+    uploads: DataFrame, block_bytes: int = csv_blocks.BLOCK_BYTES, *, remember: bool = False
+) -> CheckedUploads:
     """Judge each upload of a landing folder or an archive table.
 
     An upload of ordinary size is checked where it is read, without a shuffle. A large one is
-    checked and read in blocks, by many tasks.
+    checked and read in blocks, by many tasks. A job that uses the result more than once has it
+    `remember` the verdicts, so that each file is validated only once, now.
     """
     ordinary, large = split_by_size(uploads)
-    whole = _check_whole(ordinary)
+    whole = _check_whole(ordinary, remember)
     if large is None:
         return whole
     cut = _check_in_blocks(large, block_bytes)
@@ -103,22 +114,31 @@ def _verdict(is_utf8: Column, well_formed: Column, open_quote: Column) -> Column
     return F.explode(F.array(verdict))
 
 
-def _check_whole(uploads: DataFrame) -> CheckedUploads:
-    described = [name for name in uploads.columns if name != "content"]
-    text = F.col("text")
-    csv_content = F.when(csv_text.is_csv_name(F.col("object_key")), F.col("content"))
-    decoded = F.try_validate_utf8(csv_content.cast("string"))
-    well_formed = csv_text.is_well_formed(text, F.size("header"))
-    pieces = (
-        uploads.select(*described, decoded.alias("text"))
-        .withColumn("text", csv_text.without_byte_order_mark(text))
-        .withColumn("header", csv_text.header_names(text))
-        .withColumn(
-            "verdict", _verdict(text.isNotNull(), well_formed, csv_text.ends_inside_quote(text))
+def _check_whole(uploads: DataFrame, remember: bool) -> CheckedUploads:
+    text, are_files = F.col("text"), "content" not in uploads.columns
+
+    def with_text(rows: DataFrame) -> DataFrame:
+        csv_content = F.when(csv_text.is_csv_name(F.col("object_key")), F.col("content"))
+        return (
+            (with_content(rows) if are_files else rows)
+            .withColumn("text", F.try_validate_utf8(csv_content.cast("string")))
+            .withColumn("text", csv_text.without_byte_order_mark(text))
+            .drop("content")
         )
-        .withColumn("first_record", F.lit(0).cast("bigint"))
-    )
-    return CheckedUploads(pieces.select(*described, "header", "verdict"), pieces)
+
+    well_formed = csv_text.is_well_formed(text, F.size("header"))
+    verdict = _verdict(text.isNotNull(), well_formed, csv_text.ends_inside_quote(text))
+    pieces = with_text(uploads).withColumn("header", csv_text.header_names(text))
+    pieces = pieces.withColumn("verdict", verdict)
+    judged = pieces.drop("text")
+    if remember and are_files:
+        judged = checkpointed(judged)
+        pieces = with_text(judged)
+    elif remember:
+        judged = stored(judged)
+        findings = judged.select("upload_id", "header", "verdict")
+        pieces = with_text(look_up(uploads, findings, ["upload_id"]))
+    return CheckedUploads(judged, pieces.withColumn("first_record", F.lit(0).cast("bigint")))
 
 
 def _check_in_blocks(uploads: DataFrame, block_bytes: int) -> CheckedUploads:
@@ -132,7 +152,7 @@ def _check_in_blocks(uploads: DataFrame, block_bytes: int) -> CheckedUploads:
             *uploads.columns,
             "start",
             "stop",
-            F.is_valid_utf8(F.col("content").cast("string")).alias("is_utf8"),
+            "is_utf8",
             csv_text.header_names(text).alias("header"),
             csv_text.ends_inside_quote(text).alias("open_quote"),
             F.size("records").alias("records"),
@@ -146,7 +166,6 @@ def _check_in_blocks(uploads: DataFrame, block_bytes: int) -> CheckedUploads:
     ranges = checkpointed(
         findings.withColumns(
             {
-                "is_utf8": F.bool_and("is_utf8").over(file),
                 "header": F.first("header", ignorenulls=True).over(file),
                 "open_quote": F.bool_or("open_quote").over(file),
                 "width": F.max("width").over(file),

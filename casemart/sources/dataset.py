@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from casemart.operators.star import DIMENSIONS, Star
+from casemart.operators.star import DIMENSIONS, FACT_TABLE, Star
 from casemart.schema import SOURCE_COLUMNS, SOURCE_FILE, STAMP
 from casemart.sources import files
 from casemart.sources.tables import read_table
@@ -60,3 +60,9 @@ def published_star(spark: SparkSession, data_dir: str) -> Star:
     """The star that was published earlier, which reports read and merges start from."""
     dimensions = {dim: table(spark, data_dir, f"pub_{dim.table}") for dim in DIMENSIONS}
     return Star(table(spark, data_dir, "pub_fato"), dimensions)
+
+
+def published_paths(data_dir: str) -> dict[str, str]:
+    """Where each table of the published star lies, by the name that SQL users know it by."""
+    names = {dim.table: f"pub_{dim.table}" for dim in DIMENSIONS} | {FACT_TABLE: "pub_fato"}
+    return {table: files.child(data_dir, f"{name}.parquet") for table, name in names.items()}

@@ -1,7 +1,9 @@
 """Small files and folder listings on any storage that the Spark session can reach."""
 
+import json
 import re
 from collections.abc import Iterable
+from contextlib import suppress
 from urllib.parse import quote
 
 from pyarrow.fs import FileSystem
@@ -37,6 +39,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file, rather than a folder or nothing, at `path`."""
+    system, location = _locate(spark, path)
+    return system.isFile(location)
+
+
 def list_names(spark: SparkSession, folder: str, *, folders: bool) -> list[str]:
     """The sorted names of a folder's subfolders, or files, without those that Spark hides."""
     system, location = _locate(spark, folder)
@@ -52,7 +60,7 @@ def has_partitions(spark: SparkSession, folder: str) -> bool:
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
-    """Give a file a new path, which must be free."""
+    """Give a file or folder a new path, which must be free."""
     system, location = _locate(spark, source)
     if not system.rename(location, _locate(spark, target)[1]):
         raise OSError(f"could not move {source} to {target}")
@@ -86,6 +94,21 @@ def write_text(spark: SparkSession, path: str, chunks: Iterable[str]) -> None:
         stream.close()
 
 
+def read_state(spark: SparkSession, path: str) -> dict:
+    """The latest whole state that `write_state` saved under this path; empty if there is none."""
+    found = [{}]
+    for side in (0, 1):
+        with suppress(json.JSONDecodeError):
+            found.append(json.loads(read_text(spark, f"{path}.{side}.json") or ""))
+    return max(found, key=lambda state: state.get("version", 0))
+
+
+def write_state(spark: SparkSession, path: str, state: dict) -> None:
+    """Save the next version of a state. Two files alternate, so one that is cut off does no harm."""
+    version = state.get("version", 0) + 1
+    write_text(spark, f"{path}.{version % 2}.json", [json.dumps(state | {"version": version})])
+
+
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

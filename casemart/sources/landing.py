@@ -1,25 +1,26 @@
-"""The landing folder, where senders drop CSV files, as a table or a stream of uploads.
+"""The landing folder, where senders drop CSV files, as a table of uploads.
 
-An upload has an `upload_id`, an `object_key` (its path within the folder), an `uploaded_at` and
-its `content`. An ordinary file is dated by its modification time. A folder restored from an upload
-archive must hold several uploads of one key, so there each file's name carries all three.
+An upload has an `upload_id`, a `bucket`, an `object_key` (its path within the folder) and an
+`uploaded_at`. A file is known by its path, size and modification time, so one that is overwritten
+is a new upload. A folder restored from an upload archive must hold several uploads of one key, so
+there each file's name carries all four. Such names are believed in no other folder.
 """
 
 import uuid
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import cache
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
-from casemart.functions.csv_text import is_csv_name
-from casemart.operators.reshape import union_all
+from casemart.functions.csv_text import CSV_SUFFIX, is_csv_name
+from casemart.functions.text import file_basename
 from casemart.operators.sizing import estimated_bytes, spread
-from casemart.session import handed_to, with_defaults
 from casemart.sources import files
+from casemart.sources.folders import list_files
 from casemart.workspace import new_folder
 
 # A file is read in blocks, by many tasks, if it is more than one core's share of all files. Files
@@ -28,8 +29,7 @@ ALWAYS_WHOLE_BYTES = 8 << 20
 WHOLE_FILE_BYTES = 64 << 20
 WHOLE_FILE_SETTING = "spark.casemart.wholeFileBytes"
 
-_LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_ARCHIVED_NAME = r"upload~(-?\d+)~(-?\d+)~([^/]*)\z"
+_ARCHIVED_NAME = r"/upload~(-?\d+)~(-?\d+)~([^/~]*)~([^/]*)\z"
 _ARCHIVE_BYTES_PER_FOLDER = 64 << 20
 
 # An archived name too long for a file system continues in subfolders.
@@ -37,57 +37,61 @@ _LONGEST_NAME = 200
 _CONTINUED = "/+"
 
 
-def scan_landing(spark: SparkSession, landing: str) -> DataFrame:
-    """The `.csv` uploads in a folder and its subfolders, or the one file that `landing` names.
+@dataclass(frozen=True)
+class Landing:
+    """A landing folder or a single file. Only `restore_landing` gives one that is `restored`."""
 
-    A file that `is_large` comes without its content; see `split_by_size`.
-    """
-    listing = _list_csv_files(_tuned_for_small_files(spark).read, landing)
-    uploads = _as_uploads(listing, landing, _largest_whole_file(spark, estimated_bytes(listing)))
-    return handed_to(spark, uploads)
+    spark: SparkSession
+    path: str
+    restored: bool = False
+
+    def uploads(self) -> DataFrame:
+        """The `.csv` files in the folder and all its subfolders, with their `path` and `length`."""
+        root = files.qualified(self.spark, self.path)
+        identity = _archived_identity() if self.restored else _file_identity(root)
+        named = (column.alias(name) for name, column in identity.items())
+        return list_files(self.spark, root, CSV_SUFFIX).select(*named, "*")
 
 
-def watch_landing(spark: SparkSession, landing: str, files_per_batch: int = 100_000) -> DataFrame:
-    """`scan_landing` as a stream that delivers each path once, however old the file is."""
-    reader = _tuned_for_small_files(spark).readStream
-    reader = reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
-    uploads = _as_uploads(_list_csv_files(reader, landing), landing, _whole_file_limit(spark))
-    return handed_to(spark, uploads)
+def as_landing(spark: SparkSession, landing: Landing | str) -> Landing:
+    """The landing folder that a job was given, by itself or by its path."""
+    return landing if isinstance(landing, Landing) else Landing(spark, landing)
 
 
-def restore_landing(archive: DataFrame, landing: str) -> None:
+def restore_landing(archive: DataFrame, path: str) -> Landing:
     """Write each upload of an archive table as a file, to replay it through the landing jobs."""
     spark = archive.sparkSession
-    files.write_text(spark, files.child(landing, "_restored"), [])
+    files.write_text(spark, files.child(path, "_restored"), [])
     folders = 1 + min(estimated_bytes(archive) // _ARCHIVE_BYTES_PER_FOLDER, 9999)
     subfolder = F.pmod(F.xxhash64("upload_id"), F.lit(folders))
+    tag = ("upload_id", F.unix_micros("uploaded_at"), F.url_encode("bucket"))
     targets = archive.select(
-        F.format_string("%s/%d", F.lit(files.qualified(spark, landing)), subfolder).alias("folder"),
-        F.format_string("upload~%d~%d~", "upload_id", F.unix_micros("uploaded_at")).alias("tag"),
+        F.format_string("%s/%d", F.lit(files.qualified(spark, path)), subfolder).alias("folder"),
+        F.format_string("upload~%d~%d~%s~", *tag).alias("tag"),
         "object_key",
         "content",
     )
     targets.mapInArrow(_write_uploads, "written int").write.format("noop").mode("append").save()
+    return Landing(spark, path, restored=True)
 
 
 def split_by_size(uploads: DataFrame) -> tuple[DataFrame, DataFrame | None]:
     """The uploads that a task can take whole, and the `path` and `length` of the others, if any.
 
-    An archive table holds its large uploads as single values, which cannot be read in parts, so
-    those are first written to the workspace as files.
+    An archive table holds its large uploads as single values of `content`, which cannot be read in
+    parts, so those are first written to the workspace as files.
     """
-    if "is_large" in uploads.columns:
-        large = uploads.where("is_large").drop("content")
-        return uploads.where("NOT is_large"), large if large.count() else None
-    spark = uploads.sparkSession
-    size = F.when(is_csv_name(F.col("object_key")), F.length("content")).otherwise(0)
+    spark, are_files = uploads.sparkSession, "content" not in uploads.columns
+    length = F.col("length") if are_files else F.length("content")
+    size = F.when(is_csv_name(F.col("object_key")), length).otherwise(0)
     total, largest = (figure or 0 for figure in uploads.agg(F.sum(size), F.max(size)).first())
     limit = _largest_whole_file(spark, total)
     if largest <= limit:
-        return spread(uploads), None
-    is_large, folder = size > limit, new_folder(spark, "large-uploads")
-    restore_landing(uploads.where(is_large), folder)
-    return spread(uploads.where(~is_large)), scan_landing(spark, folder).drop("content")
+        return uploads if are_files else spread(uploads), None
+    ordinary, large = uploads.where(size <= limit), uploads.where(size > limit)
+    if are_files:
+        return ordinary, large
+    return spread(ordinary), restore_landing(large, new_folder(spark, "large-uploads")).uploads()
 
 
 def _write_uploads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -100,65 +104,37 @@ def _write_uploads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             name = _CONTINUED.join(name[max(end - _LONGEST_NAME, 0) : end] for end in ends)
             parent = f"{base}/{name}".rpartition("/")[0]
             # A watcher must not see the file before it is whole.
-            hidden = f"{parent}/.{uuid.uuid4().hex}"
+            unfinished = f"{parent}/{uuid.uuid4().hex}.part"
             system.create_dir(parent)
-            with system.open_output_stream(hidden) as stream:
+            with system.open_output_stream(unfinished) as stream:
                 stream.write(content.as_buffer())
-            system.move(hidden, f"{base}/{name}")
+            system.move(unfinished, f"{base}/{name}")
         yield pa.record_batch({"written": pa.array([len(batch)], pa.int32())})
 
 
-def _tuned_for_small_files(spark: SparkSession) -> SparkSession:
-    """By default Spark starts a task for every 32 files it reads, and for each one it lists."""
-    listing_tasks = str(2 * spark.sparkContext.defaultParallelism)
-    return with_defaults(
-        spark,
-        {
-            "spark.sql.files.openCostInBytes": "8k",
-            "spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks,
-        },
-    )
-
-
 def _largest_whole_file(spark: SparkSession, total_bytes: int) -> int:
     share = total_bytes // spark.sparkContext.defaultParallelism
-    return min(max(share, ALWAYS_WHOLE_BYTES), _whole_file_limit(spark))
-
+    limit = int(spark.conf.get(WHOLE_FILE_SETTING, str(WHOLE_FILE_BYTES)))
+    return min(max(share, ALWAYS_WHOLE_BYTES), limit)
 
-def _whole_file_limit(spark: SparkSession) -> int:
-    return int(spark.conf.get(WHOLE_FILE_SETTING, str(WHOLE_FILE_BYTES)))
 
+def _file_identity(root: str) -> dict[str, Column]:
+    path = F.col("path")
+    within = F.substr(path, F.lit(len(files.child(root, "")) + 1))
+    return {
+        "upload_id": F.xxhash64("path", "modified", "length"),
+        "bucket": F.lit(root),
+        "object_key": F.when(path == root, file_basename(path)).otherwise(within),
+        "uploaded_at": F.col("modified"),
+    }
 
-def _list_csv_files(reader: DataFrameReader | DataStreamReader, landing: str) -> DataFrame:
-    reader = reader.options(pathGlobFilter="*.csv", recursiveFileLookup=True)
-    return reader.load(files.literal_pattern(landing), "binaryFile", _LISTING_SCHEMA)
 
-
-def _as_uploads(listing: DataFrame, landing: str, whole_file_bytes: int) -> DataFrame:
-    # A filter on file metadata is applied to the listing, so neither side opens the other's files.
-    is_large = F.col("_metadata.file_size") > whole_file_bytes
-    found = union_all(
-        [
-            listing.where(~is_large).withColumn("is_large", F.lit(False)),
-            listing.where(is_large).withColumn("is_large", F.lit(True)).drop("content"),
-        ]
-    )
-    named = found.withColumn("upload", _identity(files.qualified(listing.sparkSession, landing)))
-    return named.select("upload.*", "content", "path", "length", "is_large")
-
-
-def _identity(root: str) -> Column:
-    """A listed file's `upload_id`, `object_key` and `uploaded_at`."""
+def _archived_identity() -> dict[str, Column]:
     name = F.replace(F.col("path"), F.lit(_CONTINUED))
-    upload_id, micros, key = (F.regexp_extract(name, _ARCHIVED_NAME, part) for part in (1, 2, 3))
-    from_name = F.struct(
-        upload_id.try_cast("bigint").alias("upload_id"),
-        F.try_url_decode(key).alias("object_key"),
-        F.timestamp_micros(micros.try_cast("bigint")).alias("uploaded_at"),
-    )
-    from_file = F.struct(
-        F.xxhash64("path", "modificationTime").alias("upload_id"),
-        F.replace(F.col("path"), F.lit(files.child(root, ""))).alias("object_key"),
-        F.col("modificationTime").alias("uploaded_at"),
-    )
-    return F.when(name.rlike(_ARCHIVED_NAME), from_name).otherwise(from_file)
+    upload_id, micros, bucket, key = (F.regexp_extract(name, _ARCHIVED_NAME, n) for n in range(1, 5))
+    return {
+        "upload_id": upload_id.cast("bigint"),
+        "bucket": F.url_decode(bucket),
+        "object_key": F.url_decode(key),
+        "uploaded_at": F.timestamp_micros(micros.cast("bigint")),
+    }

@@ -1,8 +1,6 @@
 """A Parquet table that batches are merged into, rewriting only the buckets that they touch."""
 
-import json
 from collections.abc import Callable, Iterable, Sequence
-from contextlib import suppress
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,7 +32,6 @@ class _Manifest:
         return batch_id in self.named_batches
 
     def record(self, batch_id: int | str | None) -> None:
-        self.version += 1
         if isinstance(batch_id, int):
             self.last_numbered_batch = batch_id
         elif batch_id is not None:
@@ -53,6 +50,7 @@ class MergeTable:
         self.folder = folder
         self._spark = spark
         self._path = table_path(folder, name)
+        self._manifest_path = files.child(self._path, "_manifest")
         self._buckets = buckets
 
     @classmethod
@@ -104,9 +102,7 @@ class MergeTable:
         manifest.schema = merged.schema.toNullable().jsonValue()
         manifest.live_side.update(next_side)
         manifest.record(batch_id)
-        files.write_text(
-            self._spark, self._manifest_path(manifest.version), [json.dumps(asdict(manifest))]
-        )
+        files.write_state(self._spark, self._manifest_path, asdict(manifest))
 
     def _read_buckets(self, manifest: _Manifest, buckets: Iterable[str]) -> DataFrame:
         root = files.literal_pattern(self._path)
@@ -121,13 +117,5 @@ class MergeTable:
         return self._spark.read.schema(schema).parquet(*folders)
 
     def _manifest(self) -> _Manifest:
-        # Manifests alternate between two files, so one that was cut off leaves the previous one.
-        found = [_Manifest(self._buckets)]
-        for version in (0, 1):
-            text = files.read_text(self._spark, self._manifest_path(version))
-            with suppress(json.JSONDecodeError):
-                found.append(_Manifest(**json.loads(text or "")))
-        return max(found, key=lambda manifest: manifest.version)
-
-    def _manifest_path(self, version: int) -> str:
-        return files.child(self._path, f"_manifest.{version % 2}.json")
+        state = files.read_state(self._spark, self._manifest_path)
+        return _Manifest(**state) if state else _Manifest(self._buckets)

@@ -1,4 +1,8 @@
-"""Parquet tables: named folders that a job owns within the folder it is given."""
+"""Parquet tables: named folders that a job owns within the folder it is given.
+
+A snapshot's files lie in the table's folder itself. Each appended batch is written straight into a
+subfolder of its own, and becomes part of the table when a marker file names it.
+"""
 
 from collections.abc import Sequence
 from urllib.parse import quote
@@ -7,8 +11,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from casemart.operators.reshape import no_rows
 from casemart.sources import files
 
+_MARKERS = "_published"
+
 
 def table_path(folder: str, name: str) -> str:
     """Where a table lies. It is always strictly inside the folder, which is never replaced."""
@@ -22,7 +29,16 @@ def read_table(
 ) -> DataFrame:
     """Read a table. A declared schema saves Spark a job to discover it."""
     reader = spark.read.schema(schema) if schema else spark.read
-    return reader.parquet(files.literal_pattern(table_path(folder, name)))
+    path = table_path(folder, name)
+    batches = (files.child(path, batch) for batch in published_batches(spark, path))
+    return reader.parquet(*map(files.literal_pattern, (path, *batches)))
+
+
+def read_appended(spark: SparkSession, folder: str, name: str, schema: StructType | str) -> DataFrame:
+    """Read a table that has no folder, and so no rows, until something is appended to it."""
+    if files.exists(spark, table_path(folder, name)):
+        return read_table(spark, folder, name, schema)
+    return no_rows(spark, schema)
 
 
 def replace_table(
@@ -40,38 +56,49 @@ def replace_table(
 def append_once(rows: DataFrame, folder: str, name: str, batch_id: int | str) -> None:
     """Append a batch to a table, however often and wherever earlier attempts were stopped.
 
-    The batch is written to a hidden folder of its own, whose success marker stays behind as proof
-    that it was taken; its files then move into the table. A repeat only moves what is left.
+    Readers see all of the batch or none of it.
     """
-    spark = rows.sparkSession
-    staging = _staging(folder, name, batch_id)
-    if not was_staged(spark, folder, name, batch_id):
-        rows.write.parquet(staging, "overwrite")
-        files.write_text(spark, files.child(staging, "_STAGED"), [])
-    finish_append(spark, folder, name, batch_id)
+    if not has_batch(rows.sparkSession, folder, name, batch_id):
+        write_batch(rows, folder, name, batch_id)
+        publish_batch(rows.sparkSession, folder, name, batch_id)
+
+
+def write_batch(rows: DataFrame, folder: str, name: str, batch_id: int | str) -> None:
+    """The first half of an append, which readers do not see."""
+    rows.write.parquet(batch_path(folder, name, batch_id), "overwrite")
+
+
+def publish_batch(spark: SparkSession, folder: str, name: str, batch_id: int | str) -> None:
+    """Make a batch that is fully written part of its table."""
+    files.write_text(spark, _marker(folder, name, batch_id), [])
+
+
+def has_batch(spark: SparkSession, folder: str, name: str, batch_id: int | str) -> bool:
+    """Whether this batch is part of the table."""
+    return files.exists(spark, _marker(folder, name, batch_id))
 
 
-def was_staged(spark: SparkSession, folder: str, name: str, batch_id: int | str) -> bool:
-    """Whether `append_once` already holds all rows of this batch."""
-    return files.exists(spark, files.child(_staging(folder, name, batch_id), "_STAGED"))
+def published_batches(spark: SparkSession, path: str) -> list[str]:
+    """The subfolders that are part of the table at a path."""
+    markers = files.child(path, _MARKERS)
+    return files.list_names(spark, markers, folders=False) if files.exists(spark, markers) else []
 
 
-def finish_append(spark: SparkSession, folder: str, name: str, batch_id: int | str) -> None:
-    """Move the files that remain of a staged batch into its table."""
-    staging = _staging(folder, name, batch_id)
-    for part in files.list_names(spark, staging, folders=False):
-        target = files.child(table_path(folder, name), f"{_tag(batch_id)}@{part}")
-        files.move(spark, files.child(staging, part), target)
+def batch_path(folder: str, name: str, batch_id: int | str) -> str:
+    """Where the files of a table's batch lie."""
+    return files.child(table_path(folder, name), batch_name(batch_id))
 
 
 def came_with_batch(batch_id: int | str) -> Column:
-    """For rows read straight from a table: whether `append_once` added them under this id."""
-    return F.url_decode(F.col("_metadata.file_name")).startswith(f"{_tag(batch_id)}@")
+    """For rows read straight from a table: whether they were appended under this id."""
+    subfolder = F.split_part(F.col("_metadata.file_path"), F.lit("/"), F.lit(-2))
+    return F.try_url_decode(subfolder).eqNullSafe(batch_name(batch_id))
 
 
-def _tag(batch_id: int | str) -> str:
+def batch_name(batch_id: int | str) -> str:
+    """The name of a batch's subfolder and of its marker."""
     return f"batch-{quote(str(batch_id), safe='')}"
 
 
-def _staging(folder: str, name: str, batch_id: int | str) -> str:
-    return files.child(table_path(folder, name), f"_batches/{_tag(batch_id)}")
+def _marker(folder: str, name: str, batch_id: int | str) -> str:
+    return files.child(table_path(folder, name), f"{_MARKERS}/{batch_name(batch_id)}")

@@ -1,7 +1,6 @@
 """Taking files and rows through the layers as they arrive."""
 
 import json
-from datetime import datetime
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -9,49 +8,65 @@ from pyspark.sql.streaming import StreamingQuery
 
 from casemart.functions.instants import format_stamp
 from casemart.operators.cleaning import clean, with_instant
+from casemart.operators.lookup import look_up
 from casemart.operators.raw_rows import raw_rows, unknown_fields
+from casemart.operators.upload_checks import record_counts
 from casemart.plans.merges import merge_cases
-from casemart.plans.stages import TRUSTED_TABLE, run_raw_stage
+from casemart.plans.stages import TRUSTED_TABLE, write_raw_layer
 from casemart.plans.star_store import STAR_INPUT, append_to_star, ensure_star
 from casemart.schema import FREE_TEXT_COLUMNS
+from casemart.session import concurrently
 from casemart.sources import files
 from casemart.sources.csv_uploads import UPLOAD, check_uploads, is_accepted
-from casemart.sources.landing import watch_landing
-from casemart.sources.merge_table import MergeTable
+from casemart.sources.folding_table import FoldingTable
+from casemart.sources.landing import Landing, as_landing
 from casemart.sources.tables import append_once
 from casemart.streaming.runner import StreamJob
 from casemart.workspace import checkpointed
 
+ARRIVAL_LOG = "arrival_log.parquet"
 REFUSED_UPLOADS = "refused_uploads.parquet"
+LOADED, SUPERSEDED = "loaded", "superseded"
 
+_OBJECT = ("bucket", "object_key")
 _SNAPSHOT_FILE = "_snapshot.json"
 
 
 def ingest_on_arrival(
-    spark: SparkSession, landing: str, raw_dir: str, every: str | None = None
+    spark: SparkSession, landing: Landing | str, raw_dir: str, every: str | None = None
 ) -> StreamingQuery:
     """Watch a landing folder and keep the raw layer at the latest CSV file that can be ingested.
 
     Each such file replaces the snapshot and its report, stamped with the file's upload time, unless
-    a later upload was loaded already. Files that are refused are logged and change nothing.
+    a later upload has come already. Every upload is logged with its number of `records` and its
+    `outcome`: loaded, superseded, or why it was refused.
     """
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
-        verdicts = checkpointed(check_uploads(batch).uploads.drop("header"))
-        _log_refused(verdicts, raw_dir, batch_id)
-        # Within a batch, all but the latest file would be replaced at once, so only it is loaded.
-        upload = _latest(verdicts.where(is_accepted()))
+        counted = checkpointed(record_counts(check_uploads(batch)))
         snapshot_file = files.child(raw_dir, _SNAPSHOT_FILE)
         loaded = json.loads(files.read_text(spark, snapshot_file) or "[]")
-        if upload and [upload.micros, upload.upload_id] > loaded:
-            run_raw_stage(spark, upload.path, raw_dir, datetime.fromisoformat(upload.stamp))
-            files.write_text(spark, snapshot_file, [json.dumps([upload.micros, upload.upload_id])])
+        latest = _latest(counted.where(is_accepted()))
+        takes_over = bool(latest) and [latest.micros, latest.upload_id] >= loaded
+        is_loaded = F.col("upload_id") == (latest.upload_id if takes_over else None)
 
-    return StreamJob("ingest", raw_dir, every).start(watch_landing(spark, landing), ingest)
+        def load() -> None:
+            checked = check_uploads(batch.where(is_loaded), remember=True)
+            write_raw_layer(checked, is_accepted(), raw_dir, latest.stamp)
+            files.write_text(spark, snapshot_file, [json.dumps([latest.micros, latest.upload_id])])
+
+        def log() -> None:
+            outcome = F.when(is_loaded, LOADED).when(is_accepted(), SUPERSEDED)
+            entries = counted.withColumn("outcome", outcome.otherwise(F.col("verdict")))
+            append_once(entries.drop("verdict"), raw_dir, ARRIVAL_LOG, batch_id)
+
+        concurrently(batch.sparkSession, lambda job: job(), [log, load] if takes_over else [log])
+
+    return StreamJob("ingest", raw_dir, every).start_on_uploads(as_landing(spark, landing), ingest)
 
 
 def append_to_trusted(
-    uploads: DataFrame, trusted_dir: str, every: str | None = None
+    uploads: Landing | DataFrame, trusted_dir: str, every: str | None = None
 ) -> StreamingQuery:
     """Append the cleaned records of every accepted upload to the trusted table, exactly once.
 
@@ -59,14 +74,45 @@ def append_to_trusted(
     """
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        checked = check_uploads(batch)
+        checked = check_uploads(batch, remember=True)
         records = checked.where(is_accepted()).records()
-        stamp = format_stamp(F.col("uploaded_at"))
-        rows = raw_rows(records, stamp, unknown_fields().alias("unknown_fields"))
+        rows = raw_rows(records, format_stamp(F.col("uploaded_at")), unknown_fields())
         append_once(clean(rows), trusted_dir, TRUSTED_TABLE, batch_id)
         _log_refused(checked.uploads, trusted_dir, batch_id)
 
-    return StreamJob("append_to_trusted", trusted_dir, every).start(uploads, append)
+    return StreamJob("append_to_trusted", trusted_dir, every).start_on_uploads(uploads, append)
+
+
+def mirror_uploads(
+    uploads: Landing | DataFrame, raw_dir: str, every: str | None = None
+) -> StreamingQuery:
+    """Keep a raw table in which each object has the records of its last accepted upload.
+
+    A corrected file sent under its old name so replaces its earlier rows, and no others. A refused
+    upload is logged and changes nothing. Read the table with `mirrored_records`.
+    """
+    # What a live folder holds now is the latest, even if a copying tool gave it an older date.
+    is_live = isinstance(uploads, Landing) and not uploads.restored
+
+    def replace_objects(batch: DataFrame, batch_id: int) -> None:
+        checked = check_uploads(batch, remember=True)
+        seen = F.lit(batch_id if is_live else 0).cast("bigint").alias("seen")
+        version = F.struct(seen, "uploaded_at", "upload_id").alias("version")
+        accepted = checked.where(is_accepted())
+        latest = _latest_versions(accepted.uploads.select(*_OBJECT, version))
+        # The header's row stands for a version that has no records, too.
+        records = accepted.only(latest.select("version.upload_id")).records(with_header=True)
+        more = (*map(F.col, _OBJECT), F.col("record_no"), unknown_fields(), version)
+        rows = raw_rows(records, format_stamp(F.col("uploaded_at")), *more)
+        _mirror(batch.sparkSession, raw_dir).add(rows, batch_id)
+        _log_refused(checked.uploads, raw_dir, batch_id)
+
+    return StreamJob("mirror", raw_dir, every).start_on_uploads(uploads, replace_objects)
+
+
+def mirrored_records(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The raw rows that `mirror_uploads` keeps, with their `bucket`, `object_key` and `record_no`."""
+    return _mirror(spark, raw_dir).read().where(F.col("record_no") > 0).drop("version")
 
 
 def grow_star(raw: DataFrame, refined_dir: str, every: str | None = None) -> StreamingQuery:
@@ -81,7 +127,7 @@ def grow_star(raw: DataFrame, refined_dir: str, every: str | None = None) -> Str
 
 
 def keep_current_cases(
-    raw: DataFrame, cases: MergeTable, every: str | None = None
+    raw: DataFrame, cases: FoldingTable, every: str | None = None
 ) -> StreamingQuery:
     """Merge a stream of raw rows into the table of current cases; see `merge_cases`."""
 
@@ -93,6 +139,15 @@ def keep_current_cases(
     return StreamJob("current_cases", cases.folder, every).start(narrow, merge)
 
 
+def _mirror(spark: SparkSession, raw_dir: str) -> FoldingTable:
+    return FoldingTable(spark, raw_dir, "current_files", _latest_versions)
+
+
+def _latest_versions(rows: DataFrame) -> DataFrame:
+    latest = rows.groupBy(*_OBJECT).agg(F.max("version").alias("latest"))
+    return look_up(rows, latest, _OBJECT).where(F.col("version") == F.col("latest")).drop("latest")
+
+
 def _log_refused(verdicts: DataFrame, folder: str, batch_id: int) -> None:
     refused = verdicts.where(~is_accepted()).select(*UPLOAD, "verdict")
     append_once(refused.hint("rebalance"), folder, REFUSED_UPLOADS, batch_id)
@@ -103,6 +158,5 @@ def _latest(uploads: DataFrame) -> Row | None:
         F.unix_micros("uploaded_at").alias("micros"),
         "upload_id",
         format_stamp(F.col("uploaded_at")).alias("stamp"),
-        "path",
     )
     return dated.orderBy(F.desc("micros"), F.desc("upload_id")).first()

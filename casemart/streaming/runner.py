@@ -3,12 +3,14 @@
 import threading
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from casemart.sources import files
+from casemart.sources.landing import Landing
+from casemart.streaming import watcher
 
 BatchHandler = Callable[[DataFrame, int], None]
 
@@ -54,6 +56,18 @@ class StreamJob:
 
         return self.writer(stream).outputMode(mode).foreachBatch(handle_adaptively).start()
 
+    def start_on_uploads(self, uploads: Landing | DataFrame, handle: BatchHandler) -> StreamingQuery:
+        """`start` for a stream of archived uploads, or for a landing folder, which is watched."""
+        if isinstance(uploads, DataFrame):
+            return self.start(uploads, handle)
+
+        def on_tick(tick: DataFrame, batch_id: int) -> None:
+            landing = replace(uploads, spark=tick.sparkSession)
+            seen = files.child(self.output_dir, "_seen")
+            watcher.handle_new_uploads(landing, seen, self.name, batch_id, handle)
+
+        return self.start(watcher.ticks(uploads.spark), on_tick)
+
     def start_aggregation(
         self, aggregation: DataFrame, handle: BatchHandler, mode: str, *, state_grows: bool = False
     ) -> StreamingQuery:

@@ -11,16 +11,27 @@ RUNS = {
         "trusted-complete {data} {work} --quarantine_path {out}",
         "incomplete_cases.parquet",
     ),
-    "merge-cases": ("merge-cases {data} {out} --buckets 2", "current_cases"),
+    "merge-cases": ("merge-cases {data} {out}", "current_cases"),
     "merge-files": ("merge-files {data} {out} --buckets 2", "latest_loads"),
     "watch": ("watch {landing} {out}", "raw_cases.parquet"),
+    "mirror": ("mirror {landing} {out}", "current_files"),
+    "requested": ("load-requested {data} {out}", "request_outcomes.parquet"),
+    "typed": ("typed {landing} {out}", "typed_cases.parquet"),
     "grow": (
         "watch-trusted {landing} {work}; append-star {work} {work} --batch_id 1;"
         "export {work} {out}",
         "wide_cases.parquet",
     ),
-    "rebuild": ("trusted {data} {work}; refined {work} {out}", "fato_manifestacoes"),
-    "types": ("train-types {data} {out}", "predictions.parquet"),
+    "rebuild": ("trusted {data} {work}; refined {work} {out}; unite-agencies {out}", "dim_orgao"),
+    "withdraw": (
+        "trusted {data} {work}; refined {work} {work};"
+        "withdraw {work} {out} --start 2000-01-01T00:00+00:00 --end 2100-01-01T00:00+00:00",
+        "fato_manifestacoes",
+    ),
+    "types": (
+        "train-types {data} {work}; suggest {data} {out} --model_path {work} --router_path {work}",
+        "predictions.parquet",
+    ),
     "route": (
         "train-router {data} {work}; score {data} {out} --model_path {work}",
         "predictions.parquet",
@@ -38,8 +49,8 @@ def test_each_job_writes_its_table(spark, odd_dir, tmp_path):
         work, out = tmp_path / name / "work", tmp_path / name / "out"
         folders = {"landing": tmp_path / "landing", "data": odd_dir, "work": work, "out": out}
         for command in commands.split(";"):
-            job, source, target, *options = (word.format(**folders) for word in command.split())
-            cli.main([job, "--input_path", source, "--output_path", target, *options], spark)
+            job, source, *rest = (word.format(**folders) for word in command.split())
+            cli.main([job, "--input_path", source, *(rest and ["--output_path", *rest])], spark)
         return any((out / table).rglob("*.parquet"))
 
     assert concurrently(spark, wrote_its_table, RUNS) == dict.fromkeys(RUNS, True)

@@ -9,9 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from casemart.functions.csv_text import unquote
+from casemart.sources.csv_blocks import record_ranges
 from casemart.sources.csv_reader import read_csv
 from casemart.sources.csv_uploads import RefusedUploadError, check_uploads
-from casemart.sources.landing import WHOLE_FILE_SETTING, restore_landing, scan_landing
+from casemart.sources.folders import list_files, with_content
+from casemart.sources.landing import WHOLE_FILE_SETTING, Landing, restore_landing
 from tests import odd_data
 from tests.support import HEADER, rows_of, session_with, table_frame, utc
 
@@ -74,11 +76,36 @@ def test_blocks_give_the_same_records(spark, tmp_path, block_bytes):
     contents = {f"lote {n} 100%+é.csv": content for n, content in enumerate(files)}
     for name, content in contents.items():
         (tmp_path / name).write_bytes(content)
-    checked = check_uploads(scan_landing(spark, str(tmp_path)), block_bytes)
+    checked = check_uploads(Landing(spark, str(tmp_path)).uploads(), block_bytes)
     assert checked.pieces.count() > 2 * len(files)
     assert_read_like_python(checked, contents)
 
 
+def test_the_tail_of_an_unclosed_quote_is_judged_without_being_read_whole(spark, tmp_path):
+    spark = session_with(spark, {WHOLE_FILE_SETTING: 2})
+    text = f'{HEADER}\na,"b\nc"\nd,"e\n' + 'never ""closed""\n' * 3000
+    contents = {"open.csv": text.encode(), "and_latin1.csv": f"{text}é".encode("latin-1")}
+    for name, content in contents.items():
+        (tmp_path / name).write_bytes(content)
+    uploads = Landing(spark, str(tmp_path)).uploads()
+    assert max(row.stop - row.start for row in rows_of(record_ranges(uploads, 500, 50))) < 600
+    verdicts = check_uploads(uploads, 500).uploads.select("object_key", "verdict")
+    assert rows_of(verdicts) == [("and_latin1.csv", "bad_encoding"), ("open.csv", "open_quote")]
+
+
+def test_tasks_list_the_subfolders_of_a_large_tree(spark, tmp_path):
+    names = sorted(f"_{a}/.{b}/{c}.csv" for a in range(3) for b in range(3) for c in range(2))
+    for name in names:
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text(name)
+    listing = list_files(spark, str(tmp_path), ".csv", listed_directly=5)
+    assert [row.content.decode() for row in rows_of(with_content(listing))] == names
+
+    (tmp_path / names[0]).write_text("another text")
+    with pytest.raises(Exception, match="changed while it was being loaded"):
+        with_content(listing).collect()
+
+
 def test_large_uploads_of_an_archive_are_read_in_blocks_too(spark):
     spark = session_with(spark, {WHOLE_FILE_SETTING: 100})
     contents = {f"{n}.csv": content for n, content in enumerate(odd_data.CSV_FILES)}
@@ -89,14 +116,10 @@ def test_large_uploads_of_an_archive_are_read_in_blocks_too(spark):
 
 def test_a_restored_landing_folder_holds_the_archived_uploads(spark, tmp_path):
     uploads = odd_data.landing_files(random.Random(1))
-    landing = str(tmp_path / "landing [1] é")
-    restore_landing(table_frame(spark, "landing_files", uploads), landing)
-    found = scan_landing(spark, landing).select("upload_id", "object_key", "uploaded_at", "content")
-    assert rows_of(found) == [
-        (upload_id, key, at, content)
-        for upload_id, _, key, at, content in uploads
-        if key.endswith(".csv") and content
-    ]
+    table = table_frame(spark, "landing_files", uploads)
+    landing = restore_landing(table, str(tmp_path / "landing [1] é"))
+    found = with_content(landing.uploads()).select(table.columns)
+    assert rows_of(found) == [upload for upload in uploads if upload[2].endswith(".csv")]
 
 
 def test_a_dropped_file_is_known_by_its_path_and_time(spark, tmp_path):
@@ -105,7 +128,7 @@ def test_a_dropped_file_is_known_by_its_path_and_time(spark, tmp_path):
     dropped, at = tmp_path / "unit 1" / "a+b 100%.csv", utc("2026-01-02T03:04:05")
     dropped.write_text(HEADER)
     os.utime(dropped, (at.timestamp(), at.timestamp()))
-    found = scan_landing(spark, str(tmp_path)).select("object_key", "uploaded_at")
+    found = Landing(spark, str(tmp_path)).uploads().select("object_key", "uploaded_at")
     assert rows_of(found) == [("unit 1/a+b 100%.csv", at)]
 
 

@@ -149,18 +149,40 @@ def test_topic_counts_hold_every_case_once(result_of, data_dir):
     assert counted == Counter(cases)
 
 
-def test_planted_topics_are_found_among_formulas(spark):
+def test_themes_planted_within_one_agency_are_found_among_formulas(spark):
     draw = random.Random(2)
-    themes = [("exame", "vacina"), ("imposto", "multa"), ("asfalto", "ponte"), ("bolsa", "merenda")]
+    themes = [("exame", "ubs", "vacina"), ("imposto", "ir", "multa"), ("asfalto", "br", "ponte")]
     formulas = "prezados senhores venho pedir ajuda desde ontem aguardo resposta obrigado".split()
-    rows, wanted = [case(prompt=None), case(prompt="obrigado")], Counter({None: 2})
-    for _ in range(800):
+    rows, wanted = [], Counter()
+    for _ in range(600):
         theme = draw.choice(themes)
-        text = " ".join(draw.sample(formulas, 6) + [draw.choice(theme)] * draw.randrange(1, 4))
-        rows.append(case(prompt=text, nome_orgao=f"Órgão de {theme[0]} {draw.randrange(3)}"))
+        text = " ".join(draw.sample(formulas, 6) + draw.choices(theme, k=draw.randrange(2, 6)))
+        rows.append(case(prompt=text, nome_orgao="Órgão único"))
         wanted[theme] += 1
 
     found = Counter()
-    for row in rows_of(topics.topic_counts(table_frame(spark, "raw_cases", rows), topics=4)):
-        found[row.topic_words and tuple(sorted(row.topic_words.split(", ")))] += row.cases
+    for row in rows_of(topics.topic_counts(table_frame(spark, "raw_cases", rows), topics=3)):
+        found[tuple(sorted(row.topic_words.split(", ")[:3]))] += row.cases
     assert found == wanted
+
+
+@pytest.mark.parametrize("texts", [["é"], ["luz luz", "luz"], ["a b", "b a a", "c", "palavra rara"]])
+def test_every_text_with_a_word_gets_a_topic_however_few_differ(spark, texts):
+    rows = [case(prompt=text) for text in (*texts, *texts, None, "", "123 !")]
+    counted = Counter()
+    for row in rows_of(topics.topic_counts(table_frame(spark, "raw_cases", rows))):
+        counted[row.topic != topics.NO_TOPIC] += row.cases
+    assert counted == {True: 2 * len(texts), False: 3}
+
+
+def test_saved_models_score_every_record_of_a_later_load(result_of, data_dir, sample_dir):
+    suggestions = result_of(mining.case_suggestions, data_dir)
+    records = rows_of(expected(data_dir, "csv_scan").select(["upload_id", "record_no"]))
+    assert [row[:2] for row in suggestions] == records
+    assert all(row.suggested_type in CASE_TYPES and 0 <= row.confidence <= 1 for row in suggestions)
+    if data_dir == sample_dir:
+        for own, suggested, margin in ((2, 4, 0.25), (3, 6, 0.15)):
+            known = {row[suggested] for row in suggestions}
+            judged = [row for row in suggestions if row[own] in known]
+            commonest = max(Counter(row[own] for row in judged).values())
+            assert sum(row[own] == row[suggested] for row in judged) > commonest + margin * len(judged)

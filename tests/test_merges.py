@@ -9,8 +9,9 @@ from casemart.operators.cleaning import clean, with_instant
 from casemart.operators.star import DIM_AGENCY, FACT_TABLE
 from casemart.plans import merges, star_store
 from casemart.queries.modelling import copied_star
-from casemart.sources import files
+from casemart.sources import files, tables
 from casemart.sources.dataset import published_star, raw_cases
+from casemart.sources.folding_table import FoldingTable
 from casemart.sources.merge_table import MergeTable
 from casemart.sources.tables import append_once, came_with_batch, read_table, replace_table
 from tests import odd_data
@@ -21,10 +22,11 @@ def add_up(kept, incoming):
     return kept.unionByName(incoming).groupBy("key").agg(F.sum("n").alias("n"))
 
 
-def test_an_append_that_stopped_among_its_files_is_finished_once(spark, tmp_path):
+def test_an_append_that_stopped_is_unseen_and_then_finished_once(spark, tmp_path):
     rows, folder = spark.range(0, 40, numPartitions=4), str(tmp_path)
-    with stopped_at(files, "move", lambda _, source, target: "part-00002" in source):
+    with stopped_at(files, "write_text"):
         append_once(rows, folder, "table", "a/b é")
+    assert read_table(spark, folder, "table", "id bigint").isEmpty()
     append_once(rows, folder, "table", "a/b é")
     append_once(rows, folder, "table", "a/b é")
     append_once(spark.range(40, 42), folder, "table", "a")
@@ -63,12 +65,32 @@ def test_a_merge_rewrites_only_the_buckets_it_touches(spark, tmp_path):
     assert rows_of(table.read()) == [(key, 1 + (key == 5)) for key in range(99)]
 
 
+def test_small_batches_leave_a_large_table_alone_and_are_compacted_together(spark, tmp_path):
+    def fold(rows):
+        return rows.groupBy("key").agg(F.sum("n").alias("n"))
+
+    def ones(count):
+        return spark.range(count, numPartitions=1).selectExpr("id AS key", "1L AS n")
+
+    table = FoldingTable(spark, str(tmp_path), "totals", fold)
+    table.add(ones(50_000))
+    large = set(table.read().inputFiles())
+    for batch_id in (0, 1, 1, 2, 3, 0):
+        table.add(ones(10), batch_id)
+    with stopped_at(files, "write_text"):
+        table.add(ones(10), 4)
+    assert large < set(table.read().inputFiles()) and len(table.read().inputFiles()) <= 3
+    assert rows_of(table.read().groupBy("n").count()) == [(1, 49_990), (5, 10)]
+
+
 @pytest.mark.parametrize(
     ("merge", "query"),
     [(merges.merge_cases, "case_upsert"), (merges.merge_file_loads, "file_reload_replace")],
 )
 def test_late_and_replayed_loads_change_nothing(spark, odd_dir, tmp_path, merge, query):
-    table, raw = MergeTable(spark, str(tmp_path), "cases", buckets=3), raw_cases(spark, odd_dir)
+    table, raw = merges.current_cases(spark, str(tmp_path)), raw_cases(spark, odd_dir)
+    if merge is merges.merge_file_loads:
+        table = MergeTable(spark, str(tmp_path), "cases", buckets=3)
     newest = F.col("_ingested_at").isin(odd_data.STAMPS[1:5] + ["?"])
     for batch in (raw.where(newest), raw.where(~newest), raw.where(newest)):
         merge(table, batch)
@@ -96,7 +118,7 @@ def test_merging_the_same_agencies_again_adds_none(spark, odd_dir):
 def test_a_star_append_can_be_stopped_anywhere_and_run_again(spark, odd_dir):
     refined_dir, cases = copied_star(spark, odd_dir), with_instant(clean(raw_cases(spark, odd_dir)))
     for table in (DIM_AGENCY.table, FACT_TABLE):
-        with stopped_at(files, "move", lambda _, source, target, table=table: table in target):
+        with stopped_at(tables, "publish_batch", lambda *place, table=table: table in place):
             star_store.append_to_star(cases, refined_dir, "june")
     star_store.append_to_star(cases, refined_dir, "june")
     star_store.append_to_star(cases, refined_dir, "june")

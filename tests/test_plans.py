@@ -8,16 +8,16 @@ import pytest
 from casemart import queries, workspace
 from casemart.operators.cleaning import to_trusted
 from casemart.operators.notices import all_notices
+from casemart.operators.sizing import SMALL_TABLE_SETTING
 from casemart.schema import FREE_TEXT_COLUMNS
-from casemart.session import with_defaults
 from casemart.sources.csv_uploads import check_uploads, is_accepted
 from casemart.sources.dataset import raw_cases, table
-from casemart.sources.landing import scan_landing
-from tests.support import HEADER, plan_of
+from casemart.sources.landing import Landing
+from tests.support import HEADER, plan_of, session_with
 
 
 def columns_read(spark, name: str, data_dir: str) -> list[set[str]]:
-    session = with_defaults(spark, {"spark.sql.maxMetadataStringLength": "1000"})
+    session = session_with(spark, {"spark.sql.maxMetadataStringLength": "1000"})
     plan = plan_of(queries.by_name()[name](session, data_dir))
     schemas = re.findall(r"ReadSchema: struct<(.*)>", plan)
     return [set(re.findall(r"(\w+):", schema)) for schema in schemas]
@@ -31,12 +31,13 @@ def test_cleaning_is_one_native_pass(spark, sample_dir):
 def test_small_files_are_packed_checked_once_and_never_shuffled(spark, tmp_path):
     for n in range(400):
         (tmp_path / f"{n}.csv").write_text(HEADER)
-    uploads = scan_landing(spark, str(tmp_path))
+    uploads = Landing(spark, str(tmp_path)).uploads()
     records = check_uploads(uploads).where(is_accepted()).records()
     plan = plan_of(records)
     assert "Exchange" not in plan and "Python" not in plan and plan.count("bad_encoding") == 1
     assert records.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism + 1
-    assert uploads.sparkSession is spark
+    again = plan_of(check_uploads(uploads, remember=True).where(is_accepted()).records())
+    assert "Exchange" not in again and "bad_encoding" not in again
 
 
 def test_each_payload_and_each_record_is_parsed_once(spark, sample_dir):
@@ -53,11 +54,15 @@ def test_a_report_reads_only_the_keys_and_dimensions_it_names(spark, sample_dir)
     assert scans == [{"sk_orgao"}, {"sk_orgao", "nome_orgao"}]
 
 
-def test_defaults_yield_to_the_session_and_leave_it_unchanged(many_tasks):
-    chosen, unset = "spark.sql.autoBroadcastJoinThreshold", "spark.sql.files.openCostInBytes"
-    sibling = with_defaults(many_tasks, {chosen: "5", unset: "7"})
-    assert (sibling.conf.get(chosen), sibling.conf.get(unset)) == ("-1", "7")
-    assert many_tasks.conf.get(unset, None) is None
+@pytest.mark.parametrize(
+    "name", ["fact_cases", "key_lookup", "composite_key_lookup", "time_key_lookup"]
+)
+def test_small_dimensions_of_a_large_input_are_broadcast_to_one_scan(spark, sample_dir, name):
+    settings = {SMALL_TABLE_SETTING: 30_000, "spark.sql.autoBroadcastJoinThreshold": -1}
+    result = queries.by_name()[name](session_with(spark, settings), sample_dir)
+    plan = plan_of(result)
+    assert set(re.findall(r"\w+Join", plan)) == {"BroadcastHashJoin"}
+    assert plan.count("FileScan") <= 1 + plan.count("Join") and "hashpartitioning" not in plan
 
 
 def test_the_workspace_is_the_folder_that_the_session_names(spark):

@@ -14,7 +14,7 @@ from casemart.plans.stages import Lake
 from casemart.schema import AGENCY, TYPE, MissingColumnsError
 from casemart.sources import catalog
 from casemart.sources.csv_uploads import RefusedUploadError
-from casemart.sources.tables import read_table, replace_table
+from casemart.sources.tables import append_once, read_table, replace_table
 from tests.support import STAMP, case, frame, rows_of, sort_rows, table_frame, utc
 
 AT = utc(STAMP[:-6])
@@ -163,6 +163,57 @@ def test_a_rerun_replaces_the_layer_but_a_strict_refusal_does_not(spark, tmp_pat
     assert (raw_dir / "notes.txt").exists()
 
 
+def test_sql_takes_typed_parameters_and_repeated_column_names(spark, lake, tmp_path):
+    statement = """SELECT *, typeof(:day) AS kind FROM fato_manifestacoes f
+                   JOIN dim_tipo t ON f.sk_tipo = t.sk_tipo LIMIT :n"""
+    paths = ["--input_path", lake.refined, "--output_path", str(tmp_path)]
+    parameters = ["--parameters", "n:int=2", "day:date=2026-05-07"]
+    cli.main(["sql", *paths, "--statement", statement, *parameters], spark)
+    rows = rows_of(read_table(spark, str(tmp_path), next(tmp_path.iterdir()).name))
+    assert [(row.sk_tipo == row.sk_tipo_2, row.kind) for row in rows] == [(True, "date")] * 2
+
+
+def test_the_workflow_saves_the_trusted_report_with_its_instant(lake):
+    report = json.loads(Path(lake.trusted, "quality_report.json").read_text(encoding="utf-8"))
+    assert (report["timestamp"], report["total_rows"]) == (STAMP, 6)
+
+
+def test_a_refused_single_file_leaves_all_layers_as_they_were(spark, lake):
+    def everything():
+        return {path: path.stat().st_mtime_ns for path in Path(lake.root).rglob("*")}
+
+    before = everything()
+    with pytest.raises(RefusedUploadError, match="long_record"):
+        stages.run_workflow(spark, f"{lake.root}/landing/too_long.csv", lake.root)
+    assert everything() == before
+
+
+def test_no_file_is_lost_for_its_name_its_emptiness_or_its_width(spark, tmp_path):
+    landing, raw_dir = tmp_path / "landing", str(tmp_path / "raw")
+    for name in ("a.csv", "_b.csv", ".d.csv"):
+        land(landing, name, [[TYPE], [name]])
+    land(landing / "_unit", "c.csv", [[TYPE], ["c.csv"]])
+    land(landing, "e.csv", [])
+    extra = [f"x{n}" for n in range(2001)]
+    land(landing, "wide.csv", [[TYPE, *extra], ["wide.csv", *extra]])
+
+    raw = stages.run_raw_stage(spark, str(landing), raw_dir)
+    assert rows_of(raw.select(TYPE, "x2000")) == [
+        *((name, None) for name in (".d.csv", "_b.csv", "a.csv", "c.csv")),
+        ("wide.csv", "x2000"),
+    ]
+    log = read_table(spark, raw_dir, stages.UPLOAD_LOG)
+    assert rows_of(log.where("NOT loaded").select("object_key", "verdict")) == [("e.csv", "empty")]
+
+
+def test_a_typed_load_keeps_the_columns_without_values(spark, tmp_path):
+    land(tmp_path / "in", "a.csv", [[TYPE, "n", "blank", "record_no"], ["Elogio", "+007", "", "1e1"]])
+    land(tmp_path / "in", "b.csv", [["unused", TYPE]])
+    typed = stages.run_typed_load(spark, str(tmp_path / "in"), str(tmp_path)).drop("upload_id")
+    assert typed.columns == ["record_no", TYPE, "blank", "n", "record_no_2", "unused"]
+    assert repr(tuple(typed.first())) == repr((1, "Elogio", None, 7, 10.0, None))
+
+
 def test_stages_check_their_columns_before_writing(spark, tmp_path):
     lake = Lake(str(tmp_path))
     replace_table(frame(spark, [("Luz",)], "assunto string"), lake.raw, stages.RAW_TABLE)
@@ -179,7 +230,7 @@ def test_stages_check_their_columns_before_writing(spark, tmp_path):
 
 
 def test_a_failed_stage_stops_the_workflow(spark, tmp_path):
-    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+    with pytest.raises(FileNotFoundError, match="no landing"):
         stages.run_workflow(spark, str(tmp_path / "no landing"), str(tmp_path))
     assert not list(tmp_path.iterdir())
 
@@ -217,6 +268,16 @@ def test_registering_again_follows_rewritten_folders(spark, tmp_path):
     assert registered([("d", 2027)], "name string, ano int")
 
 
+def test_registering_sees_appended_batches_and_refuses_names_that_collide(spark, tmp_path):
+    replace_table(spark.range(1), str(tmp_path), "a-b")
+    append_once(spark.range(1, 3), str(tmp_path), "a-b", 0)
+    catalog.register_folders(spark, str(tmp_path), "appended")
+    assert rows_of(spark.table("appended.a_b")) == [(0,), (1,), (2,)]
+    replace_table(spark.range(1), str(tmp_path), "a_b")
+    with pytest.raises(ValueError, match="would both be the table a_b"):
+        catalog.register_folders(spark, str(tmp_path), "appended")
+
+
 def test_registering_leaves_a_managed_table_alone(spark, tmp_path):
     spark.sql("CREATE DATABASE owned")
     spark.range(3).write.saveAsTable("owned.cases")

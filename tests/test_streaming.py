@@ -13,18 +13,26 @@ import pyarrow.parquet as pq
 import pytest
 
 from casemart.operators.star import DIMENSIONS, Star
+from casemart.plans.merges import current_cases
 from casemart.plans.stages import RAW_TABLE, TRUSTED_TABLE
 from casemart.plans.star_store import open_star
 from casemart.queries import streams
-from casemart.sources.dataset import published_star, table_stream
-from casemart.sources.landing import WHOLE_FILE_SETTING, watch_landing
+from casemart.sources.dataset import published_star, table_stream, upload_archive
+from casemart.sources.folders import with_content
+from casemart.sources.landing import WHOLE_FILE_SETTING, Landing
 from casemart.sources.merge_table import MergeTable
 from casemart.sources.tables import read_table
-from casemart.streaming import ingestion, monitors, notifications
+from casemart.streaming import ingestion, monitors, notifications, requests, watcher
 from tests import odd_data
 from tests.support import assert_same_rows, expected, rows_of, session_with, sort_rows, table_frame
 
 
+def lose_commit(output: str, batch_id: int) -> None:
+    (commit,) = Path(output).glob(f"_checkpoints/*/commits/{batch_id}")
+    commit.unlink()
+    commit.with_name(f".{batch_id}.crc").unlink()
+
+
 class Feed:
     def __init__(self, spark, data_dir: str, folder: Path):
         self.spark, self.data_dir = spark, data_dir
@@ -36,9 +44,7 @@ class Feed:
                 self._deliver(name, delivery)
             sources = [table_stream(self.spark, str(self.inbox), name) for name in tables]
             start(*sources).awaitTermination()
-            (commit,) = Path(self.output).glob(f"_checkpoints/*/commits/{delivery}")
-            commit.unlink()
-            commit.with_name(f".{delivery}.crc").unlink()
+            lose_commit(self.output, delivery)
             start(*sources).awaitTermination()
             then()
 
@@ -106,9 +112,20 @@ def test_daily_figures_resume(feed):
     feed.assert_gives(feed.table().read(), "stream_daily_quality")
 
 
-def test_late_rows_do_not_overwrite_current_cases(feed):
-    feed.run(lambda raw: ingestion.keep_current_cases(raw, feed.table()), "raw_cases")
-    feed.assert_gives(feed.table().read(), "stream_case_upsert")
+def test_late_rows_do_not_overwrite_current_cases(spark, feed):
+    cases = current_cases(spark, feed.output)
+    feed.run(lambda raw: ingestion.keep_current_cases(raw, cases), "raw_cases")
+    feed.assert_gives(cases.read(), "stream_case_upsert")
+
+
+def test_each_requested_upload_is_loaded_once_and_every_request_counted(spark, feed):
+    def start(events):
+        return requests.load_on_notification(events, upload_archive(spark, feed.data_dir), feed.output)
+
+    feed.run(start, "arrival_events")
+    columns = expected(feed.data_dir, "load_on_notification").column_names
+    loads = requests.requested_loads(spark, feed.output).select(columns)
+    feed.assert_gives(loads, "load_on_notification")
 
 
 def test_each_file_is_appended_or_refused_once(spark, feed):
@@ -178,25 +195,81 @@ def test_the_latest_sound_file_is_the_raw_snapshot(spark, tmp_path):
     drop(landing, "late.csv", "older", day=1)
     drop(landing, "broken.csv", '"never closed', day=300)
     assert snapshot() == first
-    refused = read_table(spark, raw_dir, ingestion.REFUSED_UPLOADS).select("object_key", "verdict")
-    assert rows_of(refused) == [("broken.csv", "open_quote")]
+    log = read_table(spark, raw_dir, ingestion.ARRIVAL_LOG).select("object_key", "outcome", "records")
+    assert rows_of(log) == [
+        ("a.csv", "loaded", 1),
+        ("broken.csv", "open_quote", None),
+        ("late.csv", "superseded", 1),
+    ]
 
     drop(landing, "sub [1]/b.csv", "second", day=101)
     assert snapshot()[0] == [("second", "b.csv", "1970-04-12T00:00:00+00:00")]
     assert '"second": 1' in Path(raw_dir, "quality_report.json").read_text()
 
 
+def test_a_watcher_takes_any_name_believes_none_and_reloads_what_is_overwritten(spark, tmp_path):
+    landing, raw_dir = tmp_path / "landing", str(tmp_path / "raw")
+    names = ("upload~1~99999999999999999~in~x.csv", "_unit/.c.csv", "_unit/.c.csv")
+    for day, name in enumerate(names, 1):
+        drop(landing, name, f"day {day}", day)
+        ingestion.ingest_on_arrival(spark, str(landing), raw_dir).awaitTermination()
+        assert read_table(spark, raw_dir, RAW_TABLE).first().tipo_manifestacao == f"day {day}"
+
+    extra = ",".join(f"x{n}" for n in range(2001))
+    (landing / "_b.csv").write_text(f"tipo_manifestacao,{extra}\nwide,{extra}")
+    ingestion.ingest_on_arrival(spark, str(landing), raw_dir).awaitTermination()
+    assert rows_of(read_table(spark, raw_dir, RAW_TABLE).select("x2000")) == [("x2000",)]
+
+
+def test_a_file_sent_again_replaces_its_own_rows_only(spark, tmp_path):
+    landing, raw_dir = tmp_path / "landing", str(tmp_path / "raw")
+
+    def mirrored():
+        ingestion.mirror_uploads(Landing(spark, str(landing)), raw_dir).awaitTermination()
+        rows = ingestion.mirrored_records(spark, raw_dir)
+        return rows_of(rows.select("object_key", "tipo_manifestacao")), sorted(rows.inputFiles())
+
+    for name in ("a.csv", "_x/a.csv", "emptied.csv", "broken.csv"):
+        drop(landing, name, "one\ntwo" if name == "a.csv" else "old", day=5)
+    assert len(mirrored()[0]) == 5
+
+    lose_commit(raw_dir, 0)
+    drop(landing, "a.csv", "corrected", day=4)
+    drop(landing, "emptied.csv", "", day=6)
+    (landing / "broken.csv").write_bytes(b"")
+    after = mirrored()
+    assert after[0] == [("_x/a.csv", "old"), ("a.csv", "corrected"), ("broken.csv", "old")]
+    assert mirrored() == after
+    refused = read_table(spark, raw_dir, ingestion.REFUSED_UPLOADS).select("object_key", "verdict")
+    assert rows_of(refused) == [("broken.csv", "empty")]
+
+
+def test_a_file_that_is_overwritten_while_it_is_read_does_not_stop_the_watcher(spark, tmp_path):
+    landing, read = tmp_path / "landing", []
+    drop(landing, "a.csv", "steady", day=1)
+    drop(landing, "b.csv", "first", day=1)
+
+    def handle(uploads, batch_id):
+        drop(landing, "b.csv", "second", day=2)
+        read.append(sorted(row.content.split()[1] for row in with_content(uploads).collect()))
+
+    for batch_id in range(3):
+        watcher.handle_new_uploads(Landing(spark, str(landing)), str(tmp_path), "seen", batch_id, handle)
+    assert read == [[b"steady"], [b"second"]]
+
+
 def test_a_running_watcher_belongs_to_the_session_and_takes_new_files(spark, tmp_path):
     landing, trusted_dir = tmp_path / "landing", str(tmp_path / "trusted")
     landing.mkdir()
-    query = ingestion.append_to_trusted(watch_landing(spark, str(landing)), trusted_dir, "1 second")
+    query = ingestion.append_to_trusted(Landing(spark, str(landing)), trusted_dir, "1 second")
     try:
         assert query.id in [active.id for active in spark.streams.active]
         drop(tmp_path, "a.csv", "ELOGIO", day=1)
         (tmp_path / "a.csv").rename(landing / "a.csv")
-        # The first wait may end with a look at the folder that began before the file came.
-        query.processAllAvailable()
-        query.processAllAvailable()
+        # The batch under way may have looked at the folder before the file came.
+        batches = len(query.recentProgress) + 2
+        while len(query.recentProgress) < batches and not query.awaitTermination(0.2):
+            pass
     finally:
         query.stop()
     assert read_table(spark, trusted_dir, TRUSTED_TABLE).first().tipo_manifestacao == "Elogio"
@@ -207,7 +280,7 @@ def test_a_watched_folder_delivers_large_and_old_files(spark, tmp_path):
     landing, trusted_dir = tmp_path / "landing", str(tmp_path / "trusted")
     for name, text, day in (("large.csv", "LARGE\n" * 20, 900), ("old.csv", "OLD", 1)):
         drop(landing, name, text, day)
-        uploads = watch_landing(spark, str(landing))
+        uploads = Landing(spark, str(landing))
         ingestion.append_to_trusted(uploads, trusted_dir).awaitTermination()
     types = read_table(spark, trusted_dir, TRUSTED_TABLE).select("tipo_manifestacao")
     assert rows_of(types) == sort_rows([("Large",)] * 20 + [("Old",)])

@@ -55,8 +55,10 @@ def test_odd_rows_are_clean_and_insults_are_found_anywhere(spark, model):
     scored = score_toxicity(docs, model).collect()
     assert sorted(len(row.text) for row in scored if row.predicted) == [12, *[len(long_insult)] * 2]
     for row in scored:
-        assert 0 < row.score < 1 and bool(row.evidence) == bool(row.predicted)
-        assert all(vote.toxic and vote.doc_id % 5 == 0 for vote in row.evidence)
+        assert 0 < row.score < 1
+        assert sum(vote.toxic for vote in row.evidence) >= model.neighbours * row.predicted
+        assert all(vote.toxic == (vote.doc_id % 5 == 0) for vote in row.evidence)
+        assert row.text or not row.evidence
         assert row.evidence == sorted(row.evidence, key=lambda v: (-v.similarity, v.doc_id))
     kept = drop_toxic(docs, model)
     assert kept.dtypes == docs.dtypes and bag(kept, "score") == {("score",): len(rows) - 3}

@@ -22,6 +22,8 @@ def slabs(
         measure = pc.list_value_length if pa.types.is_nested(values.type) else pc.binary_length
         for rows in portions(measure(values).fill_null(0).to_numpy(), size):
             yield batch[rows]
+        # Arrow keeps freed memory for reuse, and a worker outlives its task.
+        pa.default_memory_pool().release_unused()
 
 
 def with_computed(

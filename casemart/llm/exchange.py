@@ -31,14 +31,14 @@ class Chunks:
 
     def ask(self, task: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
         """Run a task on the documents of each chunk."""
-        return self._grouped().applyInArrow(lambda docs: task(docs), schema)
+        return self._grouped().applyInArrow(lambda docs: _lean(task(docs)), schema)
 
     def read(
         self, replies: DataFrame, task: Callable[[pa.Table, pa.Table], pa.Table], schema: str
     ) -> DataFrame:
         """Run a task on each chunk's documents and its replies, which come in bucket order."""
         both = self._grouped().cogroup(replies.groupBy("chunk"))
-        return both.applyInArrow(lambda docs, cells: task(docs, cells.sort_by("bucket")), schema)
+        return both.applyInArrow(lambda docs, got: _lean(task(docs, got.sort_by("bucket"))), schema)
 
     def _grouped(self) -> GroupedData:
         # New aliases let one plan use the chunks several times; Spark shuffles them only once.
@@ -62,7 +62,8 @@ def cell_schema(*payloads: str) -> str:
 
 def answer(cells: DataFrame, task: Callable[[pa.Table], pa.Table], *payloads: str) -> DataFrame:
     """Run a task on the cells of each bucket; it replies with cells that carry `payloads`."""
-    return cells.groupBy("bucket").applyInArrow(lambda asked: task(asked), cell_schema(*payloads))
+    buckets = cells.groupBy("bucket")
+    return buckets.applyInArrow(lambda asked: _lean(task(asked)), cell_schema(*payloads))
 
 
 def bucket_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
@@ -105,3 +106,9 @@ def reply(
     packed = {name: binary_rows(values, bounds) for name, values in payloads.items()}
     replies = pa.table({"chunk": cells["chunk"], "bucket": cells["bucket"], **packed})
     return replies.filter(np.diff(bounds) > 0)
+
+
+def _lean(result: pa.Table) -> pa.Table:
+    """Hand back what a task freed, which Arrow would keep for as long as its worker lives."""
+    pa.default_memory_pool().release_unused()
+    return result

@@ -4,6 +4,7 @@ Both are one pass without a shuffle. A task cuts its texts into marked words, se
 distinct ones that it has not met yet (see `piece_lattice`) and copies their ids into place.
 """
 
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
@@ -19,7 +20,7 @@ from casemart.llm.piece_model import BYTE, CONTROL, NORMAL, SPACE_MARK, UNKNOWN,
 
 UNKNOWN_TEXT = " ⁇ "
 
-_SLAB_BYTES = 3 << 20
+_SLAB_BYTES = 2 << 20
 _REMEMBERED_BYTES = 32 << 20
 _WORDS_AT_A_TIME = 20_000
 _IDS = pa.list_(pa.int32())
@@ -43,20 +44,21 @@ def decode(rows: DataFrame, model: PieceModel) -> DataFrame:
     give nothing, an unknown, null or out-of-range id gives " ⁇ ", and bytes that are no UTF-8 give
     U+FFFD. A column named `decoded` is replaced, and no rows give no rows.
     """
-    surfaces = pa.array(map(_surface, model.pieces, model.kinds), pa.binary())
-    marks_start = model.adds_prefix or model.trims_spaces
-    marked = np.array([marks_start and piece.startswith(" ") for piece in model.pieces])
-    task = partial(_decode, surfaces=surfaces, marked=marked, unknown=model.kinds.index(UNKNOWN))
-    return with_computed(rows, F.col("token_ids"), "decoded string", task)
+    return with_computed(rows, F.col("token_ids"), "decoded string", _decoder(model))
 
 
 def encode_checked(docs: DataFrame, model: PieceModel) -> DataFrame:
     """Like `encode`, with `n_tokens` (0 for null) and whether decoding makes a `round_trip`."""
-    checks = {
-        "n_tokens": F.coalesce(F.array_size("token_ids"), F.lit(0)).cast("bigint"),
-        "round_trip": F.col("decoded").eqNullSafe(F.col("text")),
-    }
-    return decode(encode(docs, model), model).withColumns(checks).drop("decoded")
+    encoder, decoder = _Encoder(model), _decoder(model)
+
+    def there_and_back(texts: pa.Array) -> list[pa.Array]:
+        (ids,) = encoder(texts)
+        (decoded,) = decoder(ids)
+        counts = ids.value_lengths().fill_null(0).cast(pa.int64())
+        return [ids, counts, pc.equal(decoded, texts).fill_null(True)]
+
+    fields = "token_ids array<int>, n_tokens bigint, round_trip boolean"
+    return with_computed(docs, F.col("text"), fields, there_and_back, _SLAB_BYTES)
 
 
 class _Encoder:
@@ -131,6 +133,13 @@ def _word_breaks(model: PieceModel) -> np.ndarray:
     return breaks.ravel()
 
 
+def _decoder(model: PieceModel) -> Callable[[pa.Array], list[pa.Array]]:
+    surfaces = pa.array(map(_surface, model.pieces, model.kinds), pa.binary())
+    marks_start = model.adds_prefix or model.trims_spaces
+    marked = np.array([marks_start and piece.startswith(" ") for piece in model.pieces])
+    return partial(_decode, surfaces=surfaces, marked=marked, unknown=model.kinds.index(UNKNOWN))
+
+
 def _surface(piece: str, kind: int) -> bytes:
     if kind == BYTE:
         return bytes([int(piece[1:-1], 16)])

@@ -77,6 +77,15 @@ def test_the_sample_corpus_matches_sentencepiece_and_round_trips(spark, sample_d
     assert rows["n_tokens"] == list(map(len, rows["token_ids"])) and all(rows["round_trip"])
 
 
+def test_words_are_remembered_from_slab_to_slab(spark, model_file):
+    draw = random.Random(0)
+    texts = [None if i % 7 == 0 else corpora.prose(draw, i % 3 * 2000) for i in range(600)]
+    coded = encode_checked(documents(spark, list(enumerate(texts)), 1), load_piece_model())
+    rows = coded.where("text IS NOT NULL OR NOT round_trip").toArrow().to_pydict()
+    assert rows["token_ids"] == SentencePieceProcessor(model_file=model_file).encode(rows["text"])
+    assert all(rows["round_trip"])
+
+
 def test_ids_that_no_encoding_gives(spark):
     ids = "array(1, 272, 2), array(0, NULL, -1, 99999), array(258), array(), NULL"
     rows = spark.sql(f"SELECT explode(array({ids})) AS token_ids")

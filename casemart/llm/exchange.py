@@ -1,69 +1,109 @@
 """Asking about every word position of a corpus, at a few bytes of shuffle each.
 
-Documents are dealt by hash into chunks, and keys by hash into buckets. The number of both follows
+Documents are dealt by hash into chunks, and keys by hash into as many buckets. Their number follows
 the size of the corpus, so that one of either always fits a task. A chunk reduces its keys, which
-bounds what a frequent key can send, and packs them into one binary cell per bucket. The bucket
-sees all askers of its keys and replies to each cell. Only the replies meet the documents again.
+bounds what a frequent key can send, and packs them into one binary cell per bucket. The bucket sees
+all askers of its keys and replies to each cell. Only the replies meet the documents again.
+
+The larger the corpus, the fewer keys a cell holds, and a row for each would cost more than they do.
+So cells travel in bundles. With very many chunks they go by a relay: n senders each address one of
+sqrt(n) groups of receivers, and the relays sort out what sqrt(n) senders have for such a group.
 """
 
-from collections.abc import Callable
+import math
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casemart.llm.arrays import binary_rows, bounds_of, bytes_of, run_heads
 
-CHUNK_BYTES = 8 << 20
-
 _SMALLEST_USEFUL_CHUNK_BYTES = 128 << 10
 _ROW_OVERHEAD_BYTES = 32
+_ADDRESS = ("chunk", "bucket")
+_SIZES = "_sizes"
 
 
 @dataclass(frozen=True)
-class Chunks:
-    """Documents with the number of their `chunk`, and how many buckets their keys need."""
+class Layout:
+    """The text in a chunk, and the most chunks that send without a relay. Results ignore both."""
+
+    chunk_bytes: int = 8 << 20
+    direct_chunks: int = 16_384
+
+
+DEFAULT_LAYOUT = Layout()
+
+
+class Step(NamedTuple):
+    """A function that makes cells, and the names of the arrays that they carry."""
+
+    task: Callable[..., pa.Table]
+    payloads: Sequence[str]
 
-    rows: DataFrame
-    buckets: int
 
-    def ask(self, task: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
-        """Run a task on the documents of each chunk."""
-        return self._grouped().applyInArrow(lambda docs: _lean(task(docs)), schema)
+class Chunks:
+    """Documents dealt into `count` chunks; smaller than the layout says, if cores would idle."""
+
+    def __init__(self, docs: DataFrame, layout: Layout) -> None:
+        sizes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint") + _ROW_OVERHEAD_BYTES
+        size = docs.agg(F.sum(sizes)).first()[0] or 0
+        cores = docs.sparkSession.sparkContext.defaultParallelism
+        to_use_cores = min(4 * cores, size // _SMALLEST_USEFUL_CHUNK_BYTES)
+        self.count = 1 + max(size // layout.chunk_bytes, to_use_cores)
+        self._group = math.isqrt(self.count) if self.count > layout.direct_chunks else 1
+        self._rows = docs.withColumn("to", F.pmod(F.xxhash64("doc_id", "text"), F.lit(self.count)))
+
+    def ask(self, question: Step, answer: Step, knowing: DataFrame | None = None) -> DataFrame:
+        """The replies to the cells that each chunk makes of its documents and any earlier replies.
+
+        `answer` gets the cells of one bucket at a time.
+        """
+        asked = self._on_chunks(self._sending(question, "bucket"), knowing, _schema(question))
+        send = self._sending(answer, "chunk")
+        buckets = self._delivered(asked, "bucket").groupBy("to")
+        replies = buckets.applyInArrow(lambda got: _lean(send(_unbundled(got))), _schema(answer))
+        return self._delivered(replies, "chunk")
 
     def read(
         self, replies: DataFrame, task: Callable[[pa.Table, pa.Table], pa.Table], schema: str
     ) -> DataFrame:
         """Run a task on each chunk's documents and its replies, which come in bucket order."""
-        both = self._grouped().cogroup(replies.groupBy("chunk"))
-        return both.applyInArrow(lambda docs, got: _lean(task(docs, got.sort_by("bucket"))), schema)
+        return self._on_chunks(task, replies, schema)
 
-    def _grouped(self) -> GroupedData:
+    def _on_chunks(self, task: Callable, replies: DataFrame | None, schema: str) -> DataFrame:
         # New aliases let one plan use the chunks several times; Spark shuffles them only once.
-        return self.rows.toDF(*self.rows.columns).groupBy("chunk")
-
+        chunks = self._rows.toDF(*self._rows.columns).groupBy("to")
+        if replies is None:
+            return chunks.applyInArrow(lambda docs: _lean(task(docs)), schema)
+        return chunks.cogroup(replies.groupBy("to")).applyInArrow(
+            lambda docs, got: _lean(task(docs, _unbundled(got).sort_by("bucket"))), schema
+        )
 
-def chunked(docs: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> Chunks:
-    """Deal documents into chunks of about `chunk_bytes` of text; smaller, if cores would idle."""
-    sizes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint") + _ROW_OVERHEAD_BYTES
-    size = docs.agg(F.sum(sizes)).first()[0] or 0
-    cores = docs.sparkSession.sparkContext.defaultParallelism
-    count = 1 + max(size // chunk_bytes, min(4 * cores, size // _SMALLEST_USEFUL_CHUNK_BYTES))
-    chunk = F.pmod(F.xxhash64("doc_id", "text"), F.lit(count))
-    return Chunks(docs.withColumn("chunk", chunk), count)
+    def _sending(self, step: Step, receiver: str) -> Callable[..., pa.Table]:
+        """A step's task, with its cells bundled for their first hop."""
+        (sender,), group, count = {*_ADDRESS} - {receiver}, self._group, self.count
 
+        def send(*tables: pa.Table) -> pa.Table:
+            cells = step.task(*tables)
+            to = cells[receiver].to_numpy()
+            relay = cells[sender].to_numpy() // group * count + to // group
+            return _bundled(cells, relay if group > 1 else to)
 
-def cell_schema(*payloads: str) -> str:
-    """The schema of cells that carry these arrays."""
-    return ", ".join(["chunk bigint", "bucket bigint", *(f"{name} binary" for name in payloads)])
+        return send
 
+    def _delivered(self, bundles: DataFrame, receiver: str) -> DataFrame:
+        def relay(got: pa.Table) -> pa.Table:
+            cells = _unbundled(got)
+            return _lean(_bundled(cells, cells[receiver].to_numpy()))
 
-def answer(cells: DataFrame, task: Callable[[pa.Table], pa.Table], *payloads: str) -> DataFrame:
-    """Run a task on the cells of each bucket; it replies with cells that carry `payloads`."""
-    buckets = cells.groupBy("bucket")
-    return buckets.applyInArrow(lambda asked: _lean(task(asked)), cell_schema(*payloads))
+        if self._group == 1:
+            return bundles
+        return bundles.groupBy("to").applyInArrow(relay, bundles.schema)
 
 
 def bucket_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
@@ -87,7 +127,7 @@ def to_cells(docs: pa.Table, **payloads: tuple[np.ndarray, np.ndarray]) -> pa.Ta
         name: binary_rows(values, np.append(np.searchsorted(buckets, used), len(values)))
         for name, (buckets, values) in payloads.items()
     }
-    return pa.table({"chunk": pa.repeat(docs["chunk"][0], len(used)), "bucket": used, **packed})
+    return pa.table({"chunk": pa.repeat(docs["to"][0], len(used)), "bucket": used, **packed})
 
 
 def from_cells(cells: pa.Table, payload: str, dtype: type) -> tuple[np.ndarray, np.ndarray]:
@@ -108,6 +148,35 @@ def reply(
     return replies.filter(np.diff(bounds) > 0)
 
 
+def _schema(step: Step) -> str:
+    packed = (*_ADDRESS, *(name + end for name in step.payloads for end in ("", _SIZES)))
+    return ", ".join(["to bigint", *(f"{name} binary" for name in packed)])
+
+
+def _bundled(cells: pa.Table, to: np.ndarray) -> pa.Table:
+    """One row for each value of `to`, which holds its cells column by column."""
+    order = np.argsort(to, kind="stable")
+    cells, to = cells.take(order), to[order]
+    cuts = np.append(np.flatnonzero(run_heads(to)), len(to))
+    packed = {name: binary_rows(cells[name].to_numpy().astype(np.int32), cuts) for name in _ADDRESS}
+    for name in cells.column_names[len(_ADDRESS) :]:
+        data, bounds = bytes_of(cells[name])
+        packed[name] = binary_rows(data, bounds[cuts])
+        packed[name + _SIZES] = binary_rows(np.diff(bounds).astype(np.int32), cuts)
+    return pa.table({"to": to[cuts[:-1]], **packed})
+
+
+def _unbundled(bundles: pa.Table) -> pa.Table:
+    def numbers(name: str) -> np.ndarray:
+        return from_cells(bundles, name, np.int32)[0].astype(np.int64)
+
+    cells = {name: numbers(name) for name in _ADDRESS}
+    for name in bundles.column_names:
+        if name + _SIZES in bundles.column_names:
+            cells[name] = binary_rows(bytes_of(bundles[name])[0], bounds_of(numbers(name + _SIZES)))
+    return pa.table(cells)
+
+
 def _lean(result: pa.Table) -> pa.Table:
     """Hand back what a task freed, which Arrow would keep for as long as its worker lives."""
     pa.default_memory_pool().release_unused()

@@ -9,18 +9,23 @@ Tiling a whole corpus would be quadratic, so it is first divided without losing
 become one node. Linked sets must share one of their rarest shingles (the prefix filter of Chaudhuri
 et al., 2006), so only sets that a chain of such shingles connects, a family, are tiled together.
 Most documents have enough shingles of their own to be in no family at all.
+
+Counting a family's links takes all of its tiles. Finding its components takes far fewer: adjacent
+bands connect most of a large group, and only what they leave over is compared with everything.
 """
 
 import hashlib
+from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casemart.llm import arrays, exchange
+from casemart.llm.exchange import DEFAULT_LAYOUT, Chunks, Layout, Step
 from casemart.llm.frames import row_key
 from casemart.llm.jaccard_tiles import link_tile, shingle_sets
 from casemart.operators.components import connected_components
@@ -43,27 +48,25 @@ def jaccard_components(
     shingle_words: int = 5,
     threshold: float = 0.8,
     *,
+    count_links: bool = True,
     band_sets: int = BAND_SETS,
-    chunk_bytes: int = exchange.CHUNK_BYTES,
+    layout: Layout = DEFAULT_LAYOUT,
 ) -> DataFrame:
     """Link documents whose shingle sets have a Jaccard similarity of `threshold` or more.
 
     Returns one row per input row: `doc_id`, `n_shingles`, `component_id` (the smallest id that
-    links lead to, its own included) and `n_links` (the other rows that it links with directly).
-    Shingles ignore the case of A to Z and are compared by 64-bit hashes.
+    links lead to, its own included) and, if `count_links`, `n_links` (the other rows that it links
+    with directly). Shingles ignore the case of A to Z and are compared by 64-bit hashes.
 
     A text with fewer words than a shingle is one shingle. A null or wordless text has none and
     links with nothing. Texts may have any length. Every row counts by its own text, also where ids
     repeat or are null; a component without any id has a null one. A similarity exactly at the
     threshold links. Other columns are ignored, and no rows give no rows.
     """
-    members = _members(docs, shingle_words, threshold, band_sets, chunk_bytes)
-    return members.select(
-        "doc_id",
-        "n_shingles",
-        F.coalesce("component_id", "doc_id").alias("component_id"),
-        F.coalesce("n_links", F.lit(0)).alias("n_links"),
-    )
+    members = _members(docs, _Tiling.of(shingle_words, threshold, band_sets), count_links, layout)
+    component = F.coalesce("component_id", "doc_id").alias("component_id")
+    links = [F.coalesce("n_links", F.lit(0)).alias("n_links")] if count_links else []
+    return members.select("doc_id", "n_shingles", component, *links)
 
 
 def drop_near_duplicates(
@@ -74,7 +77,8 @@ def drop_near_duplicates(
     All columns stay as they are. Of repeated rows one stays, and a null id stays only where its
     component has no other. Rows without words link with nothing, so they all stay.
     """
-    members = _members(docs, shingle_words, threshold, BAND_SETS, exchange.CHUNK_BYTES)
+    tiling = _Tiling.of(shingle_words, threshold, BAND_SETS)
+    members = _members(docs, tiling, count_links=False, layout=DEFAULT_LAYOUT)
     linked = members.where(F.col("n_links") > 0).groupBy("key")
     fates = linked.agg(F.max(F.col("key") == F.col("keeper")).alias("stays"), F.count("*").alias("n"))
     fates = stored(fates.where(~F.col("stays") | (F.col("n") > 1)).drop("n"))
@@ -87,14 +91,66 @@ def drop_near_duplicates(
     return kept.select("row.*")
 
 
-def _members(
-    docs: DataFrame, length: int, similarity: float, band_sets: int, chunk_bytes: int
-) -> DataFrame:
-    """Each row's profile with its `component_id`, `keeper` and `n_links`: null if it is alone."""
-    if length < 1 or not 0 < similarity <= 1:
-        raise ValueError("a shingle has at least one word, and the threshold lies in (0, 1]")
-    threshold = Fraction(similarity).limit_denominator(10**6)
-    profiles = _profiles(docs, length, threshold, chunk_bytes)
+@dataclass(frozen=True)
+class _Tiling:
+    """How nodes, each with its `family` and whether it is `settled`, are cut up and compared."""
+
+    length: int
+    threshold: Fraction
+    band_sets: int
+
+    @classmethod
+    def of(cls, length: int, similarity: float, band_sets: int) -> "_Tiling":
+        if length < 1 or not 0 < similarity <= 1:
+            raise ValueError("a shingle has at least one word, and the threshold lies in (0, 1]")
+        return cls(length, Fraction(similarity).limit_denominator(10**6), band_sets)
+
+    def bands(self, nodes: DataFrame) -> DataFrame:
+        """Give the nodes, ordered by family and size, their `band`. Small families share one."""
+        weight = F.greatest("n_shingles", F.lit(_USUAL_SHINGLES))
+        order = ["family", "settled", "n_shingles", "node"]
+        placed = running_totals(stored(nodes), order, {"end": weight})
+        band = F.floor((F.col("end") - weight) / (self.band_sets * _USUAL_SHINGLES))
+        return stored(placed.select(*nodes.columns, band.alias("band")))
+
+    def links(self, texts: DataFrame, bands: DataFrame, adjacent_only: bool = False) -> DataFrame:
+        """What `link_tile` finds in each tile."""
+        length, threshold = self.length, self.threshold
+        banded = look_up(texts, bands, ["node"]).dropna(subset="band")
+        dealt = look_up(banded, self._tiles(bands, adjacent_only), ["band"])
+        tiles = dealt.select(*banded.columns, F.explode("tiles").alias("tile")).groupBy("tile")
+        return stored(tiles.applyInArrow(lambda tile: link_tile(tile, length, threshold), _LINKS))
+
+    def _tiles(self, bands: DataFrame, adjacent_only: bool) -> DataFrame:
+        """Each band's `tiles`: with itself, and with bands of like sizes that share its family.
+
+        Two bands whose part of a family is all settled form none.
+        """
+
+        def reaches(one: str, other: str) -> Column:
+            largest, smallest = F.col(f"{one}.largest"), F.col(f"{other}.smallest")
+            return largest * self.threshold.denominator >= smallest * self.threshold.numerator
+
+        parts = bands.groupBy("family", "band").agg(
+            F.min("n_shingles").alias("smallest"),
+            F.max("n_shingles").alias("largest"),
+            F.bool_and("settled").alias("settled"),
+        )
+        a, b = F.col("a.band"), F.col("b.band")
+        paired = a + 1 == b if adjacent_only else (a < b) | F.col("b.settled")
+        on = [F.col("a.family") == F.col("b.family"), paired, reaches("a", "b"), reaches("b", "a")]
+        across = parts.where("NOT settled").alias("a").join(parts.alias("b"), on).select(a, b)
+        tiles = across.toDF("one", "other").union(parts.select("band", "band"))
+        sides = tiles.select(F.explode(F.array("*")).alias("band"), F.struct("*").alias("tile"))
+        return stored(sides.groupBy("band").agg(F.collect_set("tile").alias("tiles")))
+
+
+def _members(docs: DataFrame, tiling: _Tiling, count_links: bool, layout: Layout) -> DataFrame:
+    """Each row's profile with its `component_id`, `keeper` and `n_links`: null if it is alone.
+
+    Without `count_links`, `n_links` only tells by being positive that there are some.
+    """
+    profiles = _profiles(docs, tiling.length, tiling.threshold, layout)
     candidates = profiles.where(F.col("digest").isNotNull())
     precedence = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "key")
     sets = stored(
@@ -105,23 +161,24 @@ def _members(
         )
     )
 
-    bands = _size_bands(sets, _families(candidates, sets), band_sets)
-    texts = look_up(candidates.select("node", "text"), bands, ["node"]).dropna(subset="band")
-    dealt = look_up(texts, _tiles(bands, threshold), ["band"])
-    tiles = dealt.select(*texts.columns, F.explode("tiles").alias("tile")).groupBy("tile")
-    links = stored(tiles.applyInArrow(lambda tile: link_tile(tile, length, threshold), _LINKS))
+    texts = candidates.select("node", "text")
+    nodes = sets.select("node", "n_shingles", "copies").join(_families(candidates, sets), "node")
+    bands = tiling.bands(nodes.withColumn("settled", F.lit(False)))
+    links = tiling.links(texts, bands, adjacent_only=not count_links)
+    if not count_links and (rest := _unfinished_families(bands, links)) is not None:
+        links = links.union(tiling.links(texts, tiling.bands(rest)))
     rows = profiles.select("doc_id", "key", "n_shingles", "digest")
     return look_up(rows, _components(sets, links), ["digest"])
 
 
-def _profiles(docs: DataFrame, length: int, threshold: Fraction, chunk_bytes: int) -> DataFrame:
+def _profiles(docs: DataFrame, length: int, threshold: Fraction, layout: Layout) -> DataFrame:
     """Each row's set size and `node` number; also its digest, prefix and text, if it may link."""
     rows = docs.select(F.col("doc_id").cast("bigint"), row_key("text").alias("key"), "text")
-    chunks = exchange.chunked(rows, chunk_bytes)
-    layout = {"length": length, "buckets": chunks.buckets}
-    counts = chunks.ask(partial(_count_shingles, **layout), exchange.cell_schema("keys", "counts"))
-    levels = exchange.answer(counts, _frequency_levels, "levels")
-    profiles = chunks.read(levels, partial(_profile, threshold=threshold, **layout), _PROFILES)
+    chunks = Chunks(rows, layout)
+    sizes = {"length": length, "buckets": chunks.count}
+    counts = Step(partial(_count_shingles, **sizes), ["keys", "counts"])
+    levels = chunks.ask(counts, Step(_frequency_levels, ["levels"]))
+    profiles = chunks.read(levels, partial(_profile, threshold=threshold, **sizes), _PROFILES)
     return stored(profiles.withColumn("node", F.monotonically_increasing_id()))
 
 
@@ -184,28 +241,19 @@ def _families(candidates: DataFrame, sets: DataFrame) -> DataFrame:
     return roots.select(ends.alias("node"), F.col("root").alias("family")).distinct()
 
 
-def _size_bands(sets: DataFrame, families: DataFrame, band_sets: int) -> DataFrame:
-    """Cut the nodes, ordered by family and size, into bands. Small families share a band."""
-    nodes = stored(sets.select("node", "n_shingles", "copies").join(families, "node"))
-    weight = F.greatest("n_shingles", F.lit(_USUAL_SHINGLES))
-    placed = running_totals(nodes, ["family", "n_shingles", "node"], {"end": weight})
-    band = F.floor((F.col("end") - weight) / (band_sets * _USUAL_SHINGLES))
-    return stored(placed.select(*nodes.columns, band.alias("band")))
-
-
-def _tiles(bands: DataFrame, threshold: Fraction) -> DataFrame:
-    """Each band's `tiles`: with itself, and with the bands that its family and sizes reach into."""
-    place = F.struct("family", "n_shingles")
-    edges = bands.groupBy("band").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-    lower = edges.select("band", "last.*").toDF("low", "family", "largest")
-    upper = edges.select("band", "first.*").toDF("high", "family", "smallest")
-    in_reach = F.col("largest") * threshold.denominator >= F.col("smallest") * threshold.numerator
-    across = lower.join(upper, "family").where((F.col("low") < F.col("high")) & in_reach)
-    tiles = across.select("low", "high").union(edges.select("band", "band"))
-    sides = tiles.select(
-        F.explode(F.array("low", "high")).alias("band"), F.struct("low", "high").alias("tile")
-    )
-    return stored(sides.groupBy("band").agg(F.collect_set("tile").alias("tiles")))
+def _unfinished_families(bands: DataFrame, links: DataFrame) -> DataFrame | None:
+    """The nodes of any families in more than two bands, `settled` if in their largest component."""
+    spans = bands.groupBy("family").agg((F.max("band") - F.min("band")).alias("span"))
+    wide = stored(spans.where(F.col("span") > 1))
+    if wide.isEmpty():
+        return None
+    nodes = look_up(bands, wide, ["family"]).dropna(subset="span")
+    nodes = nodes.join(connected_components(links.select("node", "root")), "node", "left")
+    nodes = stored(nodes.withColumn("root", F.coalesce("root", "node")))
+    sizes = nodes.groupBy("family", "root").count()
+    largest = sizes.groupBy("family").agg(F.max(F.struct("count", "root"))["root"].alias("largest"))
+    settled = (F.col("root") == F.col("largest")).alias("settled")
+    return look_up(nodes, largest, ["family"]).select("node", "n_shingles", "copies", "family", settled)
 
 
 def _components(sets: DataFrame, links: DataFrame) -> DataFrame:

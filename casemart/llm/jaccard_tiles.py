@@ -34,7 +34,7 @@ def link_tile(tile: pa.Table, length: int, threshold: Fraction) -> pa.Table:
     Returns a row for each linked `node`, never one per pair: the least node that it reaches in the
     tile as its `root`, and as `links` the number of documents behind the nodes that it links with.
     """
-    tile = tile.sort_by([(name, "ascending") for name in ("band", "family", "n_shingles")])
+    tile = tile.sort_by([(name, "ascending") for name in ("family", "n_shingles")])
     shingles, bounds = shingle_sets(tile["text"], length)
     sizes = np.diff(bounds)
     families = np.cumsum(arrays.run_heads(tile["family"].to_numpy())) - 1
@@ -45,7 +45,11 @@ def link_tile(tile: pa.Table, length: int, threshold: Fraction) -> pa.Table:
         passes = overlap * threshold.denominator >= union * threshold.numerator
         return a[passes], b[passes]
 
-    a, b = _pairs_of_like_size(tile["band"].to_numpy(), families, sizes, threshold)
+    a, b = _pairs_of_like_size(families, sizes, threshold)
+    bands = tile["band"].to_numpy()
+    if bands.min() < bands.max():
+        across = bands[a] != bands[b]
+        a, b = a[across], b[across]
     a, b = close_enough(a, b, _differing_bits(_signatures(shingles, sizes, threshold), a, b))
     a, b = close_enough(a, b, _differing_shingles(shingles, sizes, families, a, b))
 
@@ -59,15 +63,14 @@ def link_tile(tile: pa.Table, length: int, threshold: Fraction) -> pa.Table:
 
 
 def _pairs_of_like_size(
-    bands: np.ndarray, families: np.ndarray, sizes: np.ndarray, threshold: Fraction
+    families: np.ndarray, sizes: np.ndarray, threshold: Fraction
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Each row with the later rows of its family, in the tile's last band, that are small enough."""
+    """Each row with the later rows of its family that are not too large for it."""
     largest = sizes * threshold.denominator // threshold.numerator
     stride = largest.max() + 1
     ends = np.searchsorted(families * stride + sizes, families * stride + largest, "right")
-    starts = np.maximum(np.arange(len(sizes)) + 1, np.searchsorted(bands, bands[-1]))
-    counts = np.where(bands == bands[0], np.maximum(ends - starts, 0), 0)
-    return arrays.owners(counts), arrays.ranges(starts, counts)
+    starts = np.arange(len(sizes)) + 1
+    return arrays.owners(ends - starts), arrays.ranges(starts, ends - starts)
 
 
 def _signatures(shingles: np.ndarray, sizes: np.ndarray, threshold: Fraction) -> np.ndarray:

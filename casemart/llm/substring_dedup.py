@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casemart.llm import arrays, exchange
+from casemart.llm.exchange import DEFAULT_LAYOUT, Chunks, Layout, Step
 from casemart.llm.words import Words, run_hashes, split_words
 
 _RESULT = (
@@ -27,9 +28,7 @@ _RESULT = (
 )
 
 
-def remove_repeats(
-    docs: DataFrame, window: int = 13, chunk_bytes: int = exchange.CHUNK_BYTES
-) -> DataFrame:
+def remove_repeats(docs: DataFrame, window: int = 13, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
     """Remove every run of `window` words that a document with a smaller `doc_id` also has.
 
     Returns one row per input row: `doc_id`, the `text` that is left, `n_words` of the input,
@@ -43,15 +42,13 @@ def remove_repeats(
     """
     if window < 1:
         raise ValueError("a window has at least one word")
-    chunks = exchange.chunked(docs.select(F.col("doc_id").cast("bigint"), "text"), chunk_bytes)
-    layout = {"block": (window + 1) // 2, "buckets": chunks.buckets}
+    chunks = Chunks(docs.select(F.col("doc_id").cast("bigint"), "text"), layout)
+    sizes = {"block": (window + 1) // 2, "buckets": chunks.count}
 
-    anchors = chunks.ask(partial(_anchors, **layout), exchange.cell_schema("probes", "blocks"))
-    hits = exchange.answer(anchors, _probe, "hits")
-    extensions = chunks.read(
-        hits, partial(_extend, window=window, **layout), exchange.cell_schema("windows", "ids")
-    )
-    matches = exchange.answer(extensions, _match, "windows", "sources")
+    anchors = Step(partial(_anchors, **sizes), ["probes", "blocks"])
+    hits = chunks.ask(anchors, Step(_probe, ["hits"]))
+    extensions = Step(partial(_extend, window=window, **sizes), ["windows", "ids"])
+    matches = chunks.ask(extensions, Step(_match, ["windows", "sources"]), knowing=hits)
     return chunks.read(matches, partial(_cut, window=window), _RESULT)
 
 

@@ -3,6 +3,7 @@ from collections import Counter
 
 import pytest
 
+from casemart.llm.exchange import Layout
 from casemart.llm.jaccard_join import drop_near_duplicates, jaccard_components
 from tests.llm import corpora
 from tests.llm.corpora import bag, documents, edited, prose
@@ -44,11 +45,17 @@ def families_of_near_copies():
 def test_matches_brute_force_when_families_span_many_bands(spark, length, percent):
     rows = families_of_near_copies()
     result = jaccard_components(
-        documents(spark, rows), length, percent / 100, band_sets=7, chunk_bytes=20_000
+        documents(spark, rows), length, percent / 100, band_sets=7, layout=Layout(20_000, direct_chunks=length**2)
     )
     assert bag(result, *RESULT) == Counter(brute_force(rows, length, percent))
 
 
+def test_components_are_the_same_when_settled_tiles_are_skipped(spark):
+    rows = families_of_near_copies()
+    result = jaccard_components(documents(spark, rows), 3, 0.9, count_links=False, band_sets=3)
+    assert bag(result, "*") == Counter(row[:3] for row in brute_force(rows, 3, 90))
+
+
 def test_odd_rows_and_a_similarity_exactly_at_the_threshold(many_tasks):
     words = [f"t{i}" for i in range(102)]
     rows = [(100 + i, " ".join(words[:end])) for i, end in enumerate((102, 92, 82))]

@@ -4,6 +4,7 @@ from collections import Counter
 
 import pytest
 
+from casemart.llm.exchange import Layout
 from casemart.llm.substring_dedup import remove_repeats
 from tests.llm import corpora
 from tests.llm.corpora import documents, prose, words_in
@@ -35,7 +36,7 @@ def outcome(result):
 def test_matches_brute_force_where_anchors_are_shared_by_many_contexts(many_tasks, window):
     draw = random.Random(window)
     rows = [(draw.randrange(400), prose(draw, draw.randrange(60), 2)) for _ in range(200)]
-    result = remove_repeats(documents(many_tasks, rows), window, chunk_bytes=2000)
+    result = remove_repeats(documents(many_tasks, rows), window, Layout(2000, direct_chunks=3))
     assert Counter(outcome(result)) == Counter(brute_force(rows, window))
 
 
@@ -47,13 +48,13 @@ def test_a_passage_is_found_at_every_alignment_and_a_shorter_one_is_not(spark):
             passage = prose(draw, length)
             for before in (offset, *range(8)):
                 rows.append((len(rows), f"{prose(draw, before)} {passage} {prose(draw, before % 3)}"))
-    result = remove_repeats(documents(spark, rows), chunk_bytes=5000)
+    result = remove_repeats(documents(spark, rows), layout=Layout(5000))
     assert Counter(outcome(result)) == Counter(brute_force(rows, 13))
 
 
 def test_odd_rows_and_clashing_columns(spark):
     rows = corpora.odd_documents()
-    result = remove_repeats(corpora.with_clashes(documents(spark, rows)), chunk_bytes=20_000)
+    result = remove_repeats(corpora.with_clashes(documents(spark, rows)), layout=Layout(20_000))
     assert Counter(outcome(result)) == Counter(brute_force(rows, 13))
     assert result.where("text IS NULL").count() == 2
 

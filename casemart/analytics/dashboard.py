@@ -96,7 +96,8 @@ class DashboardSession:
 
     def __init__(self, star: Star):
         self._view = stored(detail_rows(star))
-        self._counts = checkpointed(self._view.groupBy(TYPE, AGENCY).agg(F.count("*").alias("cases")))
+        by_names = self._view.groupBy(TYPE, AGENCY)
+        self._counts = checkpointed(by_names.agg(F.count("*").alias("cases")))
         self._few_types = is_small(star.dimensions[DIM_TYPE])
 
     def opening_page(self) -> DataFrame:

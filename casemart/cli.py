@@ -58,7 +58,7 @@ _OPTIONS = {
         "metavar": "NAME[:TYPE]=VALUE",
         "help": f"values of the parameters; a type is one of {', '.join(_PARAMETER_TYPES)}",
     },
-    "start": {"required": True, "type": datetime.fromisoformat, "help": "first instant, with offset"},
+    "start": {"required": True, "type": datetime.fromisoformat, "help": "first instant that goes"},
     "end": {"required": True, "type": datetime.fromisoformat, "help": "first instant that stays"},
     "name": {"required": True, "choices": list(queries.by_name()), "metavar": "QUERY"},
 }

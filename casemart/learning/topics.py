@@ -108,8 +108,8 @@ def _word_weights(texts: DataFrame) -> np.ndarray:
     slots, holders, shares, recurrences = (column.to_numpy() for column in usage.columns)
     by_chance = shares**2 / shares.sum()
     burstiness = (recurrences + _PRIOR_RECURRENCE) / (by_chance + _PRIOR_RECURRENCE)
-    weights = np.zeros(FEATURES)
-    weights[slots] = np.log1p(shares.sum() / holders) * np.maximum(np.log(burstiness), _PLAIN_WEIGHT)
+    weights, rarity = np.zeros(FEATURES), np.log1p(shares.sum() / holders)
+    weights[slots] = rarity * np.maximum(np.log(burstiness), _PLAIN_WEIGHT)
     return weights
 
 
@@ -128,9 +128,10 @@ def _labels(assigned: DataFrame, weights: np.ndarray) -> DataFrame:
 
 
 def _with_vectors(texts: DataFrame, weights: np.ndarray) -> DataFrame:
+    scales = Vectors.dense(weights)
     steps = (
         HashingTF(numFeatures=FEATURES, inputCol="terms", outputCol="counts"),
-        ElementwiseProduct(scalingVec=Vectors.dense(weights), inputCol="counts", outputCol="scaled"),
+        ElementwiseProduct(scalingVec=scales, inputCol="counts", outputCol="scaled"),
         Normalizer(inputCol="scaled", outputCol="features"),
     )
     rows = _with_terms(texts)

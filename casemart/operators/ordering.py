@@ -95,7 +95,7 @@ def running(
     *,
     within: Sequence[str] = (),
 ) -> DataFrame:
-    """Add each named (`F.sum`, `F.min` or `F.max`, value) over the group up to and with each row."""
+    """Add each named (`F.sum`, `F.min` or `F.max`, value) over the group up to each row."""
     sliced = range_slices(rows, [*within, *order]).withColumn("_group", F.struct(F.lit(0), *within))
     earlier = Window.partitionBy("_group").orderBy("_slice")
     earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)

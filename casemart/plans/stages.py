@@ -89,7 +89,9 @@ def run_raw_stage(
     return write_raw_layer(checked, admitted, raw_dir, run_stamp(at))
 
 
-def write_raw_layer(checked: CheckedUploads, admitted: Column, raw_dir: str, stamp: str) -> DataFrame:
+def write_raw_layer(
+    checked: CheckedUploads, admitted: Column, raw_dir: str, stamp: str
+) -> DataFrame:
     """Replace the raw layer with the records of those checked uploads that are `admitted`."""
     verdicts = checked.uploads.select(*UPLOAD, "verdict", admitted.alias("loaded"), "header")
     unknown = unknown_columns(unknown_names(verdicts.where("loaded")))
@@ -182,9 +184,7 @@ def run_workflow(
     return run_refined_stage(spark, lake.trusted, lake.refined)
 
 
-def _close(
-    spark: SparkSession, folder: str, *outputs: Callable[[], object], **figures: Callable[[], object]
-) -> None:
+def _close(spark: SparkSession, folder: str, *outputs: Callable, **figures: Callable) -> None:
     """Write a stage's side outputs while working out its closing figures; log and save those."""
     results = concurrently(spark, lambda job: job(), [*outputs, *figures.values()])
     summary = {name: results[job] for name, job in figures.items()}

@@ -25,7 +25,8 @@ def unite_agencies(spark: SparkSession, refined_dir: str) -> Star:
     star, key = open_star(spark, refined_dir), DIM_AGENCY.key
     members = star.dimensions[DIM_AGENCY]
     named = members.where(F.col(AGENCY) != "").join(star.fact.groupBy(key).count(), key, "left")
-    grouped = name_groups(stored(named.fillna({"count": 0}).withColumn("node", F.col(key).cast("bigint"))))
+    named = named.fillna({"count": 0}).withColumn("node", F.col(key).cast("bigint"))
+    grouped = name_groups(stored(named))
     precedence = F.struct(-F.col("count"), AGENCY, key)
     survivors = grouped.groupBy("root").agg(F.min_by(key, precedence).alias("survivor"))
     moves = look_up(grouped, survivors, ["root"]).where(F.col(key) != F.col("survivor"))

@@ -125,7 +125,8 @@ def rewrite_star(
     Returns the star afterwards. After a stop it is either as it was, or not served until
     `finish_rewrite` has run.
     """
-    spark, staging, archived = star.fact.sparkSession, files.child(refined_dir, _REWRITE), archived or {}
+    spark, archived = star.fact.sparkSession, archived or {}
+    staging = files.child(refined_dir, _REWRITE)
     additions = [
         (archive_dir, name, len(published_batches(spark, table_path(archive_dir, name))))
         for name in archived

@@ -55,11 +55,13 @@ def csv_typed_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def cells(kind: str) -> Column:
         def described(cell: Column) -> Column:
-            values = (
-                (cell["value"] if other == kind else F.lit(None)).cast(stored).alias(f"{other}_value")
-                for other, stored in SPARK_TYPES.items()
+            values = {other: F.lit(None).cast(stored) for other, stored in SPARK_TYPES.items()}
+            values[kind] = cell["value"]
+            return F.struct(
+                cell["key"].alias("column_name"),
+                F.lit(kind).alias("data_type"),
+                *(value.alias(f"{other}_value") for other, value in values.items()),
             )
-            return F.struct(cell["key"].alias("column_name"), F.lit(kind).alias("data_type"), *values)
 
         entries = F.map_entries(header_cells(typed, SPARK_TYPES[kind]))
         return F.transform(F.filter(entries, lambda cell: cell["value"].isNotNull()), described)

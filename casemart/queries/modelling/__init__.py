@@ -145,9 +145,9 @@ def catalog_register(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sql_over_star(spark: SparkSession, data_dir: str, case_type: str = WRONGDOING) -> DataFrame:
-    """Run parameterized SQL on the published star, registered in place; returns the saved result."""
-    database = _database("published", data_dir)
-    catalog.register_tables(spark, published_paths(data_dir), database, new_folder(spark, "database"))
+    """Run parameterized SQL on the published star, where it lies; returns the saved result."""
+    paths, database = published_paths(data_dir), _database("published", data_dir)
+    catalog.register_tables(spark, paths, database, new_folder(spark, "database"))
     parameters, results = {"tipo": case_type}, new_folder(spark, "results")
     return catalog.run_sql(spark, database, MONTHLY_CASES_OF_TYPE, parameters, results)
 

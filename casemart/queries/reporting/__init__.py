@@ -60,7 +60,8 @@ def volume_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def share_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each type's percentage of the cases that have one."""
-    return dashboard.share_by_type(checkpointed(published_star(spark, data_dir).counts_by_key(TYPE)))
+    counts = checkpointed(published_star(spark, data_dir).counts_by_key(TYPE))
+    return dashboard.share_by_type(counts)
 
 
 def type_options(spark: SparkSession, data_dir: str) -> DataFrame:

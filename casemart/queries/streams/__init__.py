@@ -38,7 +38,8 @@ def stream_reupload_replace(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_on_notification(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the objects that notifications name; returns each one's requests, outcome and rows."""
     events, raw_dir = table_stream(spark, data_dir, "arrival_events"), new_folder(spark, "raw")
-    requests.load_on_notification(events, upload_archive(spark, data_dir), raw_dir).awaitTermination()
+    uploads = upload_archive(spark, data_dir)
+    requests.load_on_notification(events, uploads, raw_dir).awaitTermination()
     loads = requests.requested_loads(spark, raw_dir)
     return loads.select("bucket", "object_key", "upload_id", "outcome", "requests", *_LOADED)
 

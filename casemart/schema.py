@@ -66,7 +66,7 @@ def require_columns(rows: DataFrame, needed: Iterable[str], purpose: str) -> Non
 
 
 def unique_names(names: Iterable[str], reserved: Iterable[str] = ()) -> list[str]:
-    """Names that a stored table can have: one that is empty, or taken in any case, gets a number."""
+    """Names fit for a stored table: one that is empty, or taken in any case, gets a number."""
     taken, unique = {"", *(name.lower() for name in reserved)}, []
     for name in names:
         candidates = (name if n == 1 else f"{name}_{n}" for n in count(1))

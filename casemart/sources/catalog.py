@@ -97,10 +97,11 @@ def _register(spark: SparkSession, database: str, table: str, path: str) -> None
         details = {row[0]: row[1] for row in spark.sql(f"DESCRIBE EXTENDED {name}").collect()}
         if details["Type"] != "EXTERNAL":
             raise ValueError(f"{name} exists and is not an external table; it is left as it is")
+        found = spark.read.parquet(path, recursiveFileLookup=True)
         if (
             unquote(details["Location"]) == path
             and not (partitioned or "# Partition Information" in details)
-            and spark.table(name).schema == spark.read.parquet(path, recursiveFileLookup=True).schema
+            and spark.table(name).schema == found.schema
         ):
             spark.catalog.refreshTable(name)
             return

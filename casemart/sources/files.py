@@ -104,7 +104,7 @@ def read_state(spark: SparkSession, path: str) -> dict:
 
 
 def write_state(spark: SparkSession, path: str, state: dict) -> None:
-    """Save the next version of a state. Two files alternate, so one that is cut off does no harm."""
+    """Save a state's next version. Two files alternate, so one that is cut off does no harm."""
     version = state.get("version", 0) + 1
     write_text(spark, f"{path}.{version % 2}.json", [json.dumps(state | {"version": version})])
 

@@ -110,7 +110,9 @@ def with_content(listing: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def open_unchanged(system: FileSystem, path: str, length: int, micros: int) -> Iterator[pa.NativeFile]:
+def open_unchanged(
+    system: FileSystem, path: str, length: int, micros: int
+) -> Iterator[pa.NativeFile]:
     """Open a file, and fail unless it still has its listed size and time once it has been read."""
     try:
         with system.open_input_file(path) as stream:

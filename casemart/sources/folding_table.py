@@ -38,7 +38,8 @@ class FoldingTable:
 
     def add(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Add rows that are folded already. A stream's batch that was added before is skipped."""
-        manifest = {"segments": [], "batch": -1} | files.read_state(self._spark, self._manifest_path)
+        manifest = {"segments": [], "batch": -1}
+        manifest |= files.read_state(self._spark, self._manifest_path)
         if batch_id is not None:
             if batch_id <= manifest["batch"]:
                 return

@@ -131,7 +131,8 @@ def _file_identity(root: str) -> dict[str, Column]:
 
 def _archived_identity() -> dict[str, Column]:
     name = F.replace(F.col("path"), F.lit(_CONTINUED))
-    upload_id, micros, bucket, key = (F.regexp_extract(name, _ARCHIVED_NAME, n) for n in range(1, 5))
+    parts = (F.regexp_extract(name, _ARCHIVED_NAME, part) for part in (1, 2, 3, 4))
+    upload_id, micros, bucket, key = parts
     return {
         "upload_id": upload_id.cast("bigint"),
         "bucket": F.url_decode(bucket),

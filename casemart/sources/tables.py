@@ -34,7 +34,9 @@ def read_table(
     return reader.parquet(*map(files.literal_pattern, (path, *batches)))
 
 
-def read_appended(spark: SparkSession, folder: str, name: str, schema: StructType | str) -> DataFrame:
+def read_appended(
+    spark: SparkSession, folder: str, name: str, schema: StructType | str
+) -> DataFrame:
     """Read a table that has no folder, and so no rows, until something is appended to it."""
     if files.exists(spark, table_path(folder, name)):
         return read_table(spark, folder, name, schema)

@@ -111,7 +111,7 @@ def mirror_uploads(
 
 
 def mirrored_records(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """The raw rows that `mirror_uploads` keeps, with their `bucket`, `object_key` and `record_no`."""
+    """The raw rows that `mirror_uploads` keeps, with `bucket`, `object_key` and `record_no`."""
     return _mirror(spark, raw_dir).read().where(F.col("record_no") > 0).drop("version")
 
 

@@ -30,8 +30,8 @@ def load_on_notification(
 ) -> StreamingQuery:
     """Let each delivery that announces a CSV file load what that object held when it came.
 
-    `uploads` is an upload archive. An upload is read when it is first asked for, and appended to the
-    raw table if it is accepted. Every request is logged with the upload's verdict, or `no_file`.
+    `uploads` is an upload archive. An upload is read when it is first asked for, and appended to
+    the raw table if it is accepted. Each request is logged with the upload's verdict, or `no_file`.
     """
 
     def load(requests: DataFrame, batch_id: int) -> None:
@@ -48,7 +48,8 @@ def load_on_notification(
         append_once(rows, raw_dir, RAW_TABLE, batch_id)
         verdicts = checked.uploads.select("upload_id", F.col("verdict").alias("outcome"))
         append_once(verdicts, raw_dir, JUDGED_UPLOADS, batch_id)
-        outcomes = look_up(named, read_table(spark, raw_dir, JUDGED_UPLOADS, _JUDGED), ["upload_id"])
+        judged = read_table(spark, raw_dir, JUDGED_UPLOADS, _JUDGED)
+        outcomes = look_up(named, judged, ["upload_id"])
         append_once(outcomes.fillna({"outcome": NO_FILE}), raw_dir, REQUEST_OUTCOMES, batch_id)
 
     notices = with_first_notice(events).where(is_csv_name(F.col("event_key")))
@@ -62,7 +63,8 @@ def requested_loads(spark: SparkSession, raw_dir: str) -> DataFrame:
     One that loaded nothing, and an object that was not there, have a single row without a record.
     """
     log, raw = read_table(spark, raw_dir, REQUEST_OUTCOMES), read_table(spark, raw_dir, RAW_TABLE)
-    asked = stored(log.groupBy(*_OBJECT, "upload_id", "outcome").agg(F.count("*").alias("requests")))
+    asked = log.groupBy(*_OBJECT, "upload_id", "outcome")
+    asked = stored(asked.agg(F.count("*").alias("requests")))
     loaded = look_up(raw, asked.dropna(subset="upload_id"), ["upload_id"])
     first_records = raw.where(F.col("record_no") == 1)
     rowless = asked.dropna(subset="upload_id").join(first_records, "upload_id", "left_anti")

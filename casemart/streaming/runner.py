@@ -56,7 +56,9 @@ class StreamJob:
 
         return self.writer(stream).outputMode(mode).foreachBatch(handle_adaptively).start()
 
-    def start_on_uploads(self, uploads: Landing | DataFrame, handle: BatchHandler) -> StreamingQuery:
+    def start_on_uploads(
+        self, uploads: Landing | DataFrame, handle: BatchHandler
+    ) -> StreamingQuery:
         """`start` for a stream of archived uploads, or for a landing folder, which is watched."""
         if isinstance(uploads, DataFrame):
             return self.start(uploads, handle)

@@ -19,7 +19,7 @@ _ATTEMPTS = 10
 
 def ticks(spark: SparkSession) -> DataFrame:
     """A stream that has a batch whenever it is triggered."""
-    return spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
+    return spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
 
 
 def handle_new_uploads(

@@ -166,7 +166,7 @@ def test_themes_planted_within_one_agency_are_found_among_formulas(spark):
     assert found == wanted
 
 
-@pytest.mark.parametrize("texts", [["é"], ["luz luz", "luz"], ["a b", "b a a", "c", "palavra rara"]])
+@pytest.mark.parametrize("texts", [["é"], ["luz luz", "luz"], ["a b", "b a a", "c", "rara"]])
 def test_every_text_with_a_word_gets_a_topic_however_few_differ(spark, texts):
     rows = [case(prompt=text) for text in (*texts, *texts, None, "", "123 !")]
     counted = Counter()
@@ -185,4 +185,5 @@ def test_saved_models_score_every_record_of_a_later_load(result_of, data_dir, sa
             known = {row[suggested] for row in suggestions}
             judged = [row for row in suggestions if row[own] in known]
             commonest = max(Counter(row[own] for row in judged).values())
-            assert sum(row[own] == row[suggested] for row in judged) > commonest + margin * len(judged)
+            right = sum(row[own] == row[suggested] for row in judged)
+            assert right > commonest + margin * len(judged)

@@ -2,6 +2,7 @@
 
 import re
 from types import SimpleNamespace
+from unittest import mock
 
 import pytest
 
@@ -9,11 +10,14 @@ from casemart import queries, workspace
 from casemart.operators.cleaning import to_trusted
 from casemart.operators.notices import all_notices
 from casemart.operators.sizing import SMALL_TABLE_SETTING
+from casemart.plans.stages import TRUSTED_TABLE
+from casemart.queries import modelling
 from casemart.schema import FREE_TEXT_COLUMNS
 from casemart.sources.csv_uploads import check_uploads, is_accepted
 from casemart.sources.dataset import raw_cases, table
 from casemart.sources.landing import Landing
-from tests.support import HEADER, plan_of, session_with
+from casemart.sources.tables import read_table
+from tests.support import HEADER, expected, plan_of, session_with
 
 
 def columns_read(spark, name: str, data_dir: str) -> list[set[str]]:
@@ -65,6 +69,20 @@ def test_small_dimensions_of_a_large_input_are_broadcast_to_one_scan(spark, samp
     assert plan.count("FileScan") <= 1 + plan.count("Join") and "hashpartitioning" not in plan
 
 
+def test_the_star_is_built_from_a_whole_trusted_layer(spark, odd_dir):
+    with mock.patch.object(modelling, "run_refined_stage") as refine:
+        modelling.refined_stage(spark, odd_dir)
+    trusted = read_table(spark, refine.call_args.args[1], TRUSTED_TABLE)
+    assert trusted.columns == expected(odd_dir, "trusted_stage").column_names
+
+
+def test_sql_reads_the_published_files_where_they_lie(spark, sample_dir):
+    with mock.patch.object(modelling.catalog, "run_sql") as run_sql:
+        modelling.sql_over_star(spark, sample_dir)
+    fact = spark.table(f"{run_sql.call_args.args[1]}.fato_manifestacoes")
+    assert fact.inputFiles() == table(spark, sample_dir, "pub_fato").inputFiles()
+
+
 def test_the_workspace_is_the_folder_that_the_session_names(spark):
     assert workspace.new_folder(spark, "job").startswith(spark.conf.get("spark.checkpoint.dir"))
 

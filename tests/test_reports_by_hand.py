@@ -22,7 +22,8 @@ def star_dir(tmp_path_factory) -> str:
         "pub_dim_orgao": [(1, "A"), (2, "B")],
         "pub_dim_safety": [(1, "none", "none")],
         "pub_dim_tempo": [
-            (n, at, at.year, at.month, at.day, at.isoweekday() % 7 + 1) for n, at in enumerate(instants)
+            (n, at, at.year, at.month, at.day, at.isoweekday() % 7 + 1)
+            for n, at in enumerate(instants)
         ],
     }
     return write_dataset(tmp_path_factory.mktemp("star"), tables)
@@ -50,7 +51,8 @@ def stamp(day: int) -> str:
 
 def test_spikes_exceed_the_four_weeks_before_them(spark, star_dir):
     # One day of n cases among 28 has the mean n / 28 and the deviation n * sqrt(27) / 28.
-    spikes = [("A", date(2025, 1, 29), 5, 2), ("A", date(2025, 2, 10), 6, 5), ("B", date(2025, 2, 10), 6, 4)]
+    second, third = map(date.fromisoformat, DAYS[1:3])
+    spikes = [("A", second, 5, 2), ("A", third, 6, 5), ("B", third, 6, 4)]
     wanted = [(*spike, n / 28, n * 27**0.5 / 28) for *spike, n in spikes]
     assert_same_rows(rows_of(reporting.daily_volume_spikes(spark, star_dir)), wanted)
 

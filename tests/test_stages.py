@@ -207,7 +207,8 @@ def test_no_file_is_lost_for_its_name_its_emptiness_or_its_width(spark, tmp_path
 
 
 def test_a_typed_load_keeps_the_columns_without_values(spark, tmp_path):
-    land(tmp_path / "in", "a.csv", [[TYPE, "n", "blank", "record_no"], ["Elogio", "+007", "", "1e1"]])
+    records = [[TYPE, "n", "blank", "record_no"], ["Elogio", "+007", "", "1e1"]]
+    land(tmp_path / "in", "a.csv", records)
     land(tmp_path / "in", "b.csv", [["unused", TYPE]])
     typed = stages.run_typed_load(spark, str(tmp_path / "in"), str(tmp_path)).drop("upload_id")
     assert typed.columns == ["record_no", TYPE, "blank", "n", "record_no_2", "unused"]

@@ -11,10 +11,19 @@ from casemart.plans.star_maintenance import open_archive, unite_agencies, withdr
 from casemart.queries import merging
 from casemart.queries.modelling import copied_star
 from casemart.sources import files
-from tests.support import case, expected, rows_of, sort_rows, stopped_at, table_frame, utc, write_dataset
+from tests.support import (
+    case,
+    expected,
+    rows_of,
+    sort_rows,
+    stopped_at,
+    table_frame,
+    utc,
+    write_dataset,
+)
 
 # Made-up agencies: a chain of typos, a tie, and names that never merge.
-AGENCIES = [(1, "Saúde"), (2, "SAUDE"), (3, "saudes"), (4, "obra"), (5, "Obras"), (6, ""), (7, None)]
+AGENCIES = list(enumerate(["Saúde", "SAUDE", "saudes", "obra", "Obras", "", None], 1))
 DAYS = [(day, utc(f"2024-02-0{day}T00:00:00"), 2024, 2, day, day) for day in (1, 2, 3)]
 KEYS = [(1, 1), (2, 1), (2, 2), (4, 2), (5, 3), (6, 3), (7, None), (None, 9), (9, 1)]
 

@@ -120,7 +120,8 @@ def test_late_rows_do_not_overwrite_current_cases(spark, feed):
 
 def test_each_requested_upload_is_loaded_once_and_every_request_counted(spark, feed):
     def start(events):
-        return requests.load_on_notification(events, upload_archive(spark, feed.data_dir), feed.output)
+        uploads = upload_archive(spark, feed.data_dir)
+        return requests.load_on_notification(events, uploads, feed.output)
 
     feed.run(start, "arrival_events")
     columns = expected(feed.data_dir, "load_on_notification").column_names
@@ -195,8 +196,8 @@ def test_the_latest_sound_file_is_the_raw_snapshot(spark, tmp_path):
     drop(landing, "late.csv", "older", day=1)
     drop(landing, "broken.csv", '"never closed', day=300)
     assert snapshot() == first
-    log = read_table(spark, raw_dir, ingestion.ARRIVAL_LOG).select("object_key", "outcome", "records")
-    assert rows_of(log) == [
+    log = read_table(spark, raw_dir, ingestion.ARRIVAL_LOG)
+    assert rows_of(log.select("object_key", "outcome", "records")) == [
         ("a.csv", "loaded", 1),
         ("broken.csv", "open_quote", None),
         ("late.csv", "superseded", 1),
@@ -253,8 +254,9 @@ def test_a_file_that_is_overwritten_while_it_is_read_does_not_stop_the_watcher(s
         drop(landing, "b.csv", "second", day=2)
         read.append(sorted(row.content.split()[1] for row in with_content(uploads).collect()))
 
+    watched = Landing(spark, str(landing))
     for batch_id in range(3):
-        watcher.handle_new_uploads(Landing(spark, str(landing)), str(tmp_path), "seen", batch_id, handle)
+        watcher.handle_new_uploads(watched, str(tmp_path), "seen", batch_id, handle)
     assert read == [[b"steady"], [b"second"]]
 
 

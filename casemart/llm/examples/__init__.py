@@ -6,15 +6,15 @@ is chance.
 
 # Everyday words: of programs and web sites, then German, French and Spanish ones.
 COMMON_WORDS = """
-    about account address archive article author blog book buffer build cache calendar category check
-    children city client column community config connection contact content count data default
+    about account address archive article author blog book buffer build cache calendar category
+    check children city client column community config connection contact content count data default
     document download error event exception factory family field file format garden global guide
-    handler health help history home image index input item journal key language length library
-    list local manager market message method model museum music name network news number object
-    open option other output page people photo product project public quality query question reader
-    recipe report request research response result school science search server service session
-    size source sport state stream string student support system table team thing thread through
-    time travel type university update user value version view weather when window with world
+    handler health help history home image index input item journal key language length library list
+    local manager market message method model museum music name network news number object open
+    option other output page people photo product project public quality query question reader
+    recipe report request research response result school science search server service session size
+    source sport state stream string student support system table team thing thread through time
+    travel type university update user value version view weather when window with world
     arbeit bericht freiheit gemeinde geschichte nachricht schule sicherheit verwaltung wetter
     wissenschaft zeitung
     aujourdhui beaucoup bureau chaque histoire nouveau nouvelle ouvrage recherche travaux voiture

@@ -64,8 +64,8 @@ _STANDARD_TEXTS = {
     ),
     **{
         family: (
-            "This program is free software: you can redistribute it and/or modify it under the terms "
-            f"of the GNU {kind} Public License as published by the Free Software Foundation",
+            "This program is free software: you can redistribute it and/or modify it under the "
+            f"terms of the GNU {kind} Public License as published by the Free Software Foundation",
         )
         for family, kind in (
             ("GPL", "General"),

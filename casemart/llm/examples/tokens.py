@@ -20,7 +20,7 @@ _ALPHABETS = (
 
 
 def labelled_tokens(spark: SparkSession, count: int = 4000, seed: int = 0) -> DataFrame:
-    """Rows of `sample` and `is_random`. The ordinary half are names, compounds, paths and numbers."""
+    """Rows of `sample` and `is_random`. The ordinary half are names, paths and numbers."""
     draw = random.Random(seed)
 
     def key() -> str:

@@ -28,6 +28,7 @@ from casemart.llm import arrays, exchange
 from casemart.llm.exchange import DEFAULT_LAYOUT, Chunks, Layout, Step
 from casemart.llm.frames import row_key
 from casemart.llm.jaccard_tiles import link_tile, shingle_sets
+from casemart.llm.words import valid_text
 from casemart.operators.components import connected_components
 from casemart.operators.lookup import look_up
 from casemart.operators.ordering import running_totals
@@ -80,7 +81,8 @@ def drop_near_duplicates(
     tiling = _Tiling.of(shingle_words, threshold, BAND_SETS)
     members = _members(docs, tiling, count_links=False, layout=DEFAULT_LAYOUT)
     linked = members.where(F.col("n_links") > 0).groupBy("key")
-    fates = linked.agg(F.max(F.col("key") == F.col("keeper")).alias("stays"), F.count("*").alias("n"))
+    stays = F.bool_or(F.col("key") == F.col("keeper"))
+    fates = linked.agg(stays.alias("stays"), F.count("*").alias("n"))
     fates = stored(fates.where(~F.col("stays") | (F.col("n") > 1)).drop("n"))
 
     keyed = docs.select(row_key("text").alias("key"), F.struct("*").alias("row"))
@@ -173,7 +175,7 @@ def _members(docs: DataFrame, tiling: _Tiling, count_links: bool, layout: Layout
 
 def _profiles(docs: DataFrame, length: int, threshold: Fraction, layout: Layout) -> DataFrame:
     """Each row's set size and `node` number; also its digest, prefix and text, if it may link."""
-    rows = docs.select(F.col("doc_id").cast("bigint"), row_key("text").alias("key"), "text")
+    rows = docs.select(F.col("doc_id").cast("bigint"), row_key("text").alias("key"), valid_text())
     chunks = Chunks(rows, layout)
     sizes = {"length": length, "buckets": chunks.count}
     counts = Step(partial(_count_shingles, **sizes), ["keys", "counts"])
@@ -253,7 +255,8 @@ def _unfinished_families(bands: DataFrame, links: DataFrame) -> DataFrame | None
     sizes = nodes.groupBy("family", "root").count()
     largest = sizes.groupBy("family").agg(F.max(F.struct("count", "root"))["root"].alias("largest"))
     settled = (F.col("root") == F.col("largest")).alias("settled")
-    return look_up(nodes, largest, ["family"]).select("node", "n_shingles", "copies", "family", settled)
+    nodes = look_up(nodes, largest, ["family"])
+    return nodes.select("node", "n_shingles", "copies", "family", settled)
 
 
 def _components(sets: DataFrame, links: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from casemart.llm import arrays
 from casemart.llm.batches import with_computed
 from casemart.llm.frames import bounded_sample
 from casemart.llm.logistic import Sparse, fit_calibration, fit_logistic, log_softmax, sigmoid
-from casemart.llm.words import run_hashes, split_terms
+from casemart.llm.words import run_hashes, split_terms, valid_text
 
 UNKNOWN = "unknown"
 
@@ -141,7 +141,7 @@ def scan_licenses(
 
     confirmed = F.filter("notices", lambda notice: notice["confirmed"])
     family = F.coalesce(F.get(confirmed, 0)["family"], F.lit(UNKNOWN))
-    return with_computed(docs, F.col("text"), _NOTICES, find).withColumn("license", family)
+    return with_computed(docs, valid_text(), _NOTICES, find).withColumn("license", family)
 
 
 def _paragraphs(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:

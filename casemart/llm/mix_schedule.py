@@ -41,14 +41,16 @@ class Schedule:
         return epochs * self._blocks(self.sizes) + self._blocks(rest)
 
     def slots(self, spark: SparkSession) -> DataFrame:
-        """Each `shard`'s `slot`s: the `stream`, `epoch` and `block` of each, and tokens `filled`."""
-        total = int(self.draws.sum())
-        shards = spark.range(-(-total // self.shard_blocks), numPartitions=1 + total // _SLOTS_PER_TASK)
+        """For each `shard` and `slot`: its `stream`, `epoch`, `block` and tokens `filled`."""
+        draws = self.draws
+        total = int(draws.sum())
+        tasks = 1 + total // _SLOTS_PER_TASK
+        shards = spark.range(-(-total // self.shard_blocks), numPartitions=tasks)
 
         def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 own = range(batch["id"][0].as_py(), batch["id"][-1].as_py() + 1)
-                for shard, earlier, counts in self.deal(own, 0, np.zeros_like(self.sizes), self.draws):
+                for shard, earlier, counts in self.deal(own, 0, np.zeros_like(draws), draws):
                     yield self._fill(shard, earlier, counts)
 
         return shards.mapInArrow(fill, _SLOTS)
@@ -77,7 +79,8 @@ class Schedule:
         sizes = self.sizes[streams]
         epochs, turns = np.divmod(arrays.ranges(earlier, counts), self._blocks(sizes))
         full = sizes // self.block_tokens
-        keys = arrays.scrambled(arrays.scrambled((streams << 32 | epochs).view(np.uint64)) + self.seed)
+        readings = arrays.scrambled((streams << 32 | epochs).view(np.uint64))
+        keys = arrays.scrambled(readings + self.seed)
         blocks, shuffled = turns.copy(), turns < full
         blocks[shuffled] = permuted(turns[shuffled], full[shuffled], keys[shuffled])
         left = np.minimum(self.wanted[streams] - epochs * sizes, sizes) - turns * self.block_tokens

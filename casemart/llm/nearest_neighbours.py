@@ -134,13 +134,10 @@ def _places(entries: DataFrame, curves: Curves, width: int) -> DataFrame:
             lists = arrays.list_rows(keys.ravel(), np.arange(len(keys) + 1) * keys.shape[1])
             yield batch.drop_columns("vector").append_column("keys", lists)
 
-    keyed = (
-        entries.select("entry", F.xxhash64("point").alias("tie"), "vec_id", "is_query", "vector")
-        .mapInArrow(
-            with_keys, "entry bigint, tie bigint, vec_id bigint, is_query boolean, keys array<bigint>"
-        )
-        .select("entry", "tie", "vec_id", "is_query", F.posexplode("keys").alias("curve", "key"))
-    )
+    tied = entries.select("entry", F.xxhash64("point").alias("tie"), "vec_id", "is_query", "vector")
+    schema = "entry bigint, tie bigint, vec_id bigint, is_query boolean, keys array<bigint>"
+    keyed = tied.mapInArrow(with_keys, schema)
+    keyed = keyed.select("*", F.posexplode("keys").alias("curve", "key")).drop("keys")
     counts = (~F.col("is_query")).cast("bigint")
     ordered = running_totals(keyed, ["key", "tie", "vec_id"], {"seen": counts}, within=["curve"])
     on_curve = F.struct("curve", (F.col("seen") - counts).alias("place"))
@@ -149,7 +146,7 @@ def _places(entries: DataFrame, curves: Curves, width: int) -> DataFrame:
 
 
 def _true_places(placed: DataFrame, width: int, k: int, sample_queries: int) -> np.ndarray:
-    """The places of sampled queries and of their true neighbours, by pair, then side, then curve."""
+    """The places of sampled queries and their true neighbours, by pair, side and curve."""
     sample = bounded_sample(placed.where("is_query"), ["point"], sample_queries).toArrow()
     indexed = placed.where(~F.col("is_query")).select("vec_id", "point", "vector", "places")
 

@@ -83,7 +83,7 @@ class Lattice:
         return 0.0, word[end - 1]
 
     def _merged(self, text: str) -> list[str]:
-        """What BPE makes of the text of two pieces: best merge first, and of equal ones the left."""
+        """What BPE makes of two pieces' text: best merge first, and of equal ones the left."""
         parts, score = list(text), self._scores.get
         merges = [score(left + right, _IMPOSSIBLE) for left, right in pairwise(text)]
         while merges and (best := max(merges)) > _IMPOSSIBLE:

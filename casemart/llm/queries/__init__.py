@@ -71,7 +71,7 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each page is allowed or blocked: by `URL_RULES`, or else by the starter classifier."""
+    """Whether each page is allowed or blocked: by `URL_RULES`, or else by the starter model."""
     pages = corpus_table(spark, data_dir, "pages").select("page_id", "url")
     return filter_urls(pages, train_url_model(labelled_urls(spark)), URL_RULES).drop("url")
 
@@ -83,7 +83,7 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets as `kind:start:end`, with counts and a digest of the pattern kinds."""
+    """Each document's secrets as `kind:start:end`, with counts and a digest of known shapes."""
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda span: span["kind"].isin(*kinds))

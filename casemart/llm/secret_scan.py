@@ -20,7 +20,9 @@ PATTERN_KINDS = ("assign", "access", "hex")
 RANDOM_KIND = "random"
 
 # A password, token or key being given a value; an access key id; a long hexadecimal number.
-_ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+_ASSIGNMENT = (
+    r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+)
 _SHORTEST_ASSIGNED_VALUE = 12
 _ACCESS_KEY = "AKIA[A-Z0-9]{14,}"
 _HEX = "[0-9a-f]{16,}"
@@ -72,7 +74,7 @@ def train_secret_model(samples: DataFrame) -> SecretModel:
 
 
 def find_secrets(docs: DataFrame, model: SecretModel, threshold: float = 8.0) -> DataFrame:
-    """Append `secrets`: the `kind`, `start` and `end` of each, in code points from 0, end exclusive.
+    """Append `secrets`: each one's `kind`, `start` and `end`, in code points from 0, end exclusive.
 
     The kinds are `assign` (a secret's name together with a value of 12 or more characters),
     `access`, `hex`, and `random` for a token of 16 or more characters whose log-likelihood ratio is

@@ -17,6 +17,7 @@ from casemart.llm import arrays
 from casemart.llm.batches import with_computed
 from casemart.llm.piece_lattice import Lattice
 from casemart.llm.piece_model import BYTE, CONTROL, NORMAL, SPACE_MARK, UNKNOWN, PieceModel
+from casemart.llm.words import valid_text
 
 UNKNOWN_TEXT = " ⁇ "
 
@@ -33,7 +34,7 @@ def encode(docs: DataFrame, model: PieceModel) -> DataFrame:
     encoded alone, so `doc_id` may be null or repeat, and ties between segmentations fall as in
     SentencePiece. A column named `token_ids` is replaced, and no rows give no rows.
     """
-    return with_computed(docs, F.col("text"), "token_ids array<int>", _Encoder(model), _SLAB_BYTES)
+    return with_computed(docs, valid_text(), "token_ids array<int>", _Encoder(model), _SLAB_BYTES)
 
 
 def decode(rows: DataFrame, model: PieceModel) -> DataFrame:
@@ -58,7 +59,7 @@ def encode_checked(docs: DataFrame, model: PieceModel) -> DataFrame:
         return [ids, counts, pc.equal(decoded, texts).fill_null(True)]
 
     fields = "token_ids array<int>, n_tokens bigint, round_trip boolean"
-    return with_computed(docs, F.col("text"), fields, there_and_back, _SLAB_BYTES)
+    return with_computed(docs, valid_text(), fields, there_and_back, _SLAB_BYTES)
 
 
 class _Encoder:
@@ -95,7 +96,8 @@ class _Encoder:
             texts = pc.replace_substring_regex(pc.utf8_ltrim(texts, " "), "  +", " ")
             texts = pc.utf8_rtrim(texts, f" {SPACE_MARK}")
         if self._adds_prefix:
-            texts = pc.if_else(pc.equal(texts, ""), texts, pc.binary_replace_slice(texts, 0, 0, " "))
+            prefixes = pc.binary_repeat(" ", pc.not_equal(texts, "").cast(pa.int64()))
+            texts = pc.binary_join_element_wise(prefixes, texts, "")
         return pc.replace_substring(texts, SPACE_MARK, " ")
 
     def _ids_of(self, words: pa.Array) -> pa.Array:
@@ -146,7 +148,9 @@ def _surface(piece: str, kind: int) -> bytes:
     return {CONTROL: "", UNKNOWN: UNKNOWN_TEXT}.get(kind, piece).encode()
 
 
-def _decode(lists: pa.Array, surfaces: pa.Array, marked: np.ndarray, unknown: int) -> list[pa.Array]:
+def _decode(
+    lists: pa.Array, surfaces: pa.Array, marked: np.ndarray, unknown: int
+) -> list[pa.Array]:
     ids = lists.flatten().fill_null(unknown).to_numpy()
     ids = np.where((ids >= 0) & (ids < len(surfaces)), ids, unknown)
     data, offsets = arrays.bytes_of(surfaces.take(ids))

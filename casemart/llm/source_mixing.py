@@ -39,7 +39,7 @@ class Mix:
     pieces: DataFrame
 
     def usage(self) -> DataFrame:
-        """Each row's `doc_id`, `size`, its source's size and `target`, tokens `taken` and `source`."""
+        """Each row's `doc_id`, `size`, `source_size`, `target`, tokens `taken` and `source`."""
         taken = self.pieces.groupBy("stream", "start", "size").agg(F.sum("length").alias("taken"))
         rows = self.packed.join(taken, ["stream", "start", "size"], "left").fillna({"taken": 0})
         return rows.select("doc_id", "size", "source_size", "target", "taken", "source")
@@ -49,7 +49,8 @@ class Mix:
 
         def cut(words: Column) -> Column:
             def with_tokens(piece: Column) -> Column:
-                return piece.withField("tokens", F.slice(words, piece["first"] + 1, piece["length"]))
+                tokens = F.slice(words, piece["first"] + 1, piece["length"])
+                return piece.withField("tokens", tokens)
 
             return F.transform("pieces", with_tokens)
 

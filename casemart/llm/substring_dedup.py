@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from casemart.llm import arrays, exchange
 from casemart.llm.exchange import DEFAULT_LAYOUT, Chunks, Layout, Step
-from casemart.llm.words import Words, run_hashes, split_words
+from casemart.llm.words import Words, run_hashes, split_words, valid_text
 
 _RESULT = (
     "doc_id bigint, text string, n_words bigint, n_removed bigint, "
@@ -42,7 +42,7 @@ def remove_repeats(docs: DataFrame, window: int = 13, layout: Layout = DEFAULT_L
     """
     if window < 1:
         raise ValueError("a window has at least one word")
-    chunks = Chunks(docs.select(F.col("doc_id").cast("bigint"), "text"), layout)
+    chunks = Chunks(docs.select(F.col("doc_id").cast("bigint"), valid_text()), layout)
     sizes = {"block": (window + 1) // 2, "buckets": chunks.count}
 
     anchors = Step(partial(_anchors, **sizes), ["probes", "blocks"])
@@ -144,8 +144,8 @@ def _without(
 ) -> pa.Array:
     """The texts without the words from each `first` to its `end`, which lie in text `rows`."""
     text_ends = words.text_bounds[1:] - 1
-    cut_from = words.starts[first]
-    cut_bytes = np.minimum(np.append(words.starts, len(words.data))[end], text_ends[rows]) - cut_from
+    cut_from, next_word = words.starts[first], np.append(words.starts, len(words.data))[end]
+    cut_bytes = np.minimum(next_word, text_ends[rows]) - cut_from
     stays = np.ones(len(words.data), bool)
     stays[text_ends] = stays[arrays.ranges(cut_from, cut_bytes)] = False
     sizes = np.diff(words.text_bounds) - 1

@@ -19,7 +19,7 @@ from casemart.llm.batches import slabs, with_computed
 from casemart.llm.block_max import BlockMaxIndex, build_index, search
 from casemart.llm.frames import bounded_sample
 from casemart.llm.logistic import Sparse, fit_calibration, sigmoid
-from casemart.llm.words import split_terms
+from casemart.llm.words import split_terms, valid_text
 from casemart.workspace import stored
 
 THRESHOLD = 0.3
@@ -65,9 +65,9 @@ def train_toxicity_model(
     """Learn from at most `max_examples` of the documents that `labels` gives a `toxic` of 0 or 1.
 
     The examples choose at most `max_terms` terms, whose frequencies are counted over all `docs`.
-    Votes are calibrated by scoring each example against the others. Null ids and labels are skipped,
-    copies of a text are one example, and 1 wins where labels conflict. With no examples, or none
-    that is toxic, every text scores 0.
+    Votes are calibrated by scoring each example against the others. Null ids and labels are
+    skipped, copies of a text are one example, and 1 wins where labels conflict. With no examples,
+    or none that is toxic, every text scores 0.
     """
     examples = _examples(docs, labels, max_examples)
     terms = _telling_terms(examples, max_terms)
@@ -94,7 +94,9 @@ def train_toxicity_model(
     return ToxicityModel(terms, idf, index, ids, toxic, neighbours, calibration)
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
+def score_toxicity(
+    docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD
+) -> DataFrame:
     """Append `score`, the probability of being toxic, `predicted` (1 from `threshold` on, else 0)
     and as `evidence` the examples that voted, nearest first and ties to the smaller `doc_id`.
 
@@ -119,12 +121,13 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THR
         )
         return [pa.array(scores), pa.array((scores >= threshold).astype(np.int32)), evidence]
 
-    return with_computed(docs, F.col("text"), _SCORES, score)
+    return with_computed(docs, valid_text(), _SCORES, score)
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
     """The rows, with all their columns as they are, that `score_toxicity` predicts to be clean."""
-    numbered = docs.toDF(*(f"_{i}" if name != "text" else name for i, name in enumerate(docs.columns)))
+    names = (name if name == "text" else f"_{i}" for i, name in enumerate(docs.columns))
+    numbered = docs.toDF(*names)
     clean = score_toxicity(numbered, model, threshold).where(F.col("predicted") == 0)
     return clean.select(*numbered.columns).toDF(*docs.columns)
 
@@ -132,8 +135,9 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
 def _examples(docs: DataFrame, labels: DataFrame, most: int) -> DataFrame:
     marks = labels.select("doc_id", F.col("toxic").cast("boolean")).dropna()
     marks = marks.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    sample = bounded_sample(marks.join(docs.select("doc_id"), "doc_id", "left_semi"), ["doc_id"], most)
-    texts = docs.select(F.col("doc_id").cast("bigint"), "text").join(F.broadcast(sample), "doc_id")
+    marks = marks.join(docs.select("doc_id"), "doc_id", "left_semi")
+    sample = F.broadcast(bounded_sample(marks, ["doc_id"], most))
+    texts = docs.select(F.col("doc_id").cast("bigint"), valid_text()).join(sample, "doc_id")
     return stored(
         texts.groupBy("text")
         .agg(F.min("doc_id").alias("doc_id"), F.max("toxic").alias("toxic"))
@@ -149,7 +153,8 @@ def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     hashes[:, 0] = words.hashes()
     for column, size in enumerate(_STEM_BYTES, 1):
         starts = words.starts[present[:, column]]
-        hashes[present[:, column], column] = ~words._replace(starts=starts, ends=starts + size).hashes()
+        stems = words._replace(starts=starts, ends=starts + size)
+        hashes[present[:, column], column] = ~stems.hashes()
     return hashes[present].view(np.int64), arrays.bounds_of(present.sum(axis=1))[words.bounds]
 
 
@@ -202,11 +207,11 @@ def _inverse_frequencies(docs: DataFrame, terms: np.ndarray) -> np.ndarray:
         # The entry after the last term counts all texts.
         holders = np.zeros(len(terms) + 1, np.int64)
         for slab in slabs(batches, "text"):
-            holders += np.bincount(_term_counts(slab["text"], terms).columns, minlength=len(holders))
+            np.add.at(holders, _term_counts(slab["text"], terms).columns, 1)
             holders[-1] += len(slab)
         yield pa.record_batch({"term": np.arange(len(holders)), "holders": holders})
 
-    partial = docs.select("text").mapInArrow(count_holders, "term bigint, holders bigint")
+    partial = docs.select(valid_text()).mapInArrow(count_holders, "term bigint, holders bigint")
     holders = np.zeros(len(terms) + 1)
     for term, count in partial.groupBy("term").sum("holders").collect():
         holders[term] = count

@@ -128,9 +128,9 @@ def filter_urls(
 def _features(host: Column, path: Column, buckets: int) -> Column:
     """The distinct hash buckets of a URL's n-grams. Those of host and path hash apart."""
 
-    def hashed(part: str, text: Column) -> Column:
+    def hashed(part: Column, text: Column) -> Column:
         marked = F.concat(F.lit("^"), text, F.lit("$"))
         grams = (F.regexp_extract_all(marked, F.lit(f"(?s)(?=(.{{{n}}}))")) for n in GRAM_LENGTHS)
-        return F.transform(F.concat(*grams), lambda gram: F.pmod(F.hash(F.lit(part), gram), buckets))
+        return F.transform(F.concat(*grams), lambda gram: F.pmod(F.hash(part, gram), buckets))
 
-    return F.array_union(hashed("host", host), hashed("path", ascii_lower(path)))
+    return F.array_union(hashed(F.lit("host"), host), hashed(F.lit("path"), ascii_lower(path)))

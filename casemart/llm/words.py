@@ -24,6 +24,11 @@ _WIDE_MARKS = r"[\x{80}-\x{BF}\x{2000}-\x{2BFF}\x{3000}-\x{303F}\x{FE0F}\x{1F000
 _GOLDEN_RATIO = 0x9E3779B97F4A7C15
 
 
+def valid_text() -> Column:
+    """The column `text` as tasks can take it: a string, with U+FFFD for bytes that are no UTF-8."""
+    return F.make_valid_utf8(F.col("text").cast("string")).alias("text")
+
+
 def words_of(text: Column) -> Column:
     """The words of a text; none for null."""
     return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(WORD), 0)

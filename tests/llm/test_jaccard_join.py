@@ -44,9 +44,8 @@ def families_of_near_copies():
 @pytest.mark.parametrize(("length", "percent"), [(3, 90), (5, 80), (1, 50)])
 def test_matches_brute_force_when_families_span_many_bands(spark, length, percent):
     rows = families_of_near_copies()
-    result = jaccard_components(
-        documents(spark, rows), length, percent / 100, band_sets=7, layout=Layout(20_000, direct_chunks=length**2)
-    )
+    docs, layout = documents(spark, rows), Layout(20_000, direct_chunks=length**2)
+    result = jaccard_components(docs, length, percent / 100, band_sets=7, layout=layout)
     assert bag(result, *RESULT) == Counter(brute_force(rows, length, percent))
 
 

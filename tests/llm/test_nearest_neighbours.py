@@ -45,7 +45,8 @@ def test_recall_on_the_sample_embeddings(spark, sample_dir):
 
 def test_clustered_vectors_with_a_third_of_copies_need_little_of_each_curve(many_tasks):
     random = np.random.default_rng(0)
-    vectors = random.normal(size=(100, 24)).repeat(60, axis=0) + 0.1 * random.normal(size=(6000, 24))
+    vectors = random.normal(size=(100, 24)).repeat(60, axis=0)
+    vectors += 0.1 * random.normal(size=(6000, 24))
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
     vectors[::3] = vectors[0]
     table = embeddings(many_tasks, list(enumerate(vectors)))

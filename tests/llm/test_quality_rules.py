@@ -65,7 +65,7 @@ def test_a_rejected_row_never_reaches_later_rules(spark):
 
 def test_rules_are_ordered_by_rejection_per_cost(spark):
     def slowly(text):
-        digest = F.aggregate(F.sequence(F.lit(1), F.lit(8000)), text, lambda so_far, _: F.md5(so_far))
+        digest = F.aggregate(F.sequence(F.lit(1), F.lit(8000)), text, lambda last, _: F.md5(last))
         return (F.length(digest) > 0) & (text < "060")
 
     rules = [

@@ -15,7 +15,9 @@ from casemart.llm.secret_scan import find_secrets, redact_secrets, train_secret_
 from tests.llm import corpora
 from tests.llm.corpora import documents
 
-ASSIGNMENT = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+ASSIGNMENT = (
+    r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+)
 RANDOM_TOKEN = "q7ZxK2mV9pLw4RtY8bNc3HdF"
 
 

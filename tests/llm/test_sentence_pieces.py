@@ -48,7 +48,7 @@ def test_a_unigram_model_gives_the_ids_of_sentencepiece(spark, tmp_path):
         return bytes([number << 3 | 2, len(payload)]) + payload
 
     def piece(text, score, kind=1):
-        return field(1, field(1, text.encode()) + b"\x15" + struct.pack("<f", score) + bytes([24, kind]))
+        return field(1, field(1, text.encode()) + struct.pack("<BfBB", 0x15, score, 0x18, kind))
 
     draw = random.Random(0)
     texts = {draw.choice(["", "▁"]) + "".join(draw.choices("abc", k=i % 4 + 1)) for i in range(80)}

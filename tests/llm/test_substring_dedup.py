@@ -47,7 +47,8 @@ def test_a_passage_is_found_at_every_alignment_and_a_shorter_one_is_not(spark):
         for offset in range(8):
             passage = prose(draw, length)
             for before in (offset, *range(8)):
-                rows.append((len(rows), f"{prose(draw, before)} {passage} {prose(draw, before % 3)}"))
+                text = f"{prose(draw, before)} {passage} {prose(draw, before % 3)}"
+                rows.append((len(rows), text))
     result = remove_repeats(documents(spark, rows), layout=Layout(5000))
     assert Counter(outcome(result)) == Counter(brute_force(rows, 13))
 

@@ -31,7 +31,7 @@ def labels(spark, rows):
 def model(spark):
     draw = random.Random(0)
     marks = [(i, int(i % 5 == 0)) for i in range(100, 400)]
-    texts = [(i, " ".join([prose(draw, 60), *draw.choices(INSULTS, k=2 * bad)])) for i, bad in marks]
+    texts = [(i, " ".join([prose(draw, 60), *draw.choices(INSULTS, k=2 * n)])) for i, n in marks]
     docs = corpora.with_clashes(documents(spark, texts + corpora.odd_documents()))
     odd_marks = [(1, 0), (2, 0), (7, 0), (7, 0), (9, None), (None, 1), (100, 0), (999, 1)]
     return train_toxicity_model(docs, labels(spark, marks + odd_marks), max_examples=250)
@@ -40,7 +40,8 @@ def model(spark):
 @pytest.mark.parametrize("block_size", [1, 7, 128])
 def test_the_index_finds_exactly_what_brute_force_does_ties_included(block_size):
     generator = np.random.default_rng(block_size)
-    vectors, asked = generator.integers(1, 4, (2, 300, 40)) * (generator.random((2, 300, 40)) < 0.05)
+    present = generator.random((2, 300, 40)) < 0.05
+    vectors, asked = present * generator.integers(1, 4, present.shape)
     found, scores = search(build_index(sparse(vectors / 1), block_size), sparse(asked / 1), 20)
     products = asked @ vectors.T
     best = np.argsort(-products, axis=1, kind="stable")[:, :20]

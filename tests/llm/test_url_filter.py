@@ -37,7 +37,8 @@ def test_hosts_paths_and_the_longest_fitting_rule(spark, model):
         "http://casino.example.com/fr/": ("casino.example.com", "/fr/", "com/fr/"),
         f"http://example.org{long_path}": ("example.org", long_path, "example.org/es/"),
     }
-    judged = filter_urls(corpora.with_clashes(pages(spark, [*wanted] * 2)), model, queries.URL_RULES)
+    twice = corpora.with_clashes(pages(spark, [*wanted] * 2))
+    judged = filter_urls(twice, model, queries.URL_RULES)
     rows = judged.collect()
     assert len(rows) == 2 * len(wanted)
     assert {row.url: (row.host, row.path, row.rule) for row in rows} == wanted
@@ -64,10 +65,12 @@ def test_an_unfamiliar_name_is_no_reason_to_block(spark, model):
 
 
 def test_it_learns_from_the_table_that_it_is_given(spark):
-    rows = [(f"http://{name}{i}.test/", name == "zebra") for name in ("zebra", "otter") for i in range(9)]
-    labelled = literal_table(spark, [*rows, (None, True), ("x", None)], "url string, blocked boolean")
-    judged = filter_urls(pages(spark, ["//", "a://my-zebra.test", "a://otters"]), train_url_model(labelled))
-    assert {("my-zebra.test", "block"), ("otters", "allow")} < set(corpora.bag(judged, "host", "verdict"))
+    rows = [(f"http://{('otter', 'zebra')[i % 2]}{i}.test/", i % 2 == 1) for i in range(18)]
+    rows += [(None, True), ("x", None)]
+    own = train_url_model(literal_table(spark, rows, "url string, blocked boolean"))
+    judged = filter_urls(pages(spark, ["a://my-zebra.test", "a://otters"]), own)
+    verdicts = dict(judged.select("host", "verdict").collect())
+    assert verdicts == {"my-zebra.test": "block", "otters": "allow"}
 
 
 def test_the_sample_pages_without_a_rule_are_blocked_by_their_hosts(spark, sample_dir):

@@ -67,6 +67,10 @@ def _repeat_words(words: Column) -> Column:
     )
 
 
+def _echoed_words(words: Column) -> Column:
+    return F.size(F.filter(words, lambda word, i: word == F.get(words, i - 1)))
+
+
 def _matches(pattern: str) -> Callable[[Column, Column], Column]:
     return lambda text, words: F.regexp_count(text, F.lit(pattern))
 
@@ -79,6 +83,7 @@ MEASURES: dict[str, Callable[[Column, Column], Column]] = {
     "n_lines": lambda text, words: F.size(_word_lines(text)),
     "n_dup_lines": lambda text, words: _repeated_entries(_word_lines(text)),
     "n_repeat_words": lambda text, words: _repeat_words(words),
+    "n_echoed_words": lambda text, words: _echoed_words(words),
     "n_bullet_lines": _matches(r"(?md)^[ \t]*+[-*•‣◦][ \t]"),
     "n_ellipsis_lines": _matches(r"(?md)(\.\.\.|…)[ \t\r]*+$"),
     "n_letterless_words": _matches(r"(?:^|\s)[^\s\p{L}]++(?!\S)"),
@@ -98,8 +103,11 @@ class Rule:
 
 
 def share_rule(name: str, part: str, whole: str, percent: int) -> Rule:
-    """A rule against documents in which one measure exceeds a percentage of another."""
-    return Rule(name, (part, whole), lambda some, every: 100 * some > percent * every)
+    """A rule against documents in which one measure exceeds a percentage of another.
+
+    A single occurrence is no pattern, however short the document.
+    """
+    return Rule(name, (part, whole), lambda n, of: (n > 1) & (100 * n > percent * of))
 
 
 # After Rae et al., "Scaling Language Models" (2021), without the rules that assume English.
@@ -109,6 +117,7 @@ DEFAULT_RULES = (
     share_rule("symbols", "n_symbols", "n_words", 10),
     share_rule("duplicate_lines", "n_dup_lines", "n_lines", 30),
     share_rule("repeated_passages", "n_repeat_words", "n_words", 30),
+    share_rule("echoed_words", "n_echoed_words", "n_words", 30),
     share_rule("bullet_lines", "n_bullet_lines", "n_lines", 90),
     share_rule("ellipsis_lines", "n_ellipsis_lines", "n_lines", 30),
     share_rule("letterless_words", "n_letterless_words", "n_words", 30),

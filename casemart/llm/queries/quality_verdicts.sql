@@ -29,11 +29,13 @@ SELECT doc_id,
        NOT base_failed
            AND word_chars BETWEEN 2 * n_words AND 15 * n_words
            AND 100 * n_symbols <= 10 * n_words
-           AND 100 * n_dup_lines <= 30 * len(lines)
+           AND 100 * n_dup_lines <= greatest(30 * len(lines), 100)
+           AND 100 * len([p FOR p IN list_zip(texts.words, texts.words[2:]) IF p[1] = p[2]])
+               <= 30 * n_words
            AND 100 * len([l FOR l IN lines IF regexp_matches(l, '^[ \t]*[-*•‣◦][ \t]')])
-               <= 90 * len(lines)
+               <= greatest(90 * len(lines), 100)
            AND 100 * len([l FOR l IN lines IF regexp_matches(l, '(\.\.\.|…)[ \t\r]*$')])
-               <= 30 * len(lines)
+               <= greatest(30 * len(lines), 100)
            AND 100 * len([w FOR w IN texts.words IF NOT regexp_matches(w, '\p{L}')])
                <= 30 * n_words AS kept
 FROM texts LEFT JOIN covered USING (doc_id)

@@ -40,12 +40,13 @@ def test_each_rule_catches_its_fault_and_order_does_not_change_verdicts(spark):
         return "\n".join(shape.format(prose(draw, 12)) for _ in range(5))
 
     faults = {
-        None: prose(draw, 20),
+        None: f"Menu\n{prose(draw, 18)}...\nMenu",
         "too_short": prose(draw, 19),
         "word_length": prose(draw, 30).replace("w", "w" * 16),
         "symbols": prose(draw, 30) + "####",
         "duplicate_lines": "Menu\n" * 4 + lines("{}"),
         "repeated_passages": f"{prose(draw, 10)} " * 2 + prose(draw, 40),
+        "echoed_words": " ".join(f"{word} {word}" for word in prose(draw, 15).split()),
         "bullet_lines": lines(" - {}"),
         "ellipsis_lines": lines("{}... "),
         "letterless_words": prose(draw, 20) + " " + prose(draw, 10).replace("w", ""),

@@ -10,8 +10,9 @@ become one node. Linked sets must share one of their rarest shingles (the prefix
 et al., 2006), so only sets that a chain of such shingles connects, a family, are tiled together.
 Most documents have enough shingles of their own to be in no family at all.
 
-Counting a family's links takes all of its tiles. Finding its components takes far fewer: adjacent
-bands connect most of a large group, and only what they leave over is compared with everything.
+Counting a family's links takes all of its tiles. Finding its components takes far fewer: its hub,
+the band with the fewest unshared shingles, connects most of a large group, and only what that
+leaves over is compared with everything.
 """
 
 import hashlib
@@ -21,7 +22,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from casemart.llm import arrays, exchange
@@ -39,8 +40,10 @@ BAND_SETS = 1000
 _USUAL_SHINGLES = 400
 
 _PROFILES = (
-    "doc_id bigint, key string, n_shingles bigint, digest binary, prefix array<bigint>, text string"
+    "doc_id bigint, key string, n_shingles bigint, reach bigint, "
+    "digest binary, prefix array<bigint>, text string"
 )
+_NODE = ("node", "n_shingles", "reach", "copies")
 _LINKS = "node bigint, root bigint, links bigint"
 
 
@@ -110,39 +113,41 @@ class _Tiling:
     def bands(self, nodes: DataFrame) -> DataFrame:
         """Give the nodes, ordered by family and size, their `band`. Small families share one."""
         weight = F.greatest("n_shingles", F.lit(_USUAL_SHINGLES))
-        order = ["family", "settled", "n_shingles", "node"]
+        order = ["family", "settled", "n_shingles", "reach", "node"]
         placed = running_totals(stored(nodes), order, {"end": weight})
         band = F.floor((F.col("end") - weight) / (self.band_sets * _USUAL_SHINGLES))
         return stored(placed.select(*nodes.columns, band.alias("band")))
 
-    def links(self, texts: DataFrame, bands: DataFrame, adjacent_only: bool = False) -> DataFrame:
+    def links(self, texts: DataFrame, bands: DataFrame, hubs_only: bool = False) -> DataFrame:
         """What `link_tile` finds in each tile."""
         length, threshold = self.length, self.threshold
         banded = look_up(texts, bands, ["node"]).dropna(subset="band")
-        dealt = look_up(banded, self._tiles(bands, adjacent_only), ["band"])
+        dealt = look_up(banded, self._tiles(bands, hubs_only), ["band"])
         tiles = dealt.select(*banded.columns, F.explode("tiles").alias("tile")).groupBy("tile")
         return stored(tiles.applyInArrow(lambda tile: link_tile(tile, length, threshold), _LINKS))
 
-    def _tiles(self, bands: DataFrame, adjacent_only: bool) -> DataFrame:
+    def _tiles(self, bands: DataFrame, hubs_only: bool) -> DataFrame:
         """Each band's `tiles`: with itself, and with bands of like sizes that share its family.
 
-        Two bands whose part of a family is all settled form none.
+        Two bands whose part of a family is all settled form none. With `hubs_only`, one of two
+        different bands must be the family's hub.
         """
-
-        def reaches(one: str, other: str) -> Column:
-            largest, smallest = F.col(f"{one}.largest"), F.col(f"{other}.smallest")
-            return largest * self.threshold.denominator >= smallest * self.threshold.numerator
-
         parts = bands.groupBy("family", "band").agg(
             F.min("n_shingles").alias("smallest"),
-            F.max("n_shingles").alias("largest"),
+            F.max("reach").alias("reach"),
+            F.avg(F.col("reach") / F.col("n_shingles")).alias("centrality"),
             F.bool_and("settled").alias("settled"),
         )
-        a, b = F.col("a.band"), F.col("b.band")
-        paired = a + 1 == b if adjacent_only else (a < b) | F.col("b.settled")
-        on = [F.col("a.family") == F.col("b.family"), paired, reaches("a", "b"), reaches("b", "a")]
-        across = parts.where("NOT settled").alias("a").join(parts.alias("b"), on).select(a, b)
-        tiles = across.toDF("one", "other").union(parts.select("band", "band"))
+        within = parts.where("NOT settled").select("band", "band")
+        if hubs_only:
+            place = Window.partitionBy("family").orderBy(F.desc("centrality"), "band")
+            parts = stored(parts.withColumn("settled", F.row_number().over(place) > 1))
+        pairs = F.expr(
+            "a.family = b.family AND (a.band < b.band OR b.settled) "
+            "AND a.reach >= b.smallest AND b.reach >= a.smallest"
+        )
+        across = parts.where("NOT settled").alias("a").join(parts.alias("b"), pairs)
+        tiles = across.selectExpr("a.band AS a", "b.band AS b").union(within)
         sides = tiles.select(F.explode(F.array("*")).alias("band"), F.struct("*").alias("tile"))
         return stored(sides.groupBy("band").agg(F.collect_set("tile").alias("tiles")))
 
@@ -156,7 +161,7 @@ def _members(docs: DataFrame, tiling: _Tiling, count_links: bool, layout: Layout
     candidates = profiles.where(F.col("digest").isNotNull())
     precedence = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "key")
     sets = stored(
-        candidates.groupBy("digest", "n_shingles").agg(
+        candidates.groupBy("digest", "n_shingles", "reach").agg(
             F.min("node").alias("node"),
             F.count("*").alias("copies"),
             F.min(precedence).alias("first"),
@@ -164,9 +169,9 @@ def _members(docs: DataFrame, tiling: _Tiling, count_links: bool, layout: Layout
     )
 
     texts = candidates.select("node", "text")
-    nodes = sets.select("node", "n_shingles", "copies").join(_families(candidates, sets), "node")
+    nodes = sets.select(*_NODE).join(_families(candidates, sets), "node")
     bands = tiling.bands(nodes.withColumn("settled", F.lit(False)))
-    links = tiling.links(texts, bands, adjacent_only=not count_links)
+    links = tiling.links(texts, bands, hubs_only=not count_links)
     if not count_links and (rest := _unfinished_families(bands, links)) is not None:
         links = links.union(tiling.links(texts, tiling.bands(rest)))
     rows = profiles.select("doc_id", "key", "n_shingles", "digest")
@@ -204,7 +209,10 @@ def _frequency_levels(cells: pa.Table) -> pa.Table:
 def _profile(
     docs: pa.Table, replies: pa.Table, length: int, threshold: Fraction, buckets: int
 ) -> pa.Table:
-    """Find each set's prefix: one more of its rarest shingles than a linked set can lack."""
+    """Find each set's prefix: one more of its rarest shingles than a linked set can lack.
+
+    Its `reach` is the largest size that a linked set can have, as none has its unshared shingles.
+    """
     shingles, bounds = shingle_sets(docs["text"], length)
     _, asked_as = np.unique(exchange.short_keys(shingles, buckets), return_inverse=True)
     levels = exchange.from_cells(replies, "levels", np.uint8)[0][asked_as]
@@ -224,6 +232,7 @@ def _profile(
             "doc_id": docs["doc_id"],
             "key": docs["key"],
             "n_shingles": sizes,
+            "reach": (sizes - unshared) * threshold.denominator // threshold.numerator - unshared,
             "digest": pa.array(digests, pa.binary()),
             "prefix": pa.array(prefixes, pa.list_(pa.int64())),
             "text": docs["text"].take(pa.array(np.arange(len(docs)), mask=~may_link)),
@@ -256,7 +265,7 @@ def _unfinished_families(bands: DataFrame, links: DataFrame) -> DataFrame | None
     largest = sizes.groupBy("family").agg(F.max(F.struct("count", "root"))["root"].alias("largest"))
     settled = (F.col("root") == F.col("largest")).alias("settled")
     nodes = look_up(nodes, largest, ["family"])
-    return nodes.select("node", "n_shingles", "copies", "family", settled)
+    return nodes.select(*_NODE, "family", settled)
 
 
 def _components(sets: DataFrame, links: DataFrame) -> DataFrame:

@@ -45,11 +45,7 @@ def link_tile(tile: pa.Table, length: int, threshold: Fraction) -> pa.Table:
         passes = overlap * threshold.denominator >= union * threshold.numerator
         return a[passes], b[passes]
 
-    a, b = _pairs_of_like_size(families, sizes, threshold)
-    bands = tile["band"].to_numpy()
-    if bands.min() < bands.max():
-        across = bands[a] != bands[b]
-        a, b = a[across], b[across]
+    a, b = _pairs_of_like_size(families, sizes, tile["reach"].to_numpy(), tile["band"].to_numpy())
     a, b = close_enough(a, b, _differing_bits(_signatures(shingles, sizes, threshold), a, b))
     a, b = close_enough(a, b, _differing_shingles(shingles, sizes, families, a, b))
 
@@ -63,14 +59,16 @@ def link_tile(tile: pa.Table, length: int, threshold: Fraction) -> pa.Table:
 
 
 def _pairs_of_like_size(
-    families: np.ndarray, sizes: np.ndarray, threshold: Fraction
+    families: np.ndarray, sizes: np.ndarray, reach: np.ndarray, bands: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Each row with the later rows of its family that are not too large for it."""
-    largest = sizes * threshold.denominator // threshold.numerator
-    stride = largest.max() + 1
-    ends = np.searchsorted(families * stride + sizes, families * stride + largest, "right")
+    """The pairs of a family whose sizes are in each other's reach; across the bands, if two."""
+    stride = max(reach.max(), sizes.max()) + 1
+    ends = np.searchsorted(families * stride + sizes, families * stride + reach, "right")
     starts = np.arange(len(sizes)) + 1
-    return arrays.owners(ends - starts), arrays.ranges(starts, ends - starts)
+    counts = np.maximum(ends - starts, 0)
+    a, b = arrays.owners(counts), arrays.ranges(starts, counts)
+    wanted = (reach[b] >= sizes[a]) & ((bands[a] != bands[b]) | (bands.min() == bands.max()))
+    return a[wanted], b[wanted]
 
 
 def _signatures(shingles: np.ndarray, sizes: np.ndarray, threshold: Fraction) -> np.ndarray:

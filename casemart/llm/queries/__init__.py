@@ -65,9 +65,9 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's group and number of links, at 90% Jaccard similarity of 3-word shingles."""
+    """Each document's group of near duplicates, at 90% Jaccard similarity of 3-word shingles."""
     docs = corpus_table(spark, data_dir, "documents")
-    return jaccard_components(docs, shingle_words=3, threshold=0.9)
+    return jaccard_components(docs, shingle_words=3, threshold=0.9, count_links=False)
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import ElementwiseProduct, HashingTF, Normalizer
 from pyspark.ml.linalg import Vectors
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casemart.functions.text import words
@@ -34,7 +34,10 @@ FEATURES = 1 << 13
 # The weight of a word that is not bursty, and the recurrence that every word is granted by chance.
 _PLAIN_WEIGHT = 0.05
 _PRIOR_RECURRENCE = 0.002
+
+# A label has at most so many words, each with at least this share of the first one's weight.
 _WORDS_IN_LABEL = 5
+_LEAST_LABEL_SHARE = 0.2
 
 
 @dataclass(frozen=True)
@@ -55,7 +58,7 @@ class TopicModel:
         return found.select(wordless.columns).union(wordless)
 
 
-def topic_counts(raw: DataFrame, topics: int = 40, seed: int = 42) -> DataFrame:
+def topic_counts(raw: DataFrame, topics: int = 80, seed: int = 42) -> DataFrame:
     """The `cases` per `topic`, type and agency, with the topic's leading words.
 
     Each case counts once, and has a topic if its text has any word.
@@ -122,6 +125,8 @@ def _labels(assigned: DataFrame, weights: np.ndarray) -> DataFrame:
     leading = F.sort_array(F.collect_list(F.struct("position", "word")))["word"]
     return (
         top_rows(weighted, [F.desc("weight"), "word"], _WORDS_IN_LABEL, within=["topic"])
+        .withColumn("share", F.col("weight") / F.max("weight").over(Window.partitionBy("topic")))
+        .where(F.col("share") >= _LEAST_LABEL_SHARE)
         .groupBy("topic")
         .agg(F.array_join(leading, ", ").alias("topic_words"))
     )

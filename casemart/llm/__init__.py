@@ -1,6 +1,7 @@
 """Operators that prepare a text corpus for training language models.
 
 They take documents as a DataFrame with a bigint `doc_id` and a `text`. A word is a run of
-characters other than the space and the controls from tab to carriage return. Nothing else in the
-library depends on this package.
+characters other than the space and the controls from tab to carriage return. Texts are processed
+whole, so a task needs memory in proportion to the longest one. Nothing else in the library depends
+on this package.
 """

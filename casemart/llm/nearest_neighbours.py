@@ -9,6 +9,7 @@ by brute force, and the reach is the least that finds enough of those answers. C
 need a sliver of each curve. Vectors without structure need a fixed share, like any other index.
 """
 
+import logging
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -27,6 +28,8 @@ from casemart.operators.lookup import look_up
 from casemart.operators.ordering import running_totals, top_rows
 from casemart.workspace import stored
 
+log = logging.getLogger(__name__)
+
 # The most vectors that a task holds at once; a query that must look further takes more windows.
 MAX_WINDOW = 8192
 
@@ -86,6 +89,7 @@ def nearest_neighbours(
     placed = stored(entries.join(_places(entries, fitted, width), "entry"))
     truth = _true_places(placed, width, k + 1, sample_queries)
     window, reach, recall = _least_reach(truth, target_recall, k + 1, max_window)
+    log.info("%d of %d vectors to either side give a recall of %.3f", window * reach, count, recall)
 
     finds = _windows(placed, window, reach, count).mapInArrow(
         partial(_search_windows, width=width, k=k + 1), _FINDS

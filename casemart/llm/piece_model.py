@@ -36,6 +36,8 @@ def load_piece_model(path: str | None = None) -> PieceModel:
     Only the calling process reads the file. Models that rewrite characters, mark the ends of words
     or have user-defined or unused pieces are refused rather than applied wrongly.
     """
+    if not path and "TOKENIZER_DIR" not in os.environ:
+        raise ValueError("give the path of a model, or set TOKENIZER_DIR")
     file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL_FILE)
     fields = list(_fields(file.read_bytes()))
     entries = [dict(_fields(value)) for number, value in fields if number == _PIECE]

@@ -3,7 +3,7 @@
 Texts are TF-IDF vectors over the words, and word stems, that tell the labels apart. Over all words
 a text's nearest examples would share its topic rather than its abuse. Neighbours are exact and come
 from a block-max index of the examples, which is bounded by two parameters and is broadcast, so that
-scoring is one pass without a shuffle.
+scoring is one pass without a shuffle. A cosine sees which terms a text has, not how dense they are.
 """
 
 from collections.abc import Iterator

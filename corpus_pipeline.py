@@ -6,6 +6,8 @@ each works on everything that the one before it kept. What a stage makes of null
 other odd input is stated by its operator; an empty table passes through all of them.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from casemart.llm.source_mixing import cyclic_weights, mix_sources
 from casemart.llm.tables import corpus_table
 from casemart.llm.toxicity import drop_toxic, train_toxicity_model
 from casemart.operators.sizing import spread
+from casemart.session import build_session
 from casemart.workspace import stored
 
 
@@ -69,3 +72,11 @@ def _recounted(docs: DataFrame) -> DataFrame:
     if "n_chars" not in docs.columns:
         return docs
     return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn a corpus folder into training tokens.")
+    parser.add_argument("--input_path", required=True, help="folder with documents and labels")
+    parser.add_argument("--output_path", required=True, help="new folder for the tokens")
+    paths = parser.parse_args()
+    run(build_session("corpus-pipeline"), paths.input_path).write.parquet(paths.output_path)

@@ -1,7 +1,6 @@
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from casemart.llm import queries
 from casemart.llm.examples.licenses import labelled_paragraphs, license_templates

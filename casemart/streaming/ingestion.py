@@ -1,6 +1,7 @@
 """Taking files and rows through the layers as they arrive."""
 
 import json
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,6 @@ from casemart.plans.merges import merge_cases
 from casemart.plans.stages import TRUSTED_TABLE, write_raw_layer
 from casemart.plans.star_store import STAR_INPUT, append_to_star, ensure_star
 from casemart.schema import FREE_TEXT_COLUMNS
-from casemart.session import concurrently
 from casemart.sources import files
 from casemart.sources.csv_uploads import UPLOAD, check_uploads, is_accepted
 from casemart.sources.folding_table import FoldingTable
@@ -47,20 +47,17 @@ def ingest_on_arrival(
         snapshot_file = files.child(raw_dir, _SNAPSHOT_FILE)
         loaded = json.loads(files.read_text(spark, snapshot_file) or "[]")
         latest = _latest(counted.where(is_accepted()))
-        takes_over = bool(latest) and [latest.micros, latest.upload_id] >= loaded
-        is_loaded = F.col("upload_id") == (latest.upload_id if takes_over else None)
-
-        def load() -> None:
+        is_loaded = F.lit(False)
+        if latest and [latest.micros, latest.upload_id] >= loaded:
+            is_loaded = F.col("upload_id") == latest.upload_id
             checked = check_uploads(batch.where(is_loaded), remember=True)
-            write_raw_layer(checked, is_accepted(), raw_dir, latest.stamp)
+            # The sender may overwrite the file at any time, so its text is secured first.
+            secured = replace(checked, pieces=checkpointed(checked.pieces))
+            write_raw_layer(secured, is_accepted(), raw_dir, latest.stamp)
             files.write_text(spark, snapshot_file, [json.dumps([latest.micros, latest.upload_id])])
-
-        def log() -> None:
-            outcome = F.when(is_loaded, LOADED).when(is_accepted(), SUPERSEDED)
-            entries = counted.withColumn("outcome", outcome.otherwise(F.col("verdict")))
-            append_once(entries.drop("verdict"), raw_dir, ARRIVAL_LOG, batch_id)
-
-        concurrently(batch.sparkSession, lambda job: job(), [log, load] if takes_over else [log])
+        outcome = F.when(is_loaded, LOADED).when(is_accepted(), SUPERSEDED)
+        entries = counted.withColumn("outcome", outcome.otherwise(F.col("verdict")))
+        append_once(entries.drop("verdict"), raw_dir, ARRIVAL_LOG, batch_id)
 
     return StreamJob("ingest", raw_dir, every).start_on_uploads(as_landing(spark, landing), ingest)
 

@@ -10,6 +10,7 @@ from casemart.operators.lookup import look_up
 from casemart.operators.star import DIM_AGENCY, DIM_TIME, FACT_TABLE, Star
 from casemart.plans.star_store import finish_rewrite, open_star, rewrite_star
 from casemart.schema import AGENCY, INSTANT
+from casemart.sources import files
 from casemart.sources.tables import read_appended
 from casemart.workspace import stored
 
@@ -50,6 +51,9 @@ def withdraw_loads(
     """
     if start.tzinfo is None or end.tzinfo is None:
         raise ValueError("both ends of the period need an offset from UTC")
+    archive_dir = files.qualified(spark, archive_dir)
+    if archive_dir == files.qualified(spark, refined_dir):
+        raise ValueError("the archive needs a folder of its own")
     finish_rewrite(spark, refined_dir)
     star, key = open_star(spark, refined_dir), DIM_TIME.key
     in_period = (F.col(INSTANT) >= F.lit(start)) & (F.col(INSTANT) < F.lit(end))

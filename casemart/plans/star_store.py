@@ -6,7 +6,7 @@ file in the star's folder is cleared before the first table is replaced and set
 old fact is emptied before any dimension changes.
 
 A rewrite derives new tables from the stored ones, so it cannot simply be run again. It stages them
-while the star is still served, records what is left to do, and only then swaps them in.
+while the star is still served, records what is left to do, and only then copies them in.
 """
 
 import json
@@ -36,7 +36,6 @@ from casemart.sources import files
 from casemart.sources.tables import (
     append_once,
     batch_name,
-    batch_path,
     has_batch,
     publish_batch,
     published_batches,
@@ -120,7 +119,7 @@ def rewrite_star(
     archive_dir: str | None = None,
     archived: Mapping[str, DataFrame] | None = None,
 ) -> Star:
-    """Replace some of the stored star's `tables`, and append rows to its archive, all or nothing.
+    """Replace the star's fact and other `tables`, and add rows to its archive, all or nothing.
 
     Returns the star afterwards. After a stop it is either as it was, or not served until
     `finish_rewrite` has run.
@@ -157,17 +156,15 @@ def finish_rewrite(spark: SparkSession, refined_dir: str) -> None:
         return
     for place in plan["additions"]:
         publish_batch(spark, *place)
-    waiting = [name for name in plan["schemas"] if files.exists(spark, table_path(staging, name))]
+    schemas = {name: StructType.fromJson(schema) for name, schema in plan["schemas"].items()}
     # Whoever reads the folders directly finds no fact while its dimensions change.
-    for name in sorted(waiting, key=lambda name: name != FACT_TABLE):
-        replace_table(no_rows(spark, StructType.fromJson(plan["schemas"][name])), refined_dir, name)
-    for name in sorted(plan["schemas"], key=lambda name: name == FACT_TABLE):
-        if name in waiting:
-            files.move(spark, table_path(staging, name), batch_path(refined_dir, name, _REWRITE))
-        publish_batch(spark, refined_dir, name, _REWRITE)
+    replace_table(no_rows(spark, schemas[FACT_TABLE]), refined_dir, FACT_TABLE)
+    for name in sorted(schemas, key=lambda name: name == FACT_TABLE):
+        replace_table(read_table(spark, staging, name, schemas[name]), refined_dir, name)
     for file, content in ((_FACT_KEYS_FILE, plan["keys"]), (_FACT_BATCHES_FILE, plan["batches"])):
         files.write_text(spark, files.child(refined_dir, file), [json.dumps(content)])
     _set_plan(spark, refined_dir, None)
+    replace_table(no_rows(spark, schemas[FACT_TABLE]), staging, FACT_TABLE)
 
 
 def append_to_star(cases: DataFrame, refined_dir: str, batch_id: int | str) -> None:

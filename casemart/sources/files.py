@@ -59,13 +59,6 @@ def has_partitions(spark: SparkSession, folder: str) -> bool:
     return len(system.globStatus(pattern)) > 0
 
 
-def move(spark: SparkSession, source: str, target: str) -> None:
-    """Give a file or folder a new path, which must be free."""
-    system, location = _locate(spark, source)
-    if not system.rename(location, _locate(spark, target)[1]):
-        raise OSError(f"could not move {source} to {target}")
-
-
 def read_text(spark: SparkSession, path: str) -> str | None:
     """The content of a small UTF-8 file, or None if there is no such file."""
     system, location = _locate(spark, path)

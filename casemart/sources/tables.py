@@ -67,7 +67,7 @@ def append_once(rows: DataFrame, folder: str, name: str, batch_id: int | str) ->
 
 def write_batch(rows: DataFrame, folder: str, name: str, batch_id: int | str) -> None:
     """The first half of an append, which readers do not see."""
-    rows.write.parquet(batch_path(folder, name, batch_id), "overwrite")
+    rows.write.parquet(files.child(table_path(folder, name), batch_name(batch_id)), "overwrite")
 
 
 def publish_batch(spark: SparkSession, folder: str, name: str, batch_id: int | str) -> None:
@@ -86,11 +86,6 @@ def published_batches(spark: SparkSession, path: str) -> list[str]:
     return files.list_names(spark, markers, folders=False) if files.exists(spark, markers) else []
 
 
-def batch_path(folder: str, name: str, batch_id: int | str) -> str:
-    """Where the files of a table's batch lie."""
-    return files.child(table_path(folder, name), batch_name(batch_id))
-
-
 def came_with_batch(batch_id: int | str) -> Column:
     """For rows read straight from a table: whether they were appended under this id."""
     subfolder = F.split_part(F.col("_metadata.file_path"), F.lit("/"), F.lit(-2))

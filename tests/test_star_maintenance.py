@@ -35,8 +35,15 @@ def refined_dir(spark, tmp_path) -> str:
     return copied_star(spark, write_dataset(tmp_path / "data", tables))
 
 
+def stopped_before_copying(table: str):
+    def is_staged(spark, folder, name, schema=None):
+        return name == table and folder.endswith("_rewrite")
+
+    return stopped_at(star_store, "read_table", is_staged)
+
+
 def test_agencies_unite_under_their_busiest_spelling_even_after_a_stop(spark, refined_dir):
-    with stopped_at(files, "move", lambda _, source, target: FACT_TABLE in source):
+    with stopped_before_copying(FACT_TABLE):
         unite_agencies(spark, refined_dir)
     with pytest.raises(star_store.StarNotReadyError):
         star_store.open_star(spark, refined_dir)
@@ -63,7 +70,7 @@ def test_withdrawals_add_up_in_the_archive_wherever_they_stop(spark, refined_dir
     with stopped_at(files, "write_state"):
         withdraw(2)
     assert star_store.open_star(spark, refined_dir).fact.count() == len(KEYS)
-    with stopped_at(files, "move"):
+    with stopped_before_copying(DIM_TIME.table):
         withdraw(1)
     for day in (1, 2, 2):
         star = withdraw(day)

@@ -138,11 +138,15 @@ def _examples(docs: DataFrame, labels: DataFrame, most: int) -> DataFrame:
     marks = marks.join(docs.select("doc_id"), "doc_id", "left_semi")
     sample = F.broadcast(bounded_sample(marks, ["doc_id"], most))
     texts = docs.select(F.col("doc_id").cast("bigint"), valid_text()).join(sample, "doc_id")
-    return stored(
+    examples = stored(
         texts.groupBy("text")
         .agg(F.min("doc_id").alias("doc_id"), F.max("toxic").alias("toxic"))
         .withColumn("digest", F.xxhash64("text"))
     )
+    # An id that repeats can bring several texts.
+    if examples.count() > most:
+        return stored(bounded_sample(examples, ["digest"], most))
+    return examples
 
 
 def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -1,13 +1,18 @@
 """Scoring toxicity by the votes of the nearest labelled examples.
 
-Texts are TF-IDF vectors over the words, and word stems, that tell the labels apart. Over all words
+Texts are TF-IDF vectors over the words, and word stems, that mark toxic examples. Over all words
 a text's nearest examples would share its topic rather than its abuse. Neighbours are exact and come
 from a block-max index of the examples, which is bounded by two parameters and is broadcast, so that
-scoring is one pass without a shuffle. A cosine sees which terms a text has, not how dense they are.
+scoring is one pass without a shuffle.
+
+A plain cosine cannot tell a rant from a long text that mentions the same word in passing. So each
+term has two dimensions, between which its weight turns as it gets sparser in the text. Of the
+examples with a text's terms, those that use them about as densely are then the nearest.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -24,9 +29,13 @@ from casemart.workspace import stored
 
 THRESHOLD = 0.3
 
-# A word also counts under its first so many bytes, which its inflections and compounds share.
+# A word may count under its first so many bytes, which its inflections and compounds share.
 _STEM_BYTES = (4, 6)
 
+# A term's weight turns by up to this angle, which it reaches at one use in so many words.
+_MOST_TURN = np.pi / 4
+_SPARSEST = 10_000
+
 # A term's G statistic must pay for one more parameter, log n by the Bayesian information criterion,
 # and leave what chance exceeds once in 1,000. The term must also explain this share of the labels'
 # entropy, which the rare words of a few near copies do not.
@@ -44,7 +53,7 @@ _SCORES = (
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The hashed `terms` with their `idf`, and the indexed examples with their ids and labels."""
+    """Hashed `terms`, the most telling first, their `idf`, and indexed examples with labels."""
 
     terms: np.ndarray
     idf: np.ndarray
@@ -70,7 +79,7 @@ def train_toxicity_model(
     or none that is toxic, every text scores 0.
     """
     examples = _examples(docs, labels, max_examples)
-    terms = _telling_terms(examples, max_terms)
+    terms = _vocabulary(examples, max_terms)
     idf = _inverse_frequencies(docs, terms)
 
     def vectorize(texts: pa.Array) -> list[pa.Array]:
@@ -86,7 +95,7 @@ def train_toxicity_model(
         columns.value_parent_indices().to_numpy(),
         columns.flatten().to_numpy(),
         weights.flatten().to_numpy(),
-        (len(known), len(terms)),
+        (len(known), 2 * len(terms)),
     )
     index, toxic = build_index(vectors), known["toxic"].to_numpy().astype(bool)
     calibration = _calibration(index, vectors, toxic, neighbours)
@@ -149,26 +158,48 @@ def _examples(docs: DataFrame, labels: DataFrame, most: int) -> DataFrame:
     return examples
 
 
-def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of all words and their stems, text by text, and the bounds of each text's."""
+def _forms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """For each word the hashes of itself and of its stems, and the bounds of each text's words.
+
+    A word that is too short for a stem stands in for it.
+    """
     words = split_terms(texts)
-    present = (words.ends - words.starts)[:, None] >= np.array([0, *_STEM_BYTES])
-    hashes = np.zeros(present.shape, np.uint64)
-    hashes[:, 0] = words.hashes()
+    hashes = words.hashes()[:, None].repeat(1 + len(_STEM_BYTES), axis=1)
     for column, size in enumerate(_STEM_BYTES, 1):
-        starts = words.starts[present[:, column]]
-        stems = words._replace(starts=starts, ends=starts + size)
-        hashes[present[:, column], column] = ~stems.hashes()
-    return hashes[present].view(np.int64), arrays.bounds_of(present.sum(axis=1))[words.bounds]
+        long = words.ends - words.starts >= size
+        stems = words._replace(starts=words.starts[long], ends=words.starts[long] + size)
+        hashes[long, column] = ~stems.hashes()
+    return hashes.view(np.int64), words.bounds
+
+
+def _vocabulary(examples: DataFrame, most: int) -> np.ndarray:
+    """The telling words and stems, without those that add nothing to a more telling one."""
+    candidates = _telling_terms(examples, _all_forms, most)
+    needed = _telling_terms(examples, partial(_counted_forms, terms=candidates), most)
+    return candidates[np.isin(candidates, needed)]
+
 
+def _all_forms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    hashes, bounds = _forms(texts)
+    held, bounds = arrays.sorted_sets(hashes.ravel(), bounds * hashes.shape[1])
+    return arrays.owners(np.diff(bounds)), held
 
-def _telling_terms(examples: DataFrame, most: int) -> np.ndarray:
-    """The terms whose presence depends most clearly on the label, by the G-test."""
+
+def _counted_forms(texts: pa.Array, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    counts, _ = _term_counts(texts, terms)
+    return counts.rows, terms[counts.columns]
+
+
+def _telling_terms(examples: DataFrame, holdings: Callable, most: int) -> np.ndarray:
+    """The terms whose presence points most clearly to a toxic label, by the G-test.
+
+    `holdings` lists the distinct (row, term) pairs of some texts.
+    """
 
     def count_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for slab in slabs(batches, "text", 4 << 20):
-            held, bounds = arrays.sorted_sets(*_terms(slab["text"]))
-            toxic = np.repeat(slab["toxic"].to_numpy(zero_copy_only=False), np.diff(bounds))
+            rows, held = holdings(slab["text"])
+            toxic = slab["toxic"].to_numpy(zero_copy_only=False)[rows]
             terms, counts = np.unique(held, return_counts=True)
             in_toxic = np.bincount(np.searchsorted(terms, held[toxic]), minlength=len(terms))
             yield pa.record_batch({"term": terms, "toxic": in_toxic, "clean": counts - in_toxic})
@@ -187,7 +218,7 @@ def _telling_terms(examples: DataFrame, most: int) -> np.ndarray:
         examples.select("text", "toxic")
         .mapInArrow(count_holders, "term bigint, toxic bigint, clean bigint")
         .groupBy("term")
-        .agg((before - left).alias("gain"))
+        .agg(F.when(toxic * all_clean > clean * all_toxic, before - left).alias("gain"))
         .where(2 * F.col("gain") >= _LEAST_EVIDENCE + F.log(all_toxic + all_clean))
         .where(F.col("gain") >= _LEAST_GAIN * before)
         .orderBy(F.desc("gain"), "term")
@@ -195,13 +226,16 @@ def _telling_terms(examples: DataFrame, most: int) -> np.ndarray:
     return np.array([row.term for row in ranked.limit(most).collect()], np.int64)
 
 
-def _term_counts(texts: pa.Array, terms: np.ndarray) -> Sparse:
-    hashes, bounds = _terms(texts)
-    columns = arrays.places_in(hashes, terms)
-    known = np.flatnonzero(columns >= 0)
+def _term_counts(texts: pa.Array, terms: np.ndarray) -> tuple[Sparse, np.ndarray]:
+    """Each text's uses of each term, and its length. A word counts under its first term alone."""
+    hashes, bounds = _forms(texts)
+    places = arrays.places_in(hashes.ravel(), terms).reshape(hashes.shape)
+    known = arrays.distinct(np.nonzero(places >= 0)[0])
+    columns = np.where(places[known] < 0, len(terms), places[known]).min(axis=1)
     rows = np.searchsorted(bounds, known, "right") - 1
-    entries, counts = np.unique(rows << 32 | columns[known], return_counts=True)
-    return Sparse(entries >> 32, entries & 0xFFFFFFFF, counts, (len(texts), len(terms)))
+    entries, counts = np.unique(rows << 32 | columns, return_counts=True)
+    shape = (len(texts), len(terms))
+    return Sparse(entries >> 32, entries & 0xFFFFFFFF, counts, shape), np.diff(bounds)
 
 
 def _inverse_frequencies(docs: DataFrame, terms: np.ndarray) -> np.ndarray:
@@ -211,7 +245,8 @@ def _inverse_frequencies(docs: DataFrame, terms: np.ndarray) -> np.ndarray:
         # The entry after the last term counts all texts.
         holders = np.zeros(len(terms) + 1, np.int64)
         for slab in slabs(batches, "text"):
-            np.add.at(holders, _term_counts(slab["text"], terms).columns, 1)
+            counts, _ = _term_counts(slab["text"], terms)
+            np.add.at(holders, counts.columns, 1)
             holders[-1] += len(slab)
         yield pa.record_batch({"term": np.arange(len(holders)), "holders": holders})
 
@@ -223,11 +258,17 @@ def _inverse_frequencies(docs: DataFrame, terms: np.ndarray) -> np.ndarray:
 
 
 def _vectors(texts: pa.Array, terms: np.ndarray, idf: np.ndarray) -> Sparse:
-    """TF-IDF vectors of unit length, with logarithmic term frequencies."""
-    counts = _term_counts(texts, terms)
-    weights = (1 + np.log(counts.values)) * idf[counts.columns]
-    lengths = np.sqrt(np.bincount(counts.rows, weights**2))
-    return counts._replace(values=weights / lengths[counts.rows])
+    """TF-IDF vectors of unit length, with logarithmic term frequencies and two columns a term."""
+    (rows, columns, counts, _), words = _term_counts(texts, terms)
+    weights = (1 + np.log(counts)) * idf[columns]
+    weights /= np.sqrt(np.bincount(rows, weights**2))[rows]
+    turns = _MOST_TURN * np.minimum(np.log1p(words[rows] / counts) / np.log1p(_SPARSEST), 1)
+    return Sparse(
+        rows.repeat(2),
+        np.column_stack([2 * columns, 2 * columns + 1]).ravel(),
+        np.column_stack([weights * np.cos(turns), weights * np.sin(turns)]).ravel(),
+        (len(texts), 2 * len(terms)),
+    )
 
 
 def _toxic_share(found: np.ndarray, similarity: np.ndarray, toxic: np.ndarray) -> np.ndarray:

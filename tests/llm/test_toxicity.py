@@ -66,6 +66,21 @@ def test_odd_rows_are_clean_and_insults_are_found_anywhere(spark, model):
     assert len(model.ids) <= 250
 
 
+def test_a_passing_mention_is_clean_where_the_labels_say_so(spark):
+    draw = random.Random(0)
+
+    def text(is_rant):
+        ending = draw.choice(["", "s", "ish", "ery"])
+        return f"{prose(draw, 30 if is_rant else 900)} {INSULTS[0]}{ending}"
+
+    texts = [(i, text(i % 2) if i < 80 else prose(draw, 200)) for i in range(400)]
+    marks = labels(spark, [(i, int(i < 80 and i % 2)) for i in range(400)])
+    model = train_toxicity_model(documents(spark, texts), marks)
+    assert len(model.terms) == 1
+    fresh = documents(spark, [(i, text(i % 2)) for i in range(20)])
+    assert all(row.predicted == row.doc_id % 2 for row in score_toxicity(fresh, model).collect())
+
+
 def test_held_out_documents_of_the_sample_corpus(spark, sample_dir):
     scores = queries.toxicity_scores(spark, sample_dir)
     rows = scores.join(corpus_table(spark, sample_dir, "labels"), "doc_id").collect()

@@ -12,7 +12,7 @@ SPACE_MARK = "▁"
 # The kinds of pieces and of models, and the field numbers, of the file's protocol buffer.
 NORMAL, UNKNOWN, CONTROL, BYTE = 1, 2, 3, 6
 _UNIGRAM, _BPE = 1, 2
-_PIECE, _TRAINER, _NORMALIZER = 1, 2, 3
+_PIECE, _TRAINER, _NORMALIZER, _DENORMALIZER = 1, 2, 3, 5
 _TEXT, _SCORE, _KIND = 1, 2, 3
 _MODEL_TYPE, _SPACE_AS_SUFFIX = 3, 24
 _CHARACTER_MAP, _ADD_DUMMY_PREFIX, _REMOVE_EXTRA_SPACES, _ESCAPE_SPACES = 2, 3, 4, 5
@@ -20,7 +20,10 @@ _CHARACTER_MAP, _ADD_DUMMY_PREFIX, _REMOVE_EXTRA_SPACES, _ESCAPE_SPACES = 2, 3,
 
 @dataclass(frozen=True)
 class PieceModel:
-    """Each id's piece, score and kind. Pieces hold a plain space where the file has its mark."""
+    """Each id's piece, score and kind. Pieces hold a plain space where the file has its mark.
+
+    `normalizing_file` is the content of a model file that rewrites characters, as by NFKC.
+    """
 
     pieces: tuple[str, ...]
     scores: tuple[float, ...]
@@ -28,25 +31,29 @@ class PieceModel:
     is_bpe: bool
     adds_prefix: bool
     trims_spaces: bool
+    normalizing_file: bytes | None = None
 
 
 def load_piece_model(path: str | None = None) -> PieceModel:
     """Read a unigram or BPE model; by default `piece_bpe_32k.model` in the folder `TOKENIZER_DIR`.
 
-    Only the calling process reads the file. Models that rewrite characters, mark the ends of words
-    or have user-defined or unused pieces are refused rather than applied wrongly.
+    Only the calling process reads the file. Models that mark the ends of words, rewrite decoded
+    text or have user-defined or unused pieces are refused rather than applied wrongly.
     """
     if not path and "TOKENIZER_DIR" not in os.environ:
         raise ValueError("give the path of a model, or set TOKENIZER_DIR")
     file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL_FILE)
-    fields = list(_fields(file.read_bytes()))
+    content = file.read_bytes()
+    fields = list(_fields(content))
     entries = [dict(_fields(value)) for number, value in fields if number == _PIECE]
-    trainer, normalizer = (dict(_fields(dict(fields).get(n, b""))) for n in (_TRAINER, _NORMALIZER))
+    trainer, normalizer, denormalizer = (
+        dict(_fields(dict(fields).get(n, b""))) for n in (_TRAINER, _NORMALIZER, _DENORMALIZER)
+    )
     kinds = tuple(entry.get(_KIND, NORMAL) for entry in entries)
     if (
         trainer.get(_MODEL_TYPE, _UNIGRAM) not in (_UNIGRAM, _BPE)
         or trainer.get(_SPACE_AS_SUFFIX)
-        or normalizer.get(_CHARACTER_MAP)
+        or denormalizer.get(_CHARACTER_MAP)
         or not normalizer.get(_ESCAPE_SPACES, True)
         or not set(kinds) <= {NORMAL, UNKNOWN, CONTROL, BYTE}
     ):
@@ -58,6 +65,7 @@ def load_piece_model(path: str | None = None) -> PieceModel:
         is_bpe=trainer.get(_MODEL_TYPE) == _BPE,
         adds_prefix=bool(normalizer.get(_ADD_DUMMY_PREFIX, True)),
         trims_spaces=bool(normalizer.get(_REMOVE_EXTRA_SPACES, True)),
+        normalizing_file=content if normalizer.get(_CHARACTER_MAP) else None,
     )
 
 

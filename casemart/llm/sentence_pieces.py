@@ -1,7 +1,8 @@
 """Encoding texts as SentencePiece ids and decoding them, with the results of the model's own tool.
 
 Both are one pass without a shuffle. A task cuts its texts into marked words, segments only the
-distinct ones that it has not met yet (see `piece_lattice`) and copies their ids into place.
+distinct ones that it has not met yet (see `piece_lattice`) and copies their ids into place. Only a
+model with a table of character rewrites needs the `sentencepiece` package, to apply that table.
 """
 
 from collections.abc import Callable
@@ -40,7 +41,7 @@ def encode(docs: DataFrame, model: PieceModel) -> DataFrame:
 def decode(rows: DataFrame, model: PieceModel) -> DataFrame:
     """Append the text that each row's `token_ids` stand for, as `decoded`.
 
-    With a model that keeps all spaces and falls back on bytes, that is the text that was encoded,
+    With a model that changes no character and falls back on bytes, that is the encoded text,
     except that the space mark U+2581 comes back as a space. Null ids give a null text. Control ids
     give nothing, an unknown, null or out-of-range id gives " ⁇ ", and bytes that are no UTF-8 give
     U+FFFD. A column named `decoded` is replaced, and no rows give no rows.
@@ -68,6 +69,7 @@ class _Encoder:
     def __init__(self, model: PieceModel) -> None:
         self._lattice = Lattice(model)
         self._adds_prefix, self._trims_spaces = model.adds_prefix, model.trims_spaces
+        self._normalizer = _normalizer(model)
         self._unknown_id = model.kinds.index(UNKNOWN)
         self._parts_words = _word_breaks(model)
         self._forget()
@@ -92,6 +94,9 @@ class _Encoder:
 
     def _marked(self, texts: pa.Array) -> pa.Array:
         """The texts as the model sees them, with a space as the mark that starts a word."""
+        if self._normalizer is not None:
+            normalized = pa.array(map(self._normalizer.normalize, texts.to_pylist()), pa.string())
+            return pc.replace_substring(normalized, SPACE_MARK, " ")
         if self._trims_spaces:
             texts = pc.replace_substring_regex(pc.utf8_ltrim(texts, " "), "  +", " ")
             texts = pc.utf8_rtrim(texts, f" {SPACE_MARK}")
@@ -121,6 +126,15 @@ class _Encoder:
         self._words, self._ids = pa.array([], pa.binary()), pa.array([], _IDS)
 
 
+def _normalizer(model: PieceModel) -> object | None:
+    """What rewrites characters and marks spaces for a model that has a table for it."""
+    if model.normalizing_file is None:
+        return None
+    from sentencepiece import SentencePieceProcessor
+
+    return SentencePieceProcessor(model_proto=model.normalizing_file)
+
+
 def _word_breaks(model: PieceModel) -> np.ndarray:
     """For each pair of bytes, whether a text can be cut between them without changing its pieces.
 

@@ -5,7 +5,7 @@ from pathlib import Path
 from unittest import mock
 
 import pytest
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 
 from casemart.llm import queries
 from casemart.llm.piece_lattice import Lattice
@@ -62,6 +62,21 @@ def test_a_unigram_model_gives_the_ids_of_sentencepiece(spark, tmp_path):
         load_piece_model(str(path))
 
 
+def test_a_model_that_rewrites_characters(spark, model_file, tmp_path):
+    rules = SentencePieceNormalizer(
+        rule_name="nmt_nfkc_cf",
+        add_dummy_prefix=True,
+        escape_whitespaces=True,
+        remove_extra_whitespaces=True,
+    )
+    # Settings that come later in a model file replace its earlier ones.
+    path = tmp_path / "folding.model"
+    path.write_bytes(Path(model_file).read_bytes() + rules.serialized_model_proto())
+    assert load_piece_model(str(path)).normalizing_file
+    rows = [(None, None), *jumbles([*"aeTS   \n\tﬁ①Ａ½▁梦\u0301\u00a0\u200b", "The"])]
+    assert_like_sentencepiece(spark, str(path), rows)
+
+
 def test_each_node_of_the_trie_is_computed_once():
     lattice = Lattice(load_piece_model())
     words = sorted([" station", " stationary", " stations", " state", " tea"])

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casemart.llm.arrays import binary_rows, bounds_of, bytes_of, run_heads
+from casemart.workspace import stored
 
 _SMALLEST_USEFUL_CHUNK_BYTES = 128 << 10
 _ROW_OVERHEAD_BYTES = 32
@@ -47,16 +48,26 @@ class Step(NamedTuple):
 
 
 class Chunks:
-    """Documents dealt into `count` chunks; smaller than the layout says, if cores would idle."""
+    """Documents dealt into `count` chunks; smaller than the layout says, if cores would idle.
+
+    Rows go by the hash of their id and text. If one row repeats often enough to overfill its chunk,
+    they go by serial number instead, which is stored so that a retried task deals them alike.
+    """
 
     def __init__(self, docs: DataFrame, layout: Layout) -> None:
         sizes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint") + _ROW_OVERHEAD_BYTES
-        size = docs.agg(F.sum(sizes)).first()[0] or 0
+        draw = F.xxhash64("doc_id", "text")
+        alike = docs.groupBy(draw).agg(F.sum(sizes).alias("size"), F.max(sizes).alias("one"))
+        totals = alike.agg(F.sum("size"), F.max(F.col("size") - F.col("one"))).first()
+        size, most_repeated = (value or 0 for value in totals)
+        if most_repeated > layout.chunk_bytes:
+            docs = stored(docs.withColumn("to", F.monotonically_increasing_id()))
+            draw = F.xxhash64("to")
         cores = docs.sparkSession.sparkContext.defaultParallelism
         to_use_cores = min(4 * cores, size // _SMALLEST_USEFUL_CHUNK_BYTES)
         self.count = 1 + max(size // layout.chunk_bytes, to_use_cores)
         self._group = math.isqrt(self.count) if self.count > layout.direct_chunks else 1
-        self._rows = docs.withColumn("to", F.pmod(F.xxhash64("doc_id", "text"), F.lit(self.count)))
+        self._rows = docs.withColumn("to", F.pmod(draw, F.lit(self.count)))
 
     def ask(self, question: Step, answer: Step, knowing: DataFrame | None = None) -> DataFrame:
         """The replies to the cells that each chunk makes of its documents and any earlier replies.

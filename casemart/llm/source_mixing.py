@@ -24,6 +24,9 @@ from casemart.workspace import stored
 Source = str | None
 Weights = Mapping[Source, float] | Callable[[Sequence[Source]], Mapping[Source, float]]
 
+# The most tokens of one row's repeats that meet their text in a single task.
+LANE_TOKENS = 4_000_000
+
 
 @dataclass(frozen=True)
 class Mix:
@@ -37,6 +40,7 @@ class Mix:
     docs: DataFrame
     packed: DataFrame
     pieces: DataFrame
+    lane_tokens: int = LANE_TOKENS
 
     def usage(self) -> DataFrame:
         """Each row's `doc_id`, `size`, `source_size`, `target`, tokens `taken` and `source`."""
@@ -91,11 +95,24 @@ class Mix:
         )
 
     def _rows_with_pieces(self, *fields: str) -> DataFrame:
-        """Each `row` that the mix takes from, with its `size` and these fields of its `pieces`."""
+        """Each `row` that the mix takes from, with its `size` and these fields of its `pieces`.
+
+        Repeats of a row share one key. Many of them are split into lanes that each get the text.
+        """
         pieces = self.pieces.groupBy("key", "start", "size")
         pieces = pieces.agg(F.sort_array(F.collect_list(F.struct(*fields))).alias("pieces"))
         rows = self.docs.select(row_key("source", "text").alias("key"), F.struct("*").alias("row"))
-        return pieces.join(rows.dropDuplicates(["key"]), "key")
+        rows = rows.dropDuplicates(["key"])
+        extra = F.floor((F.sum("size") - F.max("size")) / self.lane_tokens)
+        crowded = stored(self.packed.groupBy("key").agg(extra.alias("extra")).where("extra > 0"))
+        if crowded.isEmpty():
+            return pieces.join(rows, "key")
+
+        last_lane = F.coalesce("extra", F.lit(0))
+        pieces, rows = (look_up(side, crowded, ["key"]) for side in (pieces, rows))
+        pieces = pieces.withColumn("lane", F.pmod(F.xxhash64("start"), last_lane + 1))
+        rows = rows.withColumn("lane", F.explode(F.sequence(F.lit(0), last_lane)))
+        return pieces.join(rows.drop("extra"), ["key", "lane"])
 
 
 def cyclic_weights(sources: Sequence[Source]) -> dict[Source, float]:
@@ -133,6 +150,7 @@ def mix_sources(
             F.concat_ws(":", F.lit("source"), source).alias("tag"),
             row_key("source", "text").alias("key"),
             F.size(words_of(F.col("text"))).cast("bigint").alias("size"),
+            F.monotonically_increasing_id().alias("serial"),
         )
     )
     sources = sized.groupBy("source", "tag").agg(F.sum("size").alias("source_size"))
@@ -145,7 +163,8 @@ def mix_sources(
     streams = sources.drop_columns("source").append_column("target", pa.array(targets))
     streams = streams.append_column("stream", pa.array(np.arange(len(names))))
     rows = look_up(sized, stored(spark.createDataFrame(streams)), ["tag"]).drop("tag")
-    order = [F.xxhash64(F.lit(seed), "key"), "key"]
+    # Serial numbers only part repeats of a row, so that any number of those can be sliced.
+    order = [F.xxhash64(F.lit(seed), "key"), "key", "serial"]
     packed = running_totals(rows, order, {"end": F.col("size")}, within=["stream"])
     packed = stored(packed.withColumn("start", F.col("end") - F.col("size")))
 

@@ -14,7 +14,6 @@ from casemart.plans import exports, merges, quarantine, stages, star_maintenance
 from casemart.session import build_session
 from casemart.sources import catalog, dataset, files
 from casemart.sources.landing import Landing
-from casemart.sources.merge_table import DEFAULT_BUCKETS, MergeTable
 from casemart.sources.tables import read_table, replace_table
 from casemart.streaming import ingestion, requests
 
@@ -46,7 +45,6 @@ _OPTIONS = {
     "at": {"type": datetime.fromisoformat, "help": "run instant, with offset (default: now)"},
     "strict": {"action": "store_true", "help": "fail if any file is refused"},
     "batch_id": {"required": True, "help": "name of this batch; a repeated name adds nothing"},
-    "buckets": {"type": int, "default": DEFAULT_BUCKETS, "help": "buckets of a new table"},
     "every": {"help": "keep running, e.g. every '1 minute' (default: take what is there and stop)"},
     "case_type": {"help": "drill down into this type (default: all types)"},
     "database": {"default": "casemart", "help": "catalog database of the star's tables"},
@@ -159,11 +157,10 @@ def _merge_cases(spark, input_path, output_path):
     merges.merge_cases(merges.current_cases(spark, output_path), _raw_layer(spark, input_path))
 
 
-@_job("output_path", "buckets")
-def _merge_files(spark, input_path, output_path, buckets):
+@_job("output_path")
+def _merge_files(spark, input_path, output_path):
     """Merge a raw layer into the table that holds each file's latest load."""
-    table = MergeTable(spark, output_path, "latest_loads", buckets)
-    merges.merge_file_loads(table, _raw_layer(spark, input_path))
+    merges.merge_file_loads(merges.latest_loads(spark, output_path), _raw_layer(spark, input_path))
 
 
 @_job("output_path", "every")

@@ -29,16 +29,22 @@ from casemart.workspace import checkpointed, stored
 # What is kept of a current case. After the instant, this is also the order that breaks ties.
 CASE_STATE = (TYPE, AGENCY, SUBJECT, PROMPT_LABEL, RESPONSE_LABEL)
 FIRST_SEEN = "first_ingested_at"
+MERGE_NO = "_merge_no"
 SUMMARY_KEY = ("month_start", TYPE, AGENCY)
 
 
-def merge_file_loads(table: MergeTable, raw: DataFrame) -> None:
-    """Merge whole loads into a trusted table in which each file keeps only its latest load.
+def latest_loads(spark: SparkSession, folder: str) -> FoldingTable:
+    """The folder's trusted table of each file's latest load, and the `_merge_no` it came with."""
+    return FoldingTable(spark, folder, "latest_loads", _latest_loads)
+
+
+def merge_file_loads(table: FoldingTable, raw: DataFrame) -> None:
+    """Merge whole loads into the table of `latest_loads`, writing about as much as they hold.
 
     Loads of a file at the same instant all stay, and an unreadable stamp counts as earliest. A load
     that is sent again replaces itself.
     """
-    table.merge(clean(raw), [SOURCE_FILE], _latest_loads)
+    table.add(_latest_loads(clean(raw).withColumn(MERGE_NO, F.lit(table.additions()))))
 
 
 def current_cases(spark: SparkSession, folder: str) -> FoldingTable:
@@ -99,18 +105,15 @@ def summary_changes(summary: DataFrame, batch_id: int | str) -> DataFrame:
     )
 
 
-def _latest_loads(kept: DataFrame, incoming: DataFrame) -> DataFrame:
+def _latest_loads(rows: DataFrame) -> DataFrame:
     """Choose among loads, which are few, and then let each row ask whether its load was chosen."""
-    rows = kept.withColumn("_is_new", F.lit(False)).unionByName(
-        incoming.withColumn("_is_new", F.lit(True)), allowMissingColumns=True
-    )
-    loads = stored(with_instant(rows.groupBy(*LOAD).agg(F.max("_is_new").alias("_take_new"))))
+    loads = stored(with_instant(rows.groupBy(*LOAD).agg(F.max(MERGE_NO).alias("_last_merge"))))
     latest = loads.groupBy(SOURCE_FILE).agg(F.max(INSTANT).alias("latest"))
     chosen = look_up(loads, latest, [SOURCE_FILE]).where(F.col(INSTANT).eqNullSafe(F.col("latest")))
     return (
-        look_up(rows, stored(chosen.select(*LOAD, "_take_new")), LOAD)
-        .where(F.col("_is_new") == F.col("_take_new"))
-        .drop("_is_new", "_take_new")
+        look_up(rows, chosen.select(*LOAD, "_last_merge"), LOAD)
+        .where(F.col(MERGE_NO) == F.col("_last_merge"))
+        .drop("_last_merge")
     )
 
 

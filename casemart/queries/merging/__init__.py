@@ -66,9 +66,8 @@ def agency_key_remap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def file_reload_replace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the loads into a table in which a file's latest load replaces its earlier ones."""
-    raw = raw_cases(spark, data_dir)
-    table = MergeTable.sized_for(raw, new_folder(spark, "trusted"), "latest_loads")
-    for batch in _in_batches(raw):
+    table = merges.latest_loads(spark, new_folder(spark, "trusted"))
+    for batch in _in_batches(raw_cases(spark, data_dir)):
         merges.merge_file_loads(table, batch)
     return table.read().select(CASE_ID, *LOAD, TYPE, AGENCY, SUBJECT)
 

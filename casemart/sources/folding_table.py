@@ -6,6 +6,7 @@ from itertools import count
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from casemart.operators.reshape import no_rows
 from casemart.operators.sizing import estimated_bytes
 from casemart.sources import files
 from casemart.sources.tables import replace_table, table_path
@@ -31,30 +32,48 @@ class FoldingTable:
 
     def read(self) -> DataFrame:
         """The rows as of the last finished addition."""
-        manifest = files.read_state(self._spark, self._manifest_path)
+        manifest = self._manifest()
         if not manifest:
             raise FileNotFoundError(f"nothing has been added to {self._path}")
         return self._folded(manifest["segments"], StructType.fromJson(manifest["schema"]))
 
+    def additions(self) -> int:
+        """The number of finished additions, with which a caller can mark its rows as the newest."""
+        return self._manifest().get("additions", 0)
+
     def add(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Add rows that are folded already. A stream's batch that was added before is skipped."""
-        manifest = {"segments": [], "batch": -1}
-        manifest |= files.read_state(self._spark, self._manifest_path)
+        """Add rows that are folded already. A stream's batch that was added before is skipped.
+
+        The table has the columns of all batches, which are null where a batch lacks them.
+        """
+        manifest = {"segments": [], "batch": -1, "additions": 0} | self._manifest()
         if batch_id is not None:
             if batch_id <= manifest["batch"]:
                 return
             manifest["batch"] = batch_id
         segments = [*manifest["segments"], self._write(rows, manifest["segments"])]
 
+        schema = rows.schema
+        if "schema" in manifest:
+            earlier = no_rows(self._spark, StructType.fromJson(manifest["schema"]))
+            schema = earlier.unionByName(rows, allowMissingColumns=True).schema
+
         first = len(segments) - 1
         while first and sum(size for _, size in segments[first:]) >= segments[first - 1][1]:
             first -= 1
         if first < len(segments) - 1:
-            segments[first:] = [self._write(self._folded(segments[first:], rows.schema), segments)]
+            segments[first:] = [self._write(self._folded(segments[first:], schema), segments)]
 
-        manifest |= {"segments": segments, "schema": rows.schema.toNullable().jsonValue()}
+        manifest |= {"segments": segments, "schema": schema.toNullable().jsonValue()}
+        manifest["additions"] += 1
         files.write_state(self._spark, self._manifest_path, manifest)
 
+    def _manifest(self) -> dict:
+        manifest = files.read_state(self._spark, self._manifest_path)
+        if manifest and "segments" not in manifest:
+            raise ValueError(f"{self._path} holds another kind of table")
+        return manifest
+
     def _write(self, rows: DataFrame, in_use: Sequence[Sequence]) -> list:
         """A new segment's name and size. It takes over the folder of a compacted one, if any."""
         taken = {name for name, _ in in_use}

@@ -12,7 +12,7 @@ RUNS = {
         "incomplete_cases.parquet",
     ),
     "merge-cases": ("merge-cases {data} {out}", "current_cases"),
-    "merge-files": ("merge-files {data} {out} --buckets 2", "latest_loads"),
+    "merge-files": ("merge-files {data} {out}", "latest_loads"),
     "watch": ("watch {landing} {out}", "raw_cases.parquet"),
     "mirror": ("mirror {landing} {out}", "current_files"),
     "requested": ("load-requested {data} {out}", "request_outcomes.parquet"),

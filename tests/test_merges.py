@@ -83,6 +83,13 @@ def test_small_batches_leave_a_large_table_alone_and_are_compacted_together(spar
     assert rows_of(table.read().groupBy("n").count()) == [(1, 49_990), (5, 10)]
 
 
+def test_a_folding_table_does_not_take_over_a_bucketed_one(spark, tmp_path):
+    rows = frame(spark, [(1, 1)], "key int, n bigint")
+    MergeTable(spark, str(tmp_path), "totals", buckets=1).merge(rows, ["key"], add_up)
+    with pytest.raises(ValueError, match="another kind"):
+        FoldingTable(spark, str(tmp_path), "totals", lambda same: same).add(rows)
+
+
 @pytest.mark.parametrize(
     ("merge", "query"),
     [(merges.merge_cases, "case_upsert"), (merges.merge_file_loads, "file_reload_replace")],
@@ -90,7 +97,7 @@ def test_small_batches_leave_a_large_table_alone_and_are_compacted_together(spar
 def test_late_and_replayed_loads_change_nothing(spark, odd_dir, tmp_path, merge, query):
     table, raw = merges.current_cases(spark, str(tmp_path)), raw_cases(spark, odd_dir)
     if merge is merges.merge_file_loads:
-        table = MergeTable(spark, str(tmp_path), "cases", buckets=3)
+        table = merges.latest_loads(spark, str(tmp_path))
     newest = F.col("_ingested_at").isin(odd_data.STAMPS[1:5] + ["?"])
     for batch in (raw.where(newest), raw.where(~newest), raw.where(newest)):
         merge(table, batch)
@@ -98,6 +105,22 @@ def test_late_and_replayed_loads_change_nothing(spark, odd_dir, tmp_path, merge,
     assert_same_rows(rows_of(table.read().select(wanted.column_names)), rows_of(wanted))
 
 
+def test_reloading_a_file_leaves_stored_files_alone_and_may_change_columns(
+    spark, sample_dir, tmp_path
+):
+    table, raw = merges.latest_loads(spark, str(tmp_path)), raw_cases(spark, sample_dir)
+    merges.merge_file_loads(table, raw.withColumn("old", F.lit("x")))
+    before, stored_files = table.read().groupBy("_source_file").count(), table.read().inputFiles()
+    (name, replaced), total = rows_of(before)[0], table.read().count()
+
+    again = raw.where(F.col("_source_file") == name).limit(1)
+    later = {"_ingested_at": F.lit("2040-01-01T00:00:00+00:00"), "new": F.lit("y")}
+    merges.merge_file_loads(table, again.withColumns(later))
+    assert set(stored_files) < set(table.read().inputFiles())
+    counts = rows_of(table.read().groupBy("old", "new").count())
+    assert counts == [(None, "y", 1), ("x", None, total - replaced)]
+
+
 def test_a_replayed_batch_is_summarized_once(spark, odd_dir, tmp_path):
     summary = MergeTable(spark, str(tmp_path), "summary", buckets=3)
     for _ in range(2):

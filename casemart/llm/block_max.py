@@ -18,9 +18,14 @@ _BOUNDS_AT_A_TIME = 1 << 21
 
 
 class BlockMaxIndex(NamedTuple):
-    """Postings by term and then block. Each names a place in its block of `members`."""
+    """Postings by term and then block. Each names a place in its block of `members`.
+
+    Only the `cells` (term * blocks + block) that have postings are held, each with its maximum and
+    bounds, so the index grows with the postings however many terms there are.
+    """
 
     members: np.ndarray
+    cells: np.ndarray
     maxima: np.ndarray
     bounds: np.ndarray
     places: np.ndarray
@@ -38,15 +43,16 @@ def build_index(vectors: Sparse, block_size: int = 128) -> BlockMaxIndex:
 
     block, place = np.divmod(arrays.places_in(vectors.rows, ordered), block_size)
     cells = vectors.columns * blocks + block
-    maxima = np.zeros(vectors.shape[1] * blocks)
-    np.maximum.at(maxima, cells, vectors.values)
     order = np.argsort(cells, kind="stable")
+    cells, weights = cells[order], vectors.values[order]
+    heads = np.flatnonzero(arrays.run_heads(cells))
     return BlockMaxIndex(
         members.reshape(blocks, block_size),
-        maxima.reshape(vectors.shape[1], blocks),
-        arrays.bounds_of(np.bincount(cells, minlength=len(maxima))),
+        cells[heads],
+        np.maximum.reduceat(weights, heads),
+        np.append(heads, len(cells)),
         place[order],
-        vectors.values[order],
+        weights,
     )
 
 
@@ -70,8 +76,7 @@ def _search(
 ) -> tuple[np.ndarray, np.ndarray]:
     blocks, block_size = index.members.shape
     starts = arrays.bounds_of(counts)[:-1]
-    # The margin covers rounding, as bounds and scores are not summed in the same order.
-    ceilings = np.add.reduceat(index.maxima[terms] * weights[:, None], starts) * (1 + 1e-9)
+    ceilings = _ceilings(index, counts, terms, weights)
     found, scores = np.full((len(counts), k), -1), np.zeros((len(counts), k))
 
     live = np.arange(len(counts))
@@ -82,8 +87,9 @@ def _search(
         opened = next_blocks[live]
         entries, askers = arrays.ranges(starts[live], counts[live]), arrays.owners(counts[live])
         cells = terms[entries] * blocks + opened[askers]
-        sizes = index.bounds[cells + 1] - index.bounds[cells]
-        postings = arrays.ranges(index.bounds[cells], sizes)
+        first, end = index.bounds[np.searchsorted(index.cells, [cells, cells + 1])]
+        sizes = end - first
+        postings = arrays.ranges(first, sizes)
         products = np.bincount(
             np.repeat(askers * block_size, sizes) + index.places[postings],
             np.repeat(weights[entries], sizes) * index.weights[postings],
@@ -95,3 +101,20 @@ def _search(
         found[live] = np.take_along_axis(all_found, best, axis=1)
         scores[live] = np.take_along_axis(all_scores, best, axis=1)
     return found, scores
+
+
+def _ceilings(
+    index: BlockMaxIndex, counts: np.ndarray, terms: np.ndarray, weights: np.ndarray
+) -> np.ndarray:
+    """For each query and block, a bound on the inner products with the block's vectors."""
+    blocks = len(index.members)
+    first, end = np.searchsorted(index.cells, [terms * blocks, (terms + 1) * blocks])
+    sizes = end - first
+    held = arrays.ranges(first, sizes)
+    sums = np.bincount(
+        np.repeat(arrays.owners(counts) * blocks, sizes) + index.cells[held] % blocks,
+        np.repeat(weights, sizes) * index.maxima[held],
+        len(counts) * blocks,
+    )
+    # The margin covers rounding, as bounds and scores are not summed in the same order.
+    return sums.reshape(len(counts), blocks) * (1 + 1e-9)

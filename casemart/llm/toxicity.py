@@ -2,8 +2,8 @@
 
 Texts are TF-IDF vectors over the words, and word stems, that mark toxic examples. Over all words
 a text's nearest examples would share its topic rather than its abuse. Neighbours are exact and come
-from a block-max index of the examples, which is bounded by two parameters and is broadcast, so that
-scoring is one pass without a shuffle.
+from a block-max index of the examples, which is broadcast, so that scoring is one pass without a
+shuffle.
 
 A plain cosine cannot tell a rant from a long text that mentions the same word in passing. So each
 term has two dimensions, between which its weight turns as it gets sparser in the text. Of the
@@ -23,6 +23,7 @@ from casemart.llm import arrays
 from casemart.llm.batches import slabs, with_computed
 from casemart.llm.block_max import BlockMaxIndex, build_index, search
 from casemart.llm.frames import bounded_sample
+from casemart.llm.jaccard_join import jaccard_components
 from casemart.llm.logistic import Sparse, fit_calibration, sigmoid
 from casemart.llm.words import split_terms, valid_text
 from casemart.workspace import stored
@@ -42,6 +43,14 @@ _SPARSEST = 10_000
 _LEAST_EVIDENCE = 10.8
 _LEAST_GAIN = 0.005
 
+# Examples are near copies from this Jaccard similarity of their runs of so many words. It is looser
+# than for deduplication: texts that share half of their runs are no independent evidence.
+_NEAR_COPY_SIMILARITY = 0.5
+_NEAR_COPY_WORDS = 5
+
+# Multiples of this add up exactly in any order, so that reruns rank the terms alike.
+_SHARE_UNIT = 2.0**-32
+
 # The weight of a standing vote for "clean", so that a few distant examples do not decide.
 _DOUBT = 5
 
@@ -69,17 +78,17 @@ def train_toxicity_model(
     labels: DataFrame,
     neighbours: int = 15,
     max_examples: int = 40_000,
-    max_terms: int = 2000,
 ) -> ToxicityModel:
     """Learn from at most `max_examples` of the documents that `labels` gives a `toxic` of 0 or 1.
 
-    The examples choose at most `max_terms` terms, whose frequencies are counted over all `docs`.
+    Every word or stem that marks the toxic examples is a term, whose frequency is counted over all
+    `docs`. In choosing terms, near copies with one label count once together; each still votes.
     Votes are calibrated by scoring each example against the others. Null ids and labels are
     skipped, copies of a text are one example, and 1 wins where labels conflict. With no examples,
     or none that is toxic, every text scores 0.
     """
     examples = _examples(docs, labels, max_examples)
-    terms = _vocabulary(examples, max_terms)
+    terms = _vocabulary(examples)
     idf = _inverse_frequencies(docs, terms)
 
     def vectorize(texts: pa.Array) -> list[pa.Array]:
@@ -172,13 +181,27 @@ def _forms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return hashes.view(np.int64), words.bounds
 
 
-def _vocabulary(examples: DataFrame, most: int) -> np.ndarray:
+def _vocabulary(examples: DataFrame) -> np.ndarray:
     """The telling words and stems, without those that add nothing to a more telling one."""
-    candidates = _telling_terms(examples, _all_forms, most)
-    needed = _telling_terms(examples, partial(_counted_forms, terms=candidates), most)
+    examples = _with_shares(examples)
+    candidates = _telling_terms(examples, _all_forms)
+    needed = _telling_terms(examples, partial(_counted_forms, terms=candidates))
     return candidates[np.isin(candidates, needed)]
 
 
+def _with_shares(examples: DataFrame) -> DataFrame:
+    """Add the `share` that each example counts for: 1/n among n near copies with its label."""
+    # Unlike ids, digests do not repeat.
+    texts = examples.select(F.col("digest").alias("doc_id"), "text")
+    groups = jaccard_components(texts, _NEAR_COPY_WORDS, _NEAR_COPY_SIMILARITY, count_links=False)
+    groups = groups.select(F.col("doc_id").alias("digest"), "component_id")
+    members = examples.select("digest", "toxic").join(F.broadcast(groups), "digest")
+    group = ["component_id", "toxic"]
+    share = F.round(1 / (F.count("*") * _SHARE_UNIT)) * _SHARE_UNIT
+    shares = members.join(F.broadcast(members.groupBy(group).agg(share.alias("share"))), group)
+    return examples.join(F.broadcast(stored(shares.select("digest", "share"))), "digest")
+
+
 def _all_forms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     hashes, bounds = _forms(texts)
     held, bounds = arrays.sorted_sets(hashes.ravel(), bounds * hashes.shape[1])
@@ -190,8 +213,8 @@ def _counted_forms(texts: pa.Array, terms: np.ndarray) -> tuple[np.ndarray, np.n
     return counts.rows, terms[counts.columns]
 
 
-def _telling_terms(examples: DataFrame, holdings: Callable, most: int) -> np.ndarray:
-    """The terms whose presence points most clearly to a toxic label, by the G-test.
+def _telling_terms(examples: DataFrame, holdings: Callable) -> np.ndarray:
+    """All terms whose presence points to a toxic label by the G-test, the clearest first.
 
     `holdings` lists the distinct (row, term) pairs of some texts.
     """
@@ -200,30 +223,31 @@ def _telling_terms(examples: DataFrame, holdings: Callable, most: int) -> np.nda
         for slab in slabs(batches, "text", 4 << 20):
             rows, held = holdings(slab["text"])
             toxic = slab["toxic"].to_numpy(zero_copy_only=False)[rows]
-            terms, counts = np.unique(held, return_counts=True)
-            in_toxic = np.bincount(np.searchsorted(terms, held[toxic]), minlength=len(terms))
-            yield pa.record_batch({"term": terms, "toxic": in_toxic, "clean": counts - in_toxic})
+            terms = arrays.distinct(held)
+            cells = 2 * arrays.places_in(held, terms) + toxic
+            sums = np.bincount(cells, slab["share"].to_numpy()[rows], 2 * len(terms)).astype(float)
+            yield pa.record_batch({"term": terms, "toxic": sums[1::2], "clean": sums[::2]})
 
     def entropy(toxic: Column, clean: Column) -> Column:
         """Of the labels of so many texts, in total."""
         parts = (F.when(n > 0, n * F.log((toxic + clean) / n)).otherwise(0) for n in (toxic, clean))
         return sum(parts)
 
-    totals = examples.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
-    all_toxic, all_clean = map(F.lit, totals)
+    totals = dict(examples.groupBy("toxic").sum("share").collect())
+    all_toxic, all_clean = (F.lit(totals.get(label, 0.0)) for label in (True, False))
     toxic, clean = F.sum("toxic"), F.sum("clean")
     before = entropy(all_toxic, all_clean)
     left = entropy(toxic, clean) + entropy(all_toxic - toxic, all_clean - clean)
-    ranked = (
-        examples.select("text", "toxic")
-        .mapInArrow(count_holders, "term bigint, toxic bigint, clean bigint")
+    telling = (
+        examples.select("text", "toxic", "share")
+        .mapInArrow(count_holders, "term bigint, toxic double, clean double")
         .groupBy("term")
         .agg(F.when(toxic * all_clean > clean * all_toxic, before - left).alias("gain"))
         .where(2 * F.col("gain") >= _LEAST_EVIDENCE + F.log(all_toxic + all_clean))
         .where(F.col("gain") >= _LEAST_GAIN * before)
-        .orderBy(F.desc("gain"), "term")
+        .toArrow()
     )
-    return np.array([row.term for row in ranked.limit(most).collect()], np.int64)
+    return telling.sort_by([("gain", "descending"), ("term", "ascending")])["term"].to_numpy()
 
 
 def _term_counts(texts: pa.Array, terms: np.ndarray) -> tuple[Sparse, np.ndarray]:
@@ -248,7 +272,8 @@ def _inverse_frequencies(docs: DataFrame, terms: np.ndarray) -> np.ndarray:
             counts, _ = _term_counts(slab["text"], terms)
             np.add.at(holders, counts.columns, 1)
             holders[-1] += len(slab)
-        yield pa.record_batch({"term": np.arange(len(holders)), "holders": holders})
+        held = np.flatnonzero(holders)
+        yield pa.record_batch({"term": held, "holders": holders[held]})
 
     partial = docs.select(valid_text()).mapInArrow(count_holders, "term bigint, holders bigint")
     holders = np.zeros(len(terms) + 1)

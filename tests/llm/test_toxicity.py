@@ -11,7 +11,7 @@ from casemart.llm.logistic import Sparse
 from casemart.llm.tables import corpus_table
 from casemart.llm.toxicity import drop_toxic, score_toxicity, train_toxicity_model
 from tests.llm import corpora
-from tests.llm.corpora import bag, documents, prose
+from tests.llm.corpora import bag, documents, edited, prose
 from tests.support import frame
 
 # Insults made up for the tests.
@@ -49,6 +49,12 @@ def test_the_index_finds_exactly_what_brute_force_does_ties_included(block_size)
     assert (found == np.where(scores > 0, best, -1)).all()
 
 
+def test_the_index_grows_with_its_postings_and_not_with_terms_times_blocks():
+    numbers = np.arange(2000)
+    index = build_index(Sparse(numbers, numbers, np.ones(2000), (2000, 2000)), block_size=4)
+    assert sum(part.size for part in index) < 10 * len(numbers)
+
+
 def test_odd_rows_are_clean_and_insults_are_found_anywhere(spark, model):
     long_insult = "and so on " * 20_000 + "Zarfling!"
     rows = [*corpora.odd_documents(), (None, "you GROBNIKS"), (30, long_insult), (30, long_insult)]
@@ -81,6 +87,37 @@ def test_a_passing_mention_is_clean_where_the_labels_say_so(spark):
     assert all(row.predicted == row.doc_id % 2 for row in score_toxicity(fresh, model).collect())
 
 
+def test_every_telling_word_counts_however_many_there_are(spark):
+    draw = random.Random(0)
+    # Insults made up for the test, each with a stem of its own and in 20 of the toxic texts.
+    insults = [f"z{number:03x}" for number in range(2500)]
+    words = [[prose(draw, 20)] for _ in range(1000)]
+    for insult in insults:
+        for text in draw.sample(words[:200], 20):
+            text.insert(draw.randint(0, len(text)), insult)
+    docs = documents(spark, list(enumerate(map(" ".join, words))))
+    model = train_toxicity_model(docs, labels(spark, [(i, int(i < 200)) for i in range(1000)]))
+    scored = score_toxicity(documents(spark, list(enumerate(insults))), model)
+    assert scored.where(F.exists("evidence", lambda vote: vote["toxic"])).count() == len(insults)
+
+
+def test_near_copies_of_one_long_toxic_text_count_once_in_choosing_terms(spark):
+    draw = random.Random(0)
+    long = prose(draw, 4000, vocabulary=50_000)
+
+    def text(i):
+        return " ".join([prose(draw, 60), *draw.choices(INSULTS, k=2 * (i % 5 == 0))])
+
+    texts = [(i, text(i)) for i in range(400)]
+    texts += [(i, f"{edited(draw, long, 40)} {INSULTS[0]}") for i in range(400, 600)]
+    marks = labels(spark, [(i, int(i % 5 == 0 or i >= 400)) for i in range(600)])
+    model = train_toxicity_model(documents(spark, texts), marks)
+    assert len(model.terms) == len(INSULTS) and len(model.ids) == len(texts)
+    fresh = [(i, text(i)) for i in range(100)] + [(100, f"{long} {INSULTS[0]}"), (101, long)]
+    scored = score_toxicity(documents(spark, fresh), model).collect()
+    assert all(row.predicted == (row.doc_id % 5 == 0) for row in scored)
+
+
 def test_held_out_documents_of_the_sample_corpus(spark, sample_dir):
     scores = queries.toxicity_scores(spark, sample_dir)
     rows = scores.join(corpus_table(spark, sample_dir, "labels"), "doc_id").collect()

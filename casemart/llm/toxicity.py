@@ -38,9 +38,13 @@ _MOST_TURN = np.pi / 4
 _SPARSEST = 10_000
 
 # A term's G statistic must pay for one more parameter, log n by the Bayesian information criterion,
-# and leave what chance exceeds once in 1,000. The term must also explain this share of the labels'
-# entropy, which the rare words of a few near copies do not.
+# and leave what chance exceeds once in 1,000.
 _LEAST_EVIDENCE = 10.8
+
+# That suffices for a term, however rare, that is so many times as common in toxic examples as in
+# clean ones. A weaker one must also explain this share of the labels' entropy: with many examples,
+# the test alone passes the ordinary words of whichever language is a little more often toxic.
+_CLEAR_RATIO = 2
 _LEAST_GAIN = 0.005
 
 # Examples are near copies from this Jaccard similarity of their runs of so many words. It is looser
@@ -238,13 +242,15 @@ def _telling_terms(examples: DataFrame, holdings: Callable) -> np.ndarray:
     toxic, clean = F.sum("toxic"), F.sum("clean")
     before = entropy(all_toxic, all_clean)
     left = entropy(toxic, clean) + entropy(all_toxic - toxic, all_clean - clean)
+    clear = toxic * all_clean >= _CLEAR_RATIO * clean * all_toxic
+    gain = F.when(toxic * all_clean > clean * all_toxic, before - left)
     telling = (
         examples.select("text", "toxic", "share")
         .mapInArrow(count_holders, "term bigint, toxic double, clean double")
         .groupBy("term")
-        .agg(F.when(toxic * all_clean > clean * all_toxic, before - left).alias("gain"))
+        .agg(gain.alias("gain"), clear.alias("clear"))
         .where(2 * F.col("gain") >= _LEAST_EVIDENCE + F.log(all_toxic + all_clean))
-        .where(F.col("gain") >= _LEAST_GAIN * before)
+        .where(F.col("clear") | (F.col("gain") >= _LEAST_GAIN * before))
         .toArrow()
     )
     return telling.sort_by([("gain", "descending"), ("term", "ascending")])["term"].to_numpy()

@@ -118,6 +118,18 @@ def test_near_copies_of_one_long_toxic_text_count_once_in_choosing_terms(spark):
     assert all(row.predicted == (row.doc_id % 5 == 0) for row in scored)
 
 
+def test_rare_insults_are_found_among_many_examples(spark):
+    draw = random.Random(0)
+    # Insults made up for the test, each in 10 of 2,200 toxic examples.
+    rare = [f"z{number:03x}" for number in range(20)]
+    abuse = rare * 10 + draw.choices(INSULTS, k=2000) + [""] * 17_800
+    docs = documents(spark, [(i, f"{prose(draw, 12)} {word}") for i, word in enumerate(abuse)])
+    marks = docs.select("doc_id", (F.col("doc_id") < 2200).alias("toxic"))
+    fresh = documents(spark, [(i, f"{prose(draw, 12)} {word}") for i, word in enumerate(rare)])
+    scored = score_toxicity(fresh, train_toxicity_model(docs, marks))
+    assert scored.where("predicted = 1").count() == len(rare)
+
+
 def test_held_out_documents_of_the_sample_corpus(spark, sample_dir):
     scores = queries.toxicity_scores(spark, sample_dir)
     rows = scores.join(corpus_table(spark, sample_dir, "labels"), "doc_id").collect()

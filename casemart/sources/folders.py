@@ -4,14 +4,16 @@ Spark's own file sources skip empty files and every name that starts with `_` or
 folders that Spark writes, but not those that people drop files into.
 """
 
+import os
 from collections import deque
 from collections.abc import Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import lru_cache
+from itertools import islice
 
 import pyarrow as pa
-from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType
+from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType, LocalFileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
@@ -19,10 +21,11 @@ from pyspark.sql.types import BinaryType, StructField, StructType
 from casemart.sources import files
 from casemart.workspace import checkpointed, stored
 
-# So many entries are listed without starting a job. Tasks list the subfolders that remain.
+# So many entries are listed without starting a job. Tasks list the rest, level by level.
 LISTED_DIRECTLY = 2000
 
-_LISTING = "path string, length bigint, modified timestamp_ltz"
+_LEVEL = "path string, length bigint, modified timestamp_ltz, folder string"
+_ENTRIES_AT_A_TIME = 10_000
 _BYTES_PER_TASK = 128 << 20
 _BYTES_AT_A_TIME = 8 << 20
 _OPENING_COST_BYTES = 8 << 10
@@ -47,32 +50,33 @@ def list_files(
         raise FileNotFoundError(f"{root} does not exist")
 
     def described(found: Iterable[FileInfo]) -> pa.RecordBatch:
-        found = [info for info in found if info.path.endswith(suffix) or info.path == base]
+        found = [i for i in found if not i.is_file or i.path.endswith(suffix) or i.path == base]
         return pa.record_batch(
             {
                 "path": pa.array([root + info.path[len(base) :] for info in found], pa.string()),
                 "length": pa.array([info.size for info in found], pa.int64()),
                 "modified": pa.array(map(_micros, found), pa.timestamp("us", "UTC")),
+                "folder": pa.array([None if i.is_file else i.path for i in found], pa.string()),
             }
         )
 
-    def list_all_below(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def list_level(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, _ = files.open_in_task(root)
-        for folder in (folder for batch in batches for folder in batch["folder"].to_pylist()):
-            below = own.get_file_info(FileSelector(folder, allow_not_found=True, recursive=True))
-            yield described(info for info in below if info.is_file)
+        parents = (folder for batch in batches for folder in batch["folder"].to_pylist())
+        entries = (info for folder in parents for info in _entries(own, folder))
+        while some := list(islice(entries, _ENTRIES_AT_A_TIME)):
+            yield described(some)
 
-    found, folders, seen = [top] * top.is_file, deque([base] * (not top.is_file)), 0
-    while folders and seen < listed_directly:
-        entries = system.get_file_info(FileSelector(folders.popleft(), allow_not_found=True))
-        found += (info for info in entries if info.is_file)
-        folders += (info.path for info in entries if info.type == FileType.Directory)
-        seen += len(entries)
-
-    listing = spark.createDataFrame(pa.table(described(found)))
+    found, folders = ([top], []) if top.is_file else _list_directly(system, base, listed_directly)
+    listing = spark.createDataFrame(pa.table(described(found).drop_columns("folder")))
     if folders:
-        remaining = spark.createDataFrame(pa.table({"folder": list(folders)}))
-        return for_reading(stored(listing.union(remaining.mapInArrow(list_all_below, _LISTING))))
+        remaining = spark.createDataFrame(pa.table({"folder": folders}))
+        while count := remaining.count():
+            tasks = min(count, spark.sparkContext.defaultParallelism)
+            level = stored(remaining.repartition(tasks).mapInArrow(list_level, _LEVEL))
+            listing = listing.union(level.where(F.col("folder").isNull()).drop("folder"))
+            remaining = level.select("folder").dropna()
+        return for_reading(listing)
     work = sum(info.size + _OPENING_COST_BYTES for info in found)
     fits_the_cores = work <= spark.sparkContext.defaultParallelism * _BYTES_PER_TASK
     return listing if fits_the_cores else for_reading(listing)
@@ -123,6 +127,41 @@ def open_unchanged(
             raise ChangedFileError(f"{path} changed while it was being loaded")
 
 
+def _list_directly(system: FileSystem, base: str, most: int) -> tuple[list[FileInfo], list[str]]:
+    """The files of the first folders that have `most` entries in all, and the folders still to do.
+
+    Arrow cannot stop within a folder of a remote store, so all of those are left to do.
+    """
+    found, folders = [], deque([base])
+    while folders and isinstance(system, LocalFileSystem):
+        entries = list(islice(_entries(system, folders[0]), most + 1))
+        if len(entries) > most:
+            break
+        folders.popleft()
+        found += (info for info in entries if info.is_file)
+        folders += (info.path for info in entries if not info.is_file)
+        most -= len(entries)
+    return found, list(folders)
+
+
+def _entries(system: FileSystem, folder: str) -> Iterator[FileInfo]:
+    """A folder's own files and subfolders; none if it has gone. Local ones are read as needed."""
+    if isinstance(system, LocalFileSystem):
+        entries = map(system.get_file_info, _local_paths(folder))
+    else:
+        entries = system.get_file_info(FileSelector(folder, allow_not_found=True))
+    return (info for info in entries if info.type in (FileType.File, FileType.Directory))
+
+
+def _local_paths(folder: str) -> Iterator[str]:
+    try:
+        entries = os.scandir(folder)
+    except FileNotFoundError:
+        return
+    with entries:
+        yield from (entry.path for entry in entries)
+
+
 def _micros(info: FileInfo) -> int | None:
     return None if info.mtime_ns is None else info.mtime_ns // 1000
 

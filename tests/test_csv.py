@@ -4,6 +4,7 @@ import csv
 import io
 import os
 import random
+import tracemalloc
 
 import pytest
 from pyspark.sql import functions as F
@@ -106,6 +107,22 @@ def test_tasks_list_the_subfolders_of_a_large_tree(spark, tmp_path):
         with_content(listing).collect()
 
 
+def test_a_large_flat_folder_is_listed_without_being_held_by_the_caller(spark, tmp_path):
+    names = sorted(f"{number}.csv" for number in range(25_000))
+    for name in [*names, "other.json"]:
+        (tmp_path / name).touch()
+    # A first call loads the modules that listing needs.
+    list_files(spark, str(tmp_path / names[0]), ".csv")
+    tracemalloc.start()
+    try:
+        listing = list_files(spark, str(tmp_path), ".csv", listed_directly=5)
+        _, most_bytes = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert sorted(row.path.rpartition("/")[2] for row in listing.collect()) == names
+    assert most_bytes < 1 << 20
+
+
 def test_large_uploads_of_an_archive_are_read_in_blocks_too(spark):
     spark = session_with(spark, {WHOLE_FILE_SETTING: 100})
     contents = {f"{n}.csv": content for n, content in enumerate(odd_data.CSV_FILES)}

@@ -8,6 +8,7 @@ needs no stop list. Every word takes part: the model is bounded by hashing, not
 """
 
 import json
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,7 +24,7 @@ from casemart.operators.lookup import look_up
 from casemart.operators.ordering import top_rows
 from casemart.operators.sizing import spread
 from casemart.schema import AGENCY, PROMPT, TYPE
-from casemart.workspace import stored
+from casemart.workspace import checkpointed, stored
 
 # Cases whose text has no words are counted under this topic.
 NO_TOPIC = 0
@@ -39,6 +40,11 @@ _PRIOR_RECURRENCE = 0.002
 _WORDS_IN_LABEL = 5
 _LEAST_LABEL_SHARE = 0.2
 
+# The memory that a sparse vector takes, by itself and for each entry, and a task's share of them.
+_VECTOR_BYTES = 100
+_ENTRY_BYTES = 12
+_PARTITION_BYTES = 32 << 20
+
 
 @dataclass(frozen=True)
 class TopicModel:
@@ -50,7 +56,7 @@ class TopicModel:
     def assign(self, texts: DataFrame) -> DataFrame:
         """Add the `topic`, from 1, of each row's `words`."""
         wordless = texts.where(F.size("words") == 0).withColumn("topic", F.lit(NO_TOPIC))
-        vectors = _with_vectors(texts, self.weights)
+        vectors = _with_vectors(_with_terms(texts), self.weights)
         if self.clusters:
             found = self.clusters.transform(vectors).withColumn("topic", F.col("prediction") + 1)
         else:
@@ -76,15 +82,33 @@ def topic_counts(raw: DataFrame, topics: int = 80, seed: int = 42) -> DataFrame:
 def learn_topics(texts: DataFrame, topics: int, seed: int) -> TopicModel:
     """Find at most so many topics in the `words` of all rows."""
     weights = _word_weights(texts)
-    vectors = _with_vectors(texts, weights).select("features", "terms")
-    vocabularies = vectors.select(F.xxhash64(F.sort_array(F.array_distinct(_slots()))))
+    hashed = _with_terms(texts).select("terms")
+    vocabularies = hashed.select(F.xxhash64(F.sort_array(F.array_distinct(_slots()))))
     topics = vocabularies.distinct().limit(topics).count()
     if topics < 2:
         return TopicModel(weights, None)
+    vectors = _with_vectors(_in_bounded_partitions(hashed), weights).select("features")
     learner = KMeans(k=topics, seed=seed, distanceMeasure="cosine", maxIter=10)
     return TopicModel(weights, learner.fit(vectors))
 
 
+def _in_bounded_partitions(hashed: DataFrame) -> DataFrame:
+    """The same rows, dealt out anew if any partition's vectors would exceed twice a task's share.
+
+    K-means holds a partition's vectors as one block, many times larger than the compressed bytes
+    by which Spark splits a scan. A checkpoint keeps the new partitions, which a scan would merge.
+    """
+    size = _VECTOR_BYTES + _ENTRY_BYTES * F.least(F.size("terms"), F.lit(FEATURES))
+    partitions = hashed.groupBy(F.spark_partition_id()).agg(F.sum(size).alias("bytes"))
+    largest, total = partitions.agg(F.max("bytes"), F.sum("bytes")).first()
+    if largest <= 2 * _PARTITION_BYTES:
+        return hashed
+    # Dealing by place spreads the copies of a text; sorting by it keeps seeded draws repeatable.
+    placed = hashed.withColumn("place", F.monotonically_increasing_id())
+    dealt = placed.repartition(math.ceil(total / _PARTITION_BYTES), "place")
+    return checkpointed(dealt.sortWithinPartitions("place").drop("place"))
+
+
 def _word_weights(texts: DataFrame) -> np.ndarray:
     """Each slot's inverse frequency times the log of its burstiness.
 
@@ -132,14 +156,13 @@ def _labels(assigned: DataFrame, weights: np.ndarray) -> DataFrame:
     )
 
 
-def _with_vectors(texts: DataFrame, weights: np.ndarray) -> DataFrame:
+def _with_vectors(rows: DataFrame, weights: np.ndarray) -> DataFrame:
     scales = Vectors.dense(weights)
     steps = (
         HashingTF(numFeatures=FEATURES, inputCol="terms", outputCol="counts"),
         ElementwiseProduct(scalingVec=scales, inputCol="counts", outputCol="scaled"),
         Normalizer(inputCol="scaled", outputCol="features"),
     )
-    rows = _with_terms(texts)
     for step in steps:
         rows = step.transform(rows)
     return rows

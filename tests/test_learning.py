@@ -8,6 +8,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from casemart.functions.folding import fold_text
 from casemart.learning import classifier, clusters, topics
@@ -175,6 +176,18 @@ def test_every_text_with_a_word_gets_a_topic_however_few_differ(spark, texts):
     assert counted == {True: 2 * len(texts), False: 3}
 
 
+def test_topics_are_learned_from_every_text_but_a_bounded_share_in_each_task(spark):
+    # Made up for the test: one partition with 72 MB of vectors, nine tenths of them from one text.
+    common, rare = (F.split(F.lit(" ".join(f"{a}{n}" for n in range(500))), " ") for a in "ab")
+    text = F.when(F.col("id") < 10_800, common).otherwise(rare)
+    texts = spark.range(12_000, numPartitions=1).select(text.alias("words"))
+
+    training = topics.learn_topics(texts, topics=2, seed=1).clusters.summary
+    tasks = training.predictions.groupBy(F.spark_partition_id()).count().collect()
+    assert max(task["count"] for task in tasks) <= 6_000
+    assert sorted(training.clusterSizes) == [1_200, 10_800]
+
+
 def test_saved_models_score_every_record_of_a_later_load(result_of, data_dir, sample_dir):
     suggestions = result_of(mining.case_suggestions, data_dir)
     records = rows_of(expected(data_dir, "csv_scan").select(["upload_id", "record_no"]))

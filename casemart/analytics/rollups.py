type_agency_safety_cube: count subjects without shuffling them per level

Symptom: The cube shuffled 189 MB to summarize a 12 MB fact of 2 million cases.
Evidence: The distinct count sent each subject, with full agency names, once for each of the eight levels: 3.06 million rows and 142 MB in one exchange.
Fix: Group on dimension keys, bring each subject's cells together once, mark its first cell in each group and add up the marks; names are joined to the finished cube.
Effect: at 1 GB of input CPU 277 -> 221 s, shuffle 1.39 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 419 -> 138 MB; at 6 GB of input CPU 1234 -> 427 s, shuffle 4.91 -> 1.31 GB, spill 1.80 -> 0.00 GB, read 0.57 -> 0.57 GB, longest task 40 -> 9 s, peak JVM execution memory of a task 1208 -> 201 MB; with hot keys, at 1 GB of input CPU 257 -> 222 s, shuffle 1.35 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 411 -> 138 MB.

@@ -1,11 +1,11 @@
 """Totals and subtotals over the star's dimensions."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from casemart.functions.text import label_issues
 from casemart.operators.reshape import sum_if, with_weightless_row
-from casemart.operators.star import Star
+from casemart.operators.star import DIM_AGENCY, DIM_SAFETY, DIM_TYPE, Star
 from casemart.schema import AGENCY, CALENDAR, INSTANT, PROMPT_LABEL, RESPONSE_LABEL, SUBJECT, TYPE
 
 
@@ -15,17 +15,17 @@ def type_agency_safety_cube(star: Star) -> DataFrame:
     `rolled_up` tells a subtotal's nulls from real ones: it adds 4, 2 and 1 for a rolled-up type,
     agency and label.
     """
-    axes = (TYPE, AGENCY, PROMPT_LABEL)
-    # Repeats are counted before the cube makes eight copies of each row.
-    cells = star.wide(*axes).groupBy(*axes, SUBJECT).agg(F.count("*").alias("cases"))
+    axes = {TYPE: DIM_TYPE, AGENCY: DIM_AGENCY, PROMPT_LABEL: DIM_SAFETY}
+    # Names are much longer than keys, so a key stands in for each until the cube is done.
+    keyed = {dim: _key_for_value(star.dimensions[dim], dim.key, axis) for axis, dim in axes.items()}
+    cases = Star(star.fact, keyed).wide(*axes)
+    # Counting repeats first leaves even the commonest subject one cell per combination of axes.
+    cells = cases.groupBy(*axes, SUBJECT).agg(F.count("*").alias("cases"))
+    cube = _cube_of_cells(with_weightless_row(cells), list(axes))
+    cube = cube.withColumnsRenamed({axis: dim.key for axis, dim in axes.items()})
     return (
-        with_weightless_row(cells)
-        .cube(*axes)
-        .agg(
-            F.grouping_id().cast("int").alias("rolled_up"),
-            F.sum("cases").alias("cases"),
-            F.count_distinct(SUBJECT).alias("subjects"),
-        )
+        Star(cube, star.dimensions)
+        .wide(*axes)
         .select("rolled_up", *axes, "cases", "subjects")
         .where((F.col("cases") > 0) | (F.col("rolled_up") == 7))
     )
@@ -70,3 +70,41 @@ def safety_issue_counts(star: Star) -> DataFrame:
             sum_if(in_prompt & in_response).alias("both_cases"),
         )
     )
+
+
+def _key_for_value(members: DataFrame, key: str, column: str) -> DataFrame:
+    """Replace a column's value with the least key of the members that share it; null stays null."""
+    least_key = F.min(key).over(Window.partitionBy(column))
+    return members.select(key, F.when(F.col(column).isNotNull(), least_key).alias(column))
+
+
+def _cube_of_cells(cells: DataFrame, axes: list[str]) -> DataFrame:
+    """The cube of `cases` and `subjects`, from one row per subject and values of three axes.
+
+    A distinct count would shuffle a copy of each subject for all eight levels. Here a subject's
+    cells meet in one task instead, which marks its first cell in each group; the marks add up.
+    """
+    # Cells compress so well that partitions merged by their shuffled size would be large to sort.
+    partitions = int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cells = cells.repartition(partitions, SUBJECT)
+
+    bit = dict(zip(axes, (4, 2, 1)))
+    in_subject = Window.partitionBy(SUBJECT).orderBy(*axes)
+    cells = cells.withColumn("first_7", F.row_number().over(in_subject) == 1)
+    # One sort serves two levels: that of an axis alone, and that of the axis with the next.
+    for axis, next_axis in zip(axes, [*axes[1:], axes[0]]):
+        in_axis = Window.partitionBy(SUBJECT, axis).orderBy(next_axis)
+        position, rank = F.row_number().over(in_axis), F.rank().over(in_axis)
+        alone, paired = 7 - bit[axis], 7 - bit[axis] - bit[next_axis]
+        marks = {f"first_{alone}": position == 1, f"first_{paired}": position == rank}
+        cells = cells.withColumns(marks)
+
+    level = F.grouping_id()
+    is_first = F.when(level == 0, True)
+    for n in range(1, 8):
+        is_first = is_first.when(level == n, F.col(f"first_{n}"))
+    return cells.cube(*axes).agg(
+        level.cast("int").alias("rolled_up"),
+        F.sum("cases").alias("cases"),
+        F.count(F.when(is_first, F.col(SUBJECT))).alias("subjects"),
+    )

case_history: shuffle short timelines once and slice only long ones

Symptom: Building the history wrote 62 MB of shuffle and read 82 MB for a 65 MB table, of which it needs four columns.
Evidence: Every sighting crossed three exchanges of about 21 MB (by case and instant, by range, by slice and case), and the first was read twice to draw range bounds. Only very long timelines need those slices.
Fix: A sketch names at most 1,000 cases with long timelines, which are still shared among tasks. All other cases are partitioned by id once, then reduced and versioned in that task.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 289 -> 267 s, shuffle 0.67 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.12 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 117 -> 84 MB; at 6 GB of input CPU 833 -> 692 s, shuffle 4.01 -> 1.32 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.74 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 369 -> 268 MB; with hot keys, at 1 GB of input CPU 316 -> 254 s, shuffle 0.64 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.12 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 117 -> 84 MB.

@@ -10,7 +10,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from casemart.operators.lookup import HOT_KEYS
 from casemart.operators.ordering import range_slices
+from casemart.workspace import checkpointed
+
+# An entity with no more sightings than this is never worth sharing among tasks.
+LONG_TIMELINE = 1000
 
 
 def with_neighbours(rows: DataFrame, key: str, at: str) -> DataFrame:
@@ -39,23 +44,50 @@ def with_neighbours(rows: DataFrame, key: str, at: str) -> DataFrame:
 def versions(sightings: DataFrame, key: str, at: str, state: Sequence[str]) -> DataFrame:
     """One row per run of an unchanged `state`: `version_no`, `valid_from` and `valid_to`.
 
-    Of conflicting sightings at one instant the greatest state wins.
+    Of conflicting sightings at one instant the greatest state wins. Slicing takes three shuffles,
+    so only long timelines are sliced; the others are shuffled once, by their key.
     """
-    timeline = sightings.groupBy(key, at).agg(F.max(F.struct(*state)).alias("state"))
-    sliced = range_slices(timeline, [key, at])
-    in_slice = Window.partitionBy("_slice", key).orderBy(at)
-    previous = F.coalesce(F.lag("state").over(in_slice), "state_before")
-    version_no = F.row_number().over(in_slice) + F.coalesce("versions_before", F.lit(0))
+    long_keys = F.broadcast(_long_timelines(sightings, key))
+    is_long = F.xxhash64(key) == F.col("_key_hash")
+    greatest = F.max(F.struct(*state)).alias("state")
+
+    short = sightings.join(long_keys, is_long, "left_anti").repartition(key)
+    no_seams = dict.fromkeys(("state_before", "versions_before", "next_start"), F.lit(None))
+    whole = short.groupBy(key, at).agg(greatest).withColumns(no_seams)
+
+    long = sightings.join(long_keys, is_long, "left_semi")
+    sliced = range_slices(long.groupBy(key, at).agg(greatest), [key, at])
+    linked = sliced.join(F.broadcast(_version_seams(sliced, key, at)), ["_slice", key], "left")
+    return _runs(whole, key, at, [key]).unionByName(_runs(linked, key, at, ["_slice", key]))
+
+
+def _long_timelines(sightings: DataFrame, key: str) -> DataFrame:
+    """The `_key_hash` of at most `HOT_KEYS` long timelines, found without shuffling every key.
+
+    The sketch misses none with over 0.1% of the rows. It only decides which way an entity takes,
+    never its versions, and is checkpointed so that both ways see the same list.
+    """
+    # The sketch takes only some types, hence the hash. Seams cannot link a null key's slices.
+    busiest = F.call_function("approx_top_k", F.xxhash64(key), F.lit(HOT_KEYS), F.lit(5 * HOT_KEYS))
+    counts = sightings.dropna(subset=key).agg(busiest.alias("busiest")).select(F.inline("busiest"))
+    long = counts.where(F.col("count") > LONG_TIMELINE)
+    return checkpointed(long.select(F.col("item").alias("_key_hash")))
+
+
+def _runs(timeline: DataFrame, key: str, at: str, part: Sequence[str]) -> DataFrame:
+    """The versions that start in each `part` of a timeline, given its seams to the other parts."""
+    in_part = Window.partitionBy(*part).orderBy(at)
+    previous = F.coalesce(F.lag("state").over(in_part), "state_before")
+    version_no = F.row_number().over(in_part) + F.coalesce("versions_before", F.lit(0))
     return (
-        sliced.join(F.broadcast(_version_seams(sliced, key, at)), ["_slice", key], "left")
-        .withColumn("starts", ~F.col("state").eqNullSafe(previous))
+        timeline.withColumn("starts", ~F.col("state").eqNullSafe(previous))
         .where("starts")
         .select(
             key,
             version_no.cast("int").alias("version_no"),
             "state.*",
             F.col(at).alias("valid_from"),
-            F.coalesce(F.lead(at).over(in_slice), "next_start").alias("valid_to"),
+            F.coalesce(F.lead(at).over(in_part), "next_start").alias("valid_to"),
         )
     )
 

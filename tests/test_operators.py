@@ -4,7 +4,8 @@ import math
 import random
 from collections import Counter
 from datetime import timedelta
-from itertools import accumulate, groupby, permutations
+from itertools import accumulate, groupby, pairwise, permutations
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from casemart.operators.components import connected_components
 from casemart.operators.cosine import close_vectors
 from casemart.operators.history import versions, with_neighbours
 from casemart.operators.lookup import look_up
-from casemart.operators.ordering import number_rows, running_totals
+from casemart.operators.ordering import number_rows, range_slices, running_totals
 from tests.support import (
     assert_same_rows,
     frame,
@@ -83,6 +84,35 @@ def test_versions_of_a_history_that_spans_tasks(many_tasks, draw, chance_of_chan
     assert rows_of(versions(sightings, "key", "at", ["value"])) == wanted
 
 
+def test_only_long_timelines_are_sliced(many_tasks):
+    rows, wanted = [], []
+    for key, length in enumerate([2, 1200, 1300, 40, 1100, 1]):
+        rows += [(key, at, "ab"[at // 500 % 2]) for at in range(length)] * 2
+        starts = [*range(0, length, 500), None]
+        wanted += [(key, n + 1, "ab"[n % 2], *period) for n, period in enumerate(pairwise(starts))]
+    sightings = frame(many_tasks, rows, "key int, at int, value string")
+    with mock.patch("casemart.operators.history.range_slices", wraps=range_slices) as sliced:
+        assert rows_of(versions(sightings, "key", "at", ["value"])) == wanted
+    assert rows_of(sliced.call_args.args[0].select("key").distinct()) == [(1,), (2,), (4,)]
+
+
+def test_versions_with_nulls_repeats_and_conflicts(spark):
+    # Made up for the test: a null key is one entity, and a null instant is the earliest.
+    rows = [(None, 1, "a"), (None, 2, "a"), (None, 3, None), ("x", None, "a"), ("x", 1, "")]
+    rows += [("x", 1, None), ("x", 2, "b"), ("x", 2, "a"), ("x", 3, ""), ("", 1, None)]
+    sightings = frame(spark, rows * 2, "key string, at int, value string")
+    assert rows_of(versions(sightings, "key", "at", ["value"])) == [
+        (None, 1, "a", 1, 3),
+        (None, 2, None, 3, None),
+        ("", 1, None, 1, None),
+        ("x", 1, "a", None, 1),
+        ("x", 2, "", 1, 2),
+        ("x", 3, "b", 2, 3),
+        ("x", 4, "", 3, None),
+    ]
+    assert versions(sightings.limit(0), "key", "at", ["value"]).isEmpty()
+
+
 def test_look_up_in_a_large_table_scatters_hot_and_null_keys(many_tasks):
     keys = [7] * 8000 + [None] * 4000 + [-1] * 4000 + list(range(8000))
     rows = frame(many_tasks, [(key,) for key in keys], "key int").repartition(64)

case_upsert: shuffle merged batches once, when they are folded together

Symptom: Merging two batches and reading the current cases shuffled 81 MB for a 65 MB table.
Evidence: Each batch was shuffled by case before it was stored (21 and 20 MB), which removed only 8% of the rows; folding the segments then shuffled the rest again (40 MB).
Fix: merge_cases takes one or more batches and reduces a batch by itself only if it will be the table's sole segment. Others are stored cleaned and reduced on read or at compaction. The manifest records this, so a merge that stops between batches still reads as one row per case.
Effect: at 1 GB of input CPU 299 -> 270 s, shuffle 0.90 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.22 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 151 -> 168 MB; at 6 GB of input CPU 1002 -> 969 s, shuffle 5.36 -> 2.69 GB, spill 0.00 -> 0.00 GB, read 2.30 -> 2.14 GB, longest task 10 -> 17 s, peak JVM execution memory of a task 638 -> 772 MB; with hot keys, at 1 GB of input CPU 298 -> 302 s, shuffle 0.87 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.22 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 151 -> 168 MB.

@@ -52,12 +52,18 @@ def current_cases(spark: SparkSession, folder: str) -> FoldingTable:
     return FoldingTable(spark, folder, "current_cases", _latest_cases)
 
 
-def merge_cases(table: FoldingTable, raw: DataFrame) -> None:
-    """Merge rows into the table of `current_cases`."""
-    cases = with_instant(clean(raw))
-    require_columns(cases, [CASE_ID, STAMP, *CASE_STATE], "merging cases")
-    incoming = cases.select(CASE_ID, *CASE_STATE, INSTANT, F.col(INSTANT).alias(FIRST_SEEN))
-    table.add(_latest_cases(incoming))
+def merge_cases(table: FoldingTable, raw: DataFrame, *more: DataFrame) -> None:
+    """Merge one batch of rows, or several in turn, into the table of `current_cases`.
+
+    Reducing a batch by itself takes a shuffle, which pays only if it is all that the table will
+    hold. Several batches are reduced together anyway, when they are read or compacted.
+    """
+    alone = not more and not table.additions()
+    for batch in (raw, *more):
+        cases = with_instant(clean(batch))
+        require_columns(cases, [CASE_ID, STAMP, *CASE_STATE], "merging cases")
+        incoming = cases.select(CASE_ID, *CASE_STATE, INSTANT, F.col(INSTANT).alias(FIRST_SEEN))
+        table.add(_latest_cases(incoming) if alone else incoming, folded=alone)
 
 
 def merge_agencies(raw: DataFrame, refined_dir: str, fact: DataFrame) -> DataFrame:

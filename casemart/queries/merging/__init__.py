@@ -75,8 +75,7 @@ def file_reload_replace(spark: SparkSession, data_dir: str) -> DataFrame:
 def case_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the loads into a table of current cases, one row each."""
     table = merges.current_cases(spark, new_folder(spark, "trusted"))
-    for batch in _in_batches(raw_cases(spark, data_dir)):
-        merges.merge_cases(table, batch)
+    merges.merge_cases(table, *_in_batches(raw_cases(spark, data_dir)))
     return table.read()
 
 

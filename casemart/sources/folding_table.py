@@ -35,15 +35,17 @@ class FoldingTable:
         manifest = self._manifest()
         if not manifest:
             raise FileNotFoundError(f"nothing has been added to {self._path}")
-        return self._folded(manifest["segments"], StructType.fromJson(manifest["schema"]))
+        schema = StructType.fromJson(manifest["schema"])
+        return self._folded(manifest["segments"], schema, manifest.get("newest_folded", True))
 
     def additions(self) -> int:
         """The number of finished additions, with which a caller can mark its rows as the newest."""
         return self._manifest().get("additions", 0)
 
-    def add(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Add rows that are folded already. A stream's batch that was added before is skipped.
+    def add(self, rows: DataFrame, batch_id: int | None = None, *, folded: bool = True) -> None:
+        """Add a batch of rows. A stream's batch that was added before is skipped.
 
+        Rows that are not `folded` already are folded by each read until they are compacted.
         The table has the columns of all batches, which are null where a batch lacks them.
         """
         manifest = {"segments": [], "batch": -1, "additions": 0} | self._manifest()
@@ -63,8 +65,10 @@ class FoldingTable:
             first -= 1
         if first < len(segments) - 1:
             segments[first:] = [self._write(self._folded(segments[first:], schema), segments)]
+            folded = True
 
         manifest |= {"segments": segments, "schema": schema.toNullable().jsonValue()}
+        manifest["newest_folded"] = folded
         manifest["additions"] += 1
         files.write_state(self._spark, self._manifest_path, manifest)
 
@@ -80,7 +84,9 @@ class FoldingTable:
         name = next(name for n in count() if (name := f"segment-{n}") not in taken)
         return [name, estimated_bytes(replace_table(rows, self._path, name))]
 
-    def _folded(self, segments: Sequence[Sequence], schema: StructType) -> DataFrame:
+    def _folded(
+        self, segments: Sequence[Sequence], schema: StructType, newest_folded: bool = True
+    ) -> DataFrame:
         paths = (files.literal_pattern(table_path(self._path, name)) for name, _ in segments)
         rows = self._spark.read.schema(schema).parquet(*paths)
-        return self._fold(rows) if len(segments) > 1 else rows
+        return self._fold(rows) if len(segments) > 1 or not newest_folded else rows

@@ -1,6 +1,7 @@
 """Merges and appends survive being stopped, replayed and given their batches out of order."""
 
 from pathlib import Path
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,14 +9,25 @@ from pyspark.sql import functions as F
 from casemart.operators.cleaning import clean, with_instant
 from casemart.operators.star import DIM_AGENCY, FACT_TABLE
 from casemart.plans import merges, star_store
+from casemart.queries import merging
 from casemart.queries.modelling import copied_star
-from casemart.sources import files, tables
+from casemart.sources import files, folding_table, tables
 from casemart.sources.dataset import published_star, raw_cases
 from casemart.sources.folding_table import FoldingTable
 from casemart.sources.merge_table import MergeTable
 from casemart.sources.tables import append_once, came_with_batch, read_table, replace_table
 from tests import odd_data
-from tests.support import assert_same_rows, expected, frame, rows_of, stopped_at
+from tests.support import (
+    assert_same_rows,
+    case,
+    expected,
+    frame,
+    plan_of,
+    rows_of,
+    stopped_at,
+    table_frame,
+    utc,
+)
 
 
 def add_up(kept, incoming):
@@ -105,6 +117,53 @@ def test_late_and_replayed_loads_change_nothing(spark, odd_dir, tmp_path, merge,
     assert_same_rows(rows_of(table.read().select(wanted.column_names)), rows_of(wanted))
 
 
+def test_batches_of_cases_are_shuffled_only_when_folded_together(spark, odd_dir):
+    with mock.patch.object(folding_table, "replace_table", wraps=replace_table) as write:
+        cases = merging.case_upsert(spark, odd_dir)
+    plans = [*(plan_of(call.args[0]) for call in write.call_args_list), plan_of(cases)]
+    shuffles = [plan.count("Exchange") for plan in plans]
+    assert shuffles[:2] == [0, 0] and sum(shuffles) == 1
+
+
+@pytest.fixture
+def repeated_cases(spark):
+    # Made up for the test: repeated rows, null ids and texts, a conflict and an unreadable stamp.
+    rows = [
+        case(None, assunto="a", _ingested_at="2025-01-01T00:00:00Z"),
+        case(None, assunto="b", _ingested_at="2025-01-01T00:00:00Z"),
+        case(1, _ingested_at="2025-02-01T00:00:00Z"),
+        case(1, assunto="a", _ingested_at="2025-01-01T00:00:00Z"),
+        case(2, assunto=" ", _ingested_at="?"),
+    ]
+    january, february = utc("2025-01-01"), utc("2025-02-01")
+    wanted = [
+        (None, None, None, "b", "none", "none", january, january),
+        (1, None, None, None, "none", "none", february, january),
+        (2, None, None, "", "none", "none", None, None),
+    ]
+    return table_frame(spark, "raw_cases", rows * 2), wanted
+
+
+def test_a_merge_that_stops_between_batches_leaves_one_row_per_case(
+    spark, repeated_cases, tmp_path
+):
+    table, (raw, wanted) = merges.current_cases(spark, str(tmp_path)), repeated_cases
+    with stopped_at(files, "write_state", lambda *_: table.additions() == 1):
+        merges.merge_cases(table, raw, raw)
+    assert rows_of(merges.current_cases(spark, str(tmp_path)).read()) == wanted
+    merges.merge_cases(table, raw.limit(0), raw)
+    assert rows_of(table.read()) == wanted
+
+
+def test_a_lone_or_compacted_segment_is_read_without_a_shuffle(spark, repeated_cases, tmp_path):
+    raw, wanted = repeated_cases
+    for name, batches in {"lone": [raw], "compacted": [raw.limit(0), raw]}.items():
+        table = merges.current_cases(spark, str(tmp_path / name))
+        merges.merge_cases(table, *batches)
+        assert "Exchange" not in plan_of(table.read())
+        assert rows_of(table.read()) == wanted
+
+
 def test_reloading_a_file_leaves_stored_files_alone_and_may_change_columns(
     spark, sample_dir, tmp_path
 ):
